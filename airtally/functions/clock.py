@@ -57,11 +57,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18, 6)")
 
 
-def as_instant(time: Column) -> Column:
-    """Read a wall-clock time as UTC, for watermarks, which only accept zoned timestamps."""
-    return F.timestamp_seconds(seconds_between(F.expr(_EPOCH), time))
-
-
 _CALENDAR_PARTS = {
     "year": F.year,
     "iso_year": iso_year,

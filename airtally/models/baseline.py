@@ -1,5 +1,12 @@
-"""Each station's ordinary level of each item, found by sigma clipping."""
+"""Each station's ordinary level of each item, found by sigma clipping.
 
+Clipping works on the counts of a group's distinct values. An instrument's resolution usually keeps
+these few, and such a group is finished in one go. A group with more is never gathered in one task:
+it is clipped by a series of distributed aggregations instead.
+"""
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +15,30 @@ from airtally.operators.grading import valid_readings
 from airtally.operators.joins import as_lookup
 from airtally.sources.folders import materialize
 
+MAX_VALUES_PER_TASK = 100_000
+
 _GROUP = ["item", "station"]
+_RESULT = (
+    "item string, station bigint, rounds int, kept bigint, removed bigint, "
+    "baseline double, stddev double"
+)
+
+
+def _clip_small_groups(values: DataFrame, deviations: float, passes: int) -> DataFrame:
+    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        value, copies = group["value"].to_numpy(), group["copies"].to_numpy()
+        total = copies.sum()
+        for rounds in range(passes + 1):
+            kept = copies.sum()
+            mean = value[0] + (value - value[0]) @ copies / kept
+            stddev = np.sqrt((value - mean) ** 2 @ copies / max(kept - 1, 1))
+            outlying = np.abs(value - mean) > deviations * stddev
+            if rounds == passes or not outlying.any():
+                break
+            value, copies = value[~outlying], copies[~outlying]
+        return pd.DataFrame([(*key, rounds, kept, total - kept, mean, stddev if kept > 1 else None)])
+
+    return values.groupBy(*_GROUP).applyInPandas(clip, _RESULT)
 
 
 def _describe(values: DataFrame, *carried: str) -> DataFrame:
@@ -38,28 +68,45 @@ def _describe(values: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def clipped_baseline(graded: DataFrame, deviations: float = 3.0, passes: int = 10) -> DataFrame:
+def _clip_large_groups(values: DataFrame, deviations: float, passes: int) -> DataFrame:
+    """What remains of a group is one range of values, so a pass hands on one row per group."""
+    first = _describe(values.withColumn("baseline", F.lit(0.0)), "0 AS rounds", "0L AS removed")
+    groups = materialize(first)
+    group_count = groups.count()
+    stays = f"low = high OR abs(value - baseline) <= {deviations} * stddev"
+    for _ in range(passes):
+        remaining = values.join(as_lookup(groups, group_count), _GROUP)
+        clipped = _describe(
+            remaining.where(f"value BETWEEN low AND high AND ({stays})"),
+            "max(rounds) + int(sum(copies) < max(kept)) AS rounds",
+            "max(removed + kept) - sum(copies) AS removed",
+        )
+        groups = materialize(clipped)
+    return groups.drop("low", "high")
+
+
+def clipped_baseline(
+    graded: DataFrame,
+    deviations: float = 3.0,
+    passes: int = 10,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
+) -> DataFrame:
     """Drop readings more than ``deviations`` from the mean of the rest, up to ``passes`` times.
 
-    What remains of a group is always one range of values. Each pass therefore reads the counts of
-    distinct values and hands on a single row per group. ``rounds`` counts the passes that removed
-    something.
+    ``rounds`` counts the passes that removed something.
     """
     values = materialize(
         valid_readings(with_station(graded))
         .groupBy(*_GROUP, "value")
         .agg(F.count("*").alias("copies"))
     )
-    groups = materialize(
-        _describe(values.withColumn("baseline", F.lit(0.0)), "0 AS rounds", "0L AS removed")
+    large = values.groupBy(*_GROUP).count().where(F.col("count") > max_values_per_task)
+    large_count = large.count()
+    if large_count == 0:
+        return _clip_small_groups(values, deviations, passes)
+
+    large = as_lookup(large, large_count)
+    few, many = values.join(large, _GROUP, "anti"), materialize(values.join(large, _GROUP, "semi"))
+    return _clip_small_groups(few, deviations, passes).union(
+        _clip_large_groups(many, deviations, passes)
     )
-    group_count = groups.count()
-    stays = f"low = high OR abs(value - baseline) <= {deviations:f} * stddev"
-    for _ in range(passes):
-        remaining = values.join(as_lookup(groups, group_count), _GROUP)
-        groups = _describe(
-            remaining.where(f"value BETWEEN low AND high AND ({stays})"),
-            "max(rounds) + int(sum(copies) < max(kept)) AS rounds",
-            "max(removed + kept) - sum(copies) AS removed",
-        )
-    return groups.drop("low", "high")

@@ -1,44 +1,55 @@
 """Station means that stay comparable when stations ran on different days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 
 from airtally.items import ITEMS
 from airtally.operators.cleaning import identified
 from airtally.operators.joins import as_lookup
-from airtally.operators.reshape import aggregate_by_item, per_item
+from airtally.operators.reshape import aggregate_by_item, per_item, window_per_item
 from airtally.operators.timeline import station_day
 from airtally.sources.folders import materialize
 
+_RESIDUAL = "avg({item}_mean - {item}_effect)"
+
+
+def _fit_day_effects(daily: DataFrame, passes: int) -> DataFrame:
+    """Fit day effects and station effects in turn, starting from station effects of 0.
+
+    The daily means are cached by station, which holds one row per day however often it reports.
+    A pass then shuffles only partial sums per day.
+    """
+    effects = materialize(daily.groupBy("day").agg(*per_item(effect="avg({item}_mean)")))
+    days = effects.count()
+    by_station = daily.repartition("station").sortWithinPartitions("station").persist()
+    try:
+        for _ in range(passes - 1):
+            with_days = by_station.join(as_lookup(effects, days), "day")
+            refitted = window_per_item(with_days, Window.partitionBy("station"), effect=_RESIDUAL)
+            effects = materialize(refitted.groupBy("day").agg(*per_item(effect=_RESIDUAL)))
+    finally:
+        by_station.unpersist()
+    return effects
+
 
 def coverage_adjusted_means(graded: DataFrame, passes: int = 10) -> DataFrame:
-    """Split daily means into a station effect and a day effect, by fitting each in turn.
+    """Split daily means into a station effect and a day effect.
 
     ``adjusted_mean`` is what the station would have averaged over all days that any station covers.
     """
     daily = materialize(
         identified(graded).groupBy(*station_day()).agg(*per_item(mean="avg({item})"))
     )
-    stations, days = daily.selectExpr("count(DISTINCT station)", "count(DISTINCT day)").first()
-
-    def effects(key: str, others: DataFrame, other_count: int) -> DataFrame:
-        known = daily.join(as_lookup(others, other_count), others.columns[0])
-        return known.groupBy(key).agg(*per_item(effect="avg({item}_mean - {item}_effect)"))
-
-    day_effects = daily.groupBy("day").agg(*per_item(effect="avg({item}_mean)"))
-    for _ in range(passes - 1):
-        day_effects = effects("day", effects("station", day_effects, days), stations)
-    day_effects = materialize(day_effects)
-
-    fitted = aggregate_by_item(
-        daily.join(as_lookup(day_effects, days), "day"),
+    day_effects = _fit_day_effects(daily, passes)
+    stations = aggregate_by_item(
+        daily.join(as_lookup(day_effects), "day"),
         ["station"],
         days="count({item}_mean)",
         raw_mean="avg({item}_mean)",
-        effect="avg({item}_mean - {item}_effect)",
+        effect=_RESIDUAL,
     )
     usual_day = aggregate_by_item(day_effects, [], usual_day="avg({item}_effect)")
     return (
-        fitted.where("days > 0")
+        stations.where("days > 0")
         .join(as_lookup(usual_day, len(ITEMS)), "item")
         .selectExpr("item", "station", "days", "raw_mean", "effect + usual_day AS adjusted_mean")
     )

@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from itertools import combinations
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.items import ITEMS, column, columns
 from airtally.operators.cleaning import with_station, with_time
 from airtally.operators.joins import as_lookup
-from airtally.operators.reshape import aggregate_by_item, unpivot_items
+from airtally.operators.reshape import aggregate_by_item, per_item, unpivot_items
 from airtally.operators.wind import hourly_speeds
 
 # What is known of a set of pairs, with x the wind speed and y the reading.
 _PAIR_SUMS = (
-    "coalesce(sum(x_count * y_count), 0) AS pairs",
+    "sum(x_count * y_count) AS pairs",
     "sum(x_sum * y_count) AS x",
     "sum(y_sum * x_count) AS y",
     "sum(x_squares * y_count) AS xx",
@@ -46,13 +47,12 @@ def _speed_sums(wind: DataFrame) -> DataFrame:
     return hourly_speeds(wind).groupBy("measured_at").agg(*aggregates)
 
 
-def _fit_lines(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give ``pairs, slope, intercept, corr`` per key from matched sums of both sides.
+def _fit_lines(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give ``pairs, slope, intercept, corr`` from the sums over each key's pairs.
 
     Whether a side varies is read from its range, since rounding can leave a constant series with
     a variance just above zero.
     """
-    sums = matched.where("y_count > 0").groupBy(*keys).agg(*map(F.expr, _PAIR_SUMS))
     centred = sums.selectExpr(
         "*", "xx - x * x / pairs AS sxx", "yy - y * y / pairs AS syy", "xy - x * y / pairs AS sxy"
     )
@@ -66,6 +66,19 @@ def _fit_lines(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _fit_matched(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fit a line per key to rows that hold the sums of both sides for one time."""
+    sums = matched.where("y_count > 0").groupBy(*keys).agg(*map(F.expr, _PAIR_SUMS))
+    return _fit_lines(sums, keys)
+
+
+def _for_every(keys: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Give ``pairs`` and ``corr`` for every key, also those without any pair."""
+    return keys.join(fitted, keys.columns, "left").selectExpr(
+        *keys.columns, "zeroifnull(pairs) AS pairs", "corr"
+    )
+
+
 def lagged_wind_correlation(
     graded: DataFrame, wind: DataFrame, max_lag_hours: int = 12, items: Sequence[str] = ITEMS
 ) -> DataFrame:
@@ -79,14 +92,12 @@ def lagged_wind_correlation(
         .withColumn("measured_at", F.expr("measured_at + make_dt_interval(0, lag_hours)"))
     )
     readings = aggregate_by_item(with_time(graded), ["measured_at"], items, **_sums("y", "{item}"))
-    fitted = _fit_lines(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])
+    fitted = _fit_matched(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])
 
     every_row = graded.sparkSession.range(max_lag_hours + 1, numPartitions=1).select(
         F.explode(F.lit(list(items))).alias("item"), F.col("id").cast("int").alias("lag_hours")
     )
-    return every_row.join(fitted, ["item", "lag_hours"], "left").selectExpr(
-        "item", "lag_hours", "coalesce(pairs, 0) AS pairs", "corr"
-    )
+    return _for_every(every_row, fitted)
 
 
 def wind_correlation(
@@ -120,24 +131,42 @@ def station_wind_sensitivity(graded: DataFrame, wind: DataFrame) -> DataFrame:
         y_min="{item}",
         y_max="{item}",
     )
-    return _fit_lines(matched, ["item", "station"])
-
-
-def pearson(a: str, b: str) -> str:
-    """SQL for the correlation of two columns that is null, not an error, if one never varies."""
-    both_vary = " AND ".join(
-        f"min({value}) < max({value})"
-        for value in (f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)")
-    )
-    corr = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
-    return f"IF({both_vary}, {corr}, NULL)"
+    return _fit_matched(matched, ["item", "station"])
 
 
 def pollutant_correlations(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:
-    """Correlate every two items over the records in which both are valid, in one pass."""
+    """Correlate every two items over the records in which both are valid.
+
+    Records are first summed by the set of items that they have, so that the pairs of items share
+    their sums instead of each keeping its own.
+    """
+    keys = ["item_a", "item_b"]
+    couples = {(a, b): (column(a), column(b)) for a, b in combinations(items, 2)}
+    by_presence = graded.groupBy(*map(F.isnull, columns(items=items))).agg(
+        F.expr("count(*) AS records"),
+        *per_item(items, sum="sum({item})", squares="sum({item} * {item})"),
+        *per_item(items, min="min({item})", max="max({item})"),
+        *(F.expr(f"sum({x} * {y}) AS {x}_by_{y}") for x, y in couples.values()),
+    )
+    side = "struct({0}_sum AS sum, {0}_squares AS squares, {0}_min AS min, {0}_max AS max)".format
     entries = ", ".join(
-        f"struct('{a}' AS item_a, '{b}' AS item_b, count({column(a)}, {column(b)}) AS pairs, "
-        f"{pearson(column(a), column(b))} AS corr)"
-        for a, b in combinations(items, 2)
+        f"struct('{a}' item_a, '{b}' item_b, {side(x)} a, {side(y)} b, {x}_by_{y} products)"
+        for (a, b), (x, y) in couples.items()
+    )
+    sums = (
+        by_presence.selectExpr("records", f"inline(array({entries}))")
+        .where("products IS NOT NULL")
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(records) AS pairs"),
+            F.expr("sum(a.sum) AS x"),
+            F.expr("sum(b.sum) AS y"),
+            F.expr("sum(a.squares) AS xx"),
+            F.expr("sum(b.squares) AS yy"),
+            F.expr("sum(products) AS xy"),
+            F.expr("min(a.min) < max(a.max) AS x_varies"),
+            F.expr("min(b.min) < max(b.max) AS y_varies"),
+        )
     )
-    return graded.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+    every_couple = graded.sparkSession.createDataFrame(pa.table(list(zip(*couples)), names=keys))
+    return _for_every(every_couple, _fit_lines(sums, keys))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from airtally.functions.geometry import great_circle_km, unit_vector
 from airtally.items import column
 from airtally.operators.cleaning import with_time
-from airtally.operators.correlation import pearson
 from airtally.operators.joins import as_lookup
 from airtally.operators.stations import usual_positions
 from airtally.operators.timeline import hourly_values
@@ -103,9 +102,14 @@ def neighbour_agreement(graded: DataFrame, item: str = "PM10", count: int = 3) -
         .agg(
             F.expr("count(*) AS common_hours"),
             F.expr("avg(abs(near - far)) AS mean_abs_diff"),
-            F.expr(f"{pearson('near', 'far')} AS corr"),
+            F.expr("min(near) < max(near) AND min(far) < max(far) AS both_vary"),
+            # The built-in corr fails on a series that never varies.
+            F.expr("try_divide(covar_pop(near, far), stddev_pop(near) * stddev_pop(far)) AS corr"),
         )
     )
     return pairs.join(agreement, ["station", "neighbour"], "left").selectExpr(
-        *pairs.columns, "zeroifnull(common_hours) AS common_hours", "mean_abs_diff", "corr"
+        *pairs.columns,
+        "zeroifnull(common_hours) AS common_hours",
+        "mean_abs_diff",
+        "IF(both_vary, corr, NULL) AS corr",
     )

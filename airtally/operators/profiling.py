@@ -9,28 +9,34 @@ from pyspark.sql.types import NumericType
 from airtally.items import columns
 from airtally.operators.cleaning import null_sentinels
 from airtally.operators.grading import grade, mask_outliers
+from airtally.operators.summaries import STATISTICS
 from airtally.scale import Scale
 
-_PROFILE = """struct(
-    count({name}) AS non_null,
-    count({name}) - count({number}) AS nans,
-    avg({number}) AS mean,
-    stddev_samp({number}) * int(min({number}) < max({number})) AS stddev,
-    min({number}) AS minimum,
-    max({number}) AS maximum
-) AS {name}"""
-
 
 def profile(table: DataFrame) -> DataFrame:
     """One row of counts, mean, sample deviation and range per numeric column, from one scan.
 
     NaN is counted, but left out of the statistics.
     """
-    names = [f"`{field.name}`" for field in table.schema if isinstance(field.dataType, NumericType)]
-    wide = table.selectExpr(
-        *(_PROFILE.format(name=name, number=f"nanvl(double({name}), NULL)") for name in names)
+    names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    values = ", ".join(f"double(`{name}`)" for name in names)
+    cells = table.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    # One null cell per column changes no statistic, and gives an empty table its rows.
+    nulls = table.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL")
+    return (
+        cells.union(nulls)
+        .withColumn("number", F.expr("nanvl(value, NULL)"))
+        .groupBy("place")
+        .agg(
+            F.expr("count(value) AS non_null"),
+            F.expr("count(value) - count(number) AS nans"),
+            *(F.expr(text.format(item="number")).alias(name) for name, text in STATISTICS.items()),
+            F.expr("min(number) AS minimum"),
+            F.expr("max(number) AS maximum"),
+        )
+        .select(F.get(F.lit(names), "place").alias("column_name"), "*")
+        .drop("place")
     )
-    return wide.unpivot([], names, "column_name", "profile").select("column_name", "profile.*")
 
 
 def profile_stages(measurements: DataFrame, scale: Scale) -> DataFrame:

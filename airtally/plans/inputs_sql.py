@@ -59,10 +59,12 @@ def _lines(feed: str, kinds: dict[str, str]) -> str:
         "DOUBLE": r"NaN|[+-]?\d+(\.\d+)?([eE][+-]?\d+)?",
     }
 
-    def typed(text: str, kind: str) -> str:
+    def typed(field: str, kind: str) -> str:
+        text = f"""if({field} LIKE '"%"', replace({field}[2:-2], '""', '"'), {field})"""
         if kind == "TEXT":
-            return f"""if({text} LIKE '"%"', replace({text}[2:-2], '""', '"'), {text})"""
-        return f"if(regexp_full_match({text}, '{patterns[kind]}'), try_cast({text} AS {kind}), NULL)"
+            return text
+        well_formed = f"regexp_full_match({text}, '{patterns[kind]}')"
+        return f"if({well_formed}, try_cast({text} AS {kind}), NULL)"
 
     def any_null(*wanted: str) -> str:
         tests = [f"{name} IS NULL" for name, kind in kinds.items() if kind in wanted]

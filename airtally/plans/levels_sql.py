@@ -11,7 +11,7 @@ SHARES = """
         SELECT item, station, latitude, longitude, level, readings / total_count AS percentage
         FROM counts JOIN totals USING (item, station))"""
 
-LEVEL_SHARES = f"WITH {GRADED}, {SHARES} SELECT * FROM shares"
+LEVEL_SHARES = EXPORT_LEVEL_SHARES = f"WITH {GRADED}, {SHARES} SELECT * FROM shares"
 
 STATION_READING_COUNTS = f"WITH {GRADED}, {SHARES} SELECT * FROM totals"
 

@@ -1,10 +1,12 @@
 """Hourly station means from a stream that repeats some records."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.clock import as_instant, hour_number, hour_start, hours
+from airtally.functions.clock import hour_number, hour_start, hours
 from airtally.items import columns
 from airtally.operators.cleaning import identified
 from airtally.operators.grading import grade_and_mask
@@ -20,11 +22,46 @@ CLOSE_AFTER_HOURS = 72
 # How far records may be out of ``received_at`` order on the stream and still all count.
 DISORDER_HOURS = 6
 
+# Spark's watermark starts at 1970 and drops anything older, so event time counts from year 1.
+_HOURS_BEFORE_1970 = date(1970, 1, 1).toordinal() * 24
+
 _MEANS = "station bigint, hour_start timestamp_ntz, records bigint, " + ", ".join(
     f"{name} double" for name in columns("mean")
 )
 
 
+def _with_watermark(records: DataFrame, time: str) -> DataFrame:
+    """Add ``event_time``, the clock hour of ``time`` as the zoned timestamp that watermarks need."""
+    seconds = (hour_number(time).cast("bigint") + _HOURS_BEFORE_1970) * 3600
+    # An hour is dated by its start, so its end needs one more hour of delay.
+    delay = f"{CLOSE_AFTER_HOURS + DISORDER_HOURS + 1} hours"
+    timed = records.withColumn("event_time", F.timestamp_seconds(seconds))
+    return timed.withWatermark("event_time", delay)
+
+
+def _in_time() -> Column:
+    return F.col("received_at") <= F.col("measured_at") + hours(CLOSE_AFTER_HOURS)
+
+
+def _distinct_means(records: DataFrame, scale: Scale) -> DataFrame:
+    # State keys compare by their bits, so every NaN and every zero is given one spelling.
+    readings = (f"nanvl({name}, double('NaN')) + 0 AS {name}" for name in columns())
+    counted = records.where(_in_time()).selectExpr("station", "measured_at", *readings)
+    hour = hour_start(hour_number("measured_at")).alias("hour_start")
+    return (
+        grade_and_mask(_with_watermark(counted, "measured_at").dropDuplicates(), scale)
+        .groupBy("station", hour, "event_time")
+        .agg(F.count("*").alias("records"), *per_item(mean="avg({item})"))
+        .drop("event_time")
+    )
+
+
+def _too_late(records: DataFrame) -> DataFrame:
+    # A filter that involves the event time stays behind the watermark, which must see all arrivals.
+    late_arrival = F.when(~_in_time(), F.col("event_time")).isNotNull()
+    return _with_watermark(records, "received_at").where(late_arrival).drop("event_time")
+
+
 class HourlyMeans(StreamJob):
     """Counts each distinct record once, and sets aside those received more than three days late.
 
@@ -40,37 +77,9 @@ class HourlyMeans(StreamJob):
     def start(self, measurements: DataFrame, scale: Scale) -> StreamingQuery:
         """Follow a stream of records as delivered, in the order of their arrival."""
         records = identified(measurements)
-        deadline = F.col("measured_at") + hours(CLOSE_AFTER_HOURS)
-        # The start of the hour serves as event time, so its end needs one more hour of delay.
-        delay = f"{CLOSE_AFTER_HOURS + DISORDER_HOURS + 1} hours"
-
-        # State keys compare by their bits, so every NaN and every zero is given one spelling.
-        readings = (f"nanvl({name}, double('NaN')) + 0 AS {name}" for name in columns())
-        distinct = (
-            records.where(F.col("received_at") <= deadline)
-            .selectExpr("station", "measured_at", *readings)
-            .withColumn("hour", F.timestamp_seconds(hour_number("measured_at").cast("long") * 3600))
-            .withWatermark("hour", delay)
-            .dropDuplicates()
-        )
-        means = (
-            grade_and_mask(distinct, scale)
-            .groupBy("station", "hour")
-            .agg(F.count("*").alias("records"), *per_item(mean="avg({item})"))
-            .withColumn("hour_start", hour_start(F.expr("int(unix_seconds(hour) DIV 3600)")))
-            .drop("hour")
-        )
-        # Filtering on the watermarked column keeps the filter behind the watermark, which has to
-        # see every arrival.
-        too_late = (
-            records.withColumn("arrival", as_instant(F.col("received_at")))
-            .withWatermark("arrival", delay)
-            .where(F.col("arrival") > as_instant(deadline))
-            .drop("arrival")
-        )
-        both = means.select(F.struct("*").alias("mean")).unionByName(
-            too_late.select(F.struct("*").alias("too_late")), allowMissingColumns=True
-        )
+        means = _distinct_means(records, scale).select(F.struct("*").alias("mean"))
+        too_late = _too_late(records).select(F.struct("*").alias("too_late"))
+        both = means.unionByName(too_late, allowMissingColumns=True)
         return self._launch(both.writeStream.outputMode("update").foreachBatch(self._store))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
