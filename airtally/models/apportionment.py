@@ -35,7 +35,8 @@ MARKERS = {
 # Proportions are cut into this many steps, which gives at most 75,000 cells for six items.
 PROPORTION_STEPS = 16
 
-_PROFILE_UPDATES = 200
+_VOLUME_WEIGHT = 0.002
+_PROFILE_UPDATES = 500
 _STRENGTH_UPDATES = 30
 _TINY = 1e-12
 
@@ -60,6 +61,24 @@ def _mixtures(hourly: DataFrame, item_means: np.ndarray) -> np.ndarray:
     return sums.toArrow().to_pandas().to_numpy(dtype=float)[:, len(names) :]
 
 
+def _factorise(mixtures: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Improve starting profiles until their mixes explain ``mixtures``.
+
+    Any set of profiles wide enough to enclose the data explains it equally well. A small penalty
+    on the volume that they span picks the tightest one (Leplat, Gillis and Ang, 2020).
+    """
+    strengths = np.ones((len(mixtures), len(profiles)))
+    penalty = _VOLUME_WEIGHT * mixtures.sum()
+    for _ in range(_PROFILE_UPDATES):
+        strengths *= mixtures / (strengths @ profiles + _TINY) @ profiles.T
+        widening = penalty * (np.linalg.pinv(profiles).T - 1)
+        gain = strengths.T @ (mixtures / (strengths @ profiles + _TINY)) - widening.clip(max=0)
+        cost = strengths.sum(axis=0)[:, None] + widening.clip(min=0)
+        profiles = profiles * gain / (cost + _TINY) + _TINY
+        profiles /= profiles.sum(axis=1, keepdims=True)
+    return profiles
+
+
 def learn_sources(hourly: DataFrame, markers: Mapping[str, Sequence[str]] = MARKERS) -> SourceModel:
     """Learn one profile per source from non-negative hourly values."""
     item_means = np.array([mean or 1.0 for mean in hourly.groupBy().avg(*columns()).first()])
@@ -67,12 +86,9 @@ def learn_sources(hourly: DataFrame, markers: Mapping[str, Sequence[str]] = MARK
 
     marked = np.array([[item in items for item in ITEMS] for items in markers.values()])
     profiles = np.where(marked, 1.0, 0.1)
-    strengths = np.ones((len(mixtures), len(profiles)))
-    for _ in range(_PROFILE_UPDATES if len(mixtures) else 0):
-        strengths *= mixtures / (strengths @ profiles + _TINY) @ profiles.T / profiles.sum(axis=1)
-        profiles = profiles * (strengths.T @ (mixtures / (strengths @ profiles + _TINY))) + _TINY
-        profiles /= profiles.sum(axis=1, keepdims=True)
-
+    profiles /= profiles.sum(axis=1, keepdims=True)
+    if len(mixtures):
+        profiles = _factorise(mixtures, profiles)
     named = max(permutations(profiles), key=lambda order: (marked * order).sum())
     return SourceModel(list(markers), np.array(named), item_means)
 
