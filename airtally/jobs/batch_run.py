@@ -5,12 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.items import ITEMS
+from airtally.jobs.concurrency import side_by_side
 from airtally.jobs.exports import export_level_shares, read_level_shares, share_report_path
 from airtally.jobs.loading import load_hourly_wind, load_measurements, load_thresholds
 from airtally.operators.correlation import wind_correlation
 from airtally.operators.grading import grade, mask_outliers
 from airtally.operators.shares import level_shares
-from airtally.scale import collect_scale
+from airtally.scale import Scale, collect_scale
 from airtally.sources.folders import exists, publishing
 from airtally.sources.reports import read_report, write_report
 
@@ -22,6 +23,30 @@ class BatchResult(NamedTuple):
     correlations: DataFrame
 
 
+def _load_scale(spark: SparkSession, thresholds: str, folder: str) -> Scale:
+    """Store the thresholds only if they are usable, and hold a restarted run to the stored ones."""
+    if exists(spark, folder):
+        return collect_scale(load_thresholds(spark, thresholds, folder, resume=True).records)
+    with publishing(spark, folder) as staged:
+        return collect_scale(load_thresholds(spark, thresholds, staged).records)
+
+
+def _report_shares(graded: DataFrame, output: str) -> DataFrame:
+    spark = graded.sparkSession
+    unfinished = [item for item in ITEMS if not exists(spark, share_report_path(output, item))]
+    if unfinished:
+        export_level_shares(level_shares(graded, unfinished), output, unfinished)
+    return read_level_shares(spark, output)
+
+
+def _report_correlations(graded: DataFrame, wind: DataFrame, output: str) -> DataFrame:
+    spark, path = graded.sparkSession, f"{output}/wind_correlations.csv"
+    correlations = wind_correlation(graded, wind)
+    if not exists(spark, path):
+        write_report(correlations, path)
+    return read_report(spark, path, correlations.schema)
+
+
 def run_batch(
     spark: SparkSession, measurements: str, thresholds: str, wind: str, output: str
 ) -> BatchResult:
@@ -31,24 +56,17 @@ def run_batch(
     Run again with the same ``output``, the job skips every step that is finished. It raises
     ``ScaleError`` before anything is published if an item has no bounds.
     """
-    stored_thresholds = f"{output}/loaded/thresholds"
-    if not exists(spark, stored_thresholds):
-        # Kept only if usable, so that a run with a corrected file can take the same output.
-        with publishing(spark, stored_thresholds) as staged:
-            collect_scale(load_thresholds(spark, thresholds, staged).records)
-    scale = collect_scale(load_thresholds(spark, thresholds, stored_thresholds, resume=True).records)
-
-    readings = load_measurements(spark, measurements, f"{output}/loaded/measurements", resume=True)
-    hourly = load_hourly_wind(spark, wind, f"{output}/loaded/wind", resume=True)
+    loaded = f"{output}/loaded"
+    scale = _load_scale(spark, thresholds, f"{loaded}/thresholds")
+    readings, hourly = side_by_side(
+        spark,
+        lambda: load_measurements(spark, measurements, f"{loaded}/measurements", resume=True),
+        lambda: load_hourly_wind(spark, wind, f"{loaded}/wind", resume=True),
+    )
     graded = mask_outliers(grade(readings.records, scale))
-
-    unfinished = [item for item in ITEMS if not exists(spark, share_report_path(output, item))]
-    if unfinished:
-        export_level_shares(level_shares(graded, unfinished), output, unfinished)
-
-    correlations, path = wind_correlation(graded, hourly.records), f"{output}/wind_correlations.csv"
-    if not exists(spark, path):
-        write_report(correlations, path)
-    return BatchResult(
-        read_level_shares(spark, output), read_report(spark, path, correlations.schema)
+    reports = side_by_side(
+        spark,
+        lambda: _report_shares(graded, output),
+        lambda: _report_correlations(graded, hourly.records, output),
     )
+    return BatchResult(*reports)

@@ -28,7 +28,7 @@ def is_late() -> Column:
 
 
 class DailyMeans:
-    """Daily means stored as sums and counts, so that a batch is added without the earlier records."""
+    """Daily means stored as sums and counts, so that a batch needs no earlier records."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = MonthlyTable(spark, folder, _SCHEMA, "day")

@@ -142,16 +142,16 @@ def apportion_sources(graded: DataFrame, wind: DataFrame) -> DataFrame:
         .groupBy(hour_number("measured_at").alias("hour"))
         .agg(F.expr("max(struct(records, sector)).sector AS sector"))
     )
-    by_sector = split_among_sources(
-        hourly.join(as_lookup(sectors), "hour", "left"), learn_sources(hourly), ["station", "sector"]
-    )
+    with_wind = hourly.join(as_lookup(sectors), "hour", "left")
+    by_sector = split_among_sources(with_wind, learn_sources(hourly), ["station", "sector"])
+    strongest = F.expr("max(nvl2(sector, struct(total / hours, sector), NULL))")
     whole = F.sum("contribution").over(Window.partitionBy("item", "station"))
     return (
         by_sector.groupBy("item", "station", "source")
         .agg(
             F.expr("sum(hours) AS hours"),
             F.expr("sum(total) / sum(hours) AS contribution"),
-            F.expr("max(nvl2(sector, struct(total / hours, sector), NULL)).sector AS upwind_sector"),
+            strongest["sector"].alias("upwind_sector"),
         )
         .withColumn("share", F.try_divide("contribution", whole))
         .select("item", "station", "source", "hours", "contribution", "share", "upwind_sector")

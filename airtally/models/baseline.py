@@ -36,7 +36,8 @@ def _clip_small_groups(values: DataFrame, deviations: float, passes: int) -> Dat
             if rounds == passes or not outlying.any():
                 break
             value, copies = value[~outlying], copies[~outlying]
-        return pd.DataFrame([(*key, rounds, kept, total - kept, mean, stddev if kept > 1 else None)])
+        spread = stddev if kept > 1 else None
+        return pd.DataFrame([(*key, rounds, kept, total - kept, mean, spread)])
 
     return values.groupBy(*_GROUP).applyInPandas(clip, _RESULT)
 

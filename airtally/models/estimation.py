@@ -89,7 +89,8 @@ def forecast_pm2_5(
         .withColumn("hour", F.col("hour") + horizon_hours)
     )
     features = ["pm2_5", "recent", "sqrt(recent)", "last_day", "network", "pm10", "pm10 IS NULL"]
-    features += [f"network * double({factor})" for factor in ("speed", "speed IS NULL", *_DAILY_WAVES)]
+    factors = ["speed", "int(speed IS NULL)", *_DAILY_WAVES]
+    features += [f"network * {factor}" for factor in factors]
 
     # The first forecast of the test year is made before that year, and the model must be too.
     first_target = _first_hour(test_year)

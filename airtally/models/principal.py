@@ -1,16 +1,13 @@
 """The principal components of the six items."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.items import ITEMS, columns
 from airtally.operators.correlation import pollutant_correlations
 
-_SCHEMA = "component int, eigenvalue double, explained_share double, " + ", ".join(
-    f"{name} double" for name in columns("loading")
-)
-
 
 def principal_components(graded: DataFrame) -> DataFrame:
     """The eigenvectors of the items' correlation matrix, over records with six valid readings.
@@ -18,17 +15,21 @@ def principal_components(graded: DataFrame) -> DataFrame:
     Spark reduces the records to 15 correlations; only those reach the eigensolver. Each vector is
     signed so that its largest entry is positive. There are no rows if an item never varies.
     """
-    spark, size = graded.sparkSession, len(ITEMS)
+    size = len(ITEMS)
     matrix = np.eye(size)
     for pair in pollutant_correlations(graded.dropna(subset=columns())).collect():
-        if pair["corr"] is None or np.isnan(pair["corr"]):
-            return spark.createDataFrame([], _SCHEMA)
         a, b = ITEMS.index(pair["item_a"]), ITEMS.index(pair["item_b"])
-        matrix[a, b] = matrix[b, a] = pair["corr"]
+        matrix[a, b] = matrix[b, a] = np.nan if pair["corr"] is None else pair["corr"]
 
-    values, vectors = np.linalg.eigh(matrix)
-    rows = []
-    for number, (value, vector) in enumerate(zip(values[::-1], vectors.T[::-1]), start=1):
-        largest = vector[np.abs(vector).round(12).argmax()]
-        rows.append((number, value, value / size, *(vector * np.sign(largest))))
-    return spark.createDataFrame(pd.DataFrame(rows), _SCHEMA)
+    values, vectors = np.linalg.eigh(np.nan_to_num(matrix))
+    largest = vectors[np.abs(vectors).round(12).argmax(axis=0), range(size)]
+    components = pa.table(
+        {
+            "component": np.arange(size, 0, -1, dtype="int32"),
+            "eigenvalue": values,
+            "explained_share": values / size,
+            **dict(zip(columns("loading"), vectors * np.sign(largest))),
+        }
+    ).sort_by("component")
+    defined = bool(np.isfinite(matrix).all())
+    return graded.sparkSession.createDataFrame(components).where(F.lit(defined))

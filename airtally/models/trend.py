@@ -19,7 +19,7 @@ _COLLINEAR = 1e-12
 
 
 def _solve(moments: DataFrame) -> DataFrame:
-    """Solve each row's normal equations, given as covariance columns ``<a>_<b>``, by elimination."""
+    """Solve each row's normal equations, given as covariance columns ``<a>_<b>``."""
     regressors = _TERMS[:-1]
     system = moments.withColumns({f"{a}_variance": F.col(f"{a}_{a}") for a in regressors})
     for done, pivot in enumerate(regressors[:-1], start=1):

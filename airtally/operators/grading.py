@@ -61,10 +61,8 @@ def valid_readings(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame
 def readings_at_levels(
     records: DataFrame, levels: Sequence[int], items: Sequence[str] = ITEMS
 ) -> DataFrame:
-    """One row per reading at one of ``levels``. Records without any are never unpivoted."""
-    wanted = ", ".join(map(str, levels))
-    any_item = " OR ".join(f"{name} IN ({wanted})" for name in columns("quality", items))
-    return _single_readings(records.where(any_item), items).where(f"level IN ({wanted})")
+    """One row per reading at one of ``levels``, laid out like ``valid_readings``."""
+    return _single_readings(records, items).where(F.col("level").isin(*levels))
 
 
 def extreme_readings(unmasked: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:

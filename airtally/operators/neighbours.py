@@ -33,7 +33,7 @@ def _cube_index(coordinate: Column) -> Column:
 
 
 def _first(table: DataFrame, group: list[str], order: list[Column | str], count: int) -> DataFrame:
-    """The first rows of each group, numbered as ``place``. Spark trims groups before the shuffle."""
+    """The first rows of each group, numbered as ``place``. Spark trims them before shuffling."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return table.withColumn("place", place).where(F.col("place") <= count)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import day_number, hour_start
-from airtally.items import columns
 from airtally.operators.cleaning import identified
 from airtally.operators.reshape import per_item, unpivot_items, window_per_item
 from airtally.operators.timeline import HOURLY_BLOCK, block_window, hourly_values, in_blocks

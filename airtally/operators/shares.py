@@ -60,6 +60,6 @@ def sort_by_station(shares: DataFrame) -> DataFrame:
 
 
 def station_level_profile(shares: DataFrame) -> DataFrame:
-    """Gather a station's shares of an item into one sorted list, an entry per level and position."""
+    """Gather a station's shares of an item into a sorted list, one per level and position."""
     entries = F.sort_array(F.collect_list(F.struct("level", "percentage")))
     return shares.groupBy("item", "station").agg(entries.alias("shares"))

@@ -1,4 +1,4 @@
-"""Network-wide estimates from sketches, which shuffle kilobytes where exact answers shuffle rows."""
+"""Estimates from sketches, which shuffle kilobytes where exact answers shuffle rows."""
 
 from collections.abc import Sequence
 

@@ -42,7 +42,7 @@ def smoggy_cell_days(graded: DataFrame, scale: Scale) -> DataFrame:
 
 
 def _pieces_by_tile(cell_days: DataFrame, tile_size: int) -> DataFrame:
-    """List cell-days in each tile that covers them, with the ``piece`` that they belong to there."""
+    """List cell-days in each tile that covers them, with their connected ``piece`` there."""
     moves = np.array(list(product((-1, 0, 1), repeat=3))) @ np.array(list(_STRIDES.values()))
     forward_moves = moves[moves > 0]
 

@@ -1,7 +1,8 @@
 """Queries that feed stored history to a streaming job, and give the table that it ends up with.
 
 History lands in instalments. The job stops after each and resumes from its saved progress, just as
-it does when a scheduler starts it now and then.
+it does when a scheduler starts it now and then. Run again with the same ``output``, a backfill
+goes on where it stopped.
 """
 
 from itertools import zip_longest
@@ -95,8 +96,7 @@ def stream_grade_files(spark: SparkSession, data_dir: str, output: str | None =
     job = GradedFiles(spark, output or new_run_folder(spark, "stream"))
     scale = read_scale(spark, data_dir)
     waiting = restore_feed(spark, data_dir, MEASUREMENT_FEED, job.folder)
-    files, landing = visible_names(spark, waiting), f"{job.folder}/landing"
-    half = len(files) // 2
-    for _ in hand_over(spark, waiting, landing, [files[:half], files[half:]]):
+    landing, half = f"{job.folder}/landing", len(visible_names(spark, waiting)) // 2 + 1
+    for _ in hand_over(spark, waiting, landing, at_a_time=half):
         job.start(landing, scale).awaitTermination()
     return job.read()

@@ -6,6 +6,7 @@ from airtally.operators.grading import grade_and_mask
 from airtally.scale import Scale, collect_scale
 from airtally.sources.archive import restore_files
 from airtally.sources.feeds import Feed
+from airtally.sources.folders import exists
 from airtally.sources.tables import read_table
 
 
@@ -26,6 +27,8 @@ def read_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def restore_feed(spark: SparkSession, data_dir: str, feed: Feed, output: str) -> str:
-    """Restore a feed's archived files under ``output``, and return their folder."""
-    lines = read_archive(spark, data_dir, feed)
-    return restore_files(lines, feed.fields, f"{output}/{feed.name}_files")
+    """Restore a feed's archived files under ``output`` unless they are there; give their folder."""
+    folder = f"{output}/{feed.name}_files"
+    if not exists(spark, folder):
+        restore_files(read_archive(spark, data_dir, feed), feed.fields, folder)
+    return folder

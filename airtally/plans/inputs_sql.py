@@ -51,7 +51,7 @@ def graded_tables(measurements: str, thresholds: str, wind: str) -> str:
 
 
 def _lines(feed: str, kinds: dict[str, str]) -> str:
-    """Define ``<feed>_checked``, all data lines with a reason, and ``<feed>_rows``, the good ones."""
+    """Define ``<feed>_checked``, all data lines, and ``<feed>_rows``, the well-formed ones."""
     patterns = {
         "TIMESTAMP": r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?",
         "BIGINT": r"[+-]?\d+",

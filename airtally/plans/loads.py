@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.jobs import loading
 from airtally.jobs.batch_run import run_batch
+from airtally.jobs.concurrency import side_by_side
 from airtally.jobs.ledger import FileLoader
 from airtally.plans.inputs import read_archive, restore_feed
 from airtally.sources.archive import restore_files
@@ -18,16 +19,14 @@ def air_quality_batch_run(
 ) -> DataFrame:
     """Run the whole batch job on CSV files; give the level shares beside the wind correlations."""
     files = new_run_folder(spark, "deliveries")
-    scale_lines = read_archive(spark, data_dir, THRESHOLD_FEED).where(
-        F.col("file_name") == scale_file
-    )
-    shares, correlations = run_batch(
+    scale = read_archive(spark, data_dir, THRESHOLD_FEED).where(F.col("file_name") == scale_file)
+    paths = side_by_side(
         spark,
-        measurements=restore_feed(spark, data_dir, MEASUREMENT_FEED, files),
-        thresholds=restore_files(scale_lines, THRESHOLD_FEED.fields, f"{files}/scale"),
-        wind=restore_feed(spark, data_dir, WIND_FEED, files),
-        output=output or new_run_folder(spark, "batch"),
+        lambda: restore_feed(spark, data_dir, MEASUREMENT_FEED, files),
+        lambda: restore_files(scale, THRESHOLD_FEED.fields, f"{files}/scale"),
+        lambda: restore_feed(spark, data_dir, WIND_FEED, files),
     )
+    shares, correlations = run_batch(spark, *paths, output or new_run_folder(spark, "batch"))
     return shares.join(correlations.selectExpr("item", "corr AS wind_corr"), "item")
 
 
@@ -52,7 +51,7 @@ def load_hourly_wind_files(
 def load_threshold_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load threshold files, check the order of their bounds and report the items that each lacks."""
+    """Load threshold files, check their bounds and report the items that each lacks."""
     output = output or new_run_folder(spark, "thresholds")
     files = restore_feed(spark, data_dir, THRESHOLD_FEED, output)
     definitions = loading.load_thresholds(spark, files, f"{output}/thresholds").records
@@ -82,9 +81,12 @@ def resume_file_load(
     files = new_run_folder(spark, "deliveries")
     loader = FileLoader(spark, f"{output or new_run_folder(spark, 'load')}/measurements")
 
-    earlier = lines.where(F.col("file_name") < pause_before)
-    loader.load_new_files(restore_files(earlier, MEASUREMENT_FEED.fields, f"{files}/earlier"))
-    everything = restore_files(lines, MEASUREMENT_FEED.fields, f"{files}/all")
-    while loader.load_new_files(everything):
-        pass
+    early_lines = lines.where(F.col("file_name") < pause_before)
+    early, everything = side_by_side(
+        spark,
+        lambda: restore_files(early_lines, MEASUREMENT_FEED.fields, f"{files}/early"),
+        lambda: restore_files(lines, MEASUREMENT_FEED.fields, f"{files}/all"),
+    )
+    for landing in (early, everything, everything):
+        loader.load_new_files(landing)
     return loader.ledger()

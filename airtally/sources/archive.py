@@ -1,7 +1,8 @@
 """Turning the line archive back into CSV files, to run deliveries through a loader again.
 
 The archive holds each delivered file as rows of ``file_name, line_no, line_text``. A file is
-restored as a folder of numbered pieces, so that a very large one is written by many tasks.
+restored in numbered pieces, ``piece=<file name>.<number>``, so that many tasks can write a very
+large one.
 """
 
 from collections.abc import Iterable
@@ -11,19 +12,21 @@ from pyspark.sql import functions as F
 
 from airtally.sources.folders import publishing
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 
-def _folder_name(file_name: str) -> Column:
-    """Percent-encode a name with ``~`` for ``%``, which no file system or URI escapes again."""
-    return F.translate(F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A")), "%", "~")
+def _piece_name(file_name: str, number: Column) -> Column:
+    """Percent-encode the name with ``~`` for ``%``, which no file system or URI escapes again."""
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.concat_ws(".", F.translate(encoded, "%", "~"), F.lpad(number.cast("string"), 9, "0"))
 
 
 def delivered_name() -> Column:
     """The name under which the file being scanned was delivered, be it whole or a piece."""
-    folder = F.regexp_extract("_metadata.file_path", r"/delivery=([^/]+)/piece=\d+/", 1)
+    path = F.col("_metadata.file_path")
+    piece = F.translate(F.regexp_extract(path, r"/piece=([^/]*)\.\d+/", 1), "~", "%")
     whole_file = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.coalesce(F.translate(F.nullif(folder, F.lit("")), "~", "%"), whole_file))
+    return F.url_decode(F.when(path.contains("/piece="), piece).otherwise(whole_file))
 
 
 def restore_files(
@@ -33,23 +36,17 @@ def restore_files(
 
     Lines keep their order and text. Every piece starts with the field names in ``header``.
     """
-    piece = F.lpad(F.floor((F.col("line_no") - 1) / lines_per_piece).cast("string"), 12, "0")
-    placed = lines.select(
-        _folder_name("file_name").alias("delivery"), piece.alias("piece"), "line_no", "line_text"
-    )
-    headers = (
-        placed.select("delivery", "piece")
-        .distinct()
-        .withColumns({"line_no": F.lit(1), "line_text": F.lit(",".join(header))})
-    )
+    piece = _piece_name("file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
+    placed = lines.select(piece.alias("piece"), "line_no", "line_text")
+    headers = placed.select("piece").distinct().select("*", F.lit(1), F.lit(",".join(header)))
     with publishing(lines.sparkSession, landing) as staged:
         (
             placed.where("line_no > 1")
-            .unionByName(headers)
-            .repartition("delivery", "piece")
-            .sortWithinPartitions("delivery", "piece", "line_no")
+            .union(headers)
+            .repartition("piece")
+            .sortWithinPartitions("piece", "line_no")
             .drop("line_no")
-            .write.partitionBy("delivery", "piece")
+            .write.partitionBy("piece")
             .text(staged)
         )
     return landing

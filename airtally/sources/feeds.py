@@ -147,7 +147,7 @@ def watch_files(spark: SparkSession, path: str, feed: Feed, bytes_per_batch: int
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed, *, strict: bool = True) -> DataFrame:
-    """Read the typed records of a feed. A malformed line is an error if ``strict``, else skipped."""
+    """Read a feed's typed records. A malformed line is an error if ``strict``, else skipped."""
     accepted = F.col("reason").isNull()
     if strict:
         complaint = F.format_string("%s in %s: %s", "reason", "file_name", "line_text")

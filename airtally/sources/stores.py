@@ -7,7 +7,7 @@ A table has a single writer at a time.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import month_start
@@ -104,10 +104,14 @@ class KeyedTable:
         newest = F.max_by(F.struct(*versions.columns), "version").alias("newest")
         return versions.groupBy(*self.keys).agg(newest).select("newest.*")
 
-    def read(self) -> DataFrame:
-        """The present row of each key."""
+    def read(self, condition: Column | str = "true") -> DataFrame:
+        """The present row of each key.
+
+        ``condition`` is applied in the scan. Once it holds for a key, it must hold for all later
+        versions of that key.
+        """
         folders = self._live_folders()
-        rows = self._versions(folders)
+        rows = self._versions(folders).where(condition)
         return (self._newest(rows) if len(folders) > 1 else rows).drop("version")
 
     def holds(self, version: int) -> bool:

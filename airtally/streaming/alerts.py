@@ -1,6 +1,6 @@
 """Alerts on spells of very bad air."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from airtally.operators.cleaning import identified
 from airtally.operators.grading import readings_at_levels
 from airtally.scale import VERY_BAD
 from airtally.sources.stores import KeyedTable
-from airtally.streaming.job import StreamJob
+from airtally.streaming.job import StreamJob, time_span
 
 MAX_PAUSE_HOURS = 3
 
@@ -20,22 +20,26 @@ _STORED = (
 )
 
 
-def alert_changes(alerts: DataFrame, triggers: DataFrame) -> DataFrame:
-    """The alerts that new triggers raise or extend, and those ``absorbed`` by an earlier start.
+def trigger_slots(triggers: DataFrame) -> DataFrame:
+    """Fold triggers into slots no longer than the allowed pause, each laid out like an alert.
 
-    Triggers are first folded into slots no longer than the allowed pause, so that a window holds a
-    few rows per day however often the instrument reports.
+    An instrument then has a few rows per day, however often it reports.
     """
-    slots = (
-        triggers.groupBy(*_INSTRUMENT, F.floor(hour_number("measured_at") / MAX_PAUSE_HOURS))
+    slot = F.floor(hour_number("measured_at") / MAX_PAUSE_HOURS).alias("slot")
+    return (
+        triggers.groupBy(*_INSTRUMENT, slot)
         .agg(
             F.expr("min(measured_at) AS first_at"),
             F.expr("max(measured_at) AS last_at"),
             F.expr("count(*) AS readings"),
             F.expr("max(value) AS peak"),
         )
-        .selectExpr(*alerts.columns, "true AS is_new")
+        .drop("slot")
     )
+
+
+def alert_changes(alerts: DataFrame, slots: DataFrame) -> DataFrame:
+    """The alerts that new slots raise or extend, and those ``absorbed`` by an earlier start."""
     order = Window.partitionBy(*_INSTRUMENT).orderBy("first_at")
     reached = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("first_at") > reached + hours(MAX_PAUSE_HOURS)
@@ -77,9 +81,13 @@ class BadAirAlerts(StreamJob):
         return self._launch(needed.writeStream.foreachBatch(self._update))
 
     def _update(self, triggers: DataFrame, batch_id: int) -> None:
-        if not self._table.holds(batch_id):
-            self._table.upsert(alert_changes(self.read(), triggers), batch_id)
+        if self._table.holds(batch_id):
+            return
+        earliest, _ = time_span(triggers)
+        within_reach = self.read(since=earliest - hours(MAX_PAUSE_HOURS))
+        self._table.upsert(alert_changes(within_reach, trigger_slots(triggers)), batch_id)
 
-    def read(self) -> DataFrame:
-        """All alerts as of the last finished batch, open ones included."""
-        return self._table.read().where("NOT absorbed").drop("absorbed")
+    def read(self, since: Column | None = None) -> DataFrame:
+        """The alerts so far, open ones included: all, or those not over before ``since``."""
+        recent = "true" if since is None else F.col("last_at") >= since
+        return self._table.read(recent).where("NOT absorbed").drop("absorbed")

@@ -31,7 +31,7 @@ _MEANS = "station bigint, hour_start timestamp_ntz, records bigint, " + ", ".joi
 
 
 def _with_watermark(records: DataFrame, time: str) -> DataFrame:
-    """Add ``event_time``, the clock hour of ``time`` as the zoned timestamp that watermarks need."""
+    """Add ``event_time``, the clock hour of ``time`` in the zoned type that watermarks need."""
     seconds = (hour_number(time).cast("bigint") + _HOURS_BEFORE_1970) * 3600
     # An hour is dated by its start, so its end needs one more hour of delay.
     delay = f"{CLOSE_AFTER_HOURS + DISORDER_HOURS + 1} hours"

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.sources.stores import KeyedTable
@@ -16,6 +17,12 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def time_span(batch: DataFrame, time: str = "measured_at") -> list[Column]:
+    """A batch's first and last time as constants, with which a scan can skip stored history."""
+    ends = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    return [F.lit(end).cast("timestamp_ntz") for end in ends]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job that lives in ``folder``.

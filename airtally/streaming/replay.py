@@ -1,46 +1,55 @@
-"""Playing a stored table back as a stream, to backfill a streaming job or to rehearse one."""
+"""Playing stored data back as a stream, to backfill a streaming job or to rehearse one."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_number
-from airtally.sources.folders import make_folder, publish, visible_names
+from airtally.sources.folders import exists, make_folder, publish, publishing, visible_names
 
 ROWS_PER_INSTALMENT = 1_000_000_000
 
 
-def hand_over(
-    spark: SparkSession, waiting: str, landing: str, instalments: Sequence[Sequence[str]]
-) -> Iterator[None]:
-    """Move the named entries of ``waiting`` to ``landing``, pausing after each instalment."""
+def hand_over(spark: SparkSession, waiting: str, landing: str, at_a_time: int) -> Iterator[None]:
+    """Move the entries of ``waiting`` to ``landing`` in name order, pausing after every few.
+
+    It pauses once even if nothing waits, as a stopped run may have left landed entries unread.
+    """
     make_folder(spark, landing)
-    for names in instalments:
-        for name in names:
+    names = visible_names(spark, waiting)
+    for first in range(0, max(len(names), 1), at_a_time):
+        for name in names[first : first + at_a_time]:
             publish(spark, f"{waiting}/{name}", f"{landing}/{name}")
         yield
 
 
+def _with_instalment(table: DataFrame, time_column: str, min_instalments: int) -> DataFrame:
+    ends = (F.zeroifnull(hour_number(end(time_column))) for end in (F.min, F.max))
+    rows, first, last = table.agg(F.count("*"), *ends).first()
+    count = max(min_instalments, math.ceil(rows / ROWS_PER_INSTALMENT))
+    hours_each = math.ceil((last - first + 1) / count)
+    number = F.zeroifnull(F.floor((hour_number(time_column) - first) / hours_each))
+    # Counting from a power of ten gives all folder names one length, so they sort by time.
+    return table.withColumn("instalment", number + 10 ** len(str(count)))
+
+
 class Replay:
     """A table cut into successive spans of ``time_column``, which land in a folder one by one.
 
-    There are at least ``min_instalments`` spans. Rows without a time come with the first.
+    Rows without a time come with the first span. Opened again on the same ``folder``, a replay
+    goes on with the spans that have not landed yet.
     """
 
     def __init__(self, table: DataFrame, time_column: str, folder: str, min_instalments: int = 2):
         self._spark, self._schema = table.sparkSession, table.schema
         self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
-
-        ends = (F.zeroifnull(hour_number(end(time_column))) for end in (F.min, F.max))
-        rows, first, last = table.agg(F.count("*"), *ends).first()
-        count = max(min_instalments, math.ceil(rows / ROWS_PER_INSTALMENT))
-        span = math.ceil((last - first + 1) / count)
-        instalment = F.zeroifnull(F.floor((hour_number(time_column) - first) / span))
-        numbered = table.withColumn("instalment", instalment)
-        numbered.write.partitionBy("instalment").parquet(self._waiting)
         make_folder(self._spark, self._landing)
+        if not exists(self._spark, self._waiting):
+            with publishing(self._spark, self._waiting) as staged:
+                spans = _with_instalment(table, time_column, min_instalments)
+                spans.write.partitionBy("instalment").parquet(staged)
 
     def stream(self) -> DataFrame:
         """The rows as they land. Each instalment reaches a job within a single batch."""
@@ -49,6 +58,4 @@ class Replay:
 
     def instalments(self) -> Iterator[None]:
         """Land the next instalment each time that the iterator is advanced."""
-        names = visible_names(self._spark, self._waiting)
-        names.sort(key=lambda name: int(name.partition("=")[2]))
-        return hand_over(self._spark, self._waiting, self._landing, [[name] for name in names])
+        return hand_over(self._spark, self._waiting, self._landing, 1)

@@ -1,5 +1,7 @@
 """Pairing a stream of measurements with a stream of wind records."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,37 +10,31 @@ from airtally.items import columns
 from airtally.operators.cleaning import with_time
 from airtally.operators.joins import as_lookup
 from airtally.operators.wind import hourly_wind
-from airtally.sources.folders import exists, publishing
+from airtally.sources.folders import exists, make_folder, publishing
 from airtally.sources.stores import read_folders, read_steps, version_name
 from airtally.sources.tables import READINGS
-from airtally.streaming.job import StreamJob
+from airtally.streaming.job import StreamJob, time_span
+
+_MEASURED = f"measured_at timestamp_ntz, station bigint, {READINGS}"
+_WIND_VALUES = "average_wind_dir int, average_wind_speed int"
+_SIDES = {"side=measured": _MEASURED, "side=wind": f"measured_at timestamp_ntz, {_WIND_VALUES}"}
+
 
-_MEASURED = ["measured_at", "station", *columns()]
-_WIND = ["measured_at", "average_wind_dir", "average_wind_speed"]
-_PAIRS = (
-    f"measured_at timestamp_ntz, station bigint, {READINGS}, "
-    "average_wind_dir int, average_wind_speed int"
-)
-_ARRIVALS = f"{_PAIRS}, is_wind boolean"
+class Arrivals(NamedTuple):
+    """Records of both streams."""
 
+    measured: DataFrame
+    wind: DataFrame
 
-def new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The pairs in which at least one side has just ``arrived``.
+
+def new_pairs(earlier: Arrivals, new: Arrivals) -> DataFrame:
+    """The pairs in which at least one side is new.
 
     Earlier measurements are read only for the times that the new wind covers.
     """
-    new_wind = arrived.where("is_wind").select(_WIND)
-    all_wind = earlier.where("is_wind").select(_WIND).union(new_wind)
-    pairs = arrived.where("NOT is_wind").select(_MEASURED).join(as_lookup(all_wind), "measured_at")
-
-    count, *span = new_wind.selectExpr(
-        "count(*)", "string(min(measured_at))", "string(max(measured_at))"
-    ).first()
-    if count == 0:
-        return pairs
-    covered = F.col("measured_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    waiting = earlier.where("NOT is_wind").where(covered).select(_MEASURED)
-    return pairs.union(waiting.join(as_lookup(new_wind, count), "measured_at"))
+    pairs = new.measured.join(as_lookup(earlier.wind.union(new.wind)), "measured_at")
+    waiting = earlier.measured.where(F.col("measured_at").between(*time_span(new.wind)))
+    return pairs.union(waiting.join(as_lookup(new.wind), "measured_at"))
 
 
 class WindPairs(StreamJob):
@@ -55,8 +51,10 @@ class WindPairs(StreamJob):
 
     def start(self, graded: DataFrame, wind: DataFrame) -> StreamingQuery:
         """Follow a stream of graded records and a stream of wind records."""
-        measured = graded.selectExpr(*_MEASURED, "false AS is_wind")
-        hourly = hourly_wind(wind).selectExpr(*_WIND, "true AS is_wind")
+        measured = graded.selectExpr("'measured' AS side", "measured_at", "station", *columns())
+        hourly = hourly_wind(wind).selectExpr(
+            "'wind' AS side", "measured_at", "average_wind_dir", "average_wind_speed"
+        )
         arrivals = with_time(measured.unionByName(hourly, allowMissingColumns=True))
         return self._launch(arrivals.writeStream.foreachBatch(self._match))
 
@@ -64,12 +62,15 @@ class WindPairs(StreamJob):
         target = f"{self._batches}/{version_name(batch_id)}"
         if exists(self.spark, target):
             return
-        earlier = read_steps(self.spark, self._batches, _ARRIVALS, "arrivals")
         with publishing(self.spark, target) as staged:
-            batch.write.parquet(f"{staged}/arrivals")
-            arrived = read_folders(self.spark, [f"{staged}/arrivals"], _ARRIVALS)
-            new_pairs(earlier, arrived).write.parquet(f"{staged}/pairs")
+            batch.write.partitionBy("side").parquet(staged)
+            earlier, new = [], []
+            for side, schema in _SIDES.items():
+                make_folder(self.spark, f"{staged}/{side}")
+                earlier.append(read_steps(self.spark, self._batches, schema, side))
+                new.append(read_folders(self.spark, [f"{staged}/{side}"], schema))
+            new_pairs(Arrivals(*earlier), Arrivals(*new)).write.parquet(f"{staged}/pairs")
 
     def read(self) -> DataFrame:
         """All pairs as of the last finished batch."""
-        return read_steps(self.spark, self._batches, _PAIRS, "pairs")
+        return read_steps(self.spark, self._batches, f"{_MEASURED}, {_WIND_VALUES}", "pairs")

@@ -110,10 +110,11 @@ def _measurement_lines():
     def line(time="2017-03-12 02:30", station="7", address="x", value="1", tail=""):
         return f"{time},{station},{address},-1,-1.0,0,0,0,0,{value},1{tail}"
 
-    times = ["2017-03-12 02:30:59", "2017-02-29 00:00", "2017-01-01 24:00", "2017-01-01T00:00"]
-    times += ["2017-01-01 00:00:60", "2017-1-1 00:00", " 2017-01-01 00:00", "", '"2016-02-29 01:00"']
+    times = ["2017-03-12 02:30:59", "2017-02-29 00:00", "2017-01-01 24:00", "2017-01-01T00:00", ""]
+    times += ["2017-01-01 00:00:60", "2017-1-1 00:00", " 2017-01-01 00:00", '"2016-02-29 01:00"']
     stations = ["+7", "-1", "007", "7.0", "", " 7", '"7"', str(2**63 - 1), str(2**63), "٧"]
-    addresses = ["", '""', '""""', '"a,""b"",c"', " a ", 'a"b', '"open', "a\\", '"a\\"', "#", "null"]
+    addresses = ["", '""', '""""', '"a,""b"",c"', " a ", 'a"b', '"open', "a\\", '"a\\"']
+    addresses += ["#", "null"]
     values = ["NaN", "nan", "-NaN", "1e2", "-1E+0", "1d", "Infinity", ".5", "5.", "0x10", "1 ", ""]
     return _files(
         {

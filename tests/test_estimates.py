@@ -55,7 +55,8 @@ def test_estimated_station_hours_are_close(spark, small_dir):
     )
     estimates = yearbook.approx_bad_station_hours(spark, small_dir).toArrow().to_pandas()
     both = true.merge(estimates, on=["item", "month"], how="outer")
-    for truth, estimate in ((both.monitored, both.station_hours), (both.bad, both.bad_station_hours)):
+    counts = [(both.monitored, both.station_hours), (both.bad, both.bad_station_hours)]
+    for truth, estimate in counts:
         assert (abs(estimate - truth) <= np.maximum(0.05 * truth, 2)).all()
         assert (estimate[truth == 0] == 0).all()
 
@@ -101,7 +102,10 @@ def test_the_scatter_sample_is_whole_fair_and_repeatable(spark, small_dir):
 def test_every_copy_of_a_row_has_its_own_chance(spark):
     # In each of 200 strata, one row with 100 copies stands beside 300 single rows.
     table = spark.range(200 * 301).selectExpr(
-        "id DIV 301 AS stratum", "id % 301 = 0 AS hot", "IF(hot, 100, 1) AS copies", "id fingerprint"
+        "id DIV 301 AS stratum",
+        "id % 301 = 0 AS hot",
+        "IF(hot, 100, 1) AS copies",
+        "id AS fingerprint",
     )
     counts = rows(draw(table, ["stratum"], 40).where("hot").groupBy("stratum").count(), "count")
     hypergeometric_variance = 40 * 0.25 * 0.75 * 360 / 399

@@ -58,7 +58,7 @@ def test_the_batch_job_waits_for_bounds_and_resumes_where_it_stopped(
     monkeypatch.setattr(exports, "publish", lambda *paths: folders.publish(*paths))
     with pytest.raises(InterruptedError):
         run_batch(spark, **files, output=str(output))
-    finished = {folder: fingerprint(folder) for folder in [output / "loaded", *output.glob("*.csv")]}
+    finished = {path: fingerprint(path) for path in [output / "loaded", *output.glob("*.csv")]}
     assert len(finished) == 4
 
     shares, correlations = run_batch(spark, **files, output=str(output))
@@ -121,7 +121,8 @@ def test_revisions_merge_alike_in_any_order_and_after_a_stop(spark, tmp_path, st
     assert fingerprint(tmp_path) == stored
     assert rows(table.read(), "co", "revision_id") == [(3, None), (20, 2)]
     assert rows(table.quarantine(), "revision_id", "reason") == [(3, "unknown_kind")]
-    assert [part.name for part in tmp_path.glob("records/*-revised/month=*")] == ["month=2018-01-01"]
+    (rewritten,) = tmp_path.glob("records/*-revised/month=*")
+    assert rewritten.name == "month=2018-01-01"
 
 
 def test_a_batch_enters_the_daily_means_once(spark, graded, tmp_path, stop_before):

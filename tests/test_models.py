@@ -134,7 +134,7 @@ def test_the_forecast_does_not_look_ahead(spark, tiny_dir):
 
 
 def test_without_history_or_wind_the_forecast_is_the_last_value(spark, graded):
-    readings = graded([record(1, "2019-05-01", pm2_5=8.0), record(1, "2019-05-01 06:10", pm2_5=2.0)])
+    readings = graded([record(1, 9000, pm2_5=8.0), record(1, 9006.2, pm2_5=2.0)])
     forecast = estimation.forecast_pm2_5(readings, frame(spark, "wind", []), 2019)
     assert rows(forecast, "actual", "last_known", "predicted") == [(2, 8, 8)]
 

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtally.operators.grading import grade_and_mask
+from airtally.plans.backfills import stream_bad_air_alerts
+from airtally.plans.backfills_sql import STREAM_BAD_AIR_ALERTS
 from airtally.sources import folders
 from airtally.sources.tables import watch_table
 from airtally.streaming.alerts import BadAirAlerts
@@ -12,6 +14,7 @@ from airtally.streaming.hourly import HourlyMeans
 from airtally.streaming.ingest import GradedFiles
 from airtally.streaming.wind_pairs import WindPairs
 from tests.building import SCALE, at, breeze, frame, record, rows, write_lines
+from tests.comparing import assert_same_rows, run_sql
 from tests.example_files import MEASUREMENTS
 
 
@@ -108,7 +111,8 @@ def test_late_triggers_extend_and_merge_alerts(spark, landing, stream, job_folde
     run(alerts, stream)
     assert rows(alerts.read(), "first_at") == [(at(0),), (at(6),), (at(12.01),)]
 
-    landing.deliver(*(record(1, hour, pm10=300.0) for hour in (-1, 3, 7)), record(1, 11, pm10=600.0))
+    landing.deliver(*(record(1, hour, pm10=300.0) for hour in (-1, 3, 7)))
+    landing.deliver(record(1, 11, pm10=600.0))
     crash_and_rerun(alerts, stream)
     assert rows(alerts.read(), "first_at", "last_at", "readings", "peak") == [
         (at(-1), at(9), 6, 300),
@@ -152,6 +156,14 @@ def test_pairs_form_once_whichever_side_comes_first(spark, landing, stream, tmp_
     assert pairs == [(1, 30), (2, 10), (2, 10), (3, 10), (3, 10), (4, 20)]
 
 
+def test_a_stopped_backfill_goes_on_in_the_same_output(spark, tiny_dir, job_folder, stop_before):
+    stop_before("alerts/0000000001")
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        stream_bad_air_alerts(spark, tiny_dir, job_folder)
+    alerts = stream_bad_air_alerts(spark, tiny_dir, job_folder)
+    assert_same_rows(alerts, run_sql(STREAM_BAD_AIR_ALERTS, tiny_dir))
+
+
 def test_files_are_graded_once_and_bad_lines_do_not_stop_the_job(spark, tmp_path, job_folder):
     job, files = GradedFiles(spark, job_folder), tmp_path / "files"
     # The broken lines are made up for the test.
