@@ -31,20 +31,20 @@ def _first_hour(year: int) -> int:
     return (date(year, 1, 1) - date(1970, 1, 1)).days * 24
 
 
-def _learn(examples: DataFrame, features: Sequence[str]) -> Column:
-    """Fit ``actual`` to SQL features, and give the estimate as an expression that is at least 0.
+def _learn(examples: DataFrame, guess: str, features: Sequence[str]) -> Column:
+    """Learn how ``actual`` differs from a first guess, and give the corrected guess, at least 0.
 
-    Null features count as 0. Without examples, the estimate is the first feature.
+    Guess and features are SQL. Null features count as 0. Without examples the guess stands.
     """
-    terms = [f"zeroifnull(double({feature}))" for feature in features]
     if examples.isEmpty():
-        return F.expr(f"greatest({terms[0]}, 0)")
+        return F.expr(guess)
+    terms = [f"zeroifnull(double({feature}))" for feature in features]
     names = [f"feature_{place}" for place in range(len(terms))]
-    table = examples.selectExpr("greatest(actual, 0)", *terms).toDF("label", *names)
+    table = examples.selectExpr(f"greatest(actual, 0) - ({guess})", *terms).toDF("label", *names)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
     products = (f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms))
-    return F.expr(f"greatest({model.intercept}D + {' + '.join(products)}, 0)")
+    return F.expr(f"greatest({guess} + {model.intercept}D + {' + '.join(products)}, 0)")
 
 
 def _floored_hours(graded: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -62,7 +62,7 @@ def forecast_pm2_5(
 
     Every feature is known by the end of the hour that lies ``horizon_hours`` before the target.
     """
-    hourly = _floored_hours(graded, ["PM10", "PM2_5"]).where("actual IS NOT NULL")
+    hourly = _floored_hours(graded, ["PM2_5"]).where("actual IS NOT NULL")
     network = hourly.groupBy("hour").agg(F.avg("pm2_5").alias("network"))
     speeds = (
         hourly_speeds(wind)
@@ -88,13 +88,14 @@ def forecast_pm2_5(
         .join(as_lookup(network.join(speeds, "hour", "left")), "hour")
         .withColumn("hour", F.col("hour") + horizon_hours)
     )
-    features = ["pm2_5", "recent", "sqrt(recent)", "last_day", "network", "pm10", "pm10 IS NULL"]
+    features = ["pm2_5", "recent", "last_day", "network"]
     factors = ["speed", "int(speed IS NULL)", *_DAILY_WAVES]
     features += [f"network * {factor}" for factor in factors]
 
     # The first forecast of the test year is made before that year, and the model must be too.
     first_target = _first_hour(test_year)
-    predicted = _learn(cases.where(F.col("hour") <= first_target - horizon_hours), features)
+    examples = cases.where(F.col("hour") <= first_target - horizon_hours)
+    predicted = _learn(examples, "pm2_5", features)
     return cases.where(F.col("hour") >= first_target).select(
         "station",
         hour_start("hour").alias("hour_start"),
@@ -115,14 +116,14 @@ def impute_pm2_5(graded: DataFrame, test_year: int) -> DataFrame:
     network = hourly.groupBy("hour").agg(*per_item(others, network="avg({item})"))
     cases = hourly.join(as_lookup(materialize(network)), "hour")
 
-    features = ["pm10 / 2", *(f"pm10_network * {wave}" for wave in _YEARLY_WAVES)]
+    features = ["pm10", *(f"pm10_network * {wave}" for wave in _YEARLY_WAVES)]
     for name in columns(items=others):
         # Roots let the fit level off, so that one faulty instrument cannot carry it away.
         features += [f"sqrt(coalesce({name}, {name}_network))", f"{name}_network"]
 
     tested = F.col("hour") >= _first_hour(test_year)
     measured = F.col("actual").isNotNull()
-    predicted = _learn(cases.where(measured & ~tested), features)
+    predicted = _learn(cases.where(measured & ~tested), "pm10 / 2", features)
     return cases.where(tested | ~measured).select(
         "station", hour_start("hour").alias("hour_start"), "actual", predicted.alias("predicted")
     )
