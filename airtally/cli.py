@@ -4,8 +4,12 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from airtally.jobs.batch_run import run_batch
 from airtally.jobs.ledger import FileLoader
+from airtally.jobs.loading import read_scale_file
 from airtally.operators.grading import grade_and_mask
 from airtally.plans.catalog import QUERIES
 from airtally.scale import ScaleError, collect_scale
@@ -72,9 +76,12 @@ def stream(arguments: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a landing folder."""
     spark = build_session()
     job = STREAMS[arguments.name](spark, arguments.output, arguments.interval)
-    scale = collect_scale(read_thresholds(spark, arguments.thresholds))
+    if arguments.thresholds:
+        scale = read_scale_file(spark, arguments.thresholds)
+    else:
+        scale = collect_scale(read_thresholds(spark))
 
-    def watch(folder: str, table: str = "measurements"):
+    def watch(folder: str, table: str = "measurements") -> DataFrame:
         return watch_table(spark, folder, table, maxBytesPerTrigger=BYTES_PER_BATCH)
 
     match job:
@@ -139,5 +146,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("wind-pairs needs --wind")
     try:
         arguments.action(arguments)
-    except (ScaleError, FileExistsError) as problem:
+    except (ScaleError, FileExistsError, AnalysisException) as problem:
         parser.exit(1, f"airtally: {problem}\n")

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.items import ITEMS
 from airtally.jobs.concurrency import side_by_side
 from airtally.jobs.exports import export_level_shares, read_level_shares, share_report_path
-from airtally.jobs.loading import load_hourly_wind, load_measurements, load_thresholds
+from airtally.jobs.loading import (
+    load_hourly_wind,
+    load_measurements,
+    load_thresholds,
+    read_scale_file,
+)
 from airtally.operators.correlation import wind_correlation
 from airtally.operators.grading import grade, mask_outliers
 from airtally.operators.shares import level_shares
 from airtally.scale import Scale, collect_scale
-from airtally.sources.folders import exists, publishing
+from airtally.sources.folders import exists
 from airtally.sources.reports import read_report, write_report
 
 
@@ -23,12 +28,11 @@ class BatchResult(NamedTuple):
     correlations: DataFrame
 
 
-def _load_scale(spark: SparkSession, thresholds: str, folder: str) -> Scale:
-    """Store the thresholds only if they are usable, and hold a restarted run to the stored ones."""
-    if exists(spark, folder):
-        return collect_scale(load_thresholds(spark, thresholds, folder, resume=True).records)
-    with publishing(spark, folder) as staged:
-        return collect_scale(load_thresholds(spark, thresholds, staged).records)
+def _scale_of_run(spark: SparkSession, thresholds: str, stored: str) -> Scale:
+    """A restarted run keeps the scale that its first attempt stored, so that its reports agree."""
+    if exists(spark, stored):
+        return collect_scale(load_thresholds(spark, thresholds, stored, resume=True).records)
+    return read_scale_file(spark, thresholds)
 
 
 def _report_shares(graded: DataFrame, output: str) -> DataFrame:
@@ -57,11 +61,12 @@ def run_batch(
     ``ScaleError`` before anything is published if an item has no bounds.
     """
     loaded = f"{output}/loaded"
-    scale = _load_scale(spark, thresholds, f"{loaded}/thresholds")
-    readings, hourly = side_by_side(
+    scale = _scale_of_run(spark, thresholds, f"{loaded}/thresholds")
+    readings, hourly, _ = side_by_side(
         spark,
         lambda: load_measurements(spark, measurements, f"{loaded}/measurements", resume=True),
         lambda: load_hourly_wind(spark, wind, f"{loaded}/wind", resume=True),
+        lambda: load_thresholds(spark, thresholds, f"{loaded}/thresholds", resume=True),
     )
     graded = mask_outliers(grade(readings.records, scale))
     reports = side_by_side(

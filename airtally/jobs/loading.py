@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtally.items import ITEMS
 from airtally.operators.cleaning import clean_measurements, normalize_item_names
 from airtally.operators.wind import IS_HOURLY
-from airtally.scale import BOUND_NAMES
+from airtally.scale import BOUND_NAMES, Scale, collect_scale
 from airtally.sources.feeds import (
     MEASUREMENT_FEED,
     THRESHOLD_FEED,
@@ -80,10 +80,7 @@ def first_definitions(lines: DataFrame, order: str) -> DataFrame:
     return (
         normalize_item_names(lines)
         .groupBy("file_name", "item_name")
-        .agg(
-            F.min_by(F.struct(*values), order).alias("first"),
-            F.count("*").alias("definitions"),
-        )
+        .agg(F.min_by(F.struct(*values), order).alias("first"), F.count("*").alias("definitions"))
         .select("file_name", "item_name", "first.*", "definitions")
         # NaN sorts above every number, so only the last bound needs a test of its own.
         .withColumn(
@@ -93,15 +90,24 @@ def first_definitions(lines: DataFrame, order: str) -> DataFrame:
     )
 
 
-def load_thresholds(spark: SparkSession, path: str, folder: str, *, resume: bool = False) -> Load:
-    """Store the threshold files under ``path``; the records are their ``first_definitions``."""
+def _scan_thresholds(spark: SparkSession, path: str) -> DataFrame:
     # Within one block of a file, a scan yields the lines in the order in which they are written.
     origin = F.struct("file_name", "file_block", F.monotonically_increasing_id().alias("line"))
-    checked = scan_files(spark, path, THRESHOLD_FEED).withColumn("origin", origin)
-    lines, quarantine = _store(checked, folder, resume)
+    return scan_files(spark, path, THRESHOLD_FEED).withColumn("origin", origin)
+
+
+def load_thresholds(spark: SparkSession, path: str, folder: str, *, resume: bool = False) -> Load:
+    """Store the threshold files under ``path``; the records are their ``first_definitions``."""
+    lines, quarantine = _store(_scan_thresholds(spark, path), folder, resume)
     return Load(first_definitions(lines.select("*", "origin.file_name"), "origin"), quarantine)
 
 
+def read_scale_file(spark: SparkSession, path: str) -> Scale:
+    """The scale that a delivered threshold file sets: each item's first well-formed line."""
+    lines = _scan_thresholds(spark, path).where("reason IS NULL")
+    return collect_scale(first_definitions(lines, "origin"))
+
+
 def missing_items(
     files: DataFrame, definitions: DataFrame, items: Sequence[str] = ITEMS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from airtally.operators.reshape import aggregate_by_item, per_item, window_per_i
 from airtally.operators.timeline import station_day
 from airtally.sources.folders import materialize
 
+_ROWS_PER_TASK = 2_000_000
 _RESIDUAL = "avg({item}_mean - {item}_effect)"
 
 
@@ -20,7 +21,9 @@ def _fit_day_effects(daily: DataFrame, passes: int) -> DataFrame:
     """
     effects = materialize(daily.groupBy("day").agg(*per_item(effect="avg({item}_mean)")))
     days = effects.count()
-    by_station = daily.repartition("station").sortWithinPartitions("station").persist()
+    cores = daily.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, daily.count() // _ROWS_PER_TASK)
+    by_station = daily.repartition(tasks, "station").sortWithinPartitions("station").persist()
     try:
         for _ in range(passes - 1):
             with_days = by_station.join(as_lookup(effects, days), "day")

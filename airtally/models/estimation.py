@@ -23,6 +23,9 @@ from airtally.sources.folders import materialize
 # Just enough shrinkage to keep the fit defined when features coincide.
 _RIDGE = 1e-4
 
+# About half of PM10 is fine dust. The imputation learns how PM2.5 departs from that.
+_FINE_GUESS = "pm10 / 2"
+
 _DAILY_WAVES = [f"{wave}(hour * pi() / {half})" for half in (12, 6) for wave in ("sin", "cos")]
 _YEARLY_WAVES = [f"{wave}(hour * pi() / 4383)" for wave in ("sin", "cos")]
 
@@ -31,20 +34,20 @@ def _first_hour(year: int) -> int:
     return (date(year, 1, 1) - date(1970, 1, 1)).days * 24
 
 
-def _learn(examples: DataFrame, guess: str, features: Sequence[str]) -> Column:
-    """Learn how ``actual`` differs from a first guess, and give the corrected guess, at least 0.
+def _learn(examples: DataFrame, target: str, features: Sequence[str]) -> tuple[Column, float]:
+    """Fit a SQL target to SQL features; give the fitted expression and its mean squared error.
 
-    Guess and features are SQL. Null features count as 0. Without examples the guess stands.
+    Null features count as 0, and so does the fit if there are no examples.
     """
     if examples.isEmpty():
-        return F.expr(guess)
+        return F.lit(0.0), 0.0
     terms = [f"zeroifnull(double({feature}))" for feature in features]
     names = [f"feature_{place}" for place in range(len(terms))]
-    table = examples.selectExpr(f"greatest(actual, 0) - ({guess})", *terms).toDF("label", *names)
+    table = examples.selectExpr(target, *terms).toDF("label", *names)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
     products = (f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms))
-    return F.expr(f"greatest({guess} + {model.intercept}D + {' + '.join(products)}, 0)")
+    return F.expr(f"{model.intercept}D + {' + '.join(products)}"), model.summary.meanSquaredError
 
 
 def _floored_hours(graded: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -60,7 +63,8 @@ def forecast_pm2_5(
 ) -> DataFrame:
     """Forecast each station's PM2.5 from its last day, the network, the wind and the time of day.
 
-    Every feature is known by the end of the hour that lies ``horizon_hours`` before the target.
+    The model learns the factor by which the value changes. Every feature is known by the end of
+    the hour that lies ``horizon_hours`` before the target.
     """
     hourly = _floored_hours(graded, ["PM2_5"]).where("actual IS NOT NULL")
     network = hourly.groupBy("hour").agg(F.avg("pm2_5").alias("network"))
@@ -88,14 +92,15 @@ def forecast_pm2_5(
         .join(as_lookup(network.join(speeds, "hour", "left")), "hour")
         .withColumn("hour", F.col("hour") + horizon_hours)
     )
-    features = ["pm2_5", "recent", "last_day", "network"]
-    factors = ["speed", "int(speed IS NULL)", *_DAILY_WAVES]
-    features += [f"network * {factor}" for factor in factors]
+    features = [f"log1p({name})" for name in ("pm2_5", "recent", "last_day", "network", "speed")]
+    features += ["speed IS NULL", *_DAILY_WAVES]
 
     # The first forecast of the test year is made before that year, and the model must be too.
     first_target = _first_hour(test_year)
     examples = cases.where(F.col("hour") <= first_target - horizon_hours)
-    predicted = _learn(examples, "pm2_5", features)
+    growth, error = _learn(examples, "log1p(greatest(actual, 0)) - log1p(pm2_5)", features)
+    # Half the variance turns the median of a log-normal outcome into its mean.
+    predicted = F.greatest(F.expm1(F.log1p("pm2_5") + growth + error / 2), F.lit(0.0))
     return cases.where(F.col("hour") >= first_target).select(
         "station",
         hour_start("hour").alias("hour_start"),
@@ -123,7 +128,8 @@ def impute_pm2_5(graded: DataFrame, test_year: int) -> DataFrame:
 
     tested = F.col("hour") >= _first_hour(test_year)
     measured = F.col("actual").isNotNull()
-    predicted = _learn(cases.where(measured & ~tested), "pm10 / 2", features)
+    correction, _ = _learn(cases.where(measured & ~tested), f"pm2_5 - {_FINE_GUESS}", features)
+    predicted = F.greatest(F.expr(_FINE_GUESS) + correction, F.lit(0.0))
     return cases.where(tested | ~measured).select(
         "station", hour_start("hour").alias("hour_start"), "actual", predicted.alias("predicted")
     )

@@ -43,12 +43,12 @@ def _each_item(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(item=name) for name in columns())})")
 
 
-def _judged_readings(graded: DataFrame, labels: DataFrame) -> DataFrame:
+def _labelled_readings(graded: DataFrame, labels: DataFrame) -> DataFrame:
     """The value and level of each reading that has a label; ``place`` is its item's number."""
-    judged = as_lookup(labels.select(_READING).distinct(), labels.count())
+    labelled = as_lookup(labels.select(_READING).distinct(), labels.count())
     value, level = (F.get(_each_item(text), "place") for text in ("{item}", "{item}_quality"))
     return (
-        graded.join(judged, ["station", "measured_at"])
+        graded.join(labelled, ["station", "measured_at"])
         .groupBy(*_READING)
         .agg(F.max(value).alias("value"), F.min(value).alias("lowest"), F.max(level).alias("level"))
         .withColumn("hour", hour_number("measured_at"))
@@ -114,7 +114,7 @@ def score_faults(graded: DataFrame, labels: DataFrame, test_year: int) -> DataFr
         .where("faulty IS NOT NULL AND place >= 0")
     )
     hourly = materialize(hourly_values(graded))
-    evidence = _with_surprise(_with_context(_judged_readings(graded, labels), hourly), hourly)
+    evidence = _with_surprise(_with_context(_labelled_readings(graded, labels), hourly), hourly)
     features = evidence.selectExpr(
         *_READING, *(f"coalesce({text}, -1D) AS {name}" for name, text in _FEATURES.items())
     )

@@ -24,7 +24,7 @@ def with_point(table: DataFrame) -> DataFrame:
 
 
 def share_wedges(shares: DataFrame) -> DataFrame:
-    """Lay each station's level shares round a circle, in the colours of their levels."""
+    """Lay each station's level shares around a circle, in the colours of their levels."""
     earlier_wedges = (
         Window.partitionBy("item", "station")
         .orderBy("level", "latitude", "longitude")

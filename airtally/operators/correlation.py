@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.items import ITEMS, column, columns
-from airtally.operators.cleaning import with_station, with_time
+from airtally.operators.cleaning import with_station
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item, per_item, unpivot_items
 from airtally.operators.wind import hourly_speeds
@@ -86,12 +86,14 @@ def lagged_wind_correlation(
 
     Every item and lag has a row. ``corr`` is null unless both sides vary.
     """
-    later_speeds = (
+    later_speeds = as_lookup(
         _speed_sums(wind)
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
         .withColumn("measured_at", F.expr("measured_at + make_dt_interval(0, lag_hours)"))
     )
-    readings = aggregate_by_item(with_time(graded), ["measured_at"], items, **_sums("y", "{item}"))
+    # Records without a partner go first. They have the odd times that summing would hardly shrink.
+    matching = graded.join(later_speeds, "measured_at", "semi")
+    readings = aggregate_by_item(matching, ["measured_at"], items, **_sums("y", "{item}"))
     fitted = _fit_matched(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])
 
     every_row = graded.sparkSession.range(max_lag_hours + 1, numPartitions=1).select(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def as_lookup(table: DataFrame, rows: int | None = None) -> DataFrame:
+def as_lookup(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join, so that no key of the other side fills a task.
 
     It is broadcast if it has at most ``BROADCAST_ROWS`` rows; they are counted unless the caller
     knows a bound. A larger one is rebalanced: adaptive execution splits a hot partition only if
     both sides come straight from a shuffle, which the output of an aggregation does not.
     """
-    size = table.count() if rows is None else rows
-    return F.broadcast(table) if size <= BROADCAST_ROWS else table.hint("rebalance")
+    rows = table.count() if max_rows is None else max_rows
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table.hint("rebalance")

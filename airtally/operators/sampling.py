@@ -1,4 +1,8 @@
-"""Repeatable stratified samples, for charts that cannot show every point."""
+"""Repeatable stratified samples, for charts that cannot show every point.
+
+A draw is a race: every row gets an exponential finishing time from a hash of its content, and the
+first to finish are taken. Equal rows are folded into one, and still each have their own chance.
+"""
 
 from collections.abc import Sequence
 
@@ -7,24 +11,23 @@ from pyspark.sql import functions as F
 
 from airtally.functions.chance import exponential
 from airtally.items import columns
-from airtally.operators.cleaning import with_time
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item, unpivot_items
 from airtally.operators.wind import hourly_speeds
+from airtally.sources.folders import materialize
 
 
-def draw(rows: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
-    """Draw up to ``size`` rows per stratum without replacement, numbered by ``draw_no``.
+def _race(rows: DataFrame, strata: Sequence[str], size: int, in_time: str) -> DataFrame:
+    """The first ``size`` copies of each stratum among those whose ``finish`` is ``in_time``.
 
-    Each row stands for ``copies`` equal ones and has a ``fingerprint`` that seeds its chances. The
-    draw is a race in which every copy has an exponential finishing time. Only a row's fastest copy
-    runs at first; the times of its next ones are added for the few rows that are still in reach.
+    Only a row's fastest copy runs at first. The times of its next ones are added for the few rows
+    that are still in reach.
     """
     tie_breakers = [name for name in rows.columns if name not in strata]
-    race = Window.partitionBy(*strata).orderBy("finish", *tie_breakers)
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("finish", *tie_breakers))
 
     def leaders(runners: DataFrame) -> DataFrame:
-        return runners.withColumn("draw_no", F.row_number().over(race)).where(f"draw_no <= {size}")
+        return runners.where(in_time).withColumn("draw_no", place).where(f"draw_no <= {size}")
 
     def wait_for(copy: Column) -> Column:
         return exponential("fingerprint", *strata, copy) / (F.col("copies") - copy)
@@ -37,6 +40,23 @@ def draw(rows: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
     return leaders(copies).drop("finish", "copy", "copies", "fingerprint")
 
 
+def draw(rows: DataFrame, strata: DataFrame, size: int, margin: float = 2.0) -> DataFrame:
+    """Draw up to ``size`` rows per stratum without replacement, numbered by ``draw_no``.
+
+    Each row stands for ``copies`` equal ones and has a ``fingerprint`` that seeds its chances.
+    ``strata`` holds each stratum's keys and its ``population``.
+
+    Only about ``margin`` times as many rows as needed are sorted. Should that leave a stratum
+    short, all rows are; the sample is the same either way.
+    """
+    keys = [name for name in strata.columns if name != "population"]
+    count, due = strata.selectExpr("count(*)", f"sum(least(population, {size}))").first()
+    entrants = rows.join(as_lookup(strata, count), keys)
+    early = f"-expm1(-finish) * population <= {margin * size}"
+    sample = materialize(_race(entrants, keys, size, early))
+    return sample if sample.count() == due else _race(entrants, keys, size, "true")
+
+
 def sample_wind_scatter(
     graded: DataFrame, wind: DataFrame, size: int = 200, seed: int = 0
 ) -> DataFrame:
@@ -44,29 +64,21 @@ def sample_wind_scatter(
     speeds = (
         hourly_speeds(wind)
         .groupBy("measured_at", F.col("average_wind_speed").alias("wind_speed"))
-        .agg(F.count("*").alias("wind_copies"))
+        .agg(F.count("*").alias("copies"))
     )
+    pairs = graded.join(as_lookup(speeds), "measured_at")
+    strata = aggregate_by_item(pairs, ["wind_speed"], population="sum(nvl2({item}, copies, 0))")
+
+    identity = ["wind_speed", "station", "measured_at"]
     # A hash skips nulls, so they are spelt as NaN, which no valid reading is.
     content = [F.expr(f"coalesce({name}, double('NaN'))") for name in columns()]
-    pairs = (
-        with_time(graded)
-        .groupBy("station", "measured_at", *columns())
-        .agg(F.count("*").alias("copies"))
-        .join(as_lookup(speeds), "measured_at")
-        .withColumns(
-            {
-                "copies": F.expr("copies * wind_copies"),
-                "fingerprint": F.xxhash64(F.lit(seed), "station", "measured_at", *content),
-            }
-        )
-    )
-    readings = unpivot_items(
-        pairs, ["wind_speed", "station", "measured_at", "copies", "fingerprint"], value="{item}"
+    distinct = (
+        pairs.groupBy(*identity, *columns())
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("fingerprint", F.xxhash64(F.lit(seed), *identity, *content))
     )
-    sizes = aggregate_by_item(pairs, ["wind_speed"], stratum_pairs="sum(nvl2({item}, copies, 0))")
-    strata = ["item", "wind_speed"]
-    return (
-        draw(readings.where("value IS NOT NULL"), strata, size)
-        .join(sizes, strata)
-        .select(*strata, "draw_no", "stratum_pairs", "station", "measured_at", "value")
+    readings = unpivot_items(distinct, [*identity, "copies", "fingerprint"], value="{item}")
+    sample = draw(readings.where("value IS NOT NULL"), materialize(strata), size)
+    return sample.withColumnRenamed("population", "stratum_pairs").select(
+        "item", "wind_speed", "draw_no", "stratum_pairs", "station", "measured_at", "value"
     )

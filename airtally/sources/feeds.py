@@ -68,7 +68,7 @@ def _convert(text: Column, sql_type: str) -> Column:
 
 
 def _check(split: DataFrame, feed: Feed, line: Column) -> DataFrame:
-    """Replace the text struct ``fields`` by typed columns, and judge each line."""
+    """Replace the text struct ``fields`` by typed columns, and find the malformed lines."""
     typed = split.withColumns(
         {name: _convert(F.col(f"fields.{name}"), kind) for name, kind in feed.fields.items()}
     )

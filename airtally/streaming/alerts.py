@@ -44,7 +44,8 @@ def alert_changes(alerts: DataFrame, slots: DataFrame) -> DataFrame:
     reached = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("first_at") > reached + hours(MAX_PAUSE_HOURS)
     spells = (
-        slots.union(alerts.selectExpr("*", "false AS is_new"))
+        slots.selectExpr("*", "true AS is_new")
+        .unionByName(alerts.selectExpr("*", "false AS is_new"))
         .withColumn("spell", F.count_if(after_pause).over(order))
         .groupBy(*_INSTRUMENT, "spell")
         .agg(

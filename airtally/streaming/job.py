@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airtally.session import configured, is_local
 from airtally.sources.stores import KeyedTable
 
 # Caps a micro-batch, so that a backlog is worked off in steps that each save their progress.
 BYTES_PER_BATCH = 32 * 2**30
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # No job holds results back for a watermark, so a batch without input has nothing to write.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # State partitions are never coalesced, and each saves files in every batch.
+        key = "spark.sql.shuffle.partitions"
+        settings[key] = str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))
+    return settings
+
+
 def drain(batch: DataFrame) -> None:
     """Compute a replayed batch whose output is already stored, so that its state is saved too."""
     batch.write.format("noop").mode("append").save()
@@ -37,7 +48,9 @@ class StreamJob:
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+        # A query copies the session's settings when it starts.
+        with configured(self.spark, _stream_settings(self.spark)):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def _keep_current(self, updates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregation after each batch."""

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,6 +19,11 @@ from tests.building import frame, rows
 from tests.comparing import assert_same_rows, run_sql
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def exact(statement, data_dir):
     return run_sql(f"WITH {GRADED} {statement}", data_dir).to_pandas()
 
@@ -34,10 +40,10 @@ def test_exact_percentiles_of_any_doubles(spark, groups):
     ]
 
 
-def test_estimated_quantiles_are_close_in_rank(spark, small_dir):
-    readings = exact("SELECT item, year(day) AS year, value FROM valid", small_dir)
+def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
+    readings = exact("SELECT item, year(day) AS year, value FROM valid", data_dir)
     groups = {key: np.sort(group.value) for key, group in readings.groupby(["item", "year"])}
-    estimates = rows(yearbook.approx_reading_quantiles(spark, small_dir))
+    estimates = rows(yearbook.approx_reading_quantiles(spark, data_dir))
     assert len(estimates) == 7 * len(groups)
     for item, year, percentile, count, estimate in estimates:
         ranks = np.flatnonzero(groups[item, year] == estimate) + 1
@@ -45,15 +51,15 @@ def test_estimated_quantiles_are_close_in_rank(spark, small_dir):
         assert np.abs(ranks - percentile / 100 * count).min() <= 0.001 * count + 1
 
 
-def test_estimated_station_hours_are_close(spark, small_dir):
+def test_estimated_station_hours_are_close(spark, data_dir):
     true = exact(
         """SELECT item, month, count(DISTINCT (station, hour_start)) AS monitored,
                   count(DISTINCT (station, hour_start)) FILTER (value >= normal) AS bad
            FROM (SELECT *, date_trunc('month', day)::DATE AS month FROM series)
            GROUP BY item, ROLLUP (month)""",
-        small_dir,
+        data_dir,
     )
-    estimates = yearbook.approx_bad_station_hours(spark, small_dir).toArrow().to_pandas()
+    estimates = yearbook.approx_bad_station_hours(spark, data_dir).toArrow().to_pandas()
     both = true.merge(estimates, on=["item", "month"], how="outer")
     counts = [(both.monitored, both.station_hours), (both.bad, both.bad_station_hours)]
     for truth, estimate in counts:
@@ -72,13 +78,13 @@ def test_repeats_and_order_do_not_change_estimated_station_hours(spark, small_di
     assert_same_rows(approx_station_hours(repeated), approx_station_hours(crowded.coalesce(1)))
 
 
-def test_the_scatter_sample_is_whole_fair_and_repeatable(spark, small_dir):
+def test_the_scatter_sample_is_whole_fair_and_repeatable(spark, data_dir):
     pairs = exact(
         """SELECT item, average_wind_speed AS wind_speed, station, measured_at, value
            FROM valid JOIN hourly_wind USING (measured_at) WHERE wind_speed IS NOT NULL""",
-        small_dir,
+        data_dir,
     )
-    drawn = figures.sample_wind_scatter(spark, small_dir).toArrow()
+    drawn = figures.sample_wind_scatter(spark, data_dir).toArrow()
     sample = drawn.to_pandas()
 
     def multiset(table):
@@ -95,19 +101,28 @@ def test_the_scatter_sample_is_whole_fair_and_repeatable(spark, small_dir):
             fair.append(abs(chosen.value.mean() - stratum.value.mean()) <= 3 * error)
     assert np.mean(fair) > 0.97
 
-    reshuffled = read_graded(spark, small_dir).repartition(7)
-    assert_same_rows(sample_wind_scatter(reshuffled, read_table(spark, small_dir, "wind")), drawn)
+    reshuffled = read_graded(spark, data_dir).repartition(7)
+    assert_same_rows(sample_wind_scatter(reshuffled, read_table(spark, data_dir, "wind")), drawn)
 
 
-def test_every_copy_of_a_row_has_its_own_chance(spark):
-    # In each of 200 strata, one row with 100 copies stands beside 300 single rows.
+@pytest.fixture
+def crowded_strata(spark):
+    """200 strata, in each of which one row with 100 copies stands beside 300 single rows."""
     table = spark.range(200 * 301).selectExpr(
         "id DIV 301 AS stratum",
-        "id % 301 = 0 AS hot",
-        "IF(hot, 100, 1) AS copies",
+        "id % 301 AS row",
+        "IF(row = 0, 100, 1) AS copies",
         "id AS fingerprint",
     )
-    counts = rows(draw(table, ["stratum"], 40).where("hot").groupBy("stratum").count(), "count")
+    return table, spark.range(200).selectExpr("id AS stratum", "400 AS population")
+
+
+def test_every_copy_of_a_row_has_its_own_chance(crowded_strata):
+    counts = rows(draw(*crowded_strata, 40).where("row = 0").groupBy("stratum").count(), "count")
     hypergeometric_variance = 40 * 0.25 * 0.75 * 360 / 399
     assert abs(np.mean(counts) - 10) < 0.6
     assert 0.7 < np.var(counts) / hypergeometric_variance < 1.3
+
+
+def test_too_thin_a_margin_gives_the_same_sample(crowded_strata):
+    assert_same_rows(draw(*crowded_strata, 40, margin=0.5), draw(*crowded_strata, 40, margin=3))

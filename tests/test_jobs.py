@@ -59,7 +59,7 @@ def test_the_batch_job_waits_for_bounds_and_resumes_where_it_stopped(
     with pytest.raises(InterruptedError):
         run_batch(spark, **files, output=str(output))
     finished = {path: fingerprint(path) for path in [output / "loaded", *output.glob("*.csv")]}
-    assert len(finished) == 4
+    assert {path.name.split("_")[0] for path in finished} == {"loaded", "SO2", "NO2", "O3", "wind"}
 
     shares, correlations = run_batch(spark, **files, output=str(output))
     assert {folder: fingerprint(folder) for folder in finished} == finished

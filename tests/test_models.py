@@ -101,14 +101,33 @@ def test_few_distinct_profiles_each_get_a_cluster(graded):
     assert rows(result) == [(5, 0, approx(0)), (6, 1, approx(0)), (7, 0, approx(0))]
 
 
+CASES = {
+    studies.forecast_pm2_5: """
+        SELECT a.station, a.hour_start, a.value AS actual, b.value AS last_known
+        FROM hourly a JOIN hourly b USING (item, station)
+        WHERE item = 'PM2_5' AND a.hour_start = b.hour_start + INTERVAL 6 HOUR
+          AND year(a.hour_start) >= 2019""",
+    studies.impute_pm2_5: """
+        SELECT station, hour_start, max(value) FILTER (item = 'PM2_5') AS actual
+        FROM hourly GROUP BY ALL
+        HAVING bool_or(item = 'PM10') AND (actual IS NULL OR year(hour_start) >= 2019)""",
+    studies.classify_faulty_readings: """
+        SELECT label_id, item, faulty
+        FROM fault_labels SEMI JOIN reading USING (item, station, measured_at)
+        WHERE faulty IS NOT NULL AND year(measured_at) >= 2019""",
+}
+
+
+@pytest.mark.parametrize("query", CASES)
+def test_every_case_gets_a_finite_prediction(spark, awkward_dir, query):
+    result = query(spark, awkward_dir).toArrow()
+    *given, prediction = result.column_names
+    assert_same_rows(result.select(given), exact(CASES[query], awkward_dir))
+    assert np.isfinite(result[prediction]).all()
+
+
 def test_the_forecast_beats_persistence(spark, small_dir):
-    forecast = studies.forecast_pm2_5(spark, small_dir).toArrow()
-    cases = """SELECT a.station, a.hour_start, a.value AS actual, b.value AS last_known
-               FROM hourly a JOIN hourly b USING (item, station)
-               WHERE item = 'PM2_5' AND a.hour_start = b.hour_start + INTERVAL 6 HOUR
-                 AND year(a.hour_start) >= 2019"""
-    assert_same_rows(forecast.drop("predicted"), exact(cases, small_dir))
-    table = forecast.to_pandas()
+    table = studies.forecast_pm2_5(spark, small_dir).toArrow().to_pandas()
     errors = table[["predicted", "last_known"]].sub(table.actual, axis=0).to_numpy()
     model, persistence = np.sqrt((errors**2).mean(axis=0))
     assert model < 0.9 * persistence
@@ -136,28 +155,19 @@ def test_the_forecast_does_not_look_ahead(spark, tiny_dir):
 def test_without_history_or_wind_the_forecast_is_the_last_value(spark, graded):
     readings = graded([record(1, 9000, pm2_5=8.0), record(1, 9006.2, pm2_5=2.0)])
     forecast = estimation.forecast_pm2_5(readings, frame(spark, "wind", []), 2019)
-    assert rows(forecast, "actual", "last_known", "predicted") == [(2, 8, 8)]
+    assert rows(forecast, "actual", "last_known", "predicted") == [(2, 8, approx(8))]
 
 
 def test_imputation_beats_the_training_mean(spark, small_dir):
-    imputed = studies.impute_pm2_5(spark, small_dir).toArrow()
-    cases = """SELECT station, hour_start, max(value) FILTER (item = 'PM2_5') AS actual
-               FROM hourly GROUP BY ALL
-               HAVING bool_or(item = 'PM10') AND (actual IS NULL OR year(hour_start) >= 2019)"""
-    assert_same_rows(imputed.drop("predicted"), exact(cases, small_dir))
+    table = studies.impute_pm2_5(spark, small_dir).toArrow().to_pandas()
     training = "SELECT avg(value) FROM hourly WHERE item = 'PM2_5' AND year(hour_start) < 2019"
-    usual, table = exact(training, small_dir)[0][0].as_py(), imputed.to_pandas()
+    usual = exact(training, small_dir)[0][0].as_py()
     assert table.predicted.between(0, 1000).all()
     assert (table.predicted - table.actual).abs().mean() < 0.7 * (usual - table.actual).abs().mean()
 
 
 def test_faults_score_higher_than_sound_readings(spark, small_dir):
-    scored = studies.classify_faulty_readings(spark, small_dir).toArrow()
-    usable = """SELECT label_id, item, faulty
-                FROM fault_labels SEMI JOIN reading USING (item, station, measured_at)
-                WHERE faulty IS NOT NULL AND year(measured_at) >= 2019"""
-    assert_same_rows(scored.drop("fault_score"), exact(usable, small_dir))
-    table = scored.to_pandas()
+    table = studies.classify_faulty_readings(spark, small_dir).toArrow().to_pandas()
     faults, sound = table.fault_score[table.faulty], table.fault_score[~table.faulty]
     assert table.fault_score.between(0, 1).all()
     assert np.greater.outer(faults.to_numpy(), sound.to_numpy()).mean() > 0.9

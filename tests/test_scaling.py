@@ -1,7 +1,6 @@
 """The shape of the plans, and results that must not depend on it."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from hypothesis import given, settings
@@ -13,23 +12,12 @@ from airtally.operators.charts import share_wedges
 from airtally.operators.grading import grade_and_mask
 from airtally.operators.shares import level_shares
 from airtally.plans.catalog import QUERIES
+from airtally.session import configured
 from tests.building import SCALE, frame, record, rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries import STATEMENTS
 
 
-@contextmanager
-def configured(spark, changes):
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def final_plan(table, capsys):
     table.collect()
     table.explain()
@@ -44,7 +32,6 @@ def final_plan(table, capsys):
         "level_shares",
         "pollutant_correlation_matrix",
         "profile_measurements",
-        "sample_wind_scatter",
         "single_year_reports",
         "stuck_sensor_runs",
         "wind_speed_correlation",

@@ -133,8 +133,9 @@ def test_hourly_means_count_a_record_once_and_let_old_state_go(spark, landing, j
     )
     crash_and_rerun(job, landing.stream, SCALE)
 
-    landing.deliver({**fast_clock, "received_at": at(1000)})
-    query = run(job, landing.stream, SCALE)
+    for arrival in (1000, 1001):
+        landing.deliver({**fast_clock, "received_at": at(arrival)})
+        query = run(job, landing.stream, SCALE)
     assert rows(job.read(), "station", "records", "co_mean") == [(1, 2, 2), (2, 1, 7), (3, 1, None)]
     assert rows(job.too_late(), "address") == [("too late",)]
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
