@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import day_number, hours, month_start, seconds_between
 from airtally.operators.cleaning import identified
+from airtally.operators.comparisons import SMALLEST_BASE
 from airtally.operators.grading import IS_OFF_SCALE, attach_thresholds
-from airtally.operators.reshape import aggregate_by_item, per_item, unpivot_items
+from airtally.operators.joins import as_lookup
+from airtally.operators.reshape import aggregate_by_item, per_item, unpivot_items, window_per_item
 from airtally.operators.timeline import (
     HOURLY_BLOCK,
     block_window,
@@ -16,6 +18,7 @@ from airtally.operators.timeline import (
     station_day,
 )
 from airtally.scale import Scale
+from airtally.sources.folders import materialize
 
 # Per-item template for one day's records: the hours with a valid reading, counted in a bit set.
 VALID_HOURS = "bit_count(bit_or(nvl2({item}, shiftleft(1, hour(measured_at)), 0)))"
@@ -103,3 +106,32 @@ def isolated_spikes(graded: DataFrame, scale: Scale, factor: float = 4.0) -> Dat
         (value > factor * F.col("previous_value")) & (value > factor * F.col("next_value"))
     )
     return attach_thresholds(jumps, scale).where("value >= good").select(points.columns)
+
+
+def miscalibrated_days(graded: DataFrame, factor: float = 3.0, min_hours: int = 6) -> DataFrame:
+    """Days on which an instrument reads at least ``factor`` times too high or too low.
+
+    Such readings vary normally and can stay on the scale, so no other check finds them. A day's
+    ``expected`` mean is the network's level on that day times the station's usual ratio to it. Both
+    are geometric means, which a few wrong days hardly move.
+    """
+    enough = f"{VALID_HOURS} >= {min_hours:d} AND avg({{item}}) >= {SMALLEST_BASE}"
+    daily = materialize(
+        identified(graded)
+        .groupBy(*station_day())
+        .agg(*per_item(log=f"IF({enough}, ln(avg({{item}})), NULL)"))
+    )
+    network = materialize(daily.groupBy("day").agg(*per_item(network="avg({item}_log)")))
+    compared = window_per_item(
+        daily.join(as_lookup(network), "day"),
+        Window.partitionBy("station"),
+        usual="avg({item}_log - {item}_network)",
+    )
+    days = unpivot_items(
+        compared,
+        ["station", "day"],
+        mean="exp({item}_log)",
+        expected="exp({item}_network + {item}_usual)",
+    )
+    ratio = F.col("mean") / F.col("expected")
+    return days.withColumn("ratio", ratio).where(F.greatest(ratio, 1 / ratio) >= factor)

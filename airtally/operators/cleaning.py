@@ -4,19 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from airtally.functions.clock import calendar
 from airtally.functions.text import clean_address, normalize_item_name
 from airtally.items import MISSING_CODE
 
 
+def numeric_columns(table: DataFrame) -> list[str]:
+    """The names of a table's columns of numbers."""
+    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+
+
 def null_sentinels(
     table: DataFrame, sentinel: float = MISSING_CODE, subset: Sequence[str] | None = None
 ) -> DataFrame:
     """Turn the missing-value code into null, in ``subset`` or else in every numeric column."""
-    numeric = ("tinyint", "smallint", "int", "bigint", "float", "double")
     if subset is None:
-        subset = [name for name, kind in table.dtypes if kind in numeric]
+        subset = numeric_columns(table)
     return table.withColumns(
         {name: F.expr(f"IF(`{name}` = {sentinel}, NULL, `{name}`)") for name in subset}
     )

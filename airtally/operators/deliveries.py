@@ -1,8 +1,11 @@
-"""Reconciling records that were sent more than once, corrected or withdrawn."""
+"""Reconciling records that came late or twice, or were corrected or withdrawn."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import month_start, seconds_between
 from airtally.items import MISSING_CODE, columns
 from airtally.operators.cleaning import identified
 
@@ -24,6 +27,26 @@ def latest_deliveries(measurements: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(measurements: DataFrame, deadlines: Sequence[int] = (1, 6, 72)) -> DataFrame:
+    """How promptly each station's records of a month arrived.
+
+    ``within_<n>h`` is the share that met a deadline of n hours. ``early`` counts records that
+    arrived before their own time of measurement, which points at a wrong clock.
+    """
+    delay = seconds_between(F.col("measured_at"), F.col("received_at"))
+    return (
+        identified(measurements)
+        .withColumn("delay", delay.cast("double"))
+        .groupBy("station", month_start("measured_at").alias("month"))
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("count_if(delay < 0) AS early"),
+            *(F.expr(f"avg(int(delay <= {3600 * n})) AS within_{n}h") for n in deadlines),
+            F.expr("max(delay) / 3600 AS longest_hours"),
+        )
+    )
+
+
 def check_revisions(revisions: DataFrame) -> DataFrame:
     """Add the ``reason`` why a revision cannot be applied; null if it can."""
     reason = F.expr(f"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +19,14 @@ IS_OFF_SCALE = f"{{item}}_quality = {OFF_SCALE}"
 
 def grade(cleaned: DataFrame, scale: Scale, suffix: str = "quality") -> DataFrame:
     """Add the level of each item of the scale as ``<item>_quality``."""
-    return cleaned.withColumns(
-        {column(item, suffix): quality_level(column(item), scale[item].bounds) for item in scale}
-    )
+    kinds, levels = dict(cleaned.dtypes), {}
+    for item in scale:
+        bounds = scale[item].bounds
+        if kinds.get(column(item)) == "float":
+            # As a 32-bit float, 0.02 is less than the double 0.02 and would miss its bound.
+            bounds = np.float32(bounds).tolist()
+        levels[column(item, suffix)] = quality_level(column(item), bounds)
+    return cleaned.withColumns(levels)
 
 
 def mask_outliers(unmasked: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:

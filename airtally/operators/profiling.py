@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from airtally.items import columns
-from airtally.operators.cleaning import null_sentinels
+from airtally.operators.cleaning import null_sentinels, numeric_columns
 from airtally.operators.grading import grade, mask_outliers
 from airtally.operators.summaries import STATISTICS
 from airtally.scale import Scale
@@ -18,7 +17,7 @@ def profile(table: DataFrame) -> DataFrame:
 
     NaN is counted, but left out of the statistics.
     """
-    names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    names = numeric_columns(table)
     values = ", ".join(f"double(`{name}`)" for name in names)
     cells = table.selectExpr(f"posexplode(array({values})) AS (place, value)")
     # One null cell per column changes no statistic, and gives an empty table its rows.

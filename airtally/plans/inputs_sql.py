@@ -60,7 +60,8 @@ def _lines(feed: str, kinds: dict[str, str]) -> str:
     }
 
     def typed(field: str, kind: str) -> str:
-        text = f"""if({field} LIKE '"%"', replace({field}[2:-2], '""', '"'), {field})"""
+        quoted = f"""regexp_extract({field}, '^"((?:[^"]|"")*)', 1)"""
+        text = f"""if({field} LIKE '"%', replace({quoted}, '""', '"'), {field})"""
         if kind == "TEXT":
             return text
         well_formed = f"regexp_full_match({text}, '{patterns[kind]}')"

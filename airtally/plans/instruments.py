@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import audits
+from airtally.operators import audits, deliveries
 from airtally.operators.cleaning import null_sentinels
 from airtally.operators.stations import location_history
 from airtally.plans.inputs import read_graded, read_scale
@@ -33,3 +33,13 @@ def isolated_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lone jumps that look like errors but stay within the scale, so masking misses them."""
     scale = read_scale(spark, data_dir)
     return audits.isolated_spikes(read_graded(spark, data_dir, scale), scale)
+
+
+def miscalibrated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find days on which an instrument is off by a factor of three or more."""
+    return audits.miscalibrated_days(read_graded(spark, data_dir))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how promptly each station delivers, and so how long reports should wait for it."""
+    return deliveries.delivery_delays(read_table(spark, data_dir, "measurements"))

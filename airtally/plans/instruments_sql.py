@@ -67,3 +67,23 @@ WITH {GRADED}, {POINTS}
 SELECT item, station, measured_at, value, previous_value, next_value FROM point
 WHERE seconds_before <= 3600 AND seconds_after <= 3600 AND value >= good
   AND value > 4 * previous_value AND value > 4 * next_value"""
+
+MISCALIBRATED_DAYS = f"""
+WITH {GRADED},
+    days AS (
+        SELECT *, geomean(mean) OVER (PARTITION BY item, day) AS network
+        FROM (SELECT item, station, day, avg(value) AS mean FROM series GROUP BY ALL
+              HAVING count(DISTINCT hour_start) >= 6 AND mean >= 1e-9))
+SELECT *, mean / expected AS ratio FROM (
+    SELECT item, station, day, mean,
+           network * geomean(mean / network) OVER (PARTITION BY item, station) AS expected
+    FROM days)
+WHERE mean >= 3 * expected OR expected >= 3 * mean"""
+
+DELIVERY_DELAYS = """
+SELECT station, date_trunc('month', measured_at)::DATE AS month, count(*) AS records,
+       count(*) FILTER (hours < 0) AS early, avg((hours <= 1)::INT) AS within_1h,
+       avg((hours <= 6)::INT) AS within_6h, avg((hours <= 72)::INT) AS within_72h,
+       max(hours) AS longest_hours
+FROM (SELECT *, epoch(received_at - measured_at) / 3600 AS hours FROM measurements)
+WHERE station <> -1 AND measured_at IS NOT NULL GROUP BY ALL"""

@@ -47,7 +47,13 @@ DEFAULT_THRESHOLDS = (
     (6, "PM2.5", "µg/m³", 15.0, 35.0, 75.0, 500.0),
 )
 
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    # A line with more fields than this fails the read even in permissive mode.
+    "maxColumns": "250000",
+}
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A(?:[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN)\z"
 _BLANK = r"\A[\x00-\x20]*\z"

@@ -21,10 +21,12 @@ def write_report(
 ) -> None:
     """Write a folder of CSV with null as an empty field, refusing to replace an existing one.
 
-    A single file passes through one task. It suits summaries; turn it off for row-level extracts.
+    A single file is sorted by its columns and passes through one task. It suits summaries; turn it
+    off for row-level extracts.
     """
+    places = range(1, len(report.columns) + 1)
     with publishing(report.sparkSession, path) as staged:
-        rows = report.repartition(1) if single_file else report
+        rows = report.repartition(1).sortWithinPartitions(*places) if single_file else report
         rows.write.options(**_WRITE_OPTIONS).csv(staged, header=header)
 
 

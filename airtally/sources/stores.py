@@ -100,7 +100,7 @@ class KeyedTable:
     def _versions(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, folders, f"{self.schema}, version bigint")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _combine(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), "version").alias("newest")
         return versions.groupBy(*self.keys).agg(newest).select("newest.*")
 
@@ -112,7 +112,7 @@ class KeyedTable:
         """
         folders = self._live_folders()
         rows = self._versions(folders).where(condition)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("version")
+        return (self._combine(rows) if len(folders) > 1 else rows).drop("version")
 
     def holds(self, version: int) -> bool:
         """Whether the upsert with this number is finished."""
@@ -124,6 +124,16 @@ class KeyedTable:
         rows = rows.withColumn("version", F.lit(version).cast("bigint"))
         name, folders = version_name(version), self._live_folders()
         if len(folders) >= self.snapshot_every:
-            rows, name = self._newest(self._versions(folders).unionByName(rows)), f"{name}-snapshot"
+            rows = self._combine(self._versions(folders).unionByName(rows))
+            name += "-snapshot"
         with publishing(self.spark, f"{self.folder}/{name}") as staged:
             rows.write.parquet(staged)
+
+
+class RunningTotals(KeyedTable):
+    """A keyed table whose upserts add to the stored numbers instead of replacing them."""
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        totals = [name for name in versions.columns if name not in (*self.keys, "version")]
+        sums = (F.expr(f"sum({name}) AS {name}") for name in totals)
+        return versions.groupBy(*self.keys).agg(*sums, F.max("version").alias("version"))

@@ -11,9 +11,10 @@ from airtally.items import columns
 from airtally.operators.cleaning import identified
 from airtally.operators.grading import grade_and_mask
 from airtally.operators.reshape import per_item
+from airtally.operators.timeline import by_station_hour
 from airtally.scale import Scale
 from airtally.sources.folders import exists, write_table
-from airtally.sources.stores import KeyedTable, read_steps, version_name
+from airtally.sources.stores import RunningTotals, read_steps, version_name
 from airtally.sources.tables import SCHEMAS
 from airtally.streaming.job import StreamJob, drain
 
@@ -25,8 +26,8 @@ DISORDER_HOURS = 6
 # Spark's watermark starts at 1970 and drops anything older, so event time counts from year 1.
 _HOURS_BEFORE_1970 = date(1970, 1, 1).toordinal() * 24
 
-_MEANS = "station bigint, hour_start timestamp_ntz, records bigint, " + ", ".join(
-    f"{name} double" for name in columns("mean")
+_TOTALS = "station bigint, hour int, records bigint, " + ", ".join(
+    f"{name}_total double, {name}_count bigint" for name in columns()
 )
 
 
@@ -43,16 +44,20 @@ def _in_time() -> Column:
     return F.col("received_at") <= F.col("measured_at") + hours(CLOSE_AFTER_HOURS)
 
 
-def _distinct_means(records: DataFrame, scale: Scale) -> DataFrame:
-    # State keys compare by their bits, so every NaN and every zero is given one spelling.
-    readings = (f"nanvl({name}, double('NaN')) + 0 AS {name}" for name in columns())
-    counted = records.where(_in_time()).selectExpr("station", "measured_at", *readings)
-    hour = hour_start(hour_number("measured_at")).alias("hour_start")
+def _first_sightings(records: DataFrame) -> DataFrame:
+    """Each distinct record that is in time, in the batch in which it first appears.
+
+    ``dropDuplicates`` would shuffle every copy of a record to one task, where an aggregation folds
+    them first. On a stream, the current time is that of the batch, and a replay keeps it.
+    """
+    identity = ["station", "measured_at", *columns()]
     return (
-        grade_and_mask(_with_watermark(counted, "measured_at").dropDuplicates(), scale)
-        .groupBy("station", hour, "event_time")
-        .agg(F.count("*").alias("records"), *per_item(mean="avg({item})"))
-        .drop("event_time")
+        _with_watermark(records.where(_in_time()), "measured_at")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*identity, "event_time")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .select(identity)
     )
 
 
@@ -65,39 +70,50 @@ def _too_late(records: DataFrame) -> DataFrame:
 class HourlyMeans(StreamJob):
     """Counts each distinct record once, and sets aside those received more than three days late.
 
-    State is dropped once no record can be in time for it any more. Both the time of measurement
-    and the time of arrival carry a watermark, and Spark follows the earlier of the two. A station
-    whose clock runs years ahead thus cannot close the present hours for everyone else.
+    A record leaves the state once no copy of it can be in time any more. Both the time of
+    measurement and the time of arrival carry a watermark, and Spark follows the earlier of the two.
+    A station whose clock runs years ahead thus cannot close the present hours for everyone else.
     """
 
     @property
-    def _means(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/means", _MEANS, ("station", "hour_start"))
+    def _totals(self) -> RunningTotals:
+        return RunningTotals(self.spark, f"{self.folder}/totals", _TOTALS, ("station", "hour"))
 
     def start(self, measurements: DataFrame, scale: Scale) -> StreamingQuery:
         """Follow a stream of records as delivered, in the order of their arrival."""
         records = identified(measurements)
-        means = _distinct_means(records, scale).select(F.struct("*").alias("mean"))
-        too_late = _too_late(records).select(F.struct("*").alias("too_late"))
-        both = means.unionByName(too_late, allowMissingColumns=True)
-        return self._launch(both.writeStream.outputMode("update").foreachBatch(self._store))
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._means.holds(batch_id):
+        counted = _first_sightings(records).withColumn("counts", F.lit(True))
+        set_aside = _too_late(records).withColumn("counts", F.lit(False))
+        writer = counted.unionByName(set_aside, allowMissingColumns=True).writeStream
+        store = writer.foreachBatch(lambda batch, batch_id: self._store(batch, batch_id, scale))
+        return self._launch(store.outputMode("update"))
+
+    def _store(self, batch: DataFrame, batch_id: int, scale: Scale) -> None:
+        if self._totals.holds(batch_id):
             drain(batch)
             return
         batch.persist()
         try:
             set_aside = f"{self.folder}/too_late/{version_name(batch_id)}"
             if not exists(self.spark, set_aside):
-                write_table(batch.where("too_late IS NOT NULL").select("too_late.*"), set_aside)
-            self._means.upsert(batch.where("mean IS NOT NULL").select("mean.*"), batch_id)
+                write_table(batch.where("NOT counts").drop("counts"), set_aside)
+            additions = by_station_hour(
+                grade_and_mask(batch.where("counts"), scale),
+                F.count("*").alias("records"),
+                *per_item(total="sum({item})", count="count({item})"),
+            )
+            self._totals.upsert(additions, batch_id)
         finally:
             batch.unpersist()
 
     def read(self) -> DataFrame:
         """The number of distinct records and the means of every station and hour so far."""
-        return self._means.read()
+        return self._totals.read().select(
+            "station",
+            hour_start("hour").alias("hour_start"),
+            "records",
+            *per_item(mean="try_divide({item}_total, {item}_count)"),
+        )
 
     def too_late(self) -> DataFrame:
         """The records that were set aside."""

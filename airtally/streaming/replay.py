@@ -1,13 +1,15 @@
 """Playing stored data back as a stream, to backfill a streaming job or to rehearse one."""
 
-import math
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import hour_number
+from airtally.functions.clock import day_number
+from airtally.operators.joins import as_lookup
 from airtally.sources.folders import exists, make_folder, publish, publishing, visible_names
+from airtally.sources.stores import version_name
 
 ROWS_PER_INSTALMENT = 1_000_000_000
 
@@ -26,20 +28,21 @@ def hand_over(spark: SparkSession, waiting: str, landing: str, at_a_time: int) -
 
 
 def _with_instalment(table: DataFrame, time_column: str, min_instalments: int) -> DataFrame:
-    ends = (F.zeroifnull(hour_number(end(time_column))) for end in (F.min, F.max))
-    rows, first, last = table.agg(F.count("*"), *ends).first()
-    count = max(min_instalments, math.ceil(rows / ROWS_PER_INSTALMENT))
-    hours_each = math.ceil((last - first + 1) / count)
-    number = F.zeroifnull(F.floor((hour_number(time_column) - first) / hours_each))
-    # Counting from a power of ten gives all folder names one length, so they sort by time.
-    return table.withColumn("instalment", number + 10 ** len(str(count)))
+    """Number runs of whole days that hold about equally many rows."""
+    dated = table.withColumn("replay_day", F.zeroifnull(day_number(time_column)))
+    days = dated.groupBy("replay_day").count().toArrow().sort_by("replay_day")
+    rows = days["count"].to_numpy()
+    rows_each = min(ROWS_PER_INSTALMENT, rows.sum() // min_instalments + 1)
+    names = [version_name(number) for number in (rows.cumsum() - rows) // rows_each]
+    schedule = days.drop("count").append_column("instalment", pa.array(names, pa.string()))
+    lookup = as_lookup(table.sparkSession.createDataFrame(schedule), len(schedule))
+    return dated.join(lookup, "replay_day").drop("replay_day")
 
 
 class Replay:
     """A table cut into successive spans of ``time_column``, which land in a folder one by one.
 
-    Rows without a time come with the first span. Opened again on the same ``folder``, a replay
-    goes on with the spans that have not landed yet.
+    Opened again on the same ``folder``, a replay goes on with the spans that have not landed yet.
     """
 
     def __init__(self, table: DataFrame, time_column: str, folder: str, min_instalments: int = 2):

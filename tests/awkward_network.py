@@ -114,7 +114,8 @@ def _measurement_lines():
     times += ["2017-01-01 00:00:60", "2017-1-1 00:00", " 2017-01-01 00:00", '"2016-02-29 01:00"']
     stations = ["+7", "-1", "007", "7.0", "", " 7", '"7"', str(2**63 - 1), str(2**63), "٧"]
     addresses = ["", '""', '""""', '"a,""b"",c"', " a ", 'a"b', '"open', "a\\", '"a\\"']
-    addresses += ["#", "null"]
+    addresses += ["#", "null", "a\tb", "a\u2028b\x85", "a\x00b", '"a\x00""b"']
+    addresses += ['"' + '""x' * 9000 + '"']
     values = ["NaN", "nan", "-NaN", "1e2", "-1E+0", "1d", "Infinity", ".5", "5.", "0x10", "1 ", ""]
     return _files(
         {
@@ -124,7 +125,8 @@ def _measurement_lines():
                 *(line(station=text) for text in stations),
                 *(line(address=text) for text in addresses),
                 *(line(value=text) for text in values),
-                *(line(tail=text) for text in (",", ",x,y", ',"open', " ")),
+                *(line(tail=text) for text in (",", ",x,y", ',"open', " ", "," * 30_000)),
+                line()[:-1] + '"12',
                 *("", " ", "," * 9, "," * 10, line()[:-1], line()[:-2], line()[:-1] + ",x"),
             ],
             "_007": ["", line()],

@@ -78,10 +78,10 @@ def test_a_file_restored_in_pieces_keeps_its_order(spark, tmp_path):
 
 
 def test_a_report_is_one_headerless_file_and_is_never_replaced(spark, tmp_path):
-    report, path = frame(spark, "a int, b double", [(1, None), (2, 0.5)]), str(tmp_path / "r.csv")
+    report, path = frame(spark, "a int, b double", [(2, 0.5), (1, None)]), str(tmp_path / "r.csv")
     write_report(report, path)
     (part,) = Path(path).glob("*.csv")
-    assert sorted(part.read_text().splitlines()) == ["1,", "2,0.5"]
+    assert part.read_text().splitlines() == ["1,", "2,0.5"]
     assert read_report(spark, path, ["x", "y"]).dtypes == [("x", "int"), ("y", "double")]
     with pytest.raises(FileExistsError):
         write_report(report, path)

@@ -138,7 +138,7 @@ def test_hourly_means_count_a_record_once_and_let_old_state_go(spark, landing, j
         query = run(job, landing.stream, SCALE)
     assert rows(job.read(), "station", "records", "co_mean") == [(1, 2, 2), (2, 1, 7), (3, 1, None)]
     assert rows(job.too_late(), "address") == [("too late",)]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
 
 
 def test_pairs_form_once_whichever_side_comes_first(spark, landing, stream, tmp_path, job_folder):

@@ -66,6 +66,12 @@ def test_a_reading_on_a_bound_has_the_worse_level(example):
     assert in_file_order(example, "so2_quality") == [0, 1, None, 4, 1, 2, 3, 0]
 
 
+def test_single_precision_readings_get_the_same_levels(delivered, example):
+    narrow = delivered.selectExpr(*(f"float({name}) AS {name}" for name in columns()))
+    levels = columns("quality")
+    assert rows(grading.grade_and_mask(narrow, SCALE), *levels) == rows(example, *levels)
+
+
 def test_masking_keeps_the_row_and_its_other_readings(example):
     assert in_file_order(example, "pm10") == [10, 30, None, None, 50, 80, 150, None]
     assert in_file_order(example, "pm2_5")[-1] == 20
