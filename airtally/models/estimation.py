@@ -26,8 +26,11 @@ _RIDGE = 1e-4
 # About half of PM10 is fine dust. The imputation learns how PM2.5 departs from that.
 _FINE_GUESS = "pm10 / 2"
 
-_DAILY_WAVES = [f"{wave}(hour * pi() / {half})" for half in (12, 6) for wave in ("sin", "cos")]
-_YEARLY_WAVES = [f"{wave}(hour * pi() / 4383)" for wave in ("sin", "cos")]
+
+def _waves(*periods_in_hours: float) -> list[str]:
+    """Features that let a fit follow cycles of the given lengths."""
+    angles = [f"2 * pi() * hour / {period}" for period in periods_in_hours]
+    return [f"{wave}({angle})" for angle in angles for wave in ("sin", "cos")]
 
 
 def _first_hour(year: int) -> int:
@@ -93,7 +96,7 @@ def forecast_pm2_5(
         .withColumn("hour", F.col("hour") + horizon_hours)
     )
     features = [f"log1p({name})" for name in ("pm2_5", "recent", "last_day", "network", "speed")]
-    features += ["speed IS NULL", *_DAILY_WAVES]
+    features += ["speed IS NULL", *_waves(24, 12)]
 
     # The first forecast of the test year is made before that year, and the model must be too.
     first_target = _first_hour(test_year)
@@ -121,7 +124,7 @@ def impute_pm2_5(graded: DataFrame, test_year: int) -> DataFrame:
     network = hourly.groupBy("hour").agg(*per_item(others, network="avg({item})"))
     cases = hourly.join(as_lookup(materialize(network)), "hour")
 
-    features = ["pm10", *(f"pm10_network * {wave}" for wave in _YEARLY_WAVES)]
+    features = ["pm10", *(f"pm10_network * {wave}" for wave in _waves(24 * 365.25))]
     for name in columns(items=others):
         # Roots let the fit level off, so that one faulty instrument cannot carry it away.
         features += [f"sqrt(coalesce({name}, {name}_network))", f"{name}_network"]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import day_number, hours, month_start, seconds_between
 from airtally.operators.cleaning import identified
-from airtally.operators.comparisons import SMALLEST_BASE
 from airtally.operators.grading import IS_OFF_SCALE, attach_thresholds
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item, per_item, unpivot_items, window_per_item
@@ -23,6 +22,9 @@ from airtally.sources.folders import materialize
 # Per-item template for one day's records: the hours with a valid reading, counted in a bit set.
 VALID_HOURS = "bit_count(bit_or(nvl2({item}, shiftleft(1, hour(measured_at)), 0)))"
 
+# A mean counts as positive from here on; less can be rounding noise of readings that cancel out.
+_ABOVE_ZERO = 1e-9
+
 
 def monthly_completeness(graded: DataFrame) -> DataFrame:
     """Count missing, off-scale and negative readings and covered hours per station and month."""
@@ -115,7 +117,7 @@ def miscalibrated_days(graded: DataFrame, factor: float = 3.0, min_hours: int =
     ``expected`` mean is the network's level on that day times the station's usual ratio to it. Both
     are geometric means, which a few wrong days hardly move.
     """
-    enough = f"{VALID_HOURS} >= {min_hours:d} AND avg({{item}}) >= {SMALLEST_BASE}"
+    enough = f"{VALID_HOURS} >= {min_hours:d} AND avg({{item}}) >= {_ABOVE_ZERO}"
     daily = materialize(
         identified(graded)
         .groupBy(*station_day())

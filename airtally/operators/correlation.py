@@ -91,7 +91,7 @@ def lagged_wind_correlation(
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
         .withColumn("measured_at", F.expr("measured_at + make_dt_interval(0, lag_hours)"))
     )
-    # Records without a partner go first. They have the odd times that summing would hardly shrink.
+    # Records between the hours have no partner and would barely shrink when summed, so drop them.
     matching = graded.join(later_speeds, "measured_at", "semi")
     readings = aggregate_by_item(matching, ["measured_at"], items, **_sums("y", "{item}"))
     fitted = _fit_matched(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])

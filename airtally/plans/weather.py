@@ -44,7 +44,7 @@ def wind_correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lagged_wind_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each item with the wind of up to twelve hours before, as air clears slowly."""
+    """Show how long wind takes to clear the air, by correlating at lags of up to twelve hours."""
     return correlation.lagged_wind_correlation(*_graded_and_wind(spark, data_dir))
 
 

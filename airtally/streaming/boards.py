@@ -4,6 +4,8 @@ Records count however late they come, so these jobs set no watermark. Their stat
 the records all the same: it is one row per station, or four rows per day.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,26 +15,33 @@ from airtally.operators.grading import IS_BAD
 from airtally.operators.reshape import aggregate_by_item
 from airtally.operators.shares import LEVEL_TALLY
 from airtally.sources.stores import KeyedTable
-from airtally.streaming.job import StreamJob
+from airtally.streaming.job import StreamJob, drain
 
 
-class Board(StreamJob):
+class Board(StreamJob, ABC):
     """A stored table that follows one streaming aggregation."""
 
     schema: str
     keys: tuple[str, ...]
 
+    @abstractmethod
     def summarise(self, graded: DataFrame) -> DataFrame:
         """The aggregation, which works on a batch as well as on a stream."""
-        raise NotImplementedError
 
     @property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/board", self.schema, self.keys)
 
     def start(self, graded: DataFrame) -> StreamingQuery:
-        """Follow a stream of graded records."""
-        return self._keep_current(self.summarise(graded), self._table)
+        """Follow a stream of graded records, upserting the rows that each batch changes."""
+        writer = self.summarise(graded).writeStream.outputMode("update")
+        return self._launch(writer.foreachBatch(self._upsert))
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if self._table.holds(batch_id):
+            drain(changed)
+        else:
+            self._table.upsert(changed, batch_id)
 
     def read(self) -> DataFrame:
         """The board as of the last finished batch."""

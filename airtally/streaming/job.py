@@ -1,17 +1,20 @@
 """What the streaming jobs have in common."""
 
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.session import configured, is_local
-from airtally.sources.stores import KeyedTable
 
 # Caps a micro-batch, so that a backlog is worked off in steps that each save their progress.
 BYTES_PER_BATCH = 32 * 2**30
 
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_STARTING = Lock()
+
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     # No job holds results back for a watermark, so a batch without input has nothing to write.
@@ -48,17 +51,5 @@ class StreamJob:
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A query copies the session's settings when it starts.
-        with configured(self.spark, _stream_settings(self.spark)):
+        with _STARTING, configured(self.spark, _stream_settings(self.spark)):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
-
-    def _keep_current(self, updates: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Upsert the changed rows of a streaming aggregation after each batch."""
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            if table.holds(batch_id):
-                drain(batch)
-            else:
-                table.upsert(batch, batch_id)
-
-        return self._launch(updates.writeStream.outputMode("update").foreachBatch(upsert))

@@ -1,5 +1,6 @@
 """Every query that SQL can state is held to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,11 +15,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, awkward_dir):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+
+    def run(name):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    tests = [test for test in request.session.items if "running" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, awkward_dir, name):
+def test_query_matches_its_sql(running, awkward_dir, name):
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(running[name].result(), expected)
 
 
 def test_only_estimates_and_models_lack_a_statement():

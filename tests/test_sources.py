@@ -1,6 +1,7 @@
 """Reading feeds, writing reports and keeping stored tables. Broken lines are made up."""
 
 import csv
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,7 +20,7 @@ from airtally.sources.feeds import (
     read_measurements,
 )
 from airtally.sources.reports import export_report, read_report, write_report
-from airtally.sources.stores import KeyedTable, MonthlyTable
+from airtally.sources.stores import KeyedTable, MonthlyTable, RunningTotals
 from tests.building import at, frame, rows, write_lines
 from tests.example_files import MEASUREMENTS
 
@@ -109,6 +110,24 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.new_run_folder(cluster, "load").startswith("hdfs:///shared/airtally/load-")
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    local = SimpleNamespace(sparkContext=context, conf={})
+    assert folders.shared_root(local) == folders.shared_root(local) == str(*tmp_path.iterdir())
+
+
+def test_running_totals_add_up_across_a_snapshot(spark, tmp_path):
+    schema = "key int, amount bigint"
+    table = RunningTotals(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2)
+    for version in range(4):
+        table.upsert(frame(spark, schema, [(0, 1), (version + 1, None)]), version)
+    assert rows(table.read()) == [(0, 4), *[(key, None) for key in range(1, 5)]]
+
+
 def test_a_keyed_table_reads_from_its_latest_snapshot(spark, tmp_path):
     schema = "key int, value int"
     table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2)
