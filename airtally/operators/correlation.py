@@ -1,7 +1,7 @@
 """Pearson correlations of the readings with wind speed and with each other.
 
-All measurements of one time pair with all wind records of that time, so the sums over their pairs
-are products of sums taken on each side. The pairs themselves are never formed.
+Readings that share a wind speed are reduced to their number, mean and variance, and repeated wind
+records become a weight. The pairs of measurements and wind records are never formed.
 """
 
 from collections.abc import Sequence
@@ -9,69 +9,63 @@ from itertools import combinations
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.items import ITEMS, column, columns
 from airtally.operators.cleaning import with_station
 from airtally.operators.joins import as_lookup
-from airtally.operators.reshape import aggregate_by_item, per_item, unpivot_items
-from airtally.operators.wind import hourly_speeds
-
-# What is known of a set of pairs, with x the wind speed and y the reading.
-_PAIR_SUMS = (
-    "sum(x_count * y_count) AS pairs",
-    "sum(x_sum * y_count) AS x",
-    "sum(y_sum * x_count) AS y",
-    "sum(x_squares * y_count) AS xx",
-    "sum(y_squares * x_count) AS yy",
-    "sum(x_sum * y_sum) AS xy",
-    "min(x_min) < max(x_max) AS x_varies",
-    "min(y_min) < max(y_max) AS y_varies",
-)
-
-
-def _sums(side: str, value: str) -> dict[str, str]:
-    return {
-        f"{side}_count": f"count({value})",
-        f"{side}_sum": f"sum({value})",
-        f"{side}_squares": f"sum({value} * {value})",
-        f"{side}_min": f"min({value})",
-        f"{side}_max": f"max({value})",
-    }
-
-
-def _speed_sums(wind: DataFrame) -> DataFrame:
-    sums = _sums("x", "double(average_wind_speed)")
-    aggregates = [F.expr(f"{text} AS {name}") for name, text in sums.items()]
-    return hourly_speeds(wind).groupBy("measured_at").agg(*aggregates)
-
-
-def _fit_lines(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give ``pairs, slope, intercept, corr`` from the sums over each key's pairs.
-
-    Whether a side varies is read from its range, since rounding can leave a constant series with
-    a variance just above zero.
+from airtally.operators.reshape import aggregate_by_item, per_item
+from airtally.operators.wind import speed_counts
+
+_MOMENTS = {
+    "readings": "count({item})",
+    "mean": "avg({item})",
+    "variance": "var_pop({item})",
+    "low": "min({item})",
+    "high": "max({item})",
+}
+
+# Whether a side varies is read from its range, since rounding can leave a constant series with a
+# variance just above zero.
+_CORR = """IF(x_varies AND y_varies AND sxx * syy > 0,
+    greatest(-1, least(1, sxy / sqrt(sxx * syy))), NULL) AS corr"""
+
+
+def _fit_lines(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give ``pairs, slope, intercept, corr`` per key, from the moments of its groups of readings.
+
+    Each group has one ``wind_speed``, with which it pairs ``copies`` times. Groups are centred
+    before they are summed, so that a much-repeated record costs the others no precision.
     """
-    centred = sums.selectExpr(
-        "*", "xx - x * x / pairs AS sxx", "yy - y * y / pairs AS syy", "xy - x * y / pairs AS sxy"
+    whole, weight = Window.partitionBy(*keys), F.col("weight")
+
+    def overall(name: str) -> Column:
+        return F.sum(weight * F.col(name).cast("double")).over(whole) / F.sum(weight).over(whole)
+
+    sums = (
+        groups.where("readings > 0")
+        .withColumn("weight", F.expr("readings * copies"))
+        .withColumns({"x": overall("wind_speed"), "y": overall("mean")})
+        .groupBy(*keys, "x", "y")
+        .agg(
+            F.expr("sum(weight) AS pairs"),
+            F.expr("sum(weight * pow(wind_speed - x, 2)) AS sxx"),
+            F.expr("sum(weight * (pow(mean - y, 2) + variance)) AS syy"),
+            F.expr("sum(weight * (wind_speed - x) * (mean - y)) AS sxy"),
+            F.expr("min(wind_speed) < max(wind_speed) AS x_varies"),
+            F.expr("min(low) < max(high) AS y_varies"),
+        )
     )
-    return centred.selectExpr(
+    return sums.selectExpr(
         *keys,
         "pairs",
-        "IF(x_varies, IF(y_varies, try_divide(sxy, sxx), 0), NULL) AS slope",
-        "(y - slope * x) / pairs AS intercept",
-        "IF(x_varies AND y_varies AND sxx * syy > 0,"
-        " greatest(-1, least(1, sxy / sqrt(sxx * syy))), NULL) AS corr",
+        "IF(x_varies, IF(y_varies, sxy / sxx, 0), NULL) AS slope",
+        "y - slope * x AS intercept",
+        _CORR,
     )
 
 
-def _fit_matched(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit a line per key to rows that hold the sums of both sides for one time."""
-    sums = matched.where("y_count > 0").groupBy(*keys).agg(*map(F.expr, _PAIR_SUMS))
-    return _fit_lines(sums, keys)
-
-
 def _for_every(keys: DataFrame, fitted: DataFrame) -> DataFrame:
     """Give ``pairs`` and ``corr`` for every key, also those without any pair."""
     return keys.join(fitted, keys.columns, "left").selectExpr(
@@ -87,14 +81,14 @@ def lagged_wind_correlation(
     Every item and lag has a row. ``corr`` is null unless both sides vary.
     """
     later_speeds = as_lookup(
-        _speed_sums(wind)
+        speed_counts(wind)
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
         .withColumn("measured_at", F.expr("measured_at + make_dt_interval(0, lag_hours)"))
     )
     # Records between the hours have no partner and would barely shrink when summed, so drop them.
     matching = graded.join(later_speeds, "measured_at", "semi")
-    readings = aggregate_by_item(matching, ["measured_at"], items, **_sums("y", "{item}"))
-    fitted = _fit_matched(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])
+    readings = aggregate_by_item(matching, ["measured_at"], items, **_MOMENTS)
+    fitted = _fit_lines(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])
 
     every_row = graded.sparkSession.range(max_lag_hours + 1, numPartitions=1).select(
         F.explode(F.lit(list(items))).alias("item"), F.col("id").cast("int").alias("lag_hours")
@@ -123,17 +117,9 @@ def wind_correlation(
 
 def station_wind_sensitivity(graded: DataFrame, wind: DataFrame) -> DataFrame:
     """The least-squares line of reading on wind speed, per item and station."""
-    speeds = _speed_sums(wind)
-    matched = unpivot_items(
-        with_station(graded).join(as_lookup(speeds), "measured_at"),
-        ["station", *speeds.columns],
-        y_count="int({item} IS NOT NULL)",
-        y_sum="{item}",
-        y_squares="{item} * {item}",
-        y_min="{item}",
-        y_max="{item}",
-    )
-    return _fit_matched(matched, ["item", "station"])
+    matched = with_station(graded).join(as_lookup(speed_counts(wind)), "measured_at")
+    groups = aggregate_by_item(matched, ["station", "wind_speed", "copies"], **_MOMENTS)
+    return _fit_lines(groups, ["item", "station"])
 
 
 def pollutant_correlations(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:
@@ -161,14 +147,12 @@ def pollutant_correlations(graded: DataFrame, items: Sequence[str] = ITEMS) -> D
         .groupBy(*keys)
         .agg(
             F.expr("sum(records) AS pairs"),
-            F.expr("sum(a.sum) AS x"),
-            F.expr("sum(b.sum) AS y"),
-            F.expr("sum(a.squares) AS xx"),
-            F.expr("sum(b.squares) AS yy"),
-            F.expr("sum(products) AS xy"),
+            F.expr("sum(a.squares) - pow(sum(a.sum), 2) / sum(records) AS sxx"),
+            F.expr("sum(b.squares) - pow(sum(b.sum), 2) / sum(records) AS syy"),
+            F.expr("sum(products) - sum(a.sum) * sum(b.sum) / sum(records) AS sxy"),
             F.expr("min(a.min) < max(a.max) AS x_varies"),
             F.expr("min(b.min) < max(b.max) AS y_varies"),
         )
     )
     every_couple = graded.sparkSession.createDataFrame(pa.table(list(zip(*couples)), names=keys))
-    return _for_every(every_couple, _fit_lines(sums, keys))
+    return _for_every(every_couple, sums.selectExpr(*keys, "pairs", _CORR))

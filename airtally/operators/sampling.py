@@ -13,7 +13,7 @@ from airtally.functions.chance import exponential
 from airtally.items import columns
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item, unpivot_items
-from airtally.operators.wind import hourly_speeds
+from airtally.operators.wind import speed_counts
 from airtally.sources.folders import materialize
 
 
@@ -61,12 +61,7 @@ def sample_wind_scatter(
     graded: DataFrame, wind: DataFrame, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` pairs of reading and wind per item and wind speed, so rare speeds are kept."""
-    speeds = (
-        hourly_speeds(wind)
-        .groupBy("measured_at", F.col("average_wind_speed").alias("wind_speed"))
-        .agg(F.count("*").alias("copies"))
-    )
-    pairs = graded.join(as_lookup(speeds), "measured_at")
+    pairs = graded.join(as_lookup(speed_counts(wind)), "measured_at")
     strata = aggregate_by_item(pairs, ["wind_speed"], population="sum(nvl2({item}, copies, 0))")
 
     identity = ["wind_speed", "station", "measured_at"]

@@ -2,7 +2,7 @@
 
 A *pair* is a measurement and an hourly wind record of the same time. Neither side has a key, so
 repeats multiply. Only ``join_wind`` writes the pairs out; everything that merely counts or averages
-them first folds the wind into one weighted row per time.
+them first folds the wind into weighted rows.
 """
 
 from collections.abc import Sequence
@@ -31,6 +31,12 @@ def hourly_speeds(wind: DataFrame) -> DataFrame:
     return with_time(hourly_wind(wind)).where("average_wind_speed IS NOT NULL")
 
 
+def speed_counts(wind: DataFrame) -> DataFrame:
+    """Each time's distinct hourly ``wind_speed`` values, with the ``copies`` reported of each."""
+    speed = F.col("average_wind_speed").alias("wind_speed")
+    return hourly_speeds(wind).groupBy("measured_at", speed).agg(F.count("*").alias("copies"))
+
+
 def join_wind(graded: DataFrame, wind: DataFrame) -> DataFrame:
     """One row per pair. Records without a partner drop out."""
     return graded.join(as_lookup(hourly_wind(wind)), "measured_at")

@@ -36,7 +36,7 @@ WITH {GRADED},
             PARTITION BY item, station ORDER BY measured_at)) > 3 * 3600 AS after_pause
         FROM series WHERE level = 3),
     spells AS (
-        SELECT *, count(*) FILTER (after_pause) OVER (
+        SELECT *, sum(if(after_pause, 1, 0)) OVER (
             PARTITION BY item, station ORDER BY measured_at) AS spell
         FROM pauses)
 SELECT item, station, min(measured_at) AS first_at, max(measured_at) AS last_at,

@@ -9,11 +9,12 @@ from pytest import approx
 
 from airtally.operators import joins
 from airtally.operators.charts import share_wedges
+from airtally.operators.correlation import station_wind_sensitivity
 from airtally.operators.grading import grade_and_mask
 from airtally.operators.shares import level_shares
 from airtally.plans.catalog import QUERIES
 from airtally.session import configured
-from tests.building import SCALE, frame, record, rows
+from tests.building import SCALE, breeze, frame, record, rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries import STATEMENTS
 
@@ -74,6 +75,14 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_dir, monkeypatch
     assert_same_rows(result, run_sql(STATEMENTS[name], awkward_dir))
 
 
+def test_a_much_repeated_record_costs_no_precision(spark, graded):
+    others = graded([record(1, 1, co=40.2), record(1, 2, co=40.3)])
+    repeated = graded([record(1, 0, co=40.1)]).selectExpr("*", "explode(sequence(1, 2000000))")
+    wind = frame(spark, "wind", [breeze(hour, 100 + hour) for hour in range(3)])
+    line = station_wind_sensitivity(repeated.drop("col").union(others), wind).first()
+    assert (line.slope, line.intercept, line.corr) == approx((0.1, 30.1, 1), rel=1e-7)
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.floats() | st.floats(0, 700)), min_size=40))
 def test_grading_and_shares_hold_for_any_readings(spark, readings):
