@@ -21,6 +21,12 @@ from airtally.llm.shuffling import KeyRanges
 from airtally.llm.words import CHAIN, WORDS_AND_PUNCTUATION, hash_words
 from airtally.sources.folders import materialize
 
+# Added to every bucket of both models. Without it, a text that is merely absent from a small
+# target would be marked down for each of its rare n-grams.
+SMOOTHING = 100
+# A longer text weighs as much as an average stretch of it with this many tokens, so that
+# documents compete by their quality and not by their length.
+EXAMPLE_TOKENS = 128
 KEYS_PER_RANGE = 20_000
 
 # Log ratios are held as integers, so that a text weighs the same in any batch on any machine.
@@ -62,10 +68,9 @@ def _log_ratios(texts: DataFrame, bucket_bits: int) -> np.ndarray:
         .toArrow()
     )
     raw, target = (np.bincount(totals["bucket"], totals[n], buckets) for n in ("raw", "target"))
-    raw_share = (raw + 1) / (raw.sum() + buckets)
-    # The raw model is the target model's prior: with no good text at all, every ratio is one.
-    target_share = (target + buckets * raw_share) / (target.sum() + buckets)
-    return np.rint(np.log(target_share / raw_share) * _UNITS_PER_NAT).astype(np.int64)
+    raw_at_target_size = raw * target.sum() / max(raw.sum(), 1)
+    ratios = (target + SMOOTHING) / (raw_at_target_size + SMOOTHING)
+    return np.rint(np.log(ratios) * _UNITS_PER_NAT).astype(np.int64)
 
 
 def _log_weight(ratios: np.ndarray, bucket_bits: int) -> Column:
@@ -77,7 +82,8 @@ def _log_weight(ratios: np.ndarray, bucket_bits: int) -> Column:
         for batch in text_slices([pa.record_batch({"text": texts})]):
             (unigrams, bigrams), offsets = _features(batch["text"], bucket_bits)
             totals = np.diff(offsets_of(ratios[unigrams] + ratios[bigrams])[offsets])
-            weights.append(pa.array(totals / _UNITS_PER_NAT, mask=np.diff(offsets) == 0))
+            examples = np.maximum(np.diff(offsets) / EXAMPLE_TOKENS, 1)
+            weights.append(pa.array(totals / examples / _UNITS_PER_NAT, mask=np.diff(offsets) == 0))
         return pa.concat_arrays(weights)
 
     return weigh(text_of())
