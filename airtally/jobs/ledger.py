@@ -51,23 +51,27 @@ class FileLoader:
         return self._lines().where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
     def load_new_files(self, landing: str) -> int:
-        """Load the files under ``landing`` whose names the ledger lacks; return their number."""
+        """Load the files under ``landing`` that the ledger lacks, and return their number.
+
+        A file is known by its path below ``landing``, so offices may use the same names.
+        """
         arrived, loaded = list_files(self.spark, landing), 0
         while True:
             new = arrived.join(self.ledger(), "file_name", "left_anti")
             files = new.groupBy("file_name").agg(F.collect_list("path")).take(self.files_per_step)
             if files:
-                self._load([_without_wildcards(path) for _, pieces in files for path in pieces])
+                self._load(landing, [_without_wildcards(path) for _, own in files for path in own])
             loaded += len(files)
             if len(files) < self.files_per_step:
                 return loaded
 
-    def _load(self, paths: list[str]) -> None:
-        lines = with_outcome(clean_measurements(scan_files(self.spark, paths, MEASUREMENT_FEED)))
+    def _load(self, landing: str, paths: list[str]) -> None:
+        checked = scan_files(self.spark, landing, MEASUREMENT_FEED, paths)
+        lines, files = with_outcome(clean_measurements(checked)), list_files(self.spark, landing, paths)
         with publishing(self.spark, next_step(self.spark, self.folder)) as staged:
             lines.write.partitionBy("outcome").parquet(f"{staged}/lines")
             written = read_folders(self.spark, [f"{staged}/lines"], _LINES)
-            ledger_entries(list_files(self.spark, paths), written).write.parquet(f"{staged}/ledger")
+            ledger_entries(files, written).write.parquet(f"{staged}/ledger")
 
 
 def ledger_entries(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class Load(NamedTuple):
 
 def with_outcome(checked: DataFrame) -> DataFrame:
     """Add the column ``outcome``, by which one write parts loaded from quarantined lines."""
-    return checked.drop("file_block").withColumn(
+    return checked.drop("place").withColumn(
         "outcome", F.expr("nvl2(reason, 'quarantined', 'loaded')")
     )
 
@@ -91,8 +91,7 @@ def first_definitions(lines: DataFrame, order: str) -> DataFrame:
 
 
 def _scan_thresholds(spark: SparkSession, path: str) -> DataFrame:
-    # Within one block of a file, a scan yields the lines in the order in which they are written.
-    origin = F.struct("file_name", "file_block", F.monotonically_increasing_id().alias("line"))
+    origin = F.struct("file_name", "place")
     return scan_files(spark, path, THRESHOLD_FEED).withColumn("origin", origin)
 
 

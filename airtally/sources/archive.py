@@ -7,13 +7,15 @@ large one.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.sources.folders import publishing
+from airtally.sources.folders import depth_of, publishing
 
 LINES_PER_PIECE = 250_000
 
+_PIECE = r"(?<![^/])piece=([^/]*)\.\d+/[^/]+$"
+
 
 def _piece_name(file_name: str, number: Column) -> Column:
     """Percent-encode the name with ``~`` for ``%``, which no file system or URI escapes again."""
@@ -21,12 +23,16 @@ def _piece_name(file_name: str, number: Column) -> Column:
     return F.concat_ws(".", F.translate(encoded, "%", "~"), F.lpad(number.cast("string"), 9, "0"))
 
 
-def delivered_name() -> Column:
-    """The name under which the file being scanned was delivered, be it whole or a piece."""
-    path = F.col("_metadata.file_path")
-    piece = F.translate(F.regexp_extract(path, r"/piece=([^/]*)\.\d+/", 1), "~", "%")
-    whole_file = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(path.contains("/piece="), piece).otherwise(whole_file))
+def delivered_name(spark: SparkSession, root: str) -> Column:
+    """The path below ``root`` of the file being scanned, or of the file that it is a piece of.
+
+    If ``root`` is the file itself, this is its bare name.
+    """
+    below_root = rf"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{0,{depth_of(spark, root)}}}/(.+)"
+    path = F.regexp_extract("_metadata.file_path", below_root, 1)
+    piece = F.translate(F.regexp_extract(path, _PIECE, 1), "~", "%")
+    rest = F.replace(F.regexp_replace(path, _PIECE, ""), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.concat(rest, piece))
 
 
 def restore_files(
@@ -34,15 +40,15 @@ def restore_files(
 ) -> str:
     """Write archived files to the new folder ``landing``, and return it.
 
-    Lines keep their order and text. Every piece starts with the field names in ``header``.
+    Lines keep their order and text. A piece without line 1 starts with the names in ``header``.
     """
     piece = _piece_name("file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
     placed = lines.select(piece.alias("piece"), "line_no", "line_text")
-    headers = placed.select("piece").distinct().select("*", F.lit(1), F.lit(",".join(header)))
+    headless = placed.groupBy("piece").agg(F.min("line_no").alias("first")).where("first > 1")
+    headers = headless.select("piece", F.lit(1), F.lit(",".join(header)))
     with publishing(lines.sparkSession, landing) as staged:
         (
-            placed.where("line_no > 1")
-            .union(headers)
+            placed.union(headers)
             .repartition("piece")
             .sortWithinPartitions("piece", "line_no")
             .drop("line_no")

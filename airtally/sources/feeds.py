@@ -1,19 +1,20 @@
 """The three CSV feeds of the network: measurements, thresholds and wind.
 
-Each file starts with a header, and fields bind by position. Spark's CSV reader splits a line into
-text fields, which are then checked and cast here, because the reader's own conversion would let
-``1d``, ``Infinity``, padded numbers and empty fields through.
+Line 1 of each file is a header, whatever it holds, and fields bind by position. Files are read
+once, as raw lines. Spark's CSV parser splits a line's leading fields as text, and they are checked
+and cast here, because its own conversion would let ``1d``, ``Infinity``, padded numbers and empty
+fields through.
 
 A *checked* table has one row per line: the typed fields, and for a malformed line its
 ``line_text`` and the ``reason`` why it cannot be loaded. ``reason`` is null for all others.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.clock import parse_timestamp
 from airtally.sources.archive import delivered_name
@@ -47,17 +48,13 @@ DEFAULT_THRESHOLDS = (
     (6, "PM2.5", "µg/m³", 15.0, 35.0, 75.0, 500.0),
 )
 
-_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    # A line with more fields than this fails the read even in permissive mode.
-    "maxColumns": "250000",
-}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A(?:[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN)\z"
-_BLANK = r"\A[\x00-\x20]*\z"
-_COMMA_AND_FIELD = r',(?:"(?:[^"]++|"")*+)?[^,]*'
+_FIELD = r'(?:"(?:[^"]++|"")*+)?[^,]*+'
+
+# The lower bits of ``monotonically_increasing_id`` number the rows of a task.
+_ROWS_PER_TASK = 2**33
 
 
 def _text_schema(feed: Feed) -> str:
@@ -73,9 +70,17 @@ def _convert(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(sql_type))
 
 
-def _check(split: DataFrame, feed: Feed, line: Column) -> DataFrame:
-    """Replace the text struct ``fields`` by typed columns, and find the malformed lines."""
-    typed = split.withColumns(
+def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Check the ``line_text`` column of a table of data lines, keeping its other columns.
+
+    Fields beyond those of the feed never reach the parser, so there may be any number of them.
+    """
+    line = F.col("line_text")
+    leading = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(feed.fields) - 1}}}", 0)
+    # Behind a generator the line is split once; later filters would otherwise repeat the split
+    # for every field that they test.
+    fields = F.explode(F.array(F.from_csv(leading, _text_schema(feed), _DIALECT)))
+    typed = lines.withColumn("fields", fields).withColumns(
         {name: _convert(F.col(f"fields.{name}"), kind) for name, kind in feed.fields.items()}
     )
 
@@ -84,7 +89,7 @@ def _check(split: DataFrame, feed: Feed, line: Column) -> DataFrame:
         return F.expr(" OR ".join(tests) or "false")
 
     bad_time, bad_number = unreadable("timestamp_ntz"), unreadable("int", "bigint", "double")
-    field_count = F.regexp_count(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    field_count = F.regexp_count(F.concat(F.lit(","), leading), F.lit(f",{_FIELD}"))
     reason = (
         F.when(line == "", "empty")
         .when(field_count < len(feed.fields), "too_few_fields")
@@ -96,60 +101,65 @@ def _check(split: DataFrame, feed: Feed, line: Column) -> DataFrame:
     return typed.withColumns(verdict).drop("fields")
 
 
-def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Check the ``line_text`` column of a table of data lines, keeping its other columns."""
-    fields = F.from_csv("line_text", _text_schema(feed), _DIALECT)
-    # Behind a generator the line is split once; later filters would otherwise repeat the split
-    # for every field that they test.
-    split = lines.withColumn("fields", F.explode(F.array(fields)))
-    return _check(split, feed, F.col("line_text"))
+def _block_per_task(spark: SparkSession) -> SparkSession:
+    """A twin of the session whose scans never pack two blocks of files into one task.
 
+    A scan is split by the settings of the session that opened it, whichever session runs it.
+    """
+    twin = spark.newSession()
+    block_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    twin.conf.set("spark.sql.files.maxPartitionBytes", block_size)
+    twin.conf.set("spark.sql.files.openCostInBytes", block_size)
+    twin.conf.unset("spark.sql.files.maxPartitionNum")
+    return twin
+
+
+def _raw_lines(spark: SparkSession, scan: DataFrame, root: str) -> DataFrame:
+    """The lines of a twin's text scan and where they come from, as a table of ``spark``."""
+    view = f"lines_{uuid.uuid4().hex}"
+    scan.select(
+        delivered_name(spark, root).alias("file_name"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("place"),
+        F.col("value").alias("line_text"),
+    ).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
-def _scan(
-    new_reader: Callable[[], DataFrameReader | DataStreamReader], path: str | list[str], feed: Feed
-) -> DataFrame:
-    origin = [
-        delivered_name().alias("file_name"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("file_block"),
-    ]
-    split = (
-        new_reader()
-        .options(**_DIALECT, recursiveFileLookup=True, columnNameOfCorruptRecord="line_text")
-        .csv(path, schema=f"{_text_schema(feed)}, line_text string", header=True)
-        .select(*origin, "line_text", F.struct(*feed.fields).alias("fields"))
-    )
-    # The reader keeps a line's text only if its number of fields is off.
-    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    line = F.coalesce("line_text", F.to_csv("fields", {**_DIALECT, **untrimmed}))
-
-    # The reader also skips blank lines. This second scan is planned away unless rejects are read.
-    blank = (
-        new_reader()
-        .text(path, recursiveFileLookup=True)
-        .where(F.col("value").rlike(_BLANK))
-        .select(
-            *origin,
-            F.col("value").alias("line_text"),
-            F.when(F.col("value") == "", "empty").otherwise("too_few_fields").alias("reason"),
-        )
-    )
-    return _check(split, feed, line).unionByName(blank, allowMissingColumns=True)
 
+def check_lines(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Drop each file's first line from raw lines in the order of their scan, and check the rest.
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``path`` of each file under ``path``. No file is opened."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.select(delivered_name().alias("file_name"), "path")
+    ``place`` then sorts the lines of a file as they are written.
+    """
+    row = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    placed = raw.withColumn("place", F.col("place").withField("row", row))
+    return parse_records(placed.where("place.file_block_start > 0 OR place.row > 0"), feed)
 
 
-def scan_files(spark: SparkSession, path: str | list[str], feed: Feed) -> DataFrame:
-    """Check every data line of the CSV files under ``path``, noting its ``file_name``."""
-    return _scan(lambda: spark.read, path, feed)
+def list_files(spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """The ``file_name`` and ``path`` of all files under ``root``, or of some. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(paths or [root]))
+    return files.select(delivered_name(spark, root).alias("file_name"), "path")
+
+
+def scan_files(
+    spark: SparkSession, root: str, feed: Feed, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """Check every data line of all CSV files under ``root``, or of those at ``paths``.
+
+    ``file_name`` is a file's path below ``root``.
+    """
+    scan = _block_per_task(spark).read.text(list(paths or [root]), recursiveFileLookup=True)
+    return check_lines(_raw_lines(spark, scan, root), feed)
 
 
-def watch_files(spark: SparkSession, path: str, feed: Feed, bytes_per_batch: int) -> DataFrame:
-    """``scan_files`` as a stream of the files that arrive under ``path``."""
-    return _scan(lambda: spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), path, feed)
+def watch_files(spark: SparkSession, root: str, bytes_per_batch: int) -> DataFrame:
+    """The raw lines of the files that arrive under ``root``. Give each batch to ``check_lines``."""
+    reader = _block_per_task(spark).readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return _raw_lines(spark, reader.text(root, recursiveFileLookup=True), root)
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed, *, strict: bool = True) -> DataFrame:

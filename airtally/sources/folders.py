@@ -6,6 +6,7 @@ atomic renames, as streaming checkpoints do. Nothing is ever overwritten or dele
 """
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,6 +61,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def depth_of(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of a path has, before any that holds a wildcard."""
+    file_system, location = _locate(spark, path)
+    absolute = file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    return re.split(r"[*?\[{]", f"{absolute}/")[0].count("/") - 1
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

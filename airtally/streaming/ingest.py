@@ -1,5 +1,7 @@
 """Grading measurement files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.jobs.loading import Load, split_by_outcome, with_outcome
 from airtally.operators.grading import grade_and_mask
 from airtally.scale import Scale
-from airtally.sources.feeds import MEASUREMENT_FEED, watch_files
+from airtally.sources.feeds import MEASUREMENT_FEED, check_lines, watch_files
+from airtally.sources.folders import exists, publishing
+from airtally.sources.stores import read_steps, version_name
 from airtally.sources.tables import LEVELS, READINGS
 from airtally.streaming.job import BYTES_PER_BATCH, StreamJob
 
 _STORED = (
     f"measured_at timestamp_ntz, station bigint, latitude double, longitude double, {READINGS}, "
-    f"{LEVELS}, file_name string, line_text string, reason string, outcome string"
+    f"{LEVELS}, file_name string, line_text string, reason string"
 )
 
 
@@ -22,14 +26,21 @@ class GradedFiles(StreamJob):
 
     def start(self, landing: str, scale: Scale) -> StreamingQuery:
         """Watch ``landing``. A malformed line goes to quarantine and never stops the job."""
-        lines = watch_files(self.spark, landing, MEASUREMENT_FEED, BYTES_PER_BATCH)
-        graded = with_outcome(grade_and_mask(lines.drop("address"), scale))
+        lines = watch_files(self.spark, landing, BYTES_PER_BATCH)
+        return self._launch(lines.writeStream.foreachBatch(partial(self._append, scale)))
+
+    def _append(self, scale: Scale, raw: DataFrame, batch_id: int) -> None:
+        target = f"{self.folder}/lines/{version_name(batch_id)}"
+        if exists(self.spark, target):
+            return
+        graded = grade_and_mask(check_lines(raw, MEASUREMENT_FEED).drop("address"), scale)
         graded = graded.withColumn("file_name", F.expr("nvl2(reason, file_name, NULL)"))
-        writer = graded.writeStream.format("parquet").partitionBy("outcome")
-        return self._launch(writer.option("path", f"{self.folder}/lines"))
+        with publishing(self.spark, target) as staged:
+            with_outcome(graded).write.partitionBy("outcome").parquet(staged)
 
     def _stored(self) -> Load:
-        return split_by_outcome(self.spark.read.schema(_STORED).parquet(f"{self.folder}/lines"))
+        stored = read_steps(self.spark, f"{self.folder}/lines", _STORED)
+        return split_by_outcome(with_outcome(stored))
 
     def read(self) -> DataFrame:
         """The graded records so far."""
