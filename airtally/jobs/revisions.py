@@ -1,6 +1,9 @@
 """The stored measurements, kept in step with the corrections that the network issues."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airtally.operators.deliveries import RECORD_KEY, check_revisions, winning_revisions
 from airtally.operators.joins import as_lookup
@@ -14,23 +17,33 @@ _REVISION = SCHEMAS["measurement_revisions"]
 class RevisedMeasurements:
     """A table of measurements into which revisions are merged.
 
-    A revised record stays stored as the revision that decides it, even a withdrawal. Revisions can
-    therefore be merged in any order and any number of times, to the same result.
+    A merge stores the winning revisions beside the records, and readers lay them over the records.
+    ``compact`` folds them in when a month has gathered many. Either way a revised record stays
+    stored as the revision that decides it, even a withdrawal, so revisions can be merged in any
+    order and any number of times, to the same result.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = MonthlyTable(spark, f"{folder}/records", _REVISION, "measured_at")
+        self._records = MonthlyTable(spark, f"{folder}/records", _REVISION, "measured_at")
+        self._overlay = MonthlyTable(spark, f"{folder}/revisions", _REVISION, "measured_at")
         self._quarantine = f"{folder}/quarantine"
 
     def create(self, measurements: DataFrame) -> None:
         """Store the records as first delivered, unless an earlier attempt already did."""
-        if not self._table.updates():
-            self._table.replace_months(measurements.drop("received_at"), "delivered")
+        if not self._records.updates():
+            # With a null ``revision_id`` written out, a search for revisions skips these files.
+            self._records.replace_months(measurements.to(StructType.fromDDL(_REVISION)), "delivered")
+
+    def _decided(self, months: Collection[str] | None = None) -> DataFrame:
+        overlay = self._overlay.read(months)
+        revised = as_lookup(overlay.select(*RECORD_KEY))
+        untouched = self._records.read(months).join(revised, list(RECORD_KEY), "left_anti")
+        return untouched.unionByName(winning_revisions(overlay)).select(overlay.columns)
 
     def read(self) -> DataFrame:
         """The present records; ``revision_id`` is null in those that were never revised."""
-        present = self._table.read().where("change_kind IS DISTINCT FROM 'delete'")
+        present = self._decided().where("change_kind IS DISTINCT FROM 'delete'")
         return present.selectExpr("* EXCEPT (revision_id, issued_at, change_kind)", "revision_id")
 
     def quarantine(self) -> DataFrame:
@@ -38,24 +51,25 @@ class RevisedMeasurements:
         return read_steps(self._spark, self._quarantine, f"{_REVISION}, reason string")
 
     def merge(self, revisions: DataFrame) -> int:
-        """Apply revisions, rewriting only the months that change; return how many took effect."""
+        """Store the revisions that take effect, and nothing else; return their number."""
         checked = check_revisions(revisions)
         self._set_aside(checked.where("reason IS NOT NULL"))
 
         incoming = checked.where("reason IS NULL").drop("reason")
-        months = self._table.months_of(incoming)
-        in_force = self._table.read(months).where("revision_id IS NOT NULL")
-        winners = winning_revisions(incoming.unionByName(in_force))
-        changes = materialize(winners.join(in_force, "revision_id", "left_anti"))
-
-        changed = changes.count()
-        if changed:
-            revised = as_lookup(changes.select(*RECORD_KEY), changed)
-            stored = self._table.read(self._table.months_of(changes))
-            untouched = stored.join(revised, list(RECORD_KEY), "left_anti")
-            self._table.replace_months(untouched.unionByName(changes), "revised")
+        months = self._records.months_of(incoming)
+        folded_in = self._records.read(months).where("revision_id IS NOT NULL")
+        known = folded_in.union(self._overlay.read(months))
+        winners = winning_revisions(incoming.unionByName(known))
+        changes = materialize(winners.join(known, "revision_id", "left_anti"))
+        if changed := changes.count():
+            self._overlay.append(changes, "revised")
         return changed
 
+    def compact(self, months: Collection[str]) -> None:
+        """Rewrite the months with these first days, so that reading them needs no overlay."""
+        self._records.replace_months(self._decided(months), "compacted")
+        self._overlay.replace_months(self._overlay.read([]), "compacted", also=months)
+
     def _set_aside(self, rejected: DataFrame) -> None:
         new = rejected.distinct().join(self.quarantine(), "revision_id", "left_anti")
         if not new.isEmpty():

@@ -4,14 +4,26 @@ Each update is published with one rename, so readers and restarted jobs see all
 A table has a single writer at a time.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import month_start
-from airtally.sources.folders import exists, publishing, visible_names
+from airtally.functions.clock import day_number, month_start
+from airtally.sources.folders import (
+    exists,
+    make_folder,
+    new_staging_folder,
+    publish,
+    publishing,
+    visible_names,
+)
+
+FOLDERS_PER_BATCH = 16
+
+_APPENDED = "+"
 
 
 def version_name(version: int) -> str:
@@ -26,6 +38,11 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
+def write_by(rows: DataFrame, name: str, folder: str) -> None:
+    """Write a sub-folder per value of a column, in files of even size and not one per task."""
+    rows.hint("rebalance", name).write.partitionBy(name).parquet(folder)
+
+
 def read_steps(spark: SparkSession, folder: str, schema: str, part: str = "") -> DataFrame:
     """Read a table that grows by one published sub-folder at a time, or one ``part`` of each."""
     steps = visible_names(spark, folder)
@@ -41,7 +58,8 @@ def next_step(spark: SparkSession, folder: str) -> str:
 class MonthlyTable:
     """A large table that is split by the month of ``time_column`` and updated month by month.
 
-    An update writes new copies of the months that it touches. Readers take each month's newest.
+    An update either replaces months or appends to them. Readers take each month's newest
+    replacement and what was appended since.
     """
 
     spark: SparkSession
@@ -60,22 +78,72 @@ class MonthlyTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The present rows, of all time or of the given months."""
-        newest = {
-            part: f"{self.folder}/{update}/{part}"
-            for update in visible_names(self.spark, self.folder)
-            for part in visible_names(self.spark, f"{self.folder}/{update}")
-        }
-        parts = newest.keys() if months is None else {f"month={month}" for month in months}
-        paths = [path for part, path in newest.items() if part in parts]
+        live = {}
+        for update in visible_names(self.spark, self.folder):
+            for part in visible_names(self.spark, f"{self.folder}/{update}"):
+                kept = live.get(part, []) if update.endswith(_APPENDED) else []
+                live[part] = [*kept, f"{self.folder}/{update}/{part}"]
+        parts = live.keys() if months is None else {f"month={month}" for month in months}
+        paths = [path for part in parts for path in live.get(part, [])]
         return read_folders(self.spark, paths, self.schema)
 
-    def replace_months(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole content of every month that they fall in."""
-        if "/" in label:
+    def replace_months(self, rows: DataFrame, label: str, also: Collection[str] = ()) -> None:
+        """Make ``rows`` the whole content of the months that they fall in, and of those in ``also``."""
+        if "/" in label or label.endswith(_APPENDED):
             raise ValueError(f"an update's label names a folder and cannot be {label!r}")
+        self._write(rows, label, also)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add rows, and write no others."""
+        self._write(rows, label + _APPENDED, ())
+
+    def _write(self, rows: DataFrame, label: str, also: Collection[str]) -> None:
         with publishing(self.spark, f"{next_step(self.spark, self.folder)}-{label}") as staged:
-            by_month = rows.withColumn("month", month_start(self.time_column))
-            by_month.write.partitionBy("month").parquet(staged)
+            write_by(rows.withColumn("month", month_start(self.time_column)), "month", staged)
+            for month in also:
+                make_folder(self.spark, f"{staged}/month={month}")
+
+
+def days_of(records: DataFrame) -> list[int]:
+    """The numbers of the days on which records were measured. The calendar bounds how many."""
+    return sorted(day for (day,) in records.select(day_number("measured_at")).distinct().collect())
+
+
+@dataclass(frozen=True)
+class DailyHistory:
+    """The records that a stream has seen, filed by day so that a batch opens only its own days.
+
+    Nothing is ever rewritten. A batch with more than ``FOLDERS_PER_BATCH`` days, as in a backfill,
+    files neighbouring days together. A replayed batch skips the folders that it already published.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def before(self, batch_id: int, days: Sequence[int]) -> DataFrame:
+        """What earlier batches filed under the given ascending days."""
+        paths = []
+        for span in visible_names(self.spark, self.folder):
+            first, last = map(int, span.split("_to_"))
+            if bisect_left(days, first) < bisect_right(days, last):
+                batches = visible_names(self.spark, f"{self.folder}/{span}")
+                paths += [f"{self.folder}/{span}/{name}" for name in batches if int(name) < batch_id]
+        return read_folders(self.spark, paths, self.schema)
+
+    def add(self, batch_id: int, days: Sequence[int], records: DataFrame) -> DataFrame:
+        """File a batch's records, which all lie on ``days``, and return them as stored."""
+        width, staged, paths = 1, new_staging_folder(self.folder), []
+        while len({day // width for day in days}) > FOLDERS_PER_BATCH:
+            width *= 2
+        first_day = F.floor(day_number("measured_at") / width) * width
+        write_by(records.withColumn("day", first_day), "day", staged)
+        for name in visible_names(self.spark, staged):
+            first = int(name.removeprefix("day="))
+            paths.append(f"{self.folder}/{first}_to_{first + width - 1}/{version_name(batch_id)}")
+            if not exists(self.spark, paths[-1]):
+                publish(self.spark, f"{staged}/{name}", paths[-1])
+        return read_folders(self.spark, paths, self.schema)
 
 
 @dataclass(frozen=True)
@@ -128,12 +196,3 @@ class KeyedTable:
             name += "-snapshot"
         with publishing(self.spark, f"{self.folder}/{name}") as staged:
             rows.write.parquet(staged)
-
-
-class RunningTotals(KeyedTable):
-    """A keyed table whose upserts add to the stored numbers instead of replacing them."""
-
-    def _combine(self, versions: DataFrame) -> DataFrame:
-        totals = [name for name in versions.columns if name not in (*self.keys, "version")]
-        sums = (F.expr(f"sum({name}) AS {name}") for name in totals)
-        return versions.groupBy(*self.keys).agg(*sums, F.max("version").alias("version"))

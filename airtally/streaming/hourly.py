@@ -1,120 +1,85 @@
 """Hourly station means from a stream that repeats some records."""
 
-from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.clock import hour_number, hour_start, hours
+from airtally.functions.clock import hour_start, hours
 from airtally.items import columns
 from airtally.operators.cleaning import identified
 from airtally.operators.grading import grade_and_mask
 from airtally.operators.reshape import per_item
 from airtally.operators.timeline import by_station_hour
 from airtally.scale import Scale
-from airtally.sources.folders import exists, write_table
-from airtally.sources.stores import RunningTotals, read_steps, version_name
-from airtally.sources.tables import SCHEMAS
-from airtally.streaming.job import StreamJob, drain
+from airtally.sources.folders import exists, publishing
+from airtally.sources.stores import DailyHistory, days_of, read_steps, version_name
+from airtally.sources.tables import READINGS, SCHEMAS
+from airtally.streaming.job import StreamJob
 
 CLOSE_AFTER_HOURS = 72
 
-# How far records may be out of ``received_at`` order on the stream and still all count.
-DISORDER_HOURS = 6
-
-# Spark's watermark starts at 1970 and drops anything older, so event time counts from year 1.
-_HOURS_BEFORE_1970 = date(1970, 1, 1).toordinal() * 24
-
+_IDENTITY = f"station bigint, measured_at timestamp_ntz, {READINGS}"
 _TOTALS = "station bigint, hour int, records bigint, " + ", ".join(
     f"{name}_total double, {name}_count bigint" for name in columns()
 )
 
 
-def _with_watermark(records: DataFrame, time: str) -> DataFrame:
-    """Add ``event_time``, the clock hour of ``time`` in the zoned type that watermarks need."""
-    seconds = (hour_number(time).cast("bigint") + _HOURS_BEFORE_1970) * 3600
-    # An hour is dated by its start, so its end needs one more hour of delay.
-    delay = f"{CLOSE_AFTER_HOURS + DISORDER_HOURS + 1} hours"
-    timed = records.withColumn("event_time", F.timestamp_seconds(seconds))
-    return timed.withWatermark("event_time", delay)
-
-
-def _in_time() -> Column:
-    return F.col("received_at") <= F.col("measured_at") + hours(CLOSE_AFTER_HOURS)
-
-
-def _first_sightings(records: DataFrame) -> DataFrame:
-    """Each distinct record that is in time, in the batch in which it first appears.
-
-    ``dropDuplicates`` would shuffle every copy of a record to one task, where an aggregation folds
-    them first. On a stream, the current time is that of the batch, and a replay keeps it.
-    """
-    identity = ["station", "measured_at", *columns()]
-    return (
-        _with_watermark(records.where(_in_time()), "measured_at")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*identity, "event_time")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .select(identity)
-    )
-
-
-def _too_late(records: DataFrame) -> DataFrame:
-    # A filter that involves the event time stays behind the watermark, which must see all arrivals.
-    late_arrival = F.when(~_in_time(), F.col("event_time")).isNotNull()
-    return _with_watermark(records, "received_at").where(late_arrival).drop("event_time")
+def _first_sightings(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct records that were not seen before. Copies are folded before the shuffle."""
+    arrived = records.select(*seen.columns, F.lit(True).alias("is_new"))
+    both = arrived.union(seen.withColumn("is_new", F.lit(False)))
+    folded = both.groupBy(seen.columns).agg(F.every("is_new").alias("is_new"))
+    return folded.where("is_new").drop("is_new")
 
 
 class HourlyMeans(StreamJob):
     """Counts each distinct record once, and sets aside those received more than three days late.
 
-    A record leaves the state once no copy of it can be in time any more. Both the time of
-    measurement and the time of arrival carry a watermark, and Spark follows the earlier of the two.
-    A station whose clock runs years ahead thus cannot close the present hours for everyone else.
+    Lateness is read from a record's own two times, not from a watermark. Files may therefore land
+    in any order, and every record ends as counted, as a repeat, or as set aside. A batch compares
+    its records with the stored ones of the same days, and writes only what it adds to the sums.
     """
 
     @property
-    def _totals(self) -> RunningTotals:
-        return RunningTotals(self.spark, f"{self.folder}/totals", _TOTALS, ("station", "hour"))
+    def _batches(self) -> str:
+        return f"{self.folder}/batches"
 
     def start(self, measurements: DataFrame, scale: Scale) -> StreamingQuery:
-        """Follow a stream of records as delivered, in the order of their arrival."""
-        records = identified(measurements)
-        counted = _first_sightings(records).withColumn("counts", F.lit(True))
-        set_aside = _too_late(records).withColumn("counts", F.lit(False))
-        writer = counted.unionByName(set_aside, allowMissingColumns=True).writeStream
-        store = writer.foreachBatch(lambda batch, batch_id: self._store(batch, batch_id, scale))
-        return self._launch(store.outputMode("update"))
+        """Follow a stream of records as delivered."""
+        writer = identified(measurements).writeStream
+        return self._launch(writer.foreachBatch(partial(self._store, scale)))
 
-    def _store(self, batch: DataFrame, batch_id: int, scale: Scale) -> None:
-        if self._totals.holds(batch_id):
-            drain(batch)
+    def _store(self, scale: Scale, batch: DataFrame, batch_id: int) -> None:
+        target = f"{self._batches}/{version_name(batch_id)}"
+        if exists(self.spark, target):
             return
-        batch.persist()
-        try:
-            set_aside = f"{self.folder}/too_late/{version_name(batch_id)}"
-            if not exists(self.spark, set_aside):
-                write_table(batch.where("NOT counts").drop("counts"), set_aside)
-            additions = by_station_hour(
-                grade_and_mask(batch.where("counts"), scale),
-                F.count("*").alias("records"),
-                *per_item(total="sum({item})", count="count({item})"),
-            )
-            self._totals.upsert(additions, batch_id)
-        finally:
-            batch.unpersist()
+        deadline = F.col("measured_at") + hours(CLOSE_AFTER_HOURS)
+        in_time = (F.col("received_at") <= deadline).eqNullSafe(True)
+        punctual = batch.where(in_time)
+        days, seen = days_of(punctual), DailyHistory(self.spark, f"{self.folder}/seen", _IDENTITY)
+        new = seen.add(batch_id, days, _first_sightings(punctual, seen.before(batch_id, days)))
+        additions = by_station_hour(
+            grade_and_mask(new, scale),
+            F.count("*").alias("records"),
+            *per_item(total="sum({item})", count="count({item})"),
+        )
+        with publishing(self.spark, target) as staged:
+            additions.write.parquet(f"{staged}/totals")
+            batch.where(~in_time).write.parquet(f"{staged}/too_late")
 
     def read(self) -> DataFrame:
         """The number of distinct records and the means of every station and hour so far."""
-        return self._totals.read().select(
-            "station",
-            hour_start("hour").alias("hour_start"),
-            "records",
-            *per_item(mean="try_divide({item}_total, {item}_count)"),
+        return (
+            read_steps(self.spark, self._batches, _TOTALS, "totals")
+            .groupBy("station", hour_start("hour").alias("hour_start"))
+            .agg(
+                F.sum("records").alias("records"),
+                *per_item(mean="try_divide(sum({item}_total), sum({item}_count))"),
+            )
         )
 
     def too_late(self) -> DataFrame:
-        """The records that were set aside."""
-        return read_steps(self.spark, f"{self.folder}/too_late", SCHEMAS["measurements"])
+        """The records that were set aside, among them any without a time of arrival."""
+        return read_steps(self.spark, self._batches, SCHEMAS["measurements"], "too_late")

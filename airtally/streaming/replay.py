@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import day_number
 from airtally.operators.joins import as_lookup
 from airtally.sources.folders import exists, make_folder, publish, publishing, visible_names
-from airtally.sources.stores import version_name
+from airtally.sources.stores import version_name, write_by
 
 ROWS_PER_INSTALMENT = 1_000_000_000
 
@@ -52,7 +52,7 @@ class Replay:
         if not exists(self._spark, self._waiting):
             with publishing(self._spark, self._waiting) as staged:
                 spans = _with_instalment(table, time_column, min_instalments)
-                spans.write.partitionBy("instalment").parquet(staged)
+                write_by(spans, "instalment", staged)
 
     def stream(self) -> DataFrame:
         """The rows as they land. Each instalment reaches a job within a single batch."""

@@ -1,40 +1,22 @@
 """Pairing a stream of measurements with a stream of wind records."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from airtally.items import columns
 from airtally.operators.cleaning import with_time
 from airtally.operators.joins import as_lookup
 from airtally.operators.wind import hourly_wind
-from airtally.sources.folders import exists, make_folder, publishing
-from airtally.sources.stores import read_folders, read_steps, version_name
+from airtally.sources.folders import exists, write_table
+from airtally.sources.stores import DailyHistory, days_of, read_steps, version_name
 from airtally.sources.tables import READINGS
-from airtally.streaming.job import StreamJob, time_span
+from airtally.streaming.job import StreamJob
 
 _MEASURED = f"measured_at timestamp_ntz, station bigint, {READINGS}"
 _WIND_VALUES = "average_wind_dir int, average_wind_speed int"
-_SIDES = {"side=measured": _MEASURED, "side=wind": f"measured_at timestamp_ntz, {_WIND_VALUES}"}
-
-
-class Arrivals(NamedTuple):
-    """Records of both streams."""
-
-    measured: DataFrame
-    wind: DataFrame
-
-
-def new_pairs(earlier: Arrivals, new: Arrivals) -> DataFrame:
-    """The pairs in which at least one side is new.
-
-    Earlier measurements are read only for the times that the new wind covers.
-    """
-    pairs = new.measured.join(as_lookup(earlier.wind.union(new.wind)), "measured_at")
-    waiting = earlier.measured.where(F.col("measured_at").between(*time_span(new.wind)))
-    return pairs.union(waiting.join(as_lookup(new.wind), "measured_at"))
+_WIND = f"measured_at timestamp_ntz, {_WIND_VALUES}"
 
 
 class WindPairs(StreamJob):
@@ -42,12 +24,12 @@ class WindPairs(StreamJob):
 
     Either side may follow the other after any delay, so nothing can ever be forgotten. A
     stream-stream join would hold every measurement in executor state; here the history lies in
-    Parquet, where a batch reads only the part that it needs.
+    Parquet, and a batch reads of each side only the days on which the other side has news.
     """
 
     @property
-    def _batches(self) -> str:
-        return f"{self.folder}/batches"
+    def _pairs(self) -> str:
+        return f"{self.folder}/pairs"
 
     def start(self, graded: DataFrame, wind: DataFrame) -> StreamingQuery:
         """Follow a stream of graded records and a stream of wind records."""
@@ -59,18 +41,23 @@ class WindPairs(StreamJob):
         return self._launch(arrivals.writeStream.foreachBatch(self._match))
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self._batches}/{version_name(batch_id)}"
+        target = f"{self._pairs}/{version_name(batch_id)}"
         if exists(self.spark, target):
             return
-        with publishing(self.spark, target) as staged:
-            batch.write.partitionBy("side").parquet(staged)
-            earlier, new = [], []
-            for side, schema in _SIDES.items():
-                make_folder(self.spark, f"{staged}/{side}")
-                earlier.append(read_steps(self.spark, self._batches, schema, side))
-                new.append(read_folders(self.spark, [f"{staged}/{side}"], schema))
-            new_pairs(Arrivals(*earlier), Arrivals(*new)).write.parquet(f"{staged}/pairs")
+
+        def file(side: str, schema: str) -> tuple[DailyHistory, list[int], DataFrame]:
+            history = DailyHistory(self.spark, f"{self.folder}/{side}", schema)
+            own = batch.where(F.col("side") == side).to(StructType.fromDDL(schema))
+            days = days_of(own)
+            return history, days, history.add(batch_id, days, own)
+
+        measured, measured_days, new_measured = file("measured", _MEASURED)
+        wind, wind_days, new_wind = file("wind", _WIND)
+        known_wind = wind.before(batch_id, measured_days).union(new_wind)
+        waiting = measured.before(batch_id, wind_days)
+        pairs = new_measured.join(as_lookup(known_wind), "measured_at")
+        write_table(pairs.union(waiting.join(as_lookup(new_wind), "measured_at")), target)
 
     def read(self) -> DataFrame:
         """All pairs as of the last finished batch."""
-        return read_steps(self.spark, self._batches, f"{_MEASURED}, {_WIND_VALUES}", "pairs")
+        return read_steps(self.spark, self._pairs, f"{_MEASURED}, {_WIND_VALUES}")

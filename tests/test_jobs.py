@@ -102,6 +102,17 @@ def test_files_are_loaded_exactly_once_across_a_stop(spark, tmp_path, stop_befor
     assert rows(loader.quarantine()) == [("a[1].csv", "", "empty")]
 
 
+def test_files_of_the_same_name_in_different_folders_each_load_once(spark, tmp_path):
+    landing, loader = tmp_path / "landing", FileLoader(spark, str(tmp_path / "table"))
+    for arrivals in (["north", "south"], ["far west"], []):
+        for office in arrivals:
+            write_lines(landing / office / "air.csv", *MEASUREMENTS[:2])
+        assert loader.load_new_files(str(landing)) == len(arrivals)
+    assert rows(loader.ledger(), "file_name", "loaded_rows") == [
+        (f"{office}/air.csv", 1) for office in ("far west", "north", "south")
+    ]
+
+
 def test_revisions_merge_alike_in_any_order_and_after_a_stop(spark, tmp_path, stop_before):
     table = RevisedMeasurements(spark, str(tmp_path))
     delivered = [record(1, 0, co=1.0)] * 2 + [record(1, 1, co=2.0), record(1, 2000, co=3.0)]
@@ -121,8 +132,29 @@ def test_revisions_merge_alike_in_any_order_and_after_a_stop(spark, tmp_path, st
     assert fingerprint(tmp_path) == stored
     assert rows(table.read(), "co", "revision_id") == [(3, None), (20, 2)]
     assert rows(table.quarantine(), "revision_id", "reason") == [(3, "unknown_kind")]
-    (rewritten,) = tmp_path.glob("records/*-revised/month=*")
-    assert rewritten.name == "month=2018-01-01"
+
+    stop_before("revisions/0000000001-compacted")
+    with pytest.raises(InterruptedError):
+        table.compact(["2018-01-01"])
+    assert rows(table.read(), "co", "revision_id") == [(3, None), (20, 2)]
+    table.compact(["2018-01-01"])
+    assert table.merge(older) == 0
+    assert rows(table.read(), "co", "revision_id") == [(3, None), (20, 2)]
+    assert not any("/revisions/" in file for file in table.read().inputFiles())
+    assert {path.name for path in tmp_path.glob("records/*-compacted/m*")} == {"month=2018-01-01"}
+
+
+def test_a_merge_writes_only_its_revisions_and_few_files(spark, tmp_path):
+    table = RevisedMeasurements(spark, str(tmp_path))
+    times = [f"2018-{month:02d}-15" for month in range(1, 13)]
+    delivered = [record(station, time, co=1.0) for station in range(100) for time in times]
+    table.create(frame(spark, "measurements", delivered).repartition(16))
+    revisions = [revision(n, 0, "upsert", 7, time, co=2.0) for n, time in enumerate(times)]
+    assert table.merge(frame(spark, "measurement_revisions", revisions)) == 12
+
+    files = [str(path) for path in tmp_path.rglob("*.parquet")]
+    assert len(files) == 2 * 12 and spark.read.parquet(*files).count() == 1_200 + 12
+    assert rows(table.read().groupBy("co").count()) == [(1, 1_188), (2, 12)]
 
 
 def test_a_batch_enters_the_daily_means_once(spark, graded, tmp_path, stop_before):

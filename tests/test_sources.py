@@ -10,21 +10,25 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airtally.jobs.loading import load_measurements, load_thresholds, missing_items
+from airtally.session import configured
 from airtally.sources import folders
 from airtally.sources.archive import restore_files
 from airtally.sources.feeds import (
+    MEASUREMENT_FEED,
     THRESHOLD_FEED,
     Feed,
     list_files,
     parse_records,
     read_measurements,
+    scan_files,
 )
 from airtally.sources.reports import export_report, read_report, write_report
-from airtally.sources.stores import KeyedTable, MonthlyTable, RunningTotals
+from airtally.sources.stores import DailyHistory, KeyedTable, MonthlyTable, days_of
 from tests.building import at, frame, rows, write_lines
 from tests.example_files import MEASUREMENTS
 
 HEADER, GOOD_LINE = MEASUREMENTS[:2]
+WIDE_LINE = GOOD_LINE + ",extra" * 300_000
 
 
 def test_a_strict_read_names_the_malformed_line(spark, tmp_path):
@@ -40,6 +44,22 @@ def test_every_file_has_its_own_header_and_line_ends(spark, tmp_path):
     assert rows(read_measurements(spark, str(tmp_path)), "pm2_5") == [(10,), (10,)]
 
 
+def test_the_header_is_line_one_whatever_it_holds_and_however_files_are_split(spark, tmp_path):
+    for number, header in enumerate(["", GOOD_LINE, HEADER] * 4):
+        write_lines(tmp_path / f"{number}.csv", header, GOOD_LINE)
+    write_lines(tmp_path / "long.csv", HEADER, *[GOOD_LINE] * 100)
+    tight_packing = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}
+    with configured(spark, tight_packing):
+        assert read_measurements(spark, str(tmp_path)).count() == 12 + 100
+
+
+def test_files_are_scanned_once_and_without_python(spark, tmp_path, capsys):
+    scan_files(spark, write_lines(tmp_path / "a.csv", HEADER), MEASUREMENT_FEED).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Exchange"))
+
+
 def test_a_load_accounts_for_every_line(spark, tmp_path):
     broken = {
         "": "empty",
@@ -48,8 +68,11 @@ def test_a_load_accounts_for_every_line(spark, tmp_path):
         HEADER: "bad_time",
         GOOD_LINE + " ": "bad_number",
         GOOD_LINE.removesuffix("10"): "bad_number",
+        'x,1,"Main Street",1,1,1,1,1,1,1,1': "bad_time",
+        'x,1,5" pipe,1,1,1,1,1,1,1,1': "bad_time",
+        "x" + "," * 300_000: "bad_time",
     }
-    path = write_lines(tmp_path / "a b+c%.csv", HEADER, GOOD_LINE, *broken, GOOD_LINE + ",extra")
+    path = write_lines(tmp_path / "a b+c%.csv", HEADER, GOOD_LINE, *broken, WIDE_LINE)
     records, quarantine = load_measurements(spark, path, str(tmp_path / "table"))
     assert records.count() == 2
     assert rows(quarantine) == sorted(("a b+c%.csv", *line) for line in broken.items())
@@ -120,12 +143,17 @@ def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch)
     assert folders.shared_root(local) == folders.shared_root(local) == str(*tmp_path.iterdir())
 
 
-def test_running_totals_add_up_across_a_snapshot(spark, tmp_path):
-    schema = "key int, amount bigint"
-    table = RunningTotals(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2)
-    for version in range(4):
-        table.upsert(frame(spark, schema, [(0, 1), (version + 1, None)]), version)
-    assert rows(table.read()) == [(0, 4), *[(key, None) for key in range(1, 5)]]
+def test_a_history_files_a_backfill_in_few_folders_and_ignores_its_replay(spark, tmp_path):
+    schema = "measured_at timestamp_ntz"
+    history = DailyHistory(spark, str(tmp_path), schema)
+    backfill = frame(spark, schema, [(at(24 * day),) for day in range(-20_000, 100, 50)])
+    days = days_of(backfill)
+    for _ in range(2):
+        assert history.add(0, days, backfill).count() == len(days)
+    assert len(folders.visible_names(spark, str(tmp_path))) <= 16
+    assert history.before(0, days).count() == 0
+    assert history.before(1, days).count() == len(days)
+    assert (at(24 * -20_000),) in rows(history.before(1, days[:1]))
 
 
 def test_a_keyed_table_reads_from_its_latest_snapshot(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Late data, restarts and replayed batches in the streaming jobs."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +15,7 @@ from airtally.streaming.boards import LevelShareBoard, NetworkMeanBoard, Station
 from airtally.streaming.hourly import HourlyMeans
 from airtally.streaming.ingest import GradedFiles
 from airtally.streaming.wind_pairs import WindPairs
-from tests.building import SCALE, at, breeze, frame, record, rows, write_lines
+from tests.building import SCALE, at, breeze, fingerprint, frame, record, rows, write_lines
 from tests.comparing import assert_same_rows, run_sql
 from tests.example_files import MEASUREMENTS
 
@@ -120,7 +122,7 @@ def test_late_triggers_extend_and_merge_alerts(spark, landing, stream, job_folde
     ]
 
 
-def test_hourly_means_count_a_record_once_and_let_old_state_go(spark, landing, job_folder):
+def test_hourly_means_count_a_record_once_in_any_order_of_files(spark, landing, job_folder):
     job = HourlyMeans(spark, job_folder)
     fast_clock = record(2, 50_000, co=7.0, received_at=at(0))
     landing.deliver(record(1, 0.9, co=1.0, o3=0.0), fast_clock, record(3, 72))
@@ -135,10 +137,46 @@ def test_hourly_means_count_a_record_once_and_let_old_state_go(spark, landing, j
 
     for arrival in (1000, 1001):
         landing.deliver({**fast_clock, "received_at": at(arrival)})
-        query = run(job, landing.stream, SCALE)
-    assert rows(job.read(), "station", "records", "co_mean") == [(1, 2, 2), (2, 1, 7), (3, 1, None)]
+        run(job, landing.stream, SCALE)
+    landing.deliver(record(4, 1, co=5.0), record(1, 0.9, co=3.0))
+    run(job, landing.stream, SCALE)
+    means = rows(job.read(), "station", "records", "co_mean")
+    assert means == [(1, 2, 2), (2, 1, 7), (3, 1, None), (4, 1, 5)]
     assert rows(job.too_late(), "address") == [("too late",)]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+
+
+def spoil_days_before(day, folder):
+    """Corrupt the stored history of earlier days on purpose, so that opening it would fail."""
+    last = (at(24 * day) - at("1970-01-01")).days
+    files = Path(folder).glob("*/*_to_*/*/*.parquet")
+    old = [file for file in files if int(file.parts[-3].partition("_")[0]) < last]
+    for file in old:
+        file.write_bytes(b"spoilt")
+    return old
+
+
+def test_a_batch_neither_reads_nor_rewrites_other_days(spark, landing, tmp_path):
+    wind = Landing(spark, tmp_path, "wind")
+    wind.deliver(*(breeze(24 * day, day) for day in range(10)))
+    days = frame(spark, "measurements", [record(day, 24 * day, co=1.0) for day in range(22)])
+    days.coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(landing.folder)
+    daily = watch_table(spark, landing.folder, "measurements", maxFilesPerTrigger=1)
+    means, pairs = HourlyMeans(spark, f"{tmp_path}/means"), WindPairs(spark, f"{tmp_path}/pairs")
+
+    def run_both():
+        queries = means.start(daily, SCALE), pairs.start(grade_and_mask(daily, SCALE), wind.stream)
+        for query in queries:
+            query.awaitTermination()
+
+    run_both()
+    assert [len(spoil_days_before(15, job.folder)) for job in (means, pairs)] == [15, 15 + 10]
+    stored = {path: time for path, time in fingerprint(tmp_path).items() if path.suffix == ".parquet"}
+    landing.deliver(record(21, 24 * 21, co=1.0), record(21, 24 * 21, co=3.0))
+    wind.deliver(breeze(24 * 15, 15), breeze(-24 * 900, 0))
+    run_both()
+    assert stored.items() <= fingerprint(tmp_path).items()
+    assert rows(means.read(), "records", "co_mean") == [(1, 1)] * 21 + [(2, 2)]
+    assert rows(pairs.read(), "station", "average_wind_speed") == [(n, n) for n in (*range(10), 15)]
 
 
 def test_pairs_form_once_whichever_side_comes_first(spark, landing, stream, tmp_path, job_folder):
@@ -168,13 +206,16 @@ def test_a_stopped_backfill_goes_on_in_the_same_output(spark, tiny_dir, job_fold
 def test_files_are_graded_once_and_bad_lines_do_not_stop_the_job(spark, tmp_path, job_folder):
     job, files = GradedFiles(spark, job_folder), tmp_path / "files"
     # The broken lines are made up for the test.
-    write_lines(files / "first.csv", *MEASUREMENTS[:2], "", "2017-01-01")
-    run(job, str(files), SCALE)
-    write_lines(files / "second.csv", MEASUREMENTS[0], MEASUREMENTS[-1])
+    write_lines(files / "first.csv", *MEASUREMENTS[:2], "", "2017-01-01", "," * 300_000)
     run(job, str(files), SCALE)
+    write_lines(files / "second.csv", "", MEASUREMENTS[-1] + ",extra" * 300_000)
+    for number in range(40):
+        write_lines(files / f"bare-{number}.csv", MEASUREMENTS[1])
+    crash_and_rerun(job, str(files), SCALE)
     run(job, str(files), SCALE)
     assert rows(job.read(), "station", "pm10", "pm10_quality") == [(101, 10, 0), (103, None, 4)]
     assert rows(job.quarantine(), "file_name", "reason") == [
+        ("first.csv", "bad_time"),
         ("first.csv", "empty"),
         ("first.csv", "too_few_fields"),
     ]
