@@ -1,10 +1,8 @@
 """Source apportionment by non-negative matrix factorisation (Paatero and Tapper, 1994).
 
 An hour's readings are modelled as a mix of a few sources, each with a fixed profile over the items.
-The fit uses the multiplicative updates for the Kullback-Leibler loss (Lee and Seung, 2001). Under
-that loss, hours whose items stand in the same proportions can be added up without changing the fit.
-Spark therefore folds all hours into a fixed grid of proportions, from which the profiles are
-learned, and then splits every single hour among the sources.
+In each pass the executors find the best mix for every hour, from the items that it has, and sum up
+how the error depends on the profiles. Only those sums come back, for a damped Gauss-Newton step.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,6 +16,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_number
 from airtally.items import ITEMS, columns
+from airtally.models.convergence import report_limit
+from airtally.models.mixing import error_terms, strengths
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item
 from airtally.operators.timeline import hourly_values
@@ -32,13 +32,8 @@ MARKERS = {
     "photochemistry": ("O3",),
 }
 
-# Proportions are cut into this many steps, which gives at most 75,000 cells for six items.
-PROPORTION_STEPS = 16
-
-_VOLUME_WEIGHT = 0.002
-_PROFILE_UPDATES = 500
-_STRENGTH_UPDATES = 30
-_TINY = 1e-12
+_VOLUME_WEIGHT = 0.0003
+_TINY = 1e-9
 
 
 class SourceModel(NamedTuple):
@@ -49,46 +44,79 @@ class SourceModel(NamedTuple):
     item_means: np.ndarray
 
 
-def _mixtures(hourly: DataFrame, item_means: np.ndarray) -> np.ndarray:
-    """The summed relative readings of complete hours, one row per occupied cell of the grid."""
-    names = columns()
-    relative = hourly.selectExpr(
-        *(f"{name} / {mean}D AS {name}" for name, mean in zip(names, item_means))
-    )
-    total = " + ".join(names)
-    cell = (F.expr(f"floor({PROPORTION_STEPS} * {name} / ({total}))") for name in names)
-    sums = relative.where(f"{total} > 0").groupBy(*cell).sum(*names)
-    return sums.toArrow().to_pandas().to_numpy(dtype=float)[:, len(names) :]
+def _score(relative: DataFrame, profiles: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The cost of some profiles over all hours, with its gradient and curvature.
 
+    An hour's squared error is divided by its total, so that spikes do not rule the fit. Any
+    profiles wide enough to enclose the data explain it equally well; a small penalty on the volume
+    that they span picks the tightest (Leplat, Gillis and Ang, 2020).
+    """
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            readings = batch.to_numpy(float)
+            totals = np.nansum(readings, axis=1, keepdims=True) + _TINY
+            terms = [totals.sum(), *error_terms(readings / np.sqrt(totals), profiles)]
+            yield pd.DataFrame({"place": range(len(terms)), "term": terms})
+
+    size = profiles.size
+    sums = relative.mapInPandas(add_up, "place int, term double").groupBy("place").sum("term")
+    terms = np.bincount(*sums.toArrow().columns, minlength=2 + size + size**2)
+    (error,), gradient, curvature = np.split(terms[1:] / (terms[0] or 1), [1, 1 + size])
+    volume = np.linalg.slogdet(gram := profiles @ profiles.T + 0.01 * np.eye(len(profiles)))[1] / 2
+    widening = np.linalg.solve(gram, profiles)
+    # Profiles are rescaled to a sum of one, which undoes any change of their mere size.
+    widening -= (widening * profiles).sum(axis=1, keepdims=True)
+    return (
+        error + _VOLUME_WEIGHT * volume,
+        gradient + _VOLUME_WEIGHT * widening.ravel(),
+        curvature.reshape(size, size),
+    )
 
-def _factorise(mixtures: np.ndarray, profiles: np.ndarray) -> np.ndarray:
-    """Improve starting profiles until their mixes explain ``mixtures``.
 
-    Any set of profiles wide enough to enclose the data explains it equally well. A small penalty
-    on the volume that they span picks the tightest one (Leplat, Gillis and Ang, 2020).
-    """
-    strengths = np.ones((len(mixtures), len(profiles)))
-    penalty = _VOLUME_WEIGHT * mixtures.sum()
-    for _ in range(_PROFILE_UPDATES):
-        strengths *= mixtures / (strengths @ profiles + _TINY) @ profiles.T
-        widening = penalty * (np.linalg.pinv(profiles).T - 1)
-        gain = strengths.T @ (mixtures / (strengths @ profiles + _TINY)) - widening.clip(max=0)
-        cost = strengths.sum(axis=0)[:, None] + widening.clip(min=0)
-        profiles = profiles * gain / (cost + _TINY) + _TINY
-        profiles /= profiles.sum(axis=1, keepdims=True)
+def _factorise(
+    relative: DataFrame, profiles: np.ndarray, tolerance: float, max_passes: int
+) -> np.ndarray:
+    """Improve starting profiles until a step would move no entry by more than ``tolerance``."""
+    (cost, gradient, curvature), damping = _score(relative, profiles), 0.01
+    for _ in range(max_passes):
+        entries = profiles.flatten()
+        free = (entries > 0) | (gradient < 0)
+        damped = curvature[np.ix_(free, free)] + damping * np.eye(free.sum())
+        entries[free] -= np.linalg.solve(damped, gradient[free])
+        trial = entries.clip(min=0).reshape(profiles.shape)
+        trial /= trial.sum(axis=1, keepdims=True)
+        if np.abs(trial - profiles).max() <= tolerance:
+            break
+        if (scored := _score(relative, trial))[0] < cost:
+            profiles, (cost, gradient, curvature), damping = trial, scored, damping / 2
+        else:
+            damping *= 5
+    else:
+        report_limit("the fit of the source profiles", max_passes)
     return profiles
 
 
-def learn_sources(hourly: DataFrame, markers: Mapping[str, Sequence[str]] = MARKERS) -> SourceModel:
-    """Learn one profile per source from non-negative hourly values."""
-    item_means = np.array([mean or 1.0 for mean in hourly.groupBy().avg(*columns()).first()])
-    mixtures = _mixtures(hourly, item_means)
+def learn_sources(
+    hourly: DataFrame,
+    markers: Mapping[str, Sequence[str]] = MARKERS,
+    tolerance: float = 0.002,
+    max_passes: int = 60,
+) -> SourceModel:
+    """Learn one profile per source from all non-negative hourly values, also of incomplete hours.
 
+    Reaching ``max_passes`` before the profiles settle gives a ``NotConverged`` warning.
+    """
+    means = hourly.groupBy().avg(*columns()).first()
+    item_means = np.array([mean or 1.0 for mean in means])
+    relative = hourly.selectExpr(
+        *(f"{name} / {mean}D AS {name}" for name, mean in zip(columns(), item_means))
+    )
     marked = np.array([[item in items for item in ITEMS] for items in markers.values()])
     profiles = np.where(marked, 1.0, 0.1)
     profiles /= profiles.sum(axis=1, keepdims=True)
-    if len(mixtures):
-        profiles = _factorise(mixtures, profiles)
+    if any(means):
+        profiles = _factorise(relative, profiles, tolerance, max_passes)
     named = max(permutations(profiles), key=lambda order: (marked * order).sum())
     return SourceModel(list(markers), np.array(named), item_means)
 
@@ -100,20 +128,17 @@ def split_among_sources(hourly: DataFrame, model: SourceModel, keys: Sequence[st
     the proportions that they imply, so the parts always add up to what was measured.
     """
     names, counts = columns(), columns("known")
-    sources, profiles, item_means = model
+    # With a trace of every source in every item, each value has somewhere to go.
+    sources, profiles, item_means = model._replace(profiles=model.profiles + _TINY)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known = batch[names].notna().to_numpy()
-            values = batch[names].fillna(0).to_numpy()
-            relative, exposure = values / item_means, known @ profiles.T + _TINY
-            strengths = np.ones_like(exposure)
-            for _ in range(_STRENGTH_UPDATES):
-                strengths *= relative / (strengths @ profiles + _TINY) @ profiles.T / exposure
-            per_unit = values / np.maximum(strengths @ profiles, _TINY**2)
+            mix = strengths(batch[names].to_numpy(float) / item_means, profiles - _TINY) + _TINY
+            per_unit = batch[names].fillna(0).to_numpy() / (mix @ profiles)
 
             rows = batch[list(keys)].assign(**dict(zip(counts, known.T)))
-            for source, strength, profile in zip(sources, strengths.T, profiles):
+            for source, strength, profile in zip(sources, mix.T, profiles):
                 rows[names] = per_unit * np.outer(strength, profile)
                 sums = rows.groupby(list(keys), dropna=False, as_index=False).sum()
                 yield sums.assign(source=source)
@@ -142,7 +167,7 @@ def apportion_sources(graded: DataFrame, wind: DataFrame) -> DataFrame:
         .groupBy(hour_number("measured_at").alias("hour"))
         .agg(F.expr("max(struct(records, sector)).sector AS sector"))
     )
-    with_wind = hourly.join(as_lookup(sectors), "hour", "left")
+    with_wind = hourly.join(as_lookup(sectors, wind.count()), "hour", "left")
     by_sector = split_among_sources(with_wind, learn_sources(hourly), ["station", "sector"])
     strongest = F.expr("max(nvl2(sector, struct(total / hours, sector), NULL))")
     whole = F.sum("contribution").over(Window.partitionBy("item", "station"))

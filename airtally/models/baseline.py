@@ -1,12 +1,11 @@
 """Each station's ordinary level of each item, found by sigma clipping.
 
-Clipping works on the counts of a group's distinct values. An instrument's resolution usually keeps
-these few, and such a group is finished in one go. A group with more is never gathered in one task:
-it is clipped by a series of distributed aggregations instead.
+Clipping works on the counts of a group's distinct values. What remains of a group is always one
+range of values, so a pass is an aggregation that hands on one row per group, however large.
 """
 
-import numpy as np
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,99 +14,61 @@ from airtally.operators.grading import valid_readings
 from airtally.operators.joins import as_lookup
 from airtally.sources.folders import materialize
 
-MAX_VALUES_PER_TASK = 100_000
+# A reading that lies exactly on the limit in decimals stays, whichever way doubles round it.
+TIE_TOLERANCE = 1e-9
 
 _GROUP = ["item", "station"]
-_RESULT = (
-    "item string, station bigint, rounds int, kept bigint, removed bigint, "
-    "baseline double, stddev double"
-)
-
-
-def _clip_small_groups(values: DataFrame, deviations: float, passes: int) -> DataFrame:
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        value, copies = group["value"].to_numpy(), group["copies"].to_numpy()
-        total = copies.sum()
-        for rounds in range(passes + 1):
-            kept = copies.sum()
-            mean = value[0] + (value - value[0]) @ copies / kept
-            stddev = np.sqrt((value - mean) ** 2 @ copies / max(kept - 1, 1))
-            outlying = np.abs(value - mean) > deviations * stddev
-            if rounds == passes or not outlying.any():
-                break
-            value, copies = value[~outlying], copies[~outlying]
-        spread = stddev if kept > 1 else None
-        return pd.DataFrame([(*key, rounds, kept, total - kept, mean, spread)])
 
-    return values.groupBy(*_GROUP).applyInPandas(clip, _RESULT)
 
-
-def _describe(values: DataFrame, *carried: str) -> DataFrame:
+def _describe(values: DataFrame) -> DataFrame:
     """The size, range, mean and deviation of each group of counted values.
 
     Sums are taken around the column ``baseline``, a value near the mean, to keep them precise.
     """
     sums = values.groupBy(*_GROUP).agg(
-        F.expr("sum(copies) AS remaining"),
+        F.expr("max(readings) AS readings"),
+        F.expr("sum(copies) AS kept"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
         F.expr("max(baseline) AS origin"),
         F.expr("sum(copies * (value - baseline)) AS offsets"),
         F.expr("sum(copies * (value - baseline) * (value - baseline)) AS squares"),
-        *map(F.expr, carried),
     )
     return sums.selectExpr(
-        *_GROUP,
-        "rounds",
-        "remaining AS kept",
-        "removed",
-        "IF(low = high, low, origin + offsets / remaining) AS baseline",
-        "sqrt(try_divide(IF(low = high, 0, abs(squares - offsets * offsets / remaining)),"
-        " remaining - 1)) AS stddev",
-        "low",
-        "high",
+        "* EXCEPT (origin, offsets, squares)",
+        "IF(low = high, low, origin + offsets / kept) AS baseline",
+        "sqrt(try_divide(IF(low = high, 0, abs(squares - offsets * offsets / kept)), kept - 1))"
+        " AS stddev",
     )
 
 
-def _clip_large_groups(values: DataFrame, deviations: float, passes: int) -> DataFrame:
-    """What remains of a group is one range of values, so a pass hands on one row per group."""
-    first = _describe(values.withColumn("baseline", F.lit(0.0)), "0 AS rounds", "0L AS removed")
-    groups = materialize(first)
-    group_count = groups.count()
-    stays = f"low = high OR abs(value - baseline) <= {deviations} * stddev"
-    for _ in range(passes):
-        remaining = values.join(as_lookup(groups, group_count), _GROUP)
-        clipped = _describe(
-            remaining.where(f"value BETWEEN low AND high AND ({stays})"),
-            "max(rounds) + int(sum(copies) < max(kept)) AS rounds",
-            "max(removed + kept) - sum(copies) AS removed",
-        )
-        groups = materialize(clipped)
-    return groups.drop("low", "high")
-
-
-def clipped_baseline(
-    graded: DataFrame,
-    deviations: float = 3.0,
-    passes: int = 10,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clipped_baseline(graded: DataFrame, deviations: float = 3.0, passes: int = 10) -> DataFrame:
     """Drop readings more than ``deviations`` from the mean of the rest, up to ``passes`` times.
 
-    ``rounds`` counts the passes that removed something.
+    ``rounds`` counts the passes that removed something. A group is done as soon as its lowest and
+    highest readings would stay, and the passes end when all groups are.
     """
-    values = materialize(
-        valid_readings(with_station(graded))
-        .groupBy(*_GROUP, "value")
-        .agg(F.count("*").alias("copies"))
+    readings = valid_readings(with_station(graded))
+    values = materialize(readings.groupBy(*_GROUP, "value").agg(F.count("*").alias("copies")))
+    means = materialize(
+        values.groupBy(*_GROUP).agg(
+            F.expr("sum(copies) AS readings"),
+            F.expr("sum(copies * value) / sum(copies) AS baseline"),
+        )
     )
-    large = values.groupBy(*_GROUP).count().where(F.col("count") > max_values_per_task)
-    large_count = large.count()
-    if large_count == 0:
-        return _clip_small_groups(values, deviations, passes)
-
-    large = as_lookup(large, large_count)
-    few, many = values.join(large, _GROUP, "anti"), materialize(values.join(large, _GROUP, "semi"))
-    return _clip_small_groups(few, deviations, passes).union(
-        _clip_large_groups(many, deviations, passes)
+    limit = f"{deviations * (1 + TIE_TOLERANCE)}D * stddev"
+    is_done = F.expr(f"low = high OR greatest(baseline - low, high - baseline) <= {limit}")
+
+    remaining, finished = values.join(as_lookup(means), _GROUP), []
+    for rounds in range(passes + 1):
+        groups = materialize(_describe(remaining)).withColumn("rounds", F.lit(rounds))
+        ends = is_done | F.lit(rounds == passes)
+        finished.append(groups.where(ends))
+        if not (going_on := groups.where(~ends).count()):
+            break
+        remaining = values.join(as_lookup(groups.where(~ends), going_on), _GROUP).where(
+            f"value BETWEEN low AND high AND abs(value - baseline) <= {limit}"
+        )
+    return reduce(DataFrame.union, finished).selectExpr(
+        *_GROUP, "rounds", "kept", "readings - kept AS removed", "baseline", "stddev"
     )

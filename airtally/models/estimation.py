@@ -92,7 +92,7 @@ def forecast_pm2_5(
             }
         )
         .where("own AND actual IS NOT NULL")
-        .join(as_lookup(network.join(speeds, "hour", "left")), "hour")
+        .join(as_lookup(materialize(network.join(speeds, "hour", "left"))), "hour")
         .withColumn("hour", F.col("hour") + horizon_hours)
     )
     features = [f"log1p({name})" for name in ("pm2_5", "recent", "last_day", "network", "speed")]

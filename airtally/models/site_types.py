@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.chance import exponential
+from airtally.models.convergence import report_limit
 from airtally.operators.cleaning import identified
 from airtally.operators.joins import as_lookup
 from airtally.sources.folders import materialize
@@ -74,11 +75,12 @@ def _seed(profiles: DataFrame, clusters: int, starts: int) -> np.ndarray:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, starts: int = 4, max_passes: int = 20
+    profiles: DataFrame, clusters: int = 4, starts: int = 4, max_passes: int = 100
 ) -> DataFrame:
     """Give ``station, cluster_no, distance``, with clusters numbered by their smallest station.
 
-    No cluster is empty, so there are fewer only if there are fewer distinct profiles.
+    No cluster is empty, so there are fewer only if there are fewer distinct profiles. The passes
+    end when no centre moves; reaching ``max_passes`` first gives a ``NotConverged`` warning.
     """
     profiles = materialize(profiles)
     if profiles.isEmpty():
@@ -103,6 +105,8 @@ def cluster_profiles(
         if np.allclose(means, centres, rtol=0, atol=1e-9):
             break
         centres = means
+    else:
+        report_limit("the clustering of stations", max_passes)
 
     centres, means, founders = best
     labels = pa.table(

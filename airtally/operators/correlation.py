@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import hour_number, hour_start, seconds_between
 from airtally.items import ITEMS, column, columns
 from airtally.operators.cleaning import with_station
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item, per_item
-from airtally.operators.wind import speed_counts
+from airtally.operators.wind import hourly_speeds, speed_counts
+
+_MOST_PHASES = 60
 
 _MOMENTS = {
     "readings": "count({item})",
@@ -73,6 +76,17 @@ def _for_every(keys: DataFrame, fitted: DataFrame) -> DataFrame:
     )
 
 
+def _in_phase(records: DataFrame, wind: DataFrame) -> DataFrame:
+    """Drop records whose time past the hour no wind record has, as no lag gives them a partner.
+
+    Such records would barely shrink when summed by time. This only saves work, and is left out if
+    the wind has many phases.
+    """
+    phase = seconds_between(hour_start(hour_number("measured_at")), F.col("measured_at"))
+    phases = [row[0] for row in wind.select(phase).distinct().take(_MOST_PHASES + 1)]
+    return records.where(phase.isin(phases)) if len(phases) <= _MOST_PHASES else records
+
+
 def lagged_wind_correlation(
     graded: DataFrame, wind: DataFrame, max_lag_hours: int = 12, items: Sequence[str] = ITEMS
 ) -> DataFrame:
@@ -80,13 +94,12 @@ def lagged_wind_correlation(
 
     Every item and lag has a row. ``corr`` is null unless both sides vary.
     """
-    later_speeds = as_lookup(
+    later_speeds = (
         speed_counts(wind)
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
         .withColumn("measured_at", F.expr("measured_at + make_dt_interval(0, lag_hours)"))
     )
-    # Records between the hours have no partner and would barely shrink when summed, so drop them.
-    matching = graded.join(later_speeds, "measured_at", "semi")
+    matching = _in_phase(graded, hourly_speeds(wind))
     readings = aggregate_by_item(matching, ["measured_at"], items, **_MOMENTS)
     fitted = _fit_lines(readings.join(later_speeds, "measured_at"), ["item", "lag_hours"])
 
@@ -117,7 +130,8 @@ def wind_correlation(
 
 def station_wind_sensitivity(graded: DataFrame, wind: DataFrame) -> DataFrame:
     """The least-squares line of reading on wind speed, per item and station."""
-    matched = with_station(graded).join(as_lookup(speed_counts(wind)), "measured_at")
+    speeds = as_lookup(speed_counts(wind), wind.count())
+    matched = with_station(graded).join(speeds, "measured_at")
     groups = aggregate_by_item(matched, ["station", "wind_speed", "copies"], **_MOMENTS)
     return _fit_lines(groups, ["item", "station"])
 
@@ -125,33 +139,40 @@ def station_wind_sensitivity(graded: DataFrame, wind: DataFrame) -> DataFrame:
 def pollutant_correlations(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:
     """Correlate every two items over the records in which both are valid.
 
-    Records are first summed by the set of items that they have, so that the pairs of items share
-    their sums instead of each keeping its own.
+    Records are first reduced to centred moments by the set of items that they have, so that the
+    pairs of items share them. No raw squares are subtracted, so a small spread stays precise.
     """
     keys = ["item_a", "item_b"]
     couples = {(a, b): (column(a), column(b)) for a, b in combinations(items, 2)}
-    by_presence = graded.groupBy(*map(F.isnull, columns(items=items))).agg(
+    presence = sum(F.isnull(name).cast("int") * 2**n for n, name in enumerate(columns(items=items)))
+    by_presence = graded.groupBy(presence).agg(
         F.expr("count(*) AS records"),
-        *per_item(items, sum="sum({item})", squares="sum({item} * {item})"),
-        *per_item(items, min="min({item})", max="max({item})"),
-        *(F.expr(f"sum({x} * {y}) AS {x}_by_{y}") for x, y in couples.values()),
+        *per_item(items, mean="sum({item}) / count(*)", variance="var_pop({item})"),
+        *per_item(items, low="min({item})", high="max({item})"),
+        *(F.expr(f"covar_pop({x}, {y}) AS {x}_by_{y}") for x, y in couples.values()),
     )
-    side = "struct({0}_sum AS sum, {0}_squares AS squares, {0}_min AS min, {0}_max AS max)".format
+    side = "struct({0}_mean mean, {0}_variance variance, {0}_low low, {0}_high high)".format
     entries = ", ".join(
-        f"struct('{a}' item_a, '{b}' item_b, {side(x)} a, {side(y)} b, {x}_by_{y} products)"
+        f"struct('{a}' item_a, '{b}' item_b, {side(x)} a, {side(y)} b, {x}_by_{y} covariance)"
         for (a, b), (x, y) in couples.items()
     )
+    whole = Window.partitionBy(*keys)
+
+    def overall(name: str) -> Column:
+        return F.sum(F.col("records") * F.col(name)).over(whole) / F.sum("records").over(whole)
+
     sums = (
         by_presence.selectExpr("records", f"inline(array({entries}))")
-        .where("products IS NOT NULL")
+        .where("covariance IS NOT NULL")
+        .withColumns({"x": overall("a.mean"), "y": overall("b.mean")})
         .groupBy(*keys)
         .agg(
             F.expr("sum(records) AS pairs"),
-            F.expr("sum(a.squares) - pow(sum(a.sum), 2) / sum(records) AS sxx"),
-            F.expr("sum(b.squares) - pow(sum(b.sum), 2) / sum(records) AS syy"),
-            F.expr("sum(products) - sum(a.sum) * sum(b.sum) / sum(records) AS sxy"),
-            F.expr("min(a.min) < max(a.max) AS x_varies"),
-            F.expr("min(b.min) < max(b.max) AS y_varies"),
+            F.expr("sum(records * (a.variance + pow(a.mean - x, 2))) AS sxx"),
+            F.expr("sum(records * (b.variance + pow(b.mean - y, 2))) AS syy"),
+            F.expr("sum(records * (covariance + (a.mean - x) * (b.mean - y))) AS sxy"),
+            F.expr("min(a.low) < max(a.high) AS x_varies"),
+            F.expr("min(b.low) < max(b.high) AS y_varies"),
         )
     )
     every_couple = graded.sparkSession.createDataFrame(pa.table(list(zip(*couples)), names=keys))

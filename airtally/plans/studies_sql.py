@@ -8,7 +8,7 @@ _CLIPPING_PASSES = ", ".join(
     f"""kept_{step + 1} AS MATERIALIZED (
         SELECT * FROM kept_{step} WINDOW own AS (PARTITION BY item, station)
         QUALIFY min(value) OVER own = max(value) OVER own
-             OR abs(value - avg(value) OVER own) <= 3 * stddev_samp(value) OVER own)"""
+             OR abs(value - avg(value) OVER own) <= 3.000000003 * stddev_samp(value) OVER own)"""
     for step in range(_PASSES)
 )
 _SIZES = " UNION ".join(

@@ -8,16 +8,17 @@ from pytest import approx
 from airtally.items import columns
 from airtally.models import apportionment, estimation
 from airtally.models.baseline import clipped_baseline
+from airtally.models.convergence import NotConverged
 from airtally.models.faults import score_faults
 from airtally.models.principal import principal_components
 from airtally.models.site_types import cluster_profiles, daily_profiles
 from airtally.models.trend import wind_normalised_trend
+from airtally.operators.correlation import pollutant_correlations
 from airtally.plans import studies
 from airtally.plans.air_sql import HOURLY
 from airtally.plans.inputs import read_graded
 from airtally.plans.inputs_sql import GRADED
-from airtally.plans.studies_sql import CLIPPED_BASELINE
-from airtally.sources.tables import read_table
+from airtally.sources.tables import READINGS, read_table
 from tests.building import breeze, frame, record, rows
 from tests.comparing import assert_same_rows, run_sql
 
@@ -26,9 +27,25 @@ def exact(statement, data_dir):
     return run_sql(f"WITH {GRADED}, {HOURLY} {statement}", data_dir)
 
 
-def test_large_groups_are_clipped_like_small_ones(spark, awkward_dir):
-    result = clipped_baseline(read_graded(spark, awkward_dir), max_values_per_task=60)
-    assert_same_rows(result, run_sql(CLIPPED_BASELINE, awkward_dir))
+def test_clipping_keeps_readings_exactly_on_the_limit_and_stops_when_told(graded):
+    series = {1: [0.6, 0.8, *[0.7] * 17], 2: [40.0, 4.0, *[1.0] * 20], 3: [0.1] * 3, 4: [2.0]}
+    table = graded([record(n, None, co=value) for n, values in series.items() for value in values])
+    assert rows(clipped_baseline(table).drop("item")) == [
+        (1, 0, 19, 0, approx(0.7), approx(0.1 / 3)),
+        (2, 2, 20, 2, 1, 0),
+        (3, 0, 3, 0, 0.1, 0),
+        (4, 0, 1, 0, 2, None),
+    ]
+    assert rows(clipped_baseline(table, passes=1).where("station = 2"), "rounds", "kept") == [(1, 21)]
+
+
+@pytest.mark.parametrize(("copies", "step"), [(20_000_000, 0.1), (2_000_000, 0.001)])
+def test_a_small_spread_beside_a_large_mean_keeps_its_correlation(spark, copies, step):
+    table = spark.range(copies + 2, numPartitions=4).selectExpr(
+        *(f"40.1D + {n} + {step}D * IF(id < 2, id + 1, 0) AS {c}" for n, c in enumerate(columns()))
+    )
+    assert rows(pollutant_correlations(table), "corr") == [(approx(1, abs=1e-9),)] * 15
+    assert rows(principal_components(table), "eigenvalue")[5:] == [(approx(6),)]
 
 
 def test_trends_match_least_squares(spark, awkward_dir):
@@ -166,6 +183,14 @@ def test_imputation_beats_the_training_mean(spark, small_dir):
     assert (table.predicted - table.actual).abs().mean() < 0.7 * (usual - table.actual).abs().mean()
 
 
+def test_imputation_uses_no_fine_dust_reading_of_its_hour(spark, tiny_dir):
+    readings = read_graded(spark, tiny_dir)
+    changed = readings.withColumn("pm2_5", F.expr("pm2_5 * IF(year(measured_at) >= 2019, 0.3, 1)"))
+    before, after = (estimation.impute_pm2_5(each, 2019).toArrow() for each in (readings, changed))
+    assert len(before) > 0
+    assert_same_rows(after.drop("actual"), before.drop("actual"))
+
+
 def test_faults_score_higher_than_sound_readings(spark, small_dir):
     table = studies.classify_faulty_readings(spark, small_dir).toArrow().to_pandas()
     faults, sound = table.fault_score[table.faulty], table.fault_score[~table.faulty]
@@ -216,3 +241,24 @@ def test_planted_sources_and_their_direction_are_recovered(spark, graded):
     planted = strengths.mean(axis=0) * emitted[:, 4]
     assert [found[name].share for name in profiles] == approx(planted / planted.sum(), abs=0.05)
     assert found["industry"].upwind_sector == "E"
+
+
+def test_a_source_seen_only_where_an_instrument_is_lacking_shapes_its_profile(spark):
+    common = np.array([[0, 0.03, 0, 0.8, 4, 3], [0, 0, 0, 0, 40, 10], [0, 0, 0.03, 0, 0, 2]])
+    chance = np.random.default_rng(5)
+    values = (chance.random((900, 3)) * (chance.random((900, 3)) < 0.6)) @ common
+    # A smelter emits 3,000 units of PM2.5 per unit of SO2 beside a station without ozone readings.
+    values[:300] += np.outer(chance.random(300), [0.01, 0, np.nan, 0, 0, 30])
+    hourly = frame(spark, READINGS, np.where(np.isnan(values), None, values).tolist()).coalesce(1)
+
+    model = apportionment.learn_sources(hourly)
+    industry = model.profiles[model.sources.index("industry")] * model.item_means
+    assert industry[5] / industry[0] == approx(3_000, rel=0.05)
+    with pytest.warns(NotConverged):
+        apportionment.learn_sources(hourly, max_passes=1)
+
+
+def test_clustering_tells_when_it_is_cut_short(spark):
+    shapes = enumerate(np.random.default_rng(0).random((30, 24)).tolist())
+    with pytest.warns(NotConverged):
+        cluster_profiles(frame(spark, "station bigint, profile array<double>", shapes), max_passes=1)
