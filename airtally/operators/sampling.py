@@ -61,7 +61,7 @@ def sample_wind_scatter(
     graded: DataFrame, wind: DataFrame, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` pairs of reading and wind per item and wind speed, so rare speeds are kept."""
-    pairs = graded.join(as_lookup(speed_counts(wind)), "measured_at")
+    pairs = graded.join(as_lookup(speed_counts(wind), wind.count()), "measured_at")
     strata = aggregate_by_item(pairs, ["wind_speed"], population="sum(nvl2({item}, copies, 0))")
 
     identity = ["wind_speed", "station", "measured_at"]

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import calendar, hour_number, month_start
 from airtally.operators.cleaning import identified, with_time
 from airtally.operators.grading import IS_BAD
-from airtally.operators.reshape import aggregate_by_item
+from airtally.operators.reshape import aggregate_by_item, per_item
 
-# An estimated percentile is off by at most one part in this many of the readings.
-RANK_ACCURACY = 5_000
+# The size of a KLL quantile sketch. This one misplaces a rank by about 0.02 % of the readings.
+SKETCH_SIZE = 2**14
+
+# The sketches of all scan tasks are first merged in this many groups, and these then into one.
+MERGE_GROUPS = 1024
 
 # A distinct-count sketch has 2 to the power of this many registers: a standard error of 0.6 %.
 REGISTER_BITS = 15
@@ -21,15 +24,20 @@ def approx_quantiles(
     graded: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 90, 98, 99)
 ) -> DataFrame:
     """Estimate percentiles per item and year. Each estimate is a value that was measured."""
-    fractions = ", ".join(f"{percent:d} / 100" for percent in percents)
-    years = aggregate_by_item(
-        with_time(graded),
-        calendar("year"),
-        readings="count({item})",
-        estimates=f"approx_percentile({{item}}, array({fractions}), {RANK_ACCURACY})",
+    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    partial = (
+        with_time(graded)
+        .withColumn("merge_group", merge_group)
+        .groupBy(*calendar("year"), "merge_group")
+        .agg(*per_item(sketch=f"kll_sketch_agg_double({{item}}, {SKETCH_SIZE})"))
     )
+    years = aggregate_by_item(
+        partial, ["year"], sketch=f"kll_merge_agg_double({{item}}_sketch, {SKETCH_SIZE})"
+    ).withColumn("readings", F.kll_sketch_get_n_double("sketch"))
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.when(F.col("readings") > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
     return (
-        years.select("*", F.posexplode("estimates").alias("place", "estimate"))
+        years.select("*", F.posexplode(estimates).alias("place", "estimate"))
         .withColumn("percentile", F.get(F.lit(list(percents)), "place"))
         .select("item", "year", "percentile", "readings", "estimate")
     )

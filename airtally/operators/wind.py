@@ -89,7 +89,7 @@ def wind_sectors(wind: DataFrame) -> DataFrame:
 def pollution_rose(graded: DataFrame, wind: DataFrame) -> DataFrame:
     """Each station's mean and share of bad readings by the direction of the wind."""
     totals = aggregate_by_item(
-        with_station(graded).join(as_lookup(wind_sectors(wind)), "measured_at"),
+        with_station(graded).join(as_lookup(wind_sectors(wind), wind.count()), "measured_at"),
         ["station", "sector"],
         pairs="sum(IF({item} IS NULL, 0, records))",
         total="sum({item} * records)",

@@ -51,6 +51,20 @@ def test_the_year_filter_reaches_the_scan(spark, tiny_dir, capsys):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(measured_at.*LessThan\(", plan)
 
 
+def test_lags_never_shuffle_single_measurements(spark, tiny_dir, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(QUERIES["lagged_wind_correlation"](spark, tiny_dir), capsys)
+    above_the_scan = re.split(r"FileScan parquet \[[^]]*pm10", plan)[0]
+    assert "partial_count" in above_the_scan.rpartition("Exchange")[2]
+
+
+def test_quantile_sketches_merge_in_two_levels(spark, tiny_dir, capsys):
+    plan = final_plan(QUERIES["approx_reading_quantiles"](spark, tiny_dir), capsys)
+    last, first = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert "merge_group" in first and "merge_group" not in last
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, capsys, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     facts = spark.range(90_000, numPartitions=9).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
