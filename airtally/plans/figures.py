@@ -93,7 +93,8 @@ def hour_of_day_year_overlay(
 
 
 def labelled_weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the weekly means under plain headings, for a spreadsheet or a chart legend."""
+    """Give the weekly means under headings with units, for a spreadsheet or a chart legend."""
     scale = read_scale(spark, data_dir)
-    labels = {"year": "Year", "week": "Week", **{column(item, "mean"): item for item in scale}}
-    return charts.label_columns(summaries.weekly_mean(read_graded(spark, data_dir, scale)), labels)
+    headings = {column(item, "mean"): scale[item].label for item in scale}
+    means = summaries.weekly_mean(read_graded(spark, data_dir, scale))
+    return charts.label_columns(means, {"year": "Year", "week": "Week", **headings})

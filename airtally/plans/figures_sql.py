@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in ``figures`` return."""
 
-from airtally.plans.inputs_sql import GRADED, each_item
+from airtally.plans.inputs_sql import GRADED
 from airtally.plans.levels_sql import SHARES
 
 _PALETTE = """palette(level, red, green, blue) AS (
@@ -58,5 +58,6 @@ HOUR_OF_DAY_YEAR_OVERLAY = _overlay("hour", "hour")
 LABELLED_WEEKLY_MEANS = f"""
 WITH {GRADED}
 SELECT year(measured_at)::INT AS "Year", weekofyear(measured_at)::INT AS "Week",
-       {each_item("avg({item}) AS {name}")}
+       avg(so2) AS "SO2 in ppm", avg(no2) AS "NO2 in ppm", avg(o3) AS "O3 in ppm",
+       avg(co) AS "CO in ppm", avg(pm10) AS "PM10 in µg/m³", avg(pm2_5) AS "PM2.5 in µg/m³"
 FROM graded GROUP BY ALL"""

@@ -10,9 +10,11 @@ def each_item(template: str, separator: str = ", ") -> str:
 
 def level_of(value: str, bounds: str) -> str:
     """The level of ``value`` under the row of bounds called ``bounds``."""
-    return f"""CASE WHEN {value} < {bounds}.good THEN 0 WHEN {value} < {bounds}.normal THEN 1
-        WHEN {value} < {bounds}.bad THEN 2 WHEN {value} < {bounds}.very_bad THEN 3
-        WHEN {value} IS NOT NULL THEN 4 END"""
+    steps = " ".join(
+        f"WHEN {value} < {bounds}.{name} AND NOT isnan({bounds}.{name}) THEN {level}"
+        for level, name in enumerate(["good", "normal", "bad", "very_bad"])
+    )
+    return f"CASE {steps} WHEN {value} IS NOT NULL THEN 4 END"
 
 
 def safe_corr(a: str, b: str) -> str:
