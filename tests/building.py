@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,11 +49,23 @@ def revision(revision_id, issued, kind, station, time, **fields):
     return {**identity, "station": station, "measured_at": at(time), **fields}
 
 
+def _arrow_table(schema, rows):
+    rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+
+
 def frame(spark, layout, rows):
     """A DataFrame of dicts or tuples, laid out like a known table or by a schema."""
     schema = StructType.fromDDL(SCHEMAS.get(layout, layout))
-    rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_data_folder(folder, **tables):
+    """Store tables of dicts or tuples beside the standard thresholds, and return the folder."""
+    for name, rows in {"thresholds": DEFAULT_THRESHOLDS, **tables}.items():
+        table = _arrow_table(StructType.fromDDL(SCHEMAS[name]), rows)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
 def rows(table, *names):

@@ -3,10 +3,11 @@ import os
 import pytest
 
 from airtally.operators.grading import grade_and_mask
+from airtally.plans.catalog import QUERIES
 from airtally.session import build_session
 from airtally.sources import folders
 from tests import awkward_network
-from tests.building import SCALE, frame
+from tests.building import SCALE, frame, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +27,20 @@ def spark():
     return session
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +56,17 @@ def graded(spark):
     return lambda records: grade_and_mask(frame(spark, "measurements", records), SCALE)
 
 
+@pytest.fixture
+def query(spark, tmp_path_factory):
+    """Run a ready-made query on some measurements and further tables, under the standard scale."""
+
+    def run(name, measurements, **tables):
+        folder = tmp_path_factory.mktemp("data")
+        return QUERIES[name](spark, write_data_folder(folder, measurements=measurements, **tables))
+
+    return run
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Make a job stop once, just before it publishes a folder whose path holds some text."""
