@@ -12,6 +12,7 @@ from airtally.jobs.ledger import FileLoader
 from airtally.jobs.loading import read_scale_file
 from airtally.operators.grading import grade_and_mask
 from airtally.plans.catalog import QUERIES
+from airtally.plans.yearbook import publish_ratified_yearbook
 from airtally.scale import ScaleError, collect_scale
 from airtally.session import build_session
 from airtally.sources.feeds import read_thresholds
@@ -41,19 +42,35 @@ def list_queries(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _query_options(arguments: argparse.Namespace) -> tuple[dict, list[str]]:
+    """The given options that the chosen query takes, and the names of those that it does not."""
+    given = {name: value for name in ("year", "years") if (value := getattr(arguments, name))}
+    taken = inspect.signature(QUERIES[arguments.name]).parameters
+    if "output" in taken:
+        given["output"] = arguments.output
+    return given, [name for name in given if name not in taken]
+
+
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query; store its result, or show the first rows."""
-    spark, query = build_session(), QUERIES[arguments.name]
+    spark, query, (options, _) = build_session(), QUERIES[arguments.name], _query_options(arguments)
     if arguments.output is None:
-        query(spark, arguments.data).show(arguments.rows, truncate=False)
+        query(spark, arguments.data, **options).show(arguments.rows, truncate=False)
         return
     target = f"{arguments.output}/result"
     refuse_existing(spark, target)
-    stores = "output" in inspect.signature(query).parameters
-    write_table(query(spark, arguments.data, *([arguments.output] if stores else [])), target)
+    write_table(query(spark, arguments.data, **options), target)
     print(f"wrote {target}")
 
 
+def yearbook(arguments: argparse.Namespace) -> None:
+    """Ratify the readings of some years, and publish those years that are not finished yet."""
+    figures = publish_ratified_yearbook(
+        build_session(), arguments.data, arguments.output, arguments.years
+    )
+    figures.groupBy("year").sum("accepted", "rejected").orderBy("year").show()
+
+
 def batch(arguments: argparse.Namespace) -> None:
     """Turn delivered CSV files into level-share reports and wind correlations."""
     result = run_batch(
@@ -114,6 +131,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     command.add_argument("--output", help="folder for the result and the query's own files")
     command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    command.add_argument("--year", type=int, help="for a query about one year")
+    command.add_argument("--years", type=int, nargs="+", help="for a query about several years")
+
+    command = add(
+        "yearbook",
+        yearbook,
+        data="folder with the Parquet tables",
+        output="folder of the yearbook; give the same one again to resume or to add years",
+    )
+    command.add_argument("--years", type=int, nargs="+", help="default: all")
 
     add(
         "batch",
@@ -144,6 +171,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.action is stream and arguments.name == "wind-pairs" and not arguments.wind:
         parser.error("wind-pairs needs --wind")
+    if arguments.action is run_query and (unknown := _query_options(arguments)[1]):
+        parser.error(f"{arguments.name} takes no --{unknown[0]}")
     try:
         arguments.action(arguments)
     except (ScaleError, FileExistsError, AnalysisException) as problem:

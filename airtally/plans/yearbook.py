@@ -1,10 +1,52 @@
 """Queries for the statistics of an annual air-quality report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import comparisons, percentiles, sketches
+from airtally.jobs.ratified_yearbook import Yearbook
+from airtally.operators import comparisons, percentiles, settlement, sketches
+from airtally.operators.background import regional_and_local
 from airtally.operators.correlation import pollutant_correlations
-from airtally.plans.inputs import read_graded
+from airtally.plans.inputs import read_graded, read_scale
+from airtally.scale import Scale
+from airtally.sources.folders import materialize, new_run_folder, write_table
+from airtally.sources.tables import read_table
+
+
+def _read_versions(spark: SparkSession, data_dir: str, scale: Scale) -> DataFrame:
+    tables = (read_table(spark, data_dir, n) for n in ("measurements", "measurement_revisions"))
+    return settlement.record_versions(*tables, scale)
+
+
+def publish_ratified_yearbook(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Settle resends, revisions and verdicts into ratified readings, and publish yearly figures."""
+    scale = read_scale(spark, data_dir)
+    book = Yearbook(spark, output or new_run_folder(spark, "yearbook"))
+    verdicts = read_table(spark, data_dir, "fault_labels")
+    book.publish(_read_versions(spark, data_dir, scale), verdicts, scale, years)
+    figures = book.figures()
+    return figures if years is None else figures.where(figures["year"].isin(*years))
+
+
+def restatement_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show how each month's readings have changed since it ended, and store those that did."""
+    versions = _read_versions(spark, data_dir, read_scale(spark, data_dir))
+    both = materialize(settlement.editions(versions))
+    folder = f"{output or new_run_folder(spark, 'restatement')}/restated_readings"
+    write_table(settlement.restated_readings(both), folder)
+    return settlement.restatement_summary(both)
+
+
+def regional_and_local_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate the region's background from each station's local excess, per item and year."""
+    scale = read_scale(spark, data_dir)
+    return regional_and_local(read_graded(spark, data_dir, scale), scale)
 
 
 def annual_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

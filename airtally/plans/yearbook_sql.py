@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from airtally.items import ITEMS, column
-from airtally.plans.inputs_sql import GRADED, safe_corr
+from airtally.plans.inputs_sql import GRADED, each_item, safe_corr
 
 ANNUAL_PERCENTILES = f"""
 WITH {GRADED}
@@ -56,3 +56,70 @@ POLLUTANT_CORRELATION_MATRIX = f"WITH {GRADED} " + " UNION ALL ".join(
         FROM graded WHERE {column(a)} IS NOT NULL AND {column(b)} IS NOT NULL"""
     for a, b in combinations(ITEMS, 2)
 )
+
+
+def _edition(name: str, is_known: str = "true") -> str:
+    """Define the settled valid readings from what meets ``is_known``, in which {time} stands."""
+    readings = each_item("{item}")
+    one_item = "SELECT '{name}' AS item, station, measured_at, {item} AS value FROM records"
+    return f"""
+    {name} AS (
+        WITH winner AS (
+            SELECT * FROM measurement_revisions
+            WHERE change_kind IN ('upsert', 'delete') AND {is_known.format(time="issued_at")}
+            QUALIFY 1 = row_number() OVER (
+                PARTITION BY station, measured_at ORDER BY issued_at DESC, revision_id DESC)),
+        latest AS (
+            SELECT * FROM measurements WHERE {is_known.format(time="received_at")}
+            QUALIFY received_at = max(received_at) OVER (PARTITION BY station, measured_at)),
+        records AS (
+            SELECT station, measured_at, {readings} FROM winner WHERE change_kind = 'upsert'
+            UNION ALL
+            SELECT station, measured_at, {readings}
+            FROM latest ANTI JOIN winner USING (station, measured_at))
+        SELECT item, station, measured_at, label, max(value) AS value
+        FROM ({each_item(one_item, " UNION ALL ")}) JOIN scale USING (item)
+        WHERE value <> -1 AND value < very_bad AND station <> -1 AND measured_at IS NOT NULL
+        GROUP BY ALL)"""
+
+
+PUBLISH_RATIFIED_YEARBOOK = f"""
+WITH {GRADED}, {_edition("settled")},
+    verdicts AS (
+        SELECT item, station, measured_at,
+               count(*) FILTER (faulty) > count(*) FILTER (NOT faulty) AS is_fault
+        FROM fault_labels GROUP BY ALL),
+    by_hour AS (
+        SELECT item, station, label, date_trunc('hour', measured_at) AS hour_start,
+               count(*) FILTER (is_fault IS NOT true) AS sound, count(*) FILTER (is_fault) AS faults,
+               avg(value) FILTER (is_fault IS NOT true) AS value
+        FROM settled LEFT JOIN verdicts USING (item, station, measured_at) GROUP BY ALL)
+SELECT item, station, year(hour_start)::INT AS year, label AS heading,
+       sum(sound)::BIGINT AS accepted, sum(faults)::BIGINT AS rejected,
+       count(value) AS hours, avg(value) AS mean
+FROM by_hour GROUP BY ALL"""
+
+RESTATEMENT_AUDIT = f"""
+WITH {GRADED}, {_edition("now")},
+    {_edition("early", "{time} < date_trunc('month', measured_at) + INTERVAL 1 MONTH")}
+SELECT item, station, date_trunc('month', measured_at)::DATE AS month,
+       count(*) FILTER (early.value IS NULL) AS added,
+       count(*) FILTER (now.value IS NULL) AS withdrawn,
+       count(*) FILTER (early.value <> now.value) AS changed,
+       count(*) FILTER (early.value = now.value) AS unchanged,
+       avg(early.value) AS first_mean, avg(now.value) AS final_mean
+FROM early FULL JOIN now USING (item, station, measured_at) GROUP BY ALL"""
+
+REGIONAL_AND_LOCAL_POLLUTION = f"""
+WITH {GRADED},
+    by_hour AS (
+        SELECT item, station, hour_start, normal, round(avg(value), 9) AS value
+        FROM series GROUP BY ALL),
+    parts AS (
+        SELECT *, least(value, quantile_disc(value, 0.25) OVER same_hour) AS regional
+        FROM by_hour WINDOW same_hour AS (PARTITION BY item, hour_start))
+SELECT item, station, year(hour_start)::INT AS year, count(*) AS hours,
+       avg(regional) AS regional_mean, avg(value - regional) AS local_mean,
+       count(*) FILTER (value >= normal) AS bad_hours,
+       count(*) FILTER (regional >= normal) AS regional_bad_hours
+FROM parts GROUP BY ALL"""

@@ -24,9 +24,9 @@ def write_report(
     A single file is sorted by its columns and passes through one task. It suits summaries; turn it
     off for row-level extracts.
     """
-    places = range(1, len(report.columns) + 1)
+    names = ["`{}`".format(name.replace("`", "``")) for name in report.columns]
     with publishing(report.sparkSession, path) as staged:
-        rows = report.repartition(1).sortWithinPartitions(*places) if single_file else report
+        rows = report.repartition(1).sortWithinPartitions(*names) if single_file else report
         rows.write.options(**_WRITE_OPTIONS).csv(staged, header=header)
 
 

@@ -6,6 +6,7 @@ from airtally.cli import main
 from airtally.plans.catalog import QUERIES
 from airtally.streaming.alerts import BadAirAlerts
 from tests.building import frame, record, rows, write_lines
+from tests.comparing import assert_same_rows
 from tests.example_files import MEASUREMENTS, THRESHOLDS, write_example
 
 
@@ -26,6 +27,22 @@ def test_a_query_stores_its_result_and_its_report_once(spark, tiny_dir, tmp_path
     assert "will not be overwritten" in capsys.readouterr().err
 
 
+def test_a_report_takes_its_year(spark, tiny_dir, tmp_path, capsys):
+    options = ["--data", tiny_dir, "--output", str(tmp_path), "--year", "2019"]
+    main(["query", "single_year_reports", *options])
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(stored, QUERIES["single_year_reports"](spark, tiny_dir, year=2019))
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "weekly_report", *options])
+    assert "weekly_report takes no --year" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_yearbook_command_publishes_the_chosen_years(tiny_dir, tmp_path):
+    main(["yearbook", "--data", tiny_dir, "--output", str(tmp_path), "--years", "2017", "2019"])
+    assert sorted(path.parent.name for path in tmp_path.glob("*/report.csv")) == ["2017", "2019"]
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_batch_command_explains_missing_bounds(tmp_path, capsys):
     options = [f"--{name}={path}" for name, path in write_example(tmp_path).items()]
