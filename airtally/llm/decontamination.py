@@ -35,7 +35,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(folded, LETTERS_AND_DIGITS)
 
 
-def _search_block(texts: DataFrame, items: pa.Table, edit_share: float, min_words: int) -> DataFrame:
+def _search_block(
+    texts: DataFrame, items: pa.Table, edit_share: float, min_words: int
+) -> DataFrame:
     """Scan all texts for one block of items, and store what is found."""
     words, offsets = _words(items["text"].combine_chunks())
     chosen = np.flatnonzero(np.diff(offsets) >= max(min_words, 1))

@@ -157,8 +157,8 @@ def resample(
     sample = F.broadcast(materialize(sample))
 
     is_target = F.coalesce("is_good", F.lit(False)).alias("is_target")
-    ratios = _log_ratios(texts.join(sample, "doc_id", "left").select("text", is_target), bucket_bits)
-    log_weight = _log_weight(ratios, bucket_bits)
+    marked = texts.join(sample, "doc_id", "left").select("text", is_target)
+    log_weight = _log_weight(_log_ratios(marked, bucket_bits), bucket_bits)
     gumbel = -F.log(exponential(F.col("doc_id").cast("long"), "text", F.lit(seed)))
     weighed = materialize(
         documents.select(id_of("doc_id"), log_weight.alias("log_weight"), gumbel.alias("gumbel"))

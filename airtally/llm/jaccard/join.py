@@ -50,7 +50,8 @@ def _heads(documents: DataFrame, similarity: Similarity) -> DataFrame:
         "digest", "n_shingles", F.coalesce("head", itself).alias("head")
     )
     by_row = look_up(rows.drop("size"), by_text, "digest", "doc_id")
-    return by_row.withColumn("head", F.when(F.col("n_shingles") > 0, F.col("head")).otherwise(itself))
+    head = F.when(F.col("n_shingles") > 0, F.col("head")).otherwise(itself)
+    return by_row.withColumn("head", head)
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

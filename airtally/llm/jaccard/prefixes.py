@@ -195,7 +195,8 @@ def profile_texts(texts: DataFrame, parts: int, similarity: Similarity) -> DataF
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if block := list(batches):
-            yield from _questions(pa.Table.from_batches(block), parts, similarity.words).to_batches()
+            questions = _questions(pa.Table.from_batches(block), parts, similarity.words)
+            yield from questions.to_batches()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if questions := list(batches):

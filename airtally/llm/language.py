@@ -57,8 +57,8 @@ def _lanes(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def _build_automaton(excerpts: pa.Table) -> pa.Table:
     """Join a language's excerpts with fillers, so that no phrase runs from one into the next."""
     symbols, offsets = _symbols(excerpts.sort_by("slot")["text"].combine_chunks())
-    moves = build_moves(np.insert(symbols, offsets[1:], FILLER).tobytes())
-    return pa.table({"lang": excerpts["lang"][:1], "size": [len(symbols)], "moves": [moves.tobytes()]})
+    moves = build_moves(np.insert(symbols, offsets[1:], FILLER).tobytes()).tobytes()
+    return pa.table({"lang": excerpts["lang"][:1], "size": [len(symbols)], "moves": [moves]})
 
 
 def _predict(texts: pa.Array, automata: list[tuple[str, int, np.ndarray]]) -> dict[str, pa.Array]:

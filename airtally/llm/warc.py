@@ -118,9 +118,13 @@ def write_warc(
     id are all responses. An empty table gives an empty manifest and no files.
     """
     spark = pages.sparkSession
+    payload = text_of("html").cast("binary")
     payloads = pages.select(
-        id_of("page_id"), text_of("url").alias("url"), text_of("html").cast("binary").alias("payload")
-    ).withColumn("fingerprint", digest_of(F.col("payload")))
+        id_of("page_id"),
+        text_of("url").alias("url"),
+        payload.alias("payload"),
+        digest_of(payload).alias("fingerprint"),
+    )
     summary = materialize(payloads.withColumn("size", F.length("payload")).drop("payload"))
     ranges = KeyRanges.balanced(summary, "page_id", F.col("size") + _HEADER_BYTES, range_bytes)
     ordered = deal_with_notes(

@@ -61,9 +61,10 @@ def page_member(page: dict, repeat: int, date: str) -> bytes:
     rows before it. A revisit keeps the HTTP header, which tells the length of the full payload.
     """
     payload, original = page["payload"], page["original"]
+    identity = (page["page_id"], page["url"], page["fingerprint"], date, repeat)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], page["fingerprint"], date, repeat),
+        "WARC-Record-ID": _record_id(*identity),
         "WARC-Date": date,
         "WARC-Target-URI": _uri(page["url"]),
         "WARC-Page-ID": page["page_id"],

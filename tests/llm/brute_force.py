@@ -51,7 +51,7 @@ def jaccard_groups(pairs, width: int, percent: int) -> list[tuple]:
                 for row in merged:
                     groups[row] = merged
     ids = [[pairs[row][0] for row in group if pairs[row][0] is not None] for group in groups]
-    return [(pair[0], len(own), min(found, default=None)) for pair, own, found in zip(pairs, sets, ids)]
+    return [(pairs[n][0], len(sets[n]), min(ids[n], default=None)) for n in range(len(pairs))]
 
 
 def closest_occurrence(pattern, text) -> tuple[int, int]:
@@ -60,7 +60,8 @@ def closest_occurrence(pattern, text) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         previous, column = column, [0]
         for row, own in enumerate(pattern):
-            column.append(min(previous[row] + (own != symbol), previous[row + 1] + 1, column[-1] + 1))
+            replaced = previous[row] + (own != symbol)
+            column.append(min(replaced, previous[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -83,8 +84,12 @@ def peak_entropy(run: str, window: int) -> float | None:
 
 
 def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    name = "(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", rf"""(?ai){name}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules

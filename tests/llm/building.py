@@ -19,8 +19,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "a",
     "it's  they'll   go\n\n  now ",
-    "nul\x00byte ﻿ and  no-break   space\u0085 　 x",
-    "\U0001f600 é 中文字 Привет мир",
+    "nul\x00byte \ufeff and\u00a0 no-break \u2003 space\u0085 \u3000 x",
+    "\U0001f600 e\u0301 中文字 Привет мир",
     "before<|endoftext|> after",
     "1234 ... !!! 56",
 ]

@@ -56,10 +56,10 @@ def test_turns_and_masks_can_be_read_back_whatever_the_texts(spark, template):
     assert [row.text.count(template.opening) for row in long] == [*range(2, 301, 2), 301]
 
 
-@pytest.mark.parametrize("controls", [("<", "<a>", "<b>"), ("<<a", "<b", "<c"), ("<a", "<ab", "<c")])
+@pytest.mark.parametrize("controls", ["< <a> <b>", "<<a <b <c", "<a <ab <c"])
 def test_control_strings_that_cannot_be_escaped_are_refused(controls):
     with pytest.raises(ValueError):
-        ChatTemplate(*controls)
+        ChatTemplate(*controls.split())
 
 
 def test_no_turns(spark):

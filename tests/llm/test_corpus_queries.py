@@ -84,7 +84,7 @@ def test_secret_spans(spark, small_dir, stored):
     found = sorted(queries.secret_spans(spark, small_dir).collect())
     for row, (doc_id, text) in zip(found, stored("documents", "doc_id", "text"), strict=True):
         spans = [":".join(map(str, span)) for span in brute_force.rule_spans(text)]
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(kind in span for span in spans) for kind in ("assign", "access", "hex")]
         assert row[:5] == (doc_id, *counts, brute_force.sha256(",".join(spans)))
         assert set(spans) <= set(row.spans.split(","))
     assert any("entropy" in row.spans for row in found)

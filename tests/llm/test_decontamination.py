@@ -80,7 +80,8 @@ def test_edited_items_are_caught_and_clean_documents_stay(spark, monkeypatch, bl
     ]
     assert tuples(drop_contaminated(rows, leaks)) == tuples(documents(spark, CLEAN))
     report = tuples(contamination_report(rows, leaks), "doc_id", "contaminated", "n_items")
-    assert report == in_order([(n, True, 1) for n, _ in LEAKING] + [(n, False, 0) for n, _ in CLEAN])
+    expected = [(n, True, 1) for n, _ in LEAKING] + [(n, False, 0) for n, _ in CLEAN]
+    assert report == in_order(expected)
 
 
 @pytest.mark.parametrize(("pairs", "items"), [([], ITEMS), (CLEAN, [])])

@@ -34,7 +34,8 @@ def test_groups_of_text_do_not_depend_on_batching():
 
 
 def test_running_totals(spark):
-    arrays = spark.createDataFrame([(list(range(n)),) for n in (0, 1, 2, 3, 8, 9, 70)], "a array<int>")
+    sizes = (0, 1, 2, 3, 8, 9, 70)
+    arrays = spark.createDataFrame([(list(range(n)),) for n in sizes], "a array<int>")
     for values, totals in arrays.select("a", running(F.col("a"), operator.add)).collect():
         assert totals == list(accumulate(values))
 

@@ -33,7 +33,8 @@ def test_weights_equal_the_likelihood_ratio_of_counted_n_grams(spark):
         return math.log((target[gram] + 100) / (raw[gram] * target.total() / raw.total() + 100))
 
     verdicts = resample(documents(spark, enumerate(texts)), labels(spark, [(0, 1)]), 1).verdicts
-    expected = [sum(map(log_ratio, grams(text))) / max(len(text.split()) / 128, 1) for text in texts]
+    examples = (1, 1, 400 / 128)
+    expected = [sum(map(log_ratio, grams(text))) / n for text, n in zip(texts, examples)]
     weights = [weight for _, weight in tuples(verdicts, "doc_id", "log_weight")]
     assert weights == pytest.approx(expected, abs=1e-4)
 

@@ -21,7 +21,8 @@ def awkward_corpus() -> list[tuple]:
     texts += [*ODD_TEXTS, *ODD_TEXTS, "One  Two", "one\ttwo\n", "É", "é", "a b c d", "a b c d e"]
     texts += [prose("long", 30_000), edited(0, prose("long", 30_000), 100)]
     ids = random.Random(0).sample(range(-50, 10_000), len(texts))
-    return [*zip(ids, texts), (ids[0], texts[0]), (ids[1], texts[2]), (None, texts[3]), (None, "solo")]
+    odd_ids = [(ids[0], texts[0]), (ids[1], texts[2]), (None, texts[3]), (None, "solo")]
+    return [*zip(ids, texts), *odd_ids]
 
 
 @pytest.mark.parametrize(("width", "percent", "slice_weight"), [(4, 85, 2**20), (2, 70, 2_500)])

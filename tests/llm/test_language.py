@@ -61,7 +61,7 @@ def test_the_whole_text_decides_and_other_rows_do_not(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    rows = documents(spark, enumerate([None, "", " \n", "12 ٣ ... \U0001f600", "́"]))
+    rows = documents(spark, enumerate([None, "", " \n", "12 ٣ ... \U0001f600", "\u0301"]))
     assert set(tuples(model.predict(rows), "lang_pred", "score")) == {("und", 0.0)}
     assert model.predict(documents(spark, [])).count() == 0
 

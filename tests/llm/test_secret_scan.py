@@ -24,7 +24,8 @@ def scan(spark, texts, **options) -> list[tuple[list[tuple], str]]:
 def test_sliding_counts_give_the_entropy_of_recounted_windows(spark):
     chance = random.Random(0)
     runs = ["".join(chance.choices("abcdef"[: 1 + n % 6], k=1 + n % 40)) for n in range(200)]
-    peaks = documents(spark, enumerate(runs)).select("doc_id", peak_entropy(F.col("text"), "abcdef", 8))
+    entropy = peak_entropy(F.col("text"), "abcdef", 8)
+    peaks = documents(spark, enumerate(runs)).select("doc_id", entropy)
     expected = [brute_force.peak_entropy(run, 8) for run in runs]
     assert [peak for _, peak in sorted(peaks.collect())] == pytest.approx(expected, abs=1e-6)
 
@@ -32,7 +33,7 @@ def test_sliding_counts_give_the_entropy_of_recounted_windows(spark):
 def test_rules_equal_a_plain_regex_search_and_redaction_covers_every_span(spark):
     chance = random.Random(1)
     bits = ["token", "Secret", "API_KEY", "=", ": ", '"', " ", "AKIA", "AB12CD3", "0a1b2c3d", KEY]
-    bits += ["\U0001f600", "﻿", "\n", "toKen"]
+    bits += ["\U0001f600", "\ufeff", "\n", "toKen"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(30))) for _ in range(500)]
     texts += [*ODD_TEXTS, 'token=secret: "abcdefghijklmnop"', "é 0123456789abcdef " * 20_000]
     kinds = set()

@@ -16,7 +16,7 @@ from airtally.llm.tokenizing import Encoder
 from tests.llm.brute_force import token_ids
 from tests.llm.building import ODD_TEXTS, documents, prose
 
-AWKWARD_BITS = [*" \n\t\x1c'sStl.1é \u0085  　中\U0001f600", "'ll", "<|endoftext|>"]
+AWKWARD_BITS = [*" \n\t\x1c'sStl.1é \u0085  \u3000中\U0001f600", "'ll", "<|endoftext|>"]
 
 
 def encoder_of(name: str) -> Encoder:

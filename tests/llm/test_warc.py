@@ -17,7 +17,7 @@ PAGES = [
     *((n, None, text) for n, text in enumerate(ODD_TEXTS)),
     *((n, "http://b.example/", "x" * 999) for n in (20, 21)),
     *((n, "http://c.example/", "é" * 500) for n in (None, -5, 22, 22, 23, 23)),
-    (24, "http://d.example/ü \r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
+    (24, "http://d.example/ü \r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nA: 1\r\n\r\n"),
     (24, "", prose("long", 200_000)),
 ]
 SMALL = {"file_bytes": 8_000, "range_bytes": 60_000}
@@ -40,7 +40,9 @@ def test_pages_come_back_and_revisits_point_at_their_response(spark, archive):
     assert in_order(tuple(row[name] for name in LISTING) for row in records) == in_order(expected)
     by_id = {row.record_id: row for row in records}
     assert len(by_id) == len(PAGES)
-    restored = [(row.page_id, by_id[row.refers_to_record or row.record_id].payload) for row in records]
+    restored = [
+        (row.page_id, by_id[row.refers_to_record or row.record_id].payload) for row in records
+    ]
     assert in_order(restored) == in_order((n, (html or "").encode()) for n, _, html in PAGES)
 
 
