@@ -36,7 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a marker, and recount ``n_chars`` where that happened. No row goes."""
     text = F.col("text")
-    scanned = docs.select(F.struct("*").alias("row"), redact(text, find_secrets(text)).alias("text"))
+    redacted = redact(text, find_secrets(text))
+    scanned = docs.select(F.struct("*").alias("row"), redacted.alias("text"))
     changed = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     row = F.when(text != F.col("row.text"), changed).otherwise(F.col("row"))
     return scanned.select(row.alias("row")).select("row.*")
