@@ -17,7 +17,7 @@ def quality_level(value: str, bounds: Sequence[float | str]) -> Column:
     """The position of the first bound above the column ``value``.
 
     Bounds are numbers or column names. A value on a bound has the worse level, NaN and values
-    beyond all bounds are off the scale, and a null value has no level. A NaN bound is above nothing.
+    beyond all bounds are off the scale, and a null value has no level. NaN bounds are skipped.
     """
     limits = [bound if isinstance(bound, str) else f"double('{bound}')" for bound in bounds]
     steps = " ".join(

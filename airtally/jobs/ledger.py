@@ -67,7 +67,8 @@ class FileLoader:
 
     def _load(self, landing: str, paths: list[str]) -> None:
         checked = scan_files(self.spark, landing, MEASUREMENT_FEED, paths)
-        lines, files = with_outcome(clean_measurements(checked)), list_files(self.spark, landing, paths)
+        lines = with_outcome(clean_measurements(checked))
+        files = list_files(self.spark, landing, paths)
         with publishing(self.spark, next_step(self.spark, self.folder)) as staged:
             lines.write.partitionBy("outcome").parquet(f"{staged}/lines")
             written = read_folders(self.spark, [f"{staged}/lines"], _LINES)

@@ -86,7 +86,8 @@ class Yearbook:
                 for number in (min(years, default=0), max(years, default=0) + 1)
             )
             is_due &= year.isin(*years) & (time >= start) & (time < end)
-        readings = ratify(versions.where(is_due), fault_labels.where(is_due)).withColumn("year", year)
+        readings = ratify(versions.where(is_due), fault_labels.where(is_due))
+        readings = readings.withColumn("year", year)
 
         staged = new_staging_folder(self.folder)
         readings.write.partitionBy("year", "rejected").parquet(staged)

@@ -33,7 +33,8 @@ class RevisedMeasurements:
         """Store the records as first delivered, unless an earlier attempt already did."""
         if not self._records.updates():
             # With a null ``revision_id`` written out, a search for revisions skips these files.
-            self._records.replace_months(measurements.to(StructType.fromDDL(_REVISION)), "delivered")
+            delivered = measurements.to(StructType.fromDDL(_REVISION))
+            self._records.replace_months(delivered, "delivered")
 
     def _decided(self, months: Collection[str] | None = None) -> DataFrame:
         overlay = self._overlay.read(months)

@@ -39,9 +39,9 @@ def record_versions(measurements: DataFrame, revisions: DataFrame, scale: Scale)
 
 
 def ratify(versions: DataFrame, fault_labels: DataFrame) -> DataFrame:
-    """One row per settled reading: ``item``, station, time, ``value``, and whether it is ``rejected``.
+    """One row per settled reading: ``item``, station, time, ``value`` and ``rejected``.
 
-    It is if more technicians call it faulty than sound.
+    A reading is rejected if more technicians call it faulty than sound.
     """
     settled = versions.groupBy(*RECORD_KEY).agg(*per_item(value=_SETTLED + ".{item}"))
     vote = F.when(F.col("faulty"), 1).when(~F.col("faulty"), -1)
@@ -57,7 +57,7 @@ def ratify(versions: DataFrame, fault_labels: DataFrame) -> DataFrame:
 
 
 def editions(versions: DataFrame) -> DataFrame:
-    """Per station and time, ``<item>_first`` as known when its month ended, and ``<item>_final``."""
+    """Per station and time, ``<item>_first`` as known at the month's end, and ``<item>_final``."""
     next_month = F.add_months(month_start("measured_at"), 1)
     return (
         versions.withColumn("in_time", F.to_date("precedence.known_at") < next_month)
@@ -71,7 +71,9 @@ def editions(versions: DataFrame) -> DataFrame:
 
 def restated_readings(both: DataFrame) -> DataFrame:
     """The readings in which two ``editions`` differ, as ``added``, ``withdrawn`` or ``changed``."""
-    readings = unpivot_items(both, RECORD_KEY, first_value="{item}_first", final_value="{item}_final")
+    readings = unpivot_items(
+        both, RECORD_KEY, first_value="{item}_first", final_value="{item}_final"
+    )
     change = F.expr("nvl2(first_value, nvl2(final_value, 'changed', 'withdrawn'), 'added')")
     return readings.where("first_value IS DISTINCT FROM final_value").withColumn("change", change)
 

@@ -91,7 +91,8 @@ WITH {GRADED}, {_edition("settled")},
         FROM fault_labels GROUP BY ALL),
     by_hour AS (
         SELECT item, station, label, date_trunc('hour', measured_at) AS hour_start,
-               count(*) FILTER (is_fault IS NOT true) AS sound, count(*) FILTER (is_fault) AS faults,
+               count(*) FILTER (is_fault IS NOT true) AS sound,
+               count(*) FILTER (is_fault) AS faults,
                avg(value) FILTER (is_fault IS NOT true) AS value
         FROM settled LEFT JOIN verdicts USING (item, station, measured_at) GROUP BY ALL)
 SELECT item, station, year(hour_start)::INT AS year, label AS heading,

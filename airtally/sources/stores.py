@@ -88,7 +88,7 @@ class MonthlyTable:
         return read_folders(self.spark, paths, self.schema)
 
     def replace_months(self, rows: DataFrame, label: str, also: Collection[str] = ()) -> None:
-        """Make ``rows`` the whole content of the months that they fall in, and of those in ``also``."""
+        """Make ``rows`` the whole content of their months, and of the months in ``also``."""
         if "/" in label or label.endswith(_APPENDED):
             raise ValueError(f"an update's label names a folder and cannot be {label!r}")
         self._write(rows, label, also)
@@ -127,8 +127,8 @@ class DailyHistory:
         for span in visible_names(self.spark, self.folder):
             first, last = map(int, span.split("_to_"))
             if bisect_left(days, first) < bisect_right(days, last):
-                batches = visible_names(self.spark, f"{self.folder}/{span}")
-                paths += [f"{self.folder}/{span}/{name}" for name in batches if int(name) < batch_id]
+                batches = visible_names(self.spark, own := f"{self.folder}/{span}")
+                paths += [f"{own}/{name}" for name in batches if int(name) < batch_id]
         return read_folders(self.spark, paths, self.schema)
 
     def add(self, batch_id: int, days: Sequence[int], records: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def test_clipping_keeps_readings_exactly_on_the_limit_and_stops_when_told(graded
         (3, 0, 3, 0, 0.1, 0),
         (4, 0, 1, 0, 2, None),
     ]
-    assert rows(clipped_baseline(table, passes=1).where("station = 2"), "rounds", "kept") == [(1, 21)]
+    one_pass = clipped_baseline(table, passes=1).where("station = 2")
+    assert rows(one_pass, "rounds", "kept") == [(1, 21)]
 
 
 @pytest.mark.parametrize(("copies", "step"), [(20_000_000, 0.1), (2_000_000, 0.001)])
@@ -260,5 +261,6 @@ def test_a_source_seen_only_where_an_instrument_is_lacking_shapes_its_profile(sp
 
 def test_clustering_tells_when_it_is_cut_short(spark):
     shapes = enumerate(np.random.default_rng(0).random((30, 24)).tolist())
+    profiles = frame(spark, "station bigint, profile array<double>", shapes)
     with pytest.warns(NotConverged):
-        cluster_profiles(frame(spark, "station bigint, profile array<double>", shapes), max_passes=1)
+        cluster_profiles(profiles, max_passes=1)

@@ -41,7 +41,8 @@ def test_the_profile_counts_nan_and_shows_what_masking_takes(query):
 
 
 def test_records_collapse_by_exact_time_with_unknowns_together(query):
-    records = [co(1, 0, 1), co(1, 0, 2), co(1, 0, 3), co(1, 0.5, 9), co(-1, None, 4), co(None, None, 4)]
+    records = [co(1, 0, 1), co(1, 0, 2), co(1, 0, 3), co(1, 0.5, 9)]
+    records += [co(-1, None, 4), co(None, None, 4)]
     result = query("station_timestamp_report", records)
     assert rows(result, "measured_at", "station", "co_mean", "co_stddev") == [
         (None, None, 4, 0),
@@ -56,7 +57,8 @@ def test_a_station_that_moved_is_counted_once_and_mapped_twice(query):
     assert rows(query("station_reading_counts", records)) == [("CO", 1, 4)]
     means = query("located_station_mean_report", records)
     assert rows(means, "latitude", "co_mean") == [(1, 4), (2, 1)]
-    assert rows(query("station_level_profile", records)) == [("CO", 1, [(0, 0.25), (0, 0.5), (2, 0.25)])]
+    profile = query("station_level_profile", records)
+    assert rows(profile) == [("CO", 1, [(0, 0.25), (0, 0.5), (2, 0.25)])]
 
 
 def test_years_line_up_by_week_under_headings_with_units(query):
@@ -114,8 +116,13 @@ def test_a_point_on_a_shared_border_belongs_to_the_smaller_district(query):
         return [(west + x, float(y)) for x, y in [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]]
 
     records = [co(n, 0, n, latitude=0.5, longitude=x) for n, x in enumerate([1.0, 0.0, 2.1, -1.0])]
-    result = query("district_means", records, districts=[(8, "west", square(0.0)), (3, "east", square(1.0))])
-    assert rows(result.drop("item")) == [(None, None, 2, 2, 2.5), (3, "east", 1, 1, 0), (8, "west", 1, 1, 1)]
+    districts = [(8, "west", square(0.0)), (3, "east", square(1.0))]
+    result = query("district_means", records, districts=districts)
+    assert rows(result.drop("item")) == [
+        (None, None, 2, 2, 2.5),
+        (3, "east", 1, 1, 0),
+        (8, "west", 1, 1, 1),
+    ]
 
 
 def test_the_grid_weighs_by_inverse_square_distance_within_ten_kilometres(query):
@@ -123,7 +130,7 @@ def test_the_grid_weighs_by_inverse_square_distance_within_ten_kilometres(query)
     equator = query("interpolated_mean_grid", records).where("grid_row = 0")
     found = {place: rest for place, *rest in rows(equator, "grid_col", "stations", "estimate")}
     assert list(found) == list(range(-4, 8))
-    assert [found[place] for place in (-2, 1, 2)] == [[1, approx(1)], [2, approx(2)], [2, approx(5)]]
+    assert [found[-2], found[1], found[2]] == [[1, approx(1)], [2, approx(2)], [2, approx(5)]]
 
 
 def test_wind_stays_known_for_exactly_three_hours(query):
@@ -137,12 +144,17 @@ def test_the_rose_knows_calm_and_both_norths(query):
     winds = [(0, 999), (5, 360), (5, 22), (5, 23), (5, 999), (-1, 90)]
     wind = [breeze(hour, *each) for hour, each in enumerate(winds)]
     result = query("pollution_rose", [co(1, hour, 7 + hour) for hour in range(6)], wind=wind)
-    assert rows(result.drop("item", "station")) == [("N", 2, 8.5, 0.5), ("NE", 1, 10, 1), ("calm", 1, 7, 0)]
+    assert rows(result.drop("item", "station")) == [
+        ("N", 2, 8.5, 0.5),
+        ("NE", 1, 10, 1),
+        ("calm", 1, 7, 0),
+    ]
 
 
 def test_masking_takes_nan_and_the_last_bound(query):
     records = [co(1, None, value) for value in (-1, 10, 50, NAN)] + [co(2, 0, NAN)]
-    assert rows(query("masking_effect", records)) == [("CO", 1, 3, 2, 30, 10), ("CO", 2, 1, 1, None, None)]
+    result = query("masking_effect", records)
+    assert rows(result) == [("CO", 1, 3, 2, 30, 10), ("CO", 2, 1, 1, None, None)]
 
 
 def test_a_proposal_counts_from_its_first_sound_line_and_skips_a_nan_bound(query):

@@ -46,7 +46,8 @@ def test_an_ozone_period_needs_six_of_eight_hours_and_belongs_to_its_last(query)
 
 
 def test_a_level_lasts_until_the_next_valid_reading_and_at_most_an_hour(query):
-    result = query("time_weighted_level_shares", dust({0: 30, 0.25: 600, 0.5: 1, 5: 1}) + dust({0: 1}))
+    records = dust({0: 30, 0.25: 600, 0.5: 1, 5: 1}) + dust({0: 1})
+    result = query("time_weighted_level_shares", records)
     assert rows(result, "level", "seconds", "share") == [(0, 7200, 0.8), (1, 1800, 0.2)]
 
 
@@ -61,7 +62,8 @@ def test_the_daily_level_is_led_by_the_earliest_of_tied_items(query):
 def test_a_day_counts_from_eighteen_hours_and_exceeds_on_the_bound(query):
     days = [(18, 80), (18, 79.99), (18, 150), (17, 500)]
     hours = {24 * day + hour: value for day, (n, value) in enumerate(days) for hour in range(n)}
-    assert rows(query("exceedance_days", dust({**hours, 72.5: 500}))) == [("PM10", 1, 2018, 3, 2, 1)]
+    result = query("exceedance_days", dust({**hours, 72.5: 500}))
+    assert rows(result) == [("PM10", 1, 2018, 3, 2, 1)]
 
 
 def test_an_episode_crosses_new_year_but_not_a_masked_hour(query):
@@ -76,8 +78,12 @@ def test_no_transition_spans_a_missing_hour(query):
 
 
 def test_returning_to_an_old_position_starts_a_new_stay(query):
-    sightings = [(0, 1, "b"), (900, 1, "a"), (900, 2, None), (901, -1, "x"), (902, 2, None), (903, 1, "c")]
-    records = [record(1, t, latitude=float(lat), longitude=5.0, address=a) for t, lat, a in sightings]
+    sightings = [(0, 1, "b"), (900, 1, "a"), (900, 2, None), (901, -1, "x")]
+    sightings += [(902, 2, None), (903, 1, "c")]
+    records = [
+        record(1, time, latitude=float(latitude), longitude=5.0, address=address)
+        for time, latitude, address in sightings
+    ]
     assert rows(query("station_location_history", records)) == [
         (1, at(0), at(902), 1, 5, "a", 2),
         (1, at(902), at(903), 2, 5, None, 1),
@@ -102,7 +108,7 @@ def test_a_gap_starts_one_second_past_the_hour(query):
 
 def test_a_sensor_is_stuck_after_eight_unbroken_hours(query):
     spans = {1: range(-4, 5), 2: range(8), 3: [*range(5), *range(6, 12)]}
-    records = [r for station, hours in spans.items() for r in dust(dict.fromkeys(hours, 7), station)]
+    records = [record(station, hour, pm10=7.0) for station in spans for hour in spans[station]]
     result = query("stuck_sensor_runs", records + dust({0: 6}))
     assert rows(result) == [("PM10", 1, at(-4), at(4), 9, 7)]
 

@@ -48,7 +48,10 @@ def test_the_header_is_line_one_whatever_it_holds_and_however_files_are_split(sp
     for number, header in enumerate(["", GOOD_LINE, HEADER] * 4):
         write_lines(tmp_path / f"{number}.csv", header, GOOD_LINE)
     write_lines(tmp_path / "long.csv", HEADER, *[GOOD_LINE] * 100)
-    tight_packing = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}
+    tight_packing = {
+        "spark.sql.files.maxPartitionBytes": "2k",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with configured(spark, tight_packing):
         assert read_measurements(spark, str(tmp_path)).count() == 12 + 100
 
