@@ -161,14 +161,6 @@ def pack_documents(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of the ids that stand in its place."""
+    """One row per piece of packed sequences, with the ``ids`` that stand in its place."""
     stretch = F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id",
-        "piece",
-        "start",
-        "length",
-        F.crc32(stretch).alias("ids_crc32"),
-        "sequence_id",
-        "offset",
-    )
+    return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", stretch)

@@ -61,7 +61,9 @@ def token_file_round_trip(
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece went."""
-    return list_pieces(pack_documents(read_table(spark, data_dir, "documents")))
+    pieces = list_pieces(pack_documents(read_table(spark, data_dir, "documents")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

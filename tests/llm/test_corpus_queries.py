@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airtally.llm import queries
+from airtally.llm.__main__ import main
 from airtally.llm.importance import resample
 from airtally.llm.tables import read_table
 from tests.llm import brute_force
@@ -96,3 +97,10 @@ def test_predicted_languages(spark, small_dir, stored):
     assert len(rows) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_stores_rows_and_files(tiny_dir, tmp_path):
+    main(["warc_round_trip", "--data", tiny_dir, "--output", str(tmp_path)])
+    listed = set(pq.read_table(tmp_path / "result")["file"].to_pylist())
+    assert listed == {path.name for path in tmp_path.glob("files/*.warc.gz")} != set()
