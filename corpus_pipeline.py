@@ -5,6 +5,8 @@ All but the last return rows with the columns that they were given. How a stage
 and repeated rows is described at the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from airtally.llm.jaccard.prefixes import Similarity
 from airtally.llm.packing import list_pieces, pack_documents
 from airtally.llm.secret_scan import find_secrets, redact
 from airtally.llm.tables import read_table
+from airtally.session import build_session
 from airtally.sources.folders import exists, new_run_folder, write_table
 
 
@@ -44,7 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and list where each piece went."""
+    """Pack all documents into sequences of 2,048 tokens; give each piece's place and ids."""
     return list_pieces(pack_documents(docs))
 
 
@@ -71,3 +74,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             write_table(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the corpus tables")
+    parser.add_argument("--output", required=True, help="give the same folder again to resume")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data, arguments.output)
+    pieces.selectExpr("count_if(`offset` = 0) AS sequences", "sum(length) AS tokens").show()
