@@ -170,7 +170,7 @@ def test_a_batch_neither_reads_nor_rewrites_other_days(spark, landing, tmp_path)
 
     run_both()
     assert [len(spoil_days_before(15, job.folder)) for job in (means, pairs)] == [15, 15 + 10]
-    stored = {path: time for path, time in fingerprint(tmp_path).items() if path.suffix == ".parquet"}
+    stored = {file: n for file, n in fingerprint(tmp_path).items() if file.suffix == ".parquet"}
     landing.deliver(record(21, 24 * 21, co=1.0), record(21, 24 * 21, co=3.0))
     wind.deliver(breeze(24 * 15, 15), breeze(-24 * 900, 0))
     run_both()
