@@ -4,6 +4,7 @@ import json
 import os
 import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MEMO_BYTES = 48 * 2**20
 TEXT_BYTES_AT_ONCE = 8 * 2**20
 
-_WORD_BYTES_AT_ONCE = 2**14
+_WORD_BYTES_AT_ONCE = 2**17
 _IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 # False for every byte with which a white-space character can start in UTF-8.
 _IS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+# Letters up to the Cyrillic block, on which all versions of Unicode in use agree.
+_PLAIN_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
+# A byte-level model spells printable bytes as themselves, and the others from U+0100 upwards.
+_UNPRINTABLE = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_SYMBOLS = np.where(_UNPRINTABLE, 255 + np.cumsum(_UNPRINTABLE), np.arange(256)).astype("<u4")
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -64,7 +70,9 @@ class Encoder:
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.Array | pa.ChunkedArray, end_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by ``end_id``, and their offsets."""
         ids, lengths = [], []
         for start, stop in row_ranges(flat_bytes(texts)[1], TEXT_BYTES_AT_ONCE):
@@ -75,7 +83,7 @@ class Encoder:
             lengths.append(np.diff(offsets) + 1)
         return np.concatenate(ids, dtype="<u4"), offsets_of(np.concatenate(lengths))
 
-    def count(self, texts: pa.Array, end_id: int) -> np.ndarray:
+    def count(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> np.ndarray:
         """How often ``encode`` would give each id, without laying the ids out."""
         pieces, _ = self._cut(texts)
         ids = self._look_up(pieces.dictionary)
@@ -96,7 +104,7 @@ class Encoder:
                     cut[offsets[row] : offsets[row + 1]] = False
         cut[offsets] = True
         edges = np.flatnonzero(cut).astype(np.int32)
-        pieces = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        pieces = pa.StringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
         return pieces.dictionary_encode(), np.searchsorted(edges, offsets.astype(np.int32))
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
@@ -116,10 +124,21 @@ class Encoder:
         return self._ids.take(places)
 
     def _ask(self, pieces: pa.Array) -> pa.ListArray:
-        words = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.uint32))
+        """Plain words go straight to the tokenizer's model, as its split would leave them whole."""
+        data, offsets = flat_bytes(pieces)
+        spelt = _BYTE_SYMBOLS[data].tobytes().decode("utf-32-le")
+        is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & self._cuts_words
+        for token in self._added:
+            is_plain &= ~np.asarray(pc.match_substring(pieces, token))
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for (start, stop), plain in zip(pairwise(offsets.tolist()), is_plain.tolist()):
+            if plain:
+                ids += [token.id for token in tokenize(spelt[start:stop])]
+            else:
+                text = data[start:stop].tobytes().decode()
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, np.array(ids, np.uint32))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:
