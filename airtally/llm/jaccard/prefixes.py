@@ -5,7 +5,7 @@ either. A longer prefix therefore costs more lookups, but may demand more matche
 pairs through to verification.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,6 +22,8 @@ MAX_MATCHES = 32
 # What it costs to start verifying a pair, in shingle lookups.
 VERIFICATION_OVERHEAD = 200
 
+_QUESTIONS = "part int, block int, marks binary, counts binary"
+_ANSWERS = "part int, range int, totals binary"
 _PROFILE = pa.schema(
     {
         "shared": pa.binary(),
@@ -139,30 +141,18 @@ def _answers(questions: pa.Table) -> pa.Table:
     sums = np.minimum(np.add.reduceat(counts[places], starts, dtype=np.int64), 2**32 - 1)
     totals = np.empty_like(counts)
     totals[places] = np.repeat(sums.astype(np.uint32), np.diff(starts, append=len(counts)))
-    each = [totals[start:stop] for start, stop in pairwise(offsets // 4)]
-    answers = {
-        "part": questions["block"],
-        "range": questions["part"],
-        "is_shared": [np.packbits(own > 1).tobytes() for own in each],
-        "size": [len(own) for own in each],
-        "totals": [own[own > 1].tobytes() for own in each],
-    }
-    return pa.table(answers)
+    packed = binary_rows(totals, offsets // totals.itemsize)
+    return pa.table({"part": questions["block"], "range": questions["part"], "totals": packed})
 
 
 def _frequencies(shingles: np.ndarray, answers: pa.Table) -> np.ndarray:
     """In how many texts of the corpus each of a block's shingles occurs."""
     if not len(shingles):
         return np.empty(0, np.uint32)
-    answers = answers.sort_by("range")
-    is_shared = [
-        np.unpackbits(np.frombuffer(bits, np.uint8), count=size).view(bool)
-        for bits, size in zip(answers["is_shared"].to_pylist(), answers["size"].to_pylist())
-    ]
     ordered = np.sort(shingles)
-    shared = ordered[_run_starts(ordered)][np.concatenate(is_shared)]
-    totals = pa.array(flat_bytes(answers["totals"])[0].view(np.uint32))
-    return totals.take(pc.index_in(shingles, pa.array(shared))).fill_null(1).to_numpy()
+    totals = flat_bytes(answers.sort_by("range")["totals"])[0].view(np.uint32)
+    places = pc.index_in(shingles, pa.array(ordered[_run_starts(ordered)][totals > 1]))
+    return pa.array(totals[totals > 1]).take(places).fill_null(1).to_numpy()
 
 
 def _profiles(texts: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
@@ -193,21 +183,13 @@ def profile_texts(texts: DataFrame, parts: int, similarity: Similarity) -> DataF
     - ``typicality``: the mean log frequency, highest for the centre of a group.
     """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if block := list(batches):
-            questions = _questions(pa.Table.from_batches(block), parts, similarity.words)
-            yield from questions.to_batches()
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if questions := list(batches):
-            yield from _answers(pa.Table.from_batches(questions)).to_batches()
+    def ask(block: pa.Table) -> pa.Table:
+        return _questions(block, parts, similarity.words)
 
     def describe(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _profiles(block, totals, similarity)
 
-    asked = texts.mapInArrow(ask, "part int, block int, marks binary, counts binary")
-    answered = deal(asked, parts).mapInArrow(
-        answer, "part int, range int, is_shared binary, size bigint, totals binary"
-    )
+    asked = texts.groupBy("part").applyInArrow(ask, _QUESTIONS)
+    answered = deal(asked, parts).groupBy("part").applyInArrow(_answers, _ANSWERS)
     blocks = texts.groupBy("part").cogroup(deal(answered, parts).groupBy("part"))
     return blocks.applyInArrow(describe, _PROFILES)

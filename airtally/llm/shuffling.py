@@ -7,6 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# More partitions than this would overwhelm the bookkeeping of a shuffle.
+MAX_TASKS = 2**17
+# Once there are enough ranges to keep a cluster busy, they grow by up to this factor.
+ENOUGH_RANGES, RANGE_GROWTH = 2**10, 64
 MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 32
 
@@ -22,8 +26,8 @@ def hashed_part(parts: int | Column, *identity: Column | str) -> Column:
 
 
 def deal(rows: DataFrame, parts: int) -> DataFrame:
-    """Give each value of the int column ``part`` a partition of its own."""
-    return rows.repartitionById(parts, F.col("part"))
+    """Give each value of the int column ``part`` a partition of its own, up to ``MAX_TASKS``."""
+    return rows.repartitionById(min(parts, MAX_TASKS), F.col("part"))
 
 
 def deal_with_notes(
@@ -65,13 +69,15 @@ class KeyRanges:
 
     @classmethod
     def balanced(cls, rows: DataFrame, key: str, weight: Column, each: int) -> "KeyRanges":
-        """Ranges that weigh about ``each``, or more if there would be over ``MAX_RANGES``.
+        """At most about ``MAX_RANGES`` ranges, which weigh ``each`` and more in a large table.
 
         Keys are sampled by their hash, in proportion to their weight. Unlike the bounds of
         ``repartitionByRange``, these therefore depend on the rows alone. ``rows`` is read twice.
         """
         weighed = rows.select(F.col(key).alias("key"), weight.alias("weight")).dropna()
-        each = max(each, parts_for(weighed.agg(F.sum("weight")).first()[0], MAX_RANGES))
+        total = weighed.agg(F.sum("weight")).first()[0]
+        grown = min(parts_for(total, ENOUGH_RANGES), RANGE_GROWTH * each)
+        each = max(each, grown, parts_for(total, MAX_RANGES))
         step = parts_for(each, SAMPLES_PER_RANGE)
         sample = (
             weighed.where(F.pmod(F.xxhash64("key"), F.lit(step)) < F.col("weight"))

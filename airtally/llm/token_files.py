@@ -96,7 +96,8 @@ def write_token_files(
     """Encode ``doc_id, text`` into a new folder of token files, and return its manifest.
 
     One pass counts the ids of all documents. A second sorts the texts into ranges of ``doc_id`` of
-    about ``range_bytes``, and writes a file for each. Every document ends with ``end_id``.
+    about ``range_bytes``, more in a large table, and streams each to a file. Every document ends
+    with ``end_id``.
 
     Every row is written whole, and other columns are ignored. A null or empty text is just the end
     id. Null ids come first, and rows with one id are ordered by text. An empty table gives no file.

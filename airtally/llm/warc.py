@@ -106,12 +106,12 @@ def write_warc(
 ) -> DataFrame:
     """Archive ``page_id, url, html`` in a new folder, and return its manifest.
 
-    Pages are sorted into ranges of ``page_id`` of about ``range_bytes``, which grow only to keep
-    their number bounded. One task writes each range, and starts a new file before the compressed
-    size would pass ``file_bytes``; a larger record gets a file to itself. Ranges, record ids and
-    digests derive from the rows, and every record carries ``date``, so neither partitioning nor
-    retries change a byte. Of equal payloads with at least ``revisit_bytes``, the page with the
-    largest id is stored and the others revisit it.
+    Pages are sorted into ranges of ``page_id`` of about ``range_bytes``, and more in a large table.
+    One task streams each range to its files, and starts a new one before the compressed size would
+    pass ``file_bytes``; a larger record gets a file to itself. Ranges, record ids and digests
+    derive from the rows, and every record carries ``date``, so neither partitioning nor retries
+    change a byte. Of equal payloads with at least ``revisit_bytes``, the page with the largest id
+    is stored and the others revisit it.
 
     Every row gets a record, and other columns are ignored. Null html is an empty payload, a null
     or empty url becomes ``about:blank``, and a null id sorts first. Rows that share the largest
