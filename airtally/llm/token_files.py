@@ -75,9 +75,11 @@ def _vocabulary(texts: DataFrame, encoder: Callable[[], Encoder], end_id: int) -
     """The ids in use, most frequent first. The tokenizer's own size bounds their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(max(encoder().id_count, end_id + 1), np.int64)
         for group in text_groups(batches, TEXT_BYTES_AT_ONCE):
-            uses = encoder().count(group["text"], end_id)
-            yield pa.record_batch({"token_id": np.flatnonzero(uses), "uses": uses[uses > 0]})
+            counted = encoder().count(group["text"], end_id)
+            uses[: len(counted)] += counted
+        yield pa.record_batch({"token_id": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     counts = texts.select("text").mapInArrow(count, "token_id bigint, uses bigint")
     totals = counts.groupBy("token_id").agg(F.sum("uses").alias("uses")).toArrow()

@@ -4,6 +4,7 @@ import json
 import os
 import string
 from collections.abc import Callable
+from array import array
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,12 +15,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from airtally.llm.arrays import flat_bytes, offsets_of, row_ranges
+from airtally.llm.words import hash_spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MEMO_BYTES = 48 * 2**20
-TEXT_BYTES_AT_ONCE = 8 * 2**20
+MEMO_BYTES = 24 * 2**20
+TEXT_BYTES_AT_ONCE = 2 * 2**20
 
-_WORD_BYTES_AT_ONCE = 2**17
+_SLOT_BITS = 23
 _IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 # False for every byte with which a white-space character can start in UTF-8.
 _IS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
@@ -56,8 +58,8 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Texts are cut where the tokenizer would cut them anyway, and the ids of the pieces are
-    remembered up to ``MEMO_BYTES``. Where no cut is known to be safe, the piece is the whole text.
+    Texts are cut where the tokenizer would cut them anyway; where no cut is known to be safe, the
+    piece is the whole text. The ids of up to ``MEMO_BYTES`` of pieces are remembered.
     """
 
     def __init__(self, definition: str):
@@ -65,10 +67,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self._cuts_words = _keeps_words_apart(settings)
         self._added = [token["content"] for token in settings.get("added_tokens", [])]
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._forget()
 
     def encode(
         self, texts: pa.Array | pa.ChunkedArray, end_id: int
@@ -107,38 +109,44 @@ class Encoder:
         pieces = pa.StringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
         return pieces.dictionary_encode(), np.searchsorted(edges, offsets.astype(np.int32))
 
+    def _forget(self) -> None:
+        """Start a memo that holds only the empty piece, at which all hash slots point."""
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._text, self._text_offsets = array("B"), array("i", [0, 0])
+        self._ids, self._id_offsets = array("I"), array("i", [0, 0])
+
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        """The ids of distinct pieces. A full memo keeps its older part, with the common words."""
-        while self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES and len(self._pieces):
-            kept = len(self._pieces) * 3 // 4
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
-        wanted = pc.index_in(self._pieces, distinct)
-        places = np.full(len(distinct), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._pieces) + np.arange(len(new))
-        unseen = distinct.take(new)
-        ranges = row_ranges(flat_bytes(unseen)[1], _WORD_BYTES_AT_ONCE)
-        self._ids = pa.concat_arrays([self._ids, *(self._ask(unseen[a:b]) for a, b in ranges)])
-        self._pieces = pa.concat_arrays([self._pieces, unseen])
-        return self._ids.take(places)
-
-    def _ask(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. What a hash slot points at is compared, never trusted."""
+        if len(self._text) > MEMO_BYTES:
+            self._forget()
+        data, offsets = flat_bytes(distinct)
+        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) >> (64 - _SLOT_BITS)
+        places, known = self._slots[slots], len(self._text_offsets) - 1
+        buffers = map(pa.py_buffer, (self._text_offsets, self._text))
+        remembered = pa.StringArray.from_buffers(known, *buffers).take(places)
+        new = np.flatnonzero(pc.not_equal(remembered, distinct))
+        self._learn(distinct.take(new))
+        self._slots[slots[new]] = places[new] = known + np.arange(len(new))
+        ids = pa.ListArray.from_arrays(np.asarray(self._id_offsets), np.asarray(self._ids))
+        return ids.take(places)
+
+    def _learn(self, pieces: pa.Array) -> None:
         """Plain words go straight to the tokenizer's model, as its split would leave them whole."""
         data, offsets = flat_bytes(pieces)
         spelt = _BYTE_SYMBOLS[data].tobytes().decode("utf-32-le")
         is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & self._cuts_words
         for token in self._added:
             is_plain &= ~np.asarray(pc.match_substring(pieces, token))
-        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        tokenize, ids = self._tokenizer.model.tokenize, self._ids
         for (start, stop), plain in zip(pairwise(offsets.tolist()), is_plain.tolist()):
             if plain:
-                ids += [token.id for token in tokenize(spelt[start:stop])]
+                ids.fromlist([token.id for token in tokenize(spelt[start:stop])])
             else:
                 text = data[start:stop].tobytes().decode()
-                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(ends, np.array(ids, np.uint32))
+                ids.fromlist(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            self._id_offsets.append(len(ids))
+        self._text_offsets.fromlist((len(self._text) + offsets[1:]).tolist())
+        self._text.frombytes(data)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:

@@ -34,7 +34,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash stretches of bytes, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
@@ -62,4 +62,4 @@ def hash_words(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]
     edges = np.flatnonzero(cut)
     words = np.flatnonzero(kind[edges[:-1]] != 0)
     starts = edges[words]
-    return _hash_spans(data, starts, edges[words + 1] - starts), np.searchsorted(starts, offsets)
+    return hash_spans(data, starts, edges[words + 1] - starts), np.searchsorted(starts, offsets)
