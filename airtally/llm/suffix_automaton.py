@@ -1,6 +1,6 @@
 """Suffix automata (Blumer and others, 1985), and the greedy cross-parsing of texts with them.
 
-The automaton of a reference text accepts exactly its substrings. Following it until it has no move
+The automaton of a sample text accepts exactly its substrings. Following it until it has no move
 finds the longest match; the symbol that did not fit starts the next phrase.
 """
 
@@ -10,10 +10,10 @@ import numpy as np
 FILLER = 0
 
 
-def build_moves(reference: bytes) -> np.ndarray:
+def build_moves(sample: bytes) -> np.ndarray:
     """The moves of a text's suffix automaton as rows of ``state, symbol, next``; 0 is the start."""
     moves, links, lengths, last = [{}], [-1], [0], 0
-    for symbol in reference:
+    for symbol in sample:
         state, last = last, len(moves)
         moves.append({})
         links.append(0)
@@ -40,7 +40,7 @@ def build_moves(reference: bytes) -> np.ndarray:
 def count_phrases(moves: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     """How many longest matches each column of bytes in ``lanes`` falls into.
 
-    A symbol that the reference lacks is a phrase of its own. All lanes advance together, by one
+    A symbol that the sample lacks is a phrase of its own. All lanes advance together, by one
     lookup in a table whose entries hold the next state's row and, in bit 0, "a phrase begins".
     """
     state, symbol, target = moves[moves[:, 1] != FILLER].T

@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from airtally.llm.shards import new_file
 from airtally.llm.warc import read_warc, write_warc
 from tests.llm import brute_force
-from tests.llm.building import ODD_TEXTS, in_order, prose, table, tuples
+from tests.llm.building import ODD_TEXTS, in_order, prose, table
 
 LISTING = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 # Made-up pages, one of which tries to forge headers and records.
