@@ -4,6 +4,7 @@ Each update is published with one rename, so readers and restarted jobs see all
 A table has a single writer at a time.
 """
 
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -150,20 +151,31 @@ class DailyHistory:
 class KeyedTable:
     """A table with one row per key that takes frequent small upserts, as from a stream.
 
-    An upsert writes only its own rows, and readers take each key's newest. Every
-    ``snapshot_every``-th one writes the whole table, which bounds the folders to be read.
+    An upsert writes its own rows, and readers take each key's newest. With ``merge_every`` at 20,
+    each 20th upsert takes in the 19 before it, each 400th the 399 before it, and so on. Both the
+    folders to be read and the times that a row is rewritten thus grow only logarithmically.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 20
-
-    def _live_folders(self) -> list[str]:
-        names = visible_names(self.spark, self.folder)
-        snapshots = [place for place, name in enumerate(names) if name.endswith("-snapshot")]
-        return [f"{self.folder}/{name}" for name in names[max(snapshots, default=0) :]]
+    merge_every: int = 20
+
+    def _first_held(self, version: int) -> int:
+        """The earliest version whose rows are in the folder of this one."""
+        held = 1
+        while (version + 1) % (held * self.merge_every) == 0:
+            held *= self.merge_every
+        return version + 1 - held
+
+    def _live_folders(self, since: int = 0) -> list[str]:
+        live, covered_from = [], math.inf
+        for name in reversed(visible_names(self.spark, self.folder)):
+            if since <= int(name) < covered_from:
+                live.append(f"{self.folder}/{name}")
+                covered_from = self._first_held(int(name))
+        return live
 
     def _versions(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, folders, f"{self.schema}, version bigint")
@@ -184,15 +196,13 @@ class KeyedTable:
 
     def holds(self, version: int) -> bool:
         """Whether the upsert with this number is finished."""
-        stem = f"{self.folder}/{version_name(version)}"
-        return exists(self.spark, stem) or exists(self.spark, f"{stem}-snapshot")
+        return exists(self.spark, f"{self.folder}/{version_name(version)}")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store rows with distinct keys under a ``version`` above all earlier ones."""
         rows = rows.withColumn("version", F.lit(version).cast("bigint"))
-        name, folders = version_name(version), self._live_folders()
-        if len(folders) >= self.snapshot_every:
-            rows = self._combine(self._versions(folders).unionByName(rows))
-            name += "-snapshot"
-        with publishing(self.spark, f"{self.folder}/{name}") as staged:
+        first = self._first_held(version)
+        if first < version:
+            rows = self._combine(self._versions(self._live_folders(first)).unionByName(rows))
+        with publishing(self.spark, f"{self.folder}/{version_name(version)}") as staged:
             rows.write.parquet(staged)

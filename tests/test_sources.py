@@ -159,14 +159,16 @@ def test_a_history_files_a_backfill_in_few_folders_and_ignores_its_replay(spark,
     assert (at(24 * -20_000),) in rows(history.before(1, days[:1]))
 
 
-def test_a_keyed_table_reads_from_its_latest_snapshot(spark, tmp_path):
+def test_a_keyed_table_merges_recent_upserts_and_leaves_older_ones_alone(spark, tmp_path):
     schema = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], merge_every=2)
     assert rows(table.read()) == []
-    for version, upserts in enumerate([[(1, 1), (2, 1)], [(1, None)], [(3, 3)], [(2, 4)]]):
+    history = [[(1, 1), (2, 1)], [(1, None)], [(3, 0)], [(2, 2)], [(3, 3)], [(2, 4)]]
+    for version, upserts in enumerate(history):
         table.upsert(frame(spark, schema, upserts), version)
     assert rows(table.read()) == [(1, None), (2, 4), (3, 3)]
-    assert [table.holds(version) for version in range(5)] == [True] * 4 + [False]
+    assert [table.holds(version) for version in range(7)] == [True] * 6 + [False]
+    assert rows(spark.read.parquet(f"{tmp_path}/table/0000000005"), "key") == [(2,), (3,)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
