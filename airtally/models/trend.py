@@ -65,7 +65,7 @@ def wind_normalised_trend(graded: DataFrame, wind: DataFrame, min_days: int = 15
     moments = (
         aggregate_by_item(identified(graded), station_day(), mean="avg({item})")
         .where("mean IS NOT NULL")
-        .join(as_lookup(daily_wind), "day")
+        .join(as_lookup(daily_wind, wind.count()), "day")
         .groupBy("item", "station")
         .agg(
             F.expr("count(*) AS days"),

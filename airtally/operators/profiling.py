@@ -15,7 +15,8 @@ from airtally.scale import Scale
 def profile(table: DataFrame) -> DataFrame:
     """One row of counts, mean, sample deviation and range per numeric column, from one scan.
 
-    NaN is counted, but left out of the statistics.
+    NaN is counted, but left out of the statistics. The cells are unpivoted and summed within one
+    generated loop; a single wide aggregate has too many fields for that and takes twice as long.
     """
     names = numeric_columns(table)
     values = ", ".join(f"double(`{name}`)" for name in names)

@@ -71,7 +71,8 @@ def attach_latest_wind(records: DataFrame, wind: DataFrame, max_age_hours: int =
         & time.between(wind_at, wind_at + hours(max_age_hours))
         & (replaced_at.isNull() | (time < replaced_at))
     )
-    return records.join(as_lookup(current), applies, "left").drop("wind_hour", "replaced_at")
+    lookup = as_lookup(current, wind.count() * (max_age_hours + 1))
+    return records.join(lookup, applies, "left").drop("wind_hour", "replaced_at")
 
 
 def wind_sectors(wind: DataFrame) -> DataFrame:
