@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.llm.columns import digest_of, id_of, text_of
 from airtally.llm.jaccard.components import label_components
 from airtally.llm.jaccard.prefixes import Similarity, profile_texts
-from airtally.llm.jaccard.tiles import link_tiles, seat_by_family, seat_by_keys
+from airtally.llm.jaccard.tiles import Seating, link_tiles
 from airtally.llm.shuffling import deal_with_notes, hashed_part, look_up, parts_for
 from airtally.sources.folders import materialize
 
@@ -24,10 +24,15 @@ def _distinct_texts(texts: DataFrame, rows: DataFrame, parts: int) -> DataFrame:
 
 def _groups(linkable: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, group`` for the texts that link with another."""
-    close = materialize(link_tiles(seat_by_family(linkable), linkable, similarity))
+    seating = Seating.plan(linkable)
+
+    def link(seats: DataFrame) -> DataFrame:
+        return materialize(link_tiles(seats, seating.parts, linkable, similarity).hint("rebalance"))
+
+    close = link(seating.by_family(linkable))
     grouped = linkable.drop("shared").join(label_components(close), "node", "left")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")))
-    rest = materialize(link_tiles(seat_by_keys(grouped), linkable, similarity))
+    rest = link(seating.by_keys(grouped, similarity))
     return label_components(close.union(rest))
 
 

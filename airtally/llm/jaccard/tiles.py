@@ -5,6 +5,8 @@ family, which in linear work settles most of a large group of near copies, and t
 which misses nothing and need only pair texts that are still apart.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,71 +14,117 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import flat_bytes, offsets_of, spans
 from airtally.llm.jaccard.prefixes import Similarity
-from airtally.llm.shuffling import hashed_part, look_up
+from airtally.llm.shuffling import deal, hashed_part, look_up, parts_for
 from airtally.sources.folders import materialize
 
-# A slice weighs about this much. A text weighs its shingles plus a constant, which also bounds
-# the number of texts in a slice.
-SLICE_WEIGHT = 2**20
+# A text weighs its shingles plus a constant, so that weight also bounds the texts in a slice.
 TEXT_WEIGHT = 256
-
-
-def _slices(weight: Column) -> Column:
-    return F.ceil(weight / SLICE_WEIGHT).cast("int")
+MIN_SLICE_WEIGHT = 2**14
+MAX_SLICE_WEIGHT = 2**20
 
 
 def _total_weight() -> Column:
     return F.sum(F.col("n_shingles") + TEXT_WEIGHT)
 
 
-def seat_by_family(texts: DataFrame) -> DataFrame:
-    """``node, group, tile``: each family in slices, which all get its most typical text too."""
-    families = texts.groupBy("family").agg(
-        F.count("*").alias("members"),
-        _slices(_total_weight()).alias("slices"),
-        F.max(F.struct("typicality", "node")).node.alias("centre"),
-    )
-    members = look_up(texts.select("node", "family"), families.where("members > 1"), "family", "node")
-    everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
-    own = F.array(hashed_part(F.col("slices"), "node"))
-    slices = F.when(F.col("node") == F.col("centre"), everywhere).otherwise(own)
-    return members.withColumn("slice", F.explode(slices)).select(
-        "node", F.col("node").alias("group"), F.xxhash64("family", "slice").alias("tile")
-    )
-
+@dataclass(frozen=True)
+class Seating:
+    """Lays texts out in tiles, as rows of ``node, group, part, tile``.
 
-def seat_by_keys(texts: DataFrame) -> DataFrame:
-    """``node, group, tile``, such that any two texts of different groups with a common key meet.
+    The tiles of one family or cell go to the ``parts`` in turn, so a large one uses all tasks.
+    """
 
-    A key within a single group is done with. Any other sends its texts to the cell of their largest
-    family; related keys mostly agree on that, so a text goes to few cells. A cell is cut into
-    slices, and a tile is two slices. Slices of the cell's largest group need not meet each other.
+    slice_weight: int
+    parts: int
+
+    @classmethod
+    def plan(cls, texts: DataFrame) -> "Seating":
+        """Choose slices of twice a task's fair share of the texts, as far as memory allows."""
+        parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = parts_for(texts.agg(_total_weight()).first()[0], parts)
+        return cls(min(max(2 * share, MIN_SLICE_WEIGHT), MAX_SLICE_WEIGHT), parts)
+
+    def by_family(self, texts: DataFrame) -> DataFrame:
+        """Each family in slices, which all get its most typical text too."""
+        families = (
+            texts.groupBy("family")
+            .agg(
+                F.count("*").alias("members"),
+                self._slices(_total_weight()).alias("slices"),
+                F.max(F.struct("typicality", "node")).node.alias("centre"),
+            )
+            .where("members > 1")
+        )
+        everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
+        own = F.array(hashed_part(F.col("slices"), "node"))
+        slices = F.when(F.col("node") == F.col("centre"), everywhere).otherwise(own)
+        return (
+            look_up(texts.selectExpr("node", "node AS group", "family"), families, "family", "node")
+            .withColumn("slice", F.explode(slices))
+            .select("node", "group", *self._tile("family", F.col("slice")))
+        )
+
+    def by_keys(self, texts: DataFrame, similarity: Similarity) -> DataFrame:
+        """Tiles in which any two texts of different groups meet if they could link.
+
+        A cell is cut into slices, and a tile is two of them. The inner slices, those of the cell's
+        largest group, need not meet each other.
+        """
+        members = materialize(_cell_members(texts, similarity))
+        cells = (
+            members.groupBy("cell", "group")
+            .agg(_total_weight().alias("weight"))
+            .groupBy("cell")
+            .agg(
+                F.max(F.struct("weight", "group")).group.alias("largest"),
+                self._slices(F.max("weight")).alias("inner"),
+                self._slices(F.sum("weight") - F.max("weight")).alias("outer"),
+            )
+        )
+        inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("group") == F.col("largest")
+        among_inner, among_outer = outer + hashed_part(inner, "node"), hashed_part(outer, "node")
+        others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+        number = F.greatest("own", "other").cast("long") * outer + F.least("own", "other")
+        return (
+            look_up(members, cells.where(outer > 0), "cell", "node")
+            .withColumn("own", F.when(is_inner, among_inner).otherwise(among_outer))
+            .withColumn("other", F.explode(others))
+            .where("own != other")
+            .select("node", "group", *self._tile("cell", number))
+        )
+
+    def _slices(self, weight: Column) -> Column:
+        return F.ceil(weight / self.slice_weight).cast("int")
+
+    def _tile(self, owner: str, number: Column) -> tuple[Column, Column]:
+        part = ((hashed_part(self.parts, owner) + number) % self.parts).cast("int")
+        return part.alias("part"), F.xxhash64(owner, number).alias("tile")
+
+
+def _cell_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send texts to cells, such that two that link meet under the rarest shingle they share.
+
+    A key within a single group is done with. So is a text's key if too few of its shingles are left
+    from there on, even for the key's smallest text. Any other leads to the cell named after the
+    key's highest family. Related keys mostly agree on that, so a text goes to few cells.
     """
-    postings = texts.select("node", "group", "family", "n_shingles", F.explode("keys").alias("key"))
+    size = F.col("n_shingles")
+    postings = texts.select("*", F.posexplode(F.reverse("keys")).alias("spare", "key")).select(
+        "node", "group", "family", "n_shingles", "spare", "key"
+    )
     open_keys = (
         postings.groupBy("key")
-        .agg(F.max("family").alias("cell"), (F.min("group") < F.max("group")).alias("is_open"))
+        .agg(
+            F.max("family").alias("cell"),
+            F.min(size).alias("smallest"),
+            (F.min("group") < F.max("group")).alias("is_open"),
+        )
         .where("is_open")
     )
-    members = look_up(postings, open_keys, "key", "node")
-    members = materialize(members.select("cell", "node", "group", "n_shingles").distinct())
-
-    groups = members.groupBy("cell", "group").agg(_total_weight().alias("weight"))
-    cells = groups.groupBy("cell").agg(
-        F.max(F.struct("weight", "group")).group.alias("largest"),
-        _slices(F.max("weight")).alias("inner"),
-        _slices(F.sum("weight") - F.max("weight")).alias("outer"),
-    )
-    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("group") == F.col("largest")
-    own = F.when(is_inner, outer + hashed_part(inner, "node")).otherwise(hashed_part(outer, "node"))
-    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
-    return (
-        look_up(members, cells, "cell", "node")
-        .select("node", "group", "cell", own.alias("own"), F.explode(others).alias("other"))
-        .where("own != other")
-        .select("node", "group", tile.alias("tile"))
-    )
+    left = F.ceil(similarity.percent * size / 100) + F.col("spare")
+    could_link = 100 * left >= similarity.percent * (size + F.col("smallest") - left)
+    members = look_up(postings, open_keys, "key", "node").where(could_link)
+    return members.select("cell", "node", "group", "n_shingles").distinct()
 
 
 class _Tile:
@@ -142,11 +190,12 @@ def _link_tile(texts: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
 
 
-def link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def link_tiles(seats: DataFrame, parts: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links ``a, b`` between groups, enough to connect all that link within a tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
 
     sets = texts.select("node", "n_shingles", "shared", "suffix", "typicality")
-    return seats.join(sets, "node").groupBy("tile").applyInArrow(link, "a bigint, b bigint")
+    tiles = deal(seats.join(sets, "node"), parts).groupBy("part", "tile")
+    return tiles.applyInArrow(link, "a bigint, b bigint")

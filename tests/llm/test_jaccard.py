@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from airtally.llm import shuffling
 from airtally.llm.jaccard import components, join, tiles
 from airtally.llm.jaccard.components import label_components
 from airtally.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
@@ -29,8 +30,9 @@ def awkward_corpus() -> list[tuple]:
 def test_groups_equal_those_from_comparing_every_pair(
     spark, monkeypatch, width, percent, slice_weight
 ):
-    monkeypatch.setattr(tiles, "SLICE_WEIGHT", slice_weight)
+    monkeypatch.setattr(tiles, "MAX_SLICE_WEIGHT", slice_weight)
     monkeypatch.setattr(join, "BLOCK_BYTES", 250_000)
+    monkeypatch.setattr(shuffling, "MAX_TASKS", 2)
     pairs = awkward_corpus()
     found = near_duplicate_groups(documents(spark, pairs), Similarity(width, percent))
     assert tuples(found) == in_order(jaccard_groups(pairs, width, percent))
@@ -62,18 +64,17 @@ def test_a_prefix_grows_while_that_saves_more_than_it_costs():
     assert choose_matches(np.array([1] * 15 + [3] * 9 + [100_000] * 76), 80) == 4
 
 
-def test_a_connected_group_is_not_paired_with_itself(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "SLICE_WEIGHT", 30_000)
+def test_a_connected_group_is_not_paired_with_itself(spark):
     texts = spark.range(5_000, numPartitions=2).selectExpr(
         "id AS node",
         "IF(id < 3, id, 3) AS group",
         "0L AS family",
         "44L AS n_shingles",
-        "array(7L) AS keys",
+        "sequence(1L, 9L) AS keys",
     )
-    seats = tiles.seat_by_keys(texts).toPandas()
+    seats = tiles.Seating(slice_weight=30_000, parts=64).by_keys(texts, Similarity()).toPandas()
     assert len(seats) == 4_997 + 3 * seats["tile"].nunique()
-    assert seats["tile"].value_counts().max() < 150
+    assert seats["part"].value_counts().max() < 150
 
 
 def test_components_of_a_graph_that_spans_many_tasks(spark, monkeypatch):
