@@ -36,12 +36,12 @@ def _groups(linkable: DataFrame, similarity: Similarity) -> DataFrame:
     return label_components(close.union(rest))
 
 
-def _heads(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _heads(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """``doc_id, digest, n_shingles`` per row, and the id and digest of its group's ``head``."""
     texts = documents.select(id_of("doc_id"), text_of().alias("text"))
     texts = texts.withColumn("digest", digest_of(F.col("text")))
     rows = materialize(texts.select("doc_id", "digest", F.octet_length("text").alias("size")))
-    parts = max(parts_for(rows.agg(F.sum(F.col("size") + 64)).first()[0], BLOCK_BYTES), 2)
+    parts = parts_for(rows.agg(F.sum(F.col("size") + 64)).first()[0], block_bytes)
 
     profiles = profile_texts(_distinct_texts(texts, rows, parts), parts, similarity)
     profiles = materialize(profiles.withColumn("node", F.monotonically_increasing_id()))
@@ -59,19 +59,22 @@ def _heads(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return by_row.withColumn("head", head)
 
 
-def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``doc_id, text``.
 
     Words are what stands between ASCII white space, with A-Z in lower case. A text's set is its
     distinct shingles, compared by 64-bit hashes; with too few words, all of them are one shingle.
     ``component_id`` is the smallest id that links reach. No link is missed, and none is estimated.
+    A task needs some twelve times ``block_bytes`` of memory; larger blocks shuffle less.
 
     Exact copies are profiled once, and near copies are not paired once they are connected. A text
     that is null or has no word has an empty set and links with nothing. Rows with a null or
     repeated id are documents like any other; a group without any id has a null ``component_id``.
     Other columns are ignored, and an empty table gives no row.
     """
-    heads = _heads(documents, similarity)
+    heads = _heads(documents, similarity, block_bytes)
     return heads.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"))
 
 
@@ -79,13 +82,15 @@ def _row_key(digest: Column) -> Column:
     return F.struct(id_of("doc_id"), digest.alias("digest")).alias("key")
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns.
 
     The row with the smallest id stays, and one without an id only if no other has one. Of rows
     with the same id and text, any one stays.
     """
     is_head = "doc_id <=> head.doc_id AND digest = head.digest"
-    heads = _heads(documents, similarity).where(is_head).select(_row_key(F.col("digest")))
+    heads = _heads(documents, similarity, block_bytes).where(is_head).select(_row_key(F.col("digest")))
     keyed = documents.select(_row_key(digest_of(text_of())), F.struct("*").alias("row"))
     return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from airtally.llm import shuffling
-from airtally.llm.jaccard import components, join, tiles
+from airtally.llm.jaccard import components, tiles
 from airtally.llm.jaccard.components import label_components
 from airtally.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
 from airtally.llm.jaccard.prefixes import Similarity, choose_matches
@@ -31,10 +31,10 @@ def test_groups_equal_those_from_comparing_every_pair(
     spark, monkeypatch, width, percent, slice_weight
 ):
     monkeypatch.setattr(tiles, "MAX_SLICE_WEIGHT", slice_weight)
-    monkeypatch.setattr(join, "BLOCK_BYTES", 250_000)
     monkeypatch.setattr(shuffling, "MAX_TASKS", 2)
     pairs = awkward_corpus()
-    found = near_duplicate_groups(documents(spark, pairs), Similarity(width, percent))
+    rows, similarity = documents(spark, pairs), Similarity(width, percent)
+    found = near_duplicate_groups(rows, similarity, block_bytes=250_000)
     assert tuples(found) == in_order(jaccard_groups(pairs, width, percent))
 
 
