@@ -17,6 +17,7 @@ VERTICES = 2 * AXES
 BUCKETS = VERTICES**2
 
 _ROUNDS = 3
+_ROUNDING = 1e-5
 _COORDINATES_AT_ONCE = 2**17
 
 
@@ -91,9 +92,13 @@ class HashTables:
     def probe(self, coordinates: np.ndarray, min_affinity: float) -> np.ndarray:
         """The rows in a query's own buckets and in all others with at least this affinity."""
         first, second = coordinates[:, 0], coordinates[:, 1]
-        table, axis = np.nonzero(first + second.max(axis=1, keepdims=True) >= min_affinity)
-        pairs = np.flatnonzero(first[table, axis, None] + second[table] >= min_affinity)
-        near = (table * BUCKETS + axis * VERTICES)[pairs // VERTICES] + pairs % VERTICES
+        best_second = np.argsort(-second, axis=1)
+        shortfalls = -np.take_along_axis(second, best_second, axis=1)
+        reserves = first - (min_affinity - _ROUNDING)
+        partners = np.concatenate([np.searchsorted(*pair) for pair in zip(shortfalls, reserves)])
+        axis = np.arange(first.size)
+        paired = best_second.ravel()[spans(axis - axis % VERTICES, partners)]
+        near = np.repeat(axis * VERTICES, partners) + paired
         probes = np.concatenate([near, self._first_bucket + own_buckets(coordinates)])
         met = np.zeros(self._rows, bool)
         met[self._members[spans(self._starts[probes], self._sizes[probes])]] = True

@@ -25,6 +25,7 @@ SHARD_COMPONENTS = 2**20
 BLOCK_COMPONENTS = 2**18
 
 _FOUND = "query_id bigint, vec_id bigint, score double, affinity float"
+_ROUNDING = 1e-10
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -55,16 +56,18 @@ def _search_shard(
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], hashes.dimensions)
         buckets = flat_bytes(shard["buckets"])[0].view("<u2").reshape(-1, hashes.tables)
         tables, everything = HashTables(buckets), np.arange(len(ids))
+        longest = np.linalg.norm(vectors, axis=1).max()
         asked = _matrix(queries["embedding"], hashes.dimensions)
         rotated = chain.from_iterable(hashes.coordinates(asked))
         for query_id, query, coordinates in zip(queries["vec_id"].to_numpy(), asked, rotated):
             rows = everything if min_affinity is None else tables.probe(coordinates, min_affinity)
             rows = rows[ids[rows] != query_id]
-            # Unlike a matrix product, this rounds alike in every row, so that copies tie.
-            scores = (vectors[rows] * query).sum(axis=1)
             if len(rows) > k:
-                leading = ~(scores < np.partition(scores, -k)[-k])
-                rows, scores = rows[leading], scores[leading]
+                rough = vectors.take(rows, axis=0) @ query
+                margin = _ROUNDING * longest * np.linalg.norm(query)
+                rows = rows[~(rough < np.partition(rough, -k)[-k] - margin)]
+            # Unlike the matrix product, this rounds alike in every row, so that copies tie.
+            scores = (vectors[rows] * query).sum(axis=1)
             best = np.lexsort((ids[rows], -scores))[:k]
             affinity = best_affinity(coordinates, buckets[rows[best]])
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best], affinity))
