@@ -128,17 +128,18 @@ def split_among_sources(hourly: DataFrame, model: SourceModel, keys: Sequence[st
     the proportions that they imply, so the parts always add up to what was measured.
     """
     names, counts = columns(), columns("known")
-    # With a trace of every source in every item, each value has somewhere to go.
-    sources, profiles, item_means = model._replace(profiles=model.profiles + _TINY)
+    sources, profiles, item_means = model
+    # With a trace of every source in every hour and item, each value has somewhere to go.
+    traces = profiles + _TINY**2
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known = batch[names].notna().to_numpy()
-            mix = strengths(batch[names].to_numpy(float) / item_means, profiles - _TINY) + _TINY
-            per_unit = batch[names].fillna(0).to_numpy() / (mix @ profiles)
+            mix = strengths(batch[names].to_numpy(float) / item_means, profiles) + _TINY
+            per_unit = batch[names].fillna(0).to_numpy() / (mix @ traces)
 
             rows = batch[list(keys)].assign(**dict(zip(counts, known.T)))
-            for source, strength, profile in zip(sources, mix.T, profiles):
+            for source, strength, profile in zip(sources, mix.T, traces):
                 rows[names] = per_unit * np.outer(strength, profile)
                 sums = rows.groupby(list(keys), dropna=False, as_index=False).sum()
                 yield sums.assign(source=source)
