@@ -88,33 +88,71 @@ def _transcripts(turns: DataFrame, template: ChatTemplate, assistant: str) -> Da
     sortable = F.struct(
         F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text")
     )
-    gathered = turns.groupBy(id_of("conv_id")).agg(F.collect_list(sortable).alias("turns"))
+    gathered = turns.groupBy(id_of("conv_id")).agg(
+        F.collect_list(sortable).alias("turns"), F.count("*").alias("n_turns")
+    )
     return gathered.withColumn("turns", F.transform(F.sort_array("turns"), render))
 
 
-def _batches(transcripts: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Rows of ``turns`` and the ``lasts``, the turns with which up to a batch of examples end.
-
-    The text of all examples grows with the square of a conversation's length. Batches after the
-    first therefore move to other tasks, each with only the turns that it needs.
-    """
+def _example_ends(keep_unanswered: bool) -> Column:
+    """The places in ``turns`` with which an example ends."""
 
-    def last_of_example(turn: Column, at: Column) -> Column:
-        unanswered_end = F.lit(keep_unanswered) & (at == F.col("final"))
+    def ends_here(turn: Column, at: Column) -> Column:
+        unanswered_end = F.lit(keep_unanswered) & (at == F.size("turns") - 1)
         return F.when(turn.reply_length.isNotNull() | unanswered_end, at)
 
-    ended = transcripts.withColumn("final", F.size("turns") - 1).withColumn(
-        "lasts", F.array_compact(F.transform("turns", last_of_example))
+    return F.array_compact(F.transform("turns", ends_here))
+
+
+def _in_batches(transcripts: DataFrame) -> DataFrame:
+    """Move each batch of a conversation's examples to some task, with the turns that it needs."""
+    firsts = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_BATCH))
+    return (
+        transcripts.withColumn("first", F.explode(firsts))
+        .withColumn("ends", F.slice("ends", F.col("first") + 1, EXAMPLES_PER_BATCH))
+        .withColumn("turns", F.slice("turns", 1, F.element_at("ends", -1) + 1))
+        .repartition("conv_id", "first")
     )
-    firsts = F.sequence(
-        F.lit(0), F.greatest(F.size("lasts") - 1, F.lit(0)), F.lit(EXAMPLES_PER_BATCH)
+
+
+def _examples(batches: DataFrame, template: ChatTemplate) -> DataFrame:
+    """An example for each of the ``ends``, numbered from ``first``."""
+    last = F.col("last")
+    examples = batches.select("*", F.posexplode("ends").alias("place", "last")).select(
+        "conv_id",
+        (F.col("first") + F.col("place")).alias("example"),
+        F.concat_ws("", F.slice("turns", 1, last + 1).text).alias("text"),
+        F.coalesce(F.col("turns")[last].reply_length, F.lit(0)).alias("reply_length"),
+        (last == F.col("n_turns") - 1).alias("is_whole"),
+    )
+    return examples.withColumn("loss_end", F.length("text") - len(template.closing)).select(
+        "conv_id",
+        "example",
+        "text",
+        (F.col("loss_end") - F.col("reply_length")).alias("loss_start"),
+        "loss_end",
+        "is_whole",
     )
-    batches = ended.withColumn("first", F.explode(firsts)).withColumn(
-        "lasts", F.slice("lasts", F.col("first") + 1, EXAMPLES_PER_BATCH)
+
+
+def expand_by_length(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    assistant: str = "assistant",
+    keep_unanswered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``expand_conversations``, apart for short conversations and for long ones.
+
+    The examples of a short conversation stay together, so work per conversation needs no further
+    shuffle. Those of a long one, whose text grows with the square of its length, are spread out.
+    """
+    transcripts = _transcripts(turns, template, assistant).withColumns(
+        {"ends": _example_ends(keep_unanswered), "first": F.lit(0)}
     )
-    needed = F.slice("turns", 1, F.element_at("lasts", -1) + 1)
-    later = batches.where("first > 0").withColumn("turns", needed).repartition("conv_id", "first")
-    return batches.where("first = 0").unionByName(later)
+    is_short = F.col("n_turns") <= EXAMPLES_PER_BATCH
+    short, long = transcripts.where(is_short), _in_batches(transcripts.where(~is_short))
+    return _examples(short, template), _examples(long, template)
 
 
 def expand_conversations(
@@ -136,23 +174,10 @@ def expand_conversations(
     Repeated rows all count, and rows without an id form one conversation. Other columns are
     ignored, and an empty table gives no example.
     """
-    batches = _batches(_transcripts(turns, template, assistant), keep_unanswered)
-    last = F.col("last")
-    examples = batches.select("*", F.posexplode("lasts").alias("place", "last")).select(
-        "conv_id",
-        (F.col("first") + F.col("place")).alias("example"),
-        F.concat_ws("", F.slice("turns", 1, last + 1).text).alias("text"),
-        F.coalesce(F.col("turns")[last].reply_length, F.lit(0)).alias("reply_length"),
-        (last == F.col("final")).alias("is_whole"),
-    )
-    return examples.withColumn("loss_end", F.length("text") - len(template.closing)).select(
-        "conv_id",
-        "example",
-        "text",
-        (F.col("loss_end") - F.col("reply_length")).alias("loss_start"),
-        "loss_end",
-        "is_whole",
+    short, long = expand_by_length(
+        turns, template, assistant=assistant, keep_unanswered=keep_unanswered
     )
+    return short.union(long)
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
