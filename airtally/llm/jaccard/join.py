@@ -8,6 +8,7 @@ from airtally.llm.jaccard.components import label_components
 from airtally.llm.jaccard.prefixes import Similarity, profile_texts
 from airtally.llm.jaccard.tiles import Seating, link_tiles
 from airtally.llm.shuffling import deal_with_notes, hashed_part, look_up, parts_for
+from airtally.operators.joins import as_lookup
 from airtally.sources.folders import materialize
 
 BLOCK_BYTES = 12 * 2**20
@@ -88,9 +89,18 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``, with all its columns.
 
     The row with the smallest id stays, and one without an id only if no other has one. Of rows
-    with the same id and text, any one stays.
+    with the same id and text, any one stays. Only the rows that go are looked up, so the text is
+    not shuffled again while they are few enough to be broadcast.
     """
-    is_head = "doc_id <=> head.doc_id AND digest = head.digest"
-    heads = _heads(documents, similarity, block_bytes).where(is_head).select(_row_key(F.col("digest")))
+    is_head = F.expr("any(doc_id <=> head.doc_id AND digest = head.digest) AS is_head")
+    by_key = _heads(documents, similarity, block_bytes).groupBy(_row_key(F.col("digest")))
+    tally = by_key.agg(is_head, F.count("*").alias("rows"))
+    surplus = materialize(tally.where("rows > 1 OR NOT is_head"))
+
     keyed = documents.select(_row_key(digest_of(text_of())), F.struct("*").alias("row"))
-    return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = keyed.join(as_lookup(surplus.select("key")), "key", "left_anti")
+    repeated_heads = surplus.where("is_head").select("key")
+    if repeated := repeated_heads.count():
+        repeats = keyed.join(as_lookup(repeated_heads, repeated), "key", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("row.*")
