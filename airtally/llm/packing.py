@@ -19,6 +19,8 @@ SEQUENCES = (
     "doc_id: bigint, piece: int, start: bigint, length: bigint, offset: bigint>>"
 )
 _SEQUENCES_AT_ONCE = 256
+# A task holds a whole pool, which leaves less room for remembered words.
+_MEMO_BYTES = 7 * 2**20
 
 
 class _Unpacked:
@@ -142,13 +144,14 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    encoder = shared_encoder(documents.sparkSession, tokenizer_file)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file, _MEMO_BYTES)
     texts = documents.select(id_of("doc_id"), text_of().alias("text"))
     parts = parts_for(texts.agg(F.sum(F.octet_length("text") + 1)).first()[0], pool_bytes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = 0
         for pool in text_groups(batches, 2 * pool_bytes):
+            pa.default_memory_pool().release_unused()
             first_id = (pool["part"][0].as_py() << 32) + made
             ids, offsets = encoder().encode(pool["text"], end_id)
             doc_ids = pool["doc_id"].combine_chunks()

@@ -21,7 +21,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MEMO_BYTES = 24 * 2**20
 TEXT_BYTES_AT_ONCE = 2 * 2**20
 
-_SLOT_BITS = 23
 _IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 # False for every byte with which a white-space character can start in UTF-8.
 _IS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
@@ -59,10 +58,10 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Texts are cut where the tokenizer would cut them anyway; where no cut is known to be safe, the
-    piece is the whole text. The ids of up to ``MEMO_BYTES`` of pieces are remembered.
+    piece is the whole text. The ids of up to ``memo_bytes`` of pieces are remembered.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
         settings = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -70,6 +69,7 @@ class Encoder:
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self._cuts_words = _keeps_words_apart(settings)
         self._added = [token["content"] for token in settings.get("added_tokens", [])]
+        self._memo_bytes, self._slot_bits = memo_bytes, (memo_bytes // 4 + 1).bit_length()
         self._forget()
 
     def encode(
@@ -111,16 +111,16 @@ class Encoder:
 
     def _forget(self) -> None:
         """Start a memo that holds only the empty piece, at which all hash slots point."""
-        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._slots = np.zeros(2**self._slot_bits, np.int32)
         self._text, self._text_offsets = array("B"), array("i", [0, 0])
         self._ids, self._id_offsets = array("I"), array("i", [0, 0])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces. What a hash slot points at is compared, never trusted."""
-        if len(self._text) > MEMO_BYTES:
+        if len(self._text) > self._memo_bytes:
             self._forget()
         data, offsets = flat_bytes(distinct)
-        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) >> (64 - _SLOT_BITS)
+        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) >> (64 - self._slot_bits)
         places, known = self._slots[slots], len(self._text_offsets) - 1
         buffers = map(pa.py_buffer, (self._text_offsets, self._text))
         remembered = pa.StringArray.from_buffers(known, *buffers).take(places)
@@ -149,7 +149,9 @@ class Encoder:
         self._text.frombytes(data)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_file: str | None = None, memo_bytes: int = MEMO_BYTES
+) -> Callable[[], Encoder]:
     """Broadcast a tokenizer file, and return a function that gives tasks their worker's encoder.
 
     The default file is ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
@@ -161,7 +163,7 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Ca
         # A worker keeps its copy of a broadcast from task to task, and with it the memo.
         own = shared.value
         if "encoder" not in own:
-            own["encoder"] = Encoder(own["definition"])
+            own["encoder"] = Encoder(own["definition"], memo_bytes)
         return own["encoder"]
 
     return encoder

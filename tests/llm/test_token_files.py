@@ -19,8 +19,8 @@ from tests.llm.building import ODD_TEXTS, documents, prose
 AWKWARD_BITS = [*" \n\t\x1c'sStl.1é \u0085  \u3000中\U0001f600", "'ll", "<|endoftext|>"]
 
 
-def encoder_of(name: str) -> Encoder:
-    return Encoder(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+def encoder_of(name: str, **options) -> Encoder:
+    return Encoder(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), **options)
 
 
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
@@ -41,8 +41,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert np.array_equal(encoder.count(pa.array(texts), 0), np.bincount(np.concatenate(expected)))
 
 
-def test_a_full_memo_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 2_000)
+def test_a_full_memo_changes_nothing(monkeypatch):
+    encoder = encoder_of("byte_bpe_50k.json", memo_bytes=2_000)
     monkeypatch.setattr(tokenizing, "TEXT_BYTES_AT_ONCE", 1_000)
     texts = [prose(n % 7, 150) for n in range(30)]
     assert encoded(encoder, texts) == [token_ids(text) for text in texts]
