@@ -108,7 +108,8 @@ def _in_batches(transcripts: DataFrame) -> DataFrame:
     """Move each batch of a conversation's examples to some task, with the turns that it needs."""
     firsts = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_BATCH))
     return (
-        transcripts.withColumn("first", F.explode(firsts))
+        transcripts.where(F.size("ends") > 0)
+        .withColumn("first", F.explode(firsts))
         .withColumn("ends", F.slice("ends", F.col("first") + 1, EXAMPLES_PER_BATCH))
         .withColumn("turns", F.slice("turns", 1, F.element_at("ends", -1) + 1))
         .repartition("conv_id", "first")
@@ -172,7 +173,7 @@ def expand_conversations(
     Nothing is truncated. A conversation must fit into one Spark value, as its last example must.
     Null roles and texts are empty, null turn numbers come last, and ties go by role and text.
     Repeated rows all count, and rows without an id form one conversation. Other columns are
-    ignored, and an empty table gives no example.
+    ignored. An empty table gives no example, nor by default does a conversation without a reply.
     """
     short, long = expand_by_length(
         turns, template, assistant=assistant, keep_unanswered=keep_unanswered

@@ -64,3 +64,10 @@ def test_control_strings_that_cannot_be_escaped_are_refused(controls):
 
 def test_no_turns(spark):
     assert audit_examples(expand_conversations(table(spark, "conversations", []))).count() == 0
+
+
+def test_a_long_conversation_without_a_reply_gives_no_trainable_example(spark):
+    turns = table(spark, "conversations", [(1, turn, "user", "anyone?") for turn in range(100)])
+    assert tuples(expand_conversations(turns)) == []
+    (whole,) = expand_conversations(turns, keep_unanswered=True).collect()
+    assert whole.is_whole and whole.loss_start == whole.loss_end
