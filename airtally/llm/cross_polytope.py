@@ -85,9 +85,9 @@ class HashTables:
     def __init__(self, buckets: np.ndarray):
         self._rows, tables = buckets.shape
         self._first_bucket = BUCKETS * np.arange(tables)
-        self._members = np.argsort(buckets.T, axis=1, kind="stable").ravel()
-        self._sizes = np.bincount((buckets + self._first_bucket).ravel(), None, tables * BUCKETS)
-        self._starts = offsets_of(self._sizes)
+        self._members = np.argsort(buckets.T, axis=1, kind="stable").ravel().astype(np.int32)
+        sizes = np.bincount((buckets + self._first_bucket).ravel(), None, tables * BUCKETS)
+        self._starts = offsets_of(sizes).astype(np.int32)
 
     def probe(self, coordinates: np.ndarray, min_affinity: float) -> np.ndarray:
         """The rows in a query's own buckets and in all others with at least this affinity."""
@@ -96,10 +96,10 @@ class HashTables:
         shortfalls = -np.take_along_axis(second, best_second, axis=1)
         reserves = first - (min_affinity - _ROUNDING)
         partners = np.concatenate([np.searchsorted(*pair) for pair in zip(shortfalls, reserves)])
-        axis = np.arange(first.size)
-        paired = best_second.ravel()[spans(axis - axis % VERTICES, partners)]
-        near = np.repeat(axis * VERTICES, partners) + paired
+        axis = np.flatnonzero(partners)
+        paired = best_second.take(spans(axis - axis % VERTICES, partners[axis]))
+        near = np.repeat(axis * VERTICES, partners[axis]) + paired
         probes = np.concatenate([near, self._first_bucket + own_buckets(coordinates)])
-        met = np.zeros(self._rows, bool)
-        met[self._members[spans(self._starts[probes], self._sizes[probes])]] = True
+        starts, met = self._starts.take(probes), np.zeros(self._rows, bool)
+        met[self._members.take(spans(starts, self._starts.take(probes + 1) - starts))] = True
         return np.flatnonzero(met)

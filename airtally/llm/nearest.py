@@ -25,7 +25,7 @@ SHARD_COMPONENTS = 2**20
 BLOCK_COMPONENTS = 2**18
 
 _FOUND = "query_id bigint, vec_id bigint, score double, affinity float"
-_ROUNDING = 1e-10
+_SINGLE_ROUNDING = float(np.finfo(np.float32).eps)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -47,30 +47,51 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
     return matrix
 
 
+class _Scorer:
+    """Finds the best of some vectors exactly, after a first look in single precision."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors = ids, vectors
+        self._coarse = (vectors / np.linalg.norm(vectors, axis=1).max()).astype(np.float32)
+        # Twice what rounding can add to the gap between two products of vectors of length one.
+        self._margin = 2 * (vectors.shape[1] + 2) * _SINGLE_ROUNDING
+
+    def best(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest of ``rows`` and their scores."""
+        if len(rows) > k:
+            direction = (query / np.linalg.norm(query)).astype(np.float32)
+            rough = self._coarse.take(rows, axis=0) @ direction
+            rows = rows[~(rough < np.partition(rough, -k)[-k] - self._margin)]
+        # Unlike the matrix product, this rounds alike in every row, so that copies tie.
+        scores = (self._vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((self._ids[rows], -scores))[:k]
+        return rows[best], scores[best]
+
+
 def _search_shard(
     shard: pa.Table, queries: pa.Table, hashes: CrossPolytopes, k: int, min_affinity: float | None
 ) -> pa.Table:
-    """The ``k`` best candidates of each query. Without ``min_affinity`` every row is one."""
+    """The ``k`` best candidates of each query, with an ``affinity`` at which probing meets them.
+
+    Without ``min_affinity`` every row is a candidate, and ``affinity`` is the highest such value.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.float32))]
     if len(shard) and len(queries):
-        ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], hashes.dimensions)
+        ids = shard["vec_id"].to_numpy()
+        scorer = _Scorer(ids, _matrix(shard["embedding"], hashes.dimensions))
         buckets = flat_bytes(shard["buckets"])[0].view("<u2").reshape(-1, hashes.tables)
-        tables, everything = HashTables(buckets), np.arange(len(ids))
-        longest = np.linalg.norm(vectors, axis=1).max()
+        tables = HashTables(buckets)
         asked = _matrix(queries["embedding"], hashes.dimensions)
         rotated = chain.from_iterable(hashes.coordinates(asked))
         for query_id, query, coordinates in zip(queries["vec_id"].to_numpy(), asked, rotated):
-            rows = everything if min_affinity is None else tables.probe(coordinates, min_affinity)
-            rows = rows[ids[rows] != query_id]
-            if len(rows) > k:
-                rough = vectors.take(rows, axis=0) @ query
-                margin = _ROUNDING * longest * np.linalg.norm(query)
-                rows = rows[~(rough < np.partition(rough, -k)[-k] - margin)]
-            # Unlike the matrix product, this rounds alike in every row, so that copies tie.
-            scores = (vectors[rows] * query).sum(axis=1)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            affinity = best_affinity(coordinates, buckets[rows[best]])
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best], affinity))
+            if min_affinity is None:
+                rows, scores = scorer.best(np.flatnonzero(ids != query_id), query, k)
+                affinity = best_affinity(coordinates, buckets[rows])
+            else:
+                met = tables.probe(coordinates, min_affinity)
+                rows, scores = scorer.best(met[ids[met] != query_id], query, k)
+                affinity = np.full(len(rows), min_affinity, np.float32)
+            found.append((np.full(len(rows), query_id), ids[rows], scores, affinity))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, ["query_id", "vec_id", "score", "affinity"])
 

@@ -58,3 +58,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_appear(spark):
 def test_no_vectors(spark):
     rows = table(spark, "embeddings", [])
     assert VectorIndex.build(rows).search(rows, 5).count() == 0
+
+
+@pytest.mark.parametrize("size", [1e-30, 1.0, 1e30])
+def test_vectors_that_single_precision_cannot_tell_apart_are_ranked_exactly(size):
+    chance = np.random.default_rng(2)
+    vectors = size * (chance.normal(size=48) + 1e-7 * chance.normal(size=(500, 48)))
+    query, ids = size * chance.normal(size=48), np.arange(500)
+    rows, _ = nearest._Scorer(ids, vectors).best(ids, query, 20)
+    assert rows.tolist() == np.argsort(-(vectors * query).sum(axis=1))[:20].tolist()
