@@ -4,7 +4,7 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,9 +21,14 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MEMO_BYTES = 24 * 2**20
 TEXT_BYTES_AT_ONCE = 2 * 2**20
 
-_IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
-# False for every byte with which a white-space character can start in UTF-8.
-_IS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+# A byte is visible if no white-space character can start with it in UTF-8.
+_LETTER, _OTHER_ASCII, _BLANK, _VISIBLE = 1, 2, 4, 8
+_TRAITS = bytes(
+    (_LETTER if chr(byte) in string.ascii_letters else _OTHER_ASCII * (byte < 0x80))
+    | _BLANK * (byte in b" \t\n\r")
+    | _VISIBLE * (byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3")
+    for byte in range(256)
+)
 # Letters up to the Cyrillic block, on which all versions of Unicode in use agree.
 _PLAIN_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
 # A byte-level model spells printable bytes as themselves, and the others from U+0100 upwards.
@@ -39,18 +44,27 @@ def _keeps_words_apart(settings: dict) -> bool:
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split.get("add_prefix_space")
+        and not any(token.get("rstrip") for token in settings.get("added_tokens", []))
     )
 
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """For each two adjacent bytes, whether the byte-level split is sure to part them.
+def _word_boundaries(data: np.ndarray, offsets: np.ndarray, added: Sequence[str]) -> np.ndarray:
+    """For each two adjacent bytes of some texts, whether the tokenizer is sure to part them.
 
-    It does so between a letter and other ASCII, and before a space that leads a word.
+    It does so between a letter and other ASCII, and before the last blank ahead of a word. Unless
+    that blank is a space, it does so after it too. Bytes of ``added`` tokens cause no cut.
     """
-    letter = np.frombuffer(data.tobytes().translate(_IS_LETTER), bool)
-    visible = np.frombuffer(data.tobytes().translate(_IS_VISIBLE), bool)
-    parted = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    parted[:-1] |= (data[1:-1] == ord(" ")) & visible[2:]
+    raw = bytearray(data)
+    traits = np.frombuffer(raw.translate(_TRAITS), np.uint8)
+    for token in map(str.encode, added):
+        at = -1
+        while (at := raw.find(token, at + 1)) >= 0:
+            traits[at : at + len(token)] = 0
+    traits[offsets[offsets < len(data)]] &= ~np.uint8(_VISIBLE)
+    parted = (traits[:-1] & _LETTER > 0) & (traits[1:] & _OTHER_ASCII > 0)
+    leads_word = (traits[1:-1] & _BLANK > 0) & (traits[2:] & _VISIBLE > 0)
+    parted[:-1] |= leads_word
+    parted[1:] |= leads_word & (data[1:-1] != ord(" "))
     return parted
 
 
@@ -99,11 +113,7 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
-            cut[1:-1] = _word_boundaries(data)
-            raw = data.tobytes()
-            for token in (token for token in self._added if token.encode() in raw):
-                for row in np.flatnonzero(pc.match_substring(texts, token)):
-                    cut[offsets[row] : offsets[row + 1]] = False
+            cut[1:-1] = _word_boundaries(data, offsets, self._added)
         cut[offsets] = True
         edges = np.flatnonzero(cut).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))

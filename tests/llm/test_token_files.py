@@ -16,7 +16,7 @@ from airtally.llm.tokenizing import Encoder
 from tests.llm.brute_force import token_ids
 from tests.llm.building import ODD_TEXTS, documents, prose
 
-AWKWARD_BITS = [*" \n\t\x1c'sStl.1é \u0085  \u3000中\U0001f600", "'ll", "<|endoftext|>"]
+AWKWARD_BITS = [*" \n\r\t\x1c'sStl.1é \u0085  \u3000中\U0001f600", "\n\n", "'ll", "<|endoftext|>"]
 
 
 def encoder_of(name: str, **options) -> Encoder:
@@ -41,6 +41,25 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert np.array_equal(encoder.count(pa.array(texts), 0), np.bincount(np.concatenate(expected)))
 
 
+@pytest.mark.parametrize("unit", ["12,5\n", "7\t8\r\n", "中文。\n\n", "some words <|endoftext|>\n\n"])
+def test_a_long_text_reaches_the_tokenizer_in_short_pieces(monkeypatch, unit):
+    encoder, asked = encoder_of("byte_bpe_50k.json"), []
+    learn = encoder._learn
+
+    def note_and_learn(pieces):
+        asked.extend(pieces.to_pylist())
+        learn(pieces)
+
+    monkeypatch.setattr(encoder, "_learn", note_and_learn)
+    assert encoded(encoder, [unit * 2_000]) == [token_ids(unit * 2_000)]
+    assert sum(map(len, asked)) < 100
+
+
+def test_blanks_at_the_end_of_a_text_do_not_lead_the_next_text(encoder):
+    texts = ["a\n\n", "b\n\n", "", "c\n\n<|endoftext|>\n\nd"]
+    assert encoded(encoder, texts) == [token_ids(text) for text in texts]
+
+
 def test_a_full_memo_changes_nothing(monkeypatch):
     encoder = encoder_of("byte_bpe_50k.json", memo_bytes=2_000)
     monkeypatch.setattr(tokenizing, "TEXT_BYTES_AT_ONCE", 1_000)
