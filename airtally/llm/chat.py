@@ -136,12 +136,8 @@ def _examples(batches: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def expand_by_length(
-    turns: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    *,
-    assistant: str = "assistant",
-    keep_unanswered: bool = False,
+def _expand_by_length(
+    turns: DataFrame, template: ChatTemplate, assistant: str, keep_unanswered: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of ``expand_conversations``, apart for short conversations and for long ones.
 
@@ -175,9 +171,7 @@ def expand_conversations(
     Repeated rows all count, and rows without an id form one conversation. Other columns are
     ignored. An empty table gives no example, nor by default does a conversation without a reply.
     """
-    short, long = expand_by_length(
-        turns, template, assistant=assistant, keep_unanswered=keep_unanswered
-    )
+    short, long = _expand_by_length(turns, template, assistant, keep_unanswered)
     return short.union(long)
 
 
@@ -216,3 +210,14 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         "formatted_chars",
         "n_examples",
     )
+
+
+def audit_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, assistant: str = "assistant"
+) -> DataFrame:
+    """Expand every conversation, answered or not, and read it back with ``audit_examples``.
+
+    Short and long conversations are read apart, so that only the long ones are shuffled again.
+    """
+    short, long = _expand_by_length(turns, template, assistant, keep_unanswered=True)
+    return audit_examples(short, template).union(audit_examples(long, template))

@@ -7,6 +7,7 @@ Those that store files also take an ``output`` folder; without one they use a ne
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.llm.chat import expand_conversations
 from airtally.llm.decontamination import contamination_report, find_leaks
 from airtally.llm.importance import resample
 from airtally.llm.jaccard.join import near_duplicate_groups
@@ -49,6 +50,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(documents, leaks)
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a training example, with its loss mask, of every reply in all conversations."""
+    return expand_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

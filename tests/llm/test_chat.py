@@ -4,7 +4,12 @@ import random
 
 import pytest
 
-from airtally.llm.chat import ChatTemplate, audit_examples, expand_conversations
+from airtally.llm.chat import (
+    ChatTemplate,
+    audit_conversations,
+    audit_examples,
+    expand_conversations,
+)
 from tests.llm.brute_force import conversation_digests
 from tests.llm.building import ODD_TEXTS, in_order, plan_of, table, tuples
 
@@ -62,6 +67,12 @@ def test_control_strings_that_cannot_be_escaped_are_refused(controls):
         ChatTemplate(*controls.split())
 
 
+def test_short_long_and_unanswered_conversations_are_audited_alike(spark):
+    turns = [(size, n, ("user", "assistant")[n % 2], "hi") for size in (1, 99) for n in range(size)]
+    audit = audit_conversations(table(spark, "conversations", turns))
+    assert tuples(audit, *DIGESTS) == in_order(conversation_digests(turns))
+
+
 def test_no_turns(spark):
     assert audit_examples(expand_conversations(table(spark, "conversations", []))).count() == 0
 

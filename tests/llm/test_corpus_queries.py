@@ -104,3 +104,8 @@ def test_the_command_line_stores_rows_and_files(tiny_dir, tmp_path):
     main(["warc_round_trip", "--data", tiny_dir, "--output", str(tmp_path)])
     listed = set(pq.read_table(tmp_path / "result")["file"].to_pylist())
     assert listed == {path.name for path in tmp_path.glob("files/*.warc.gz")} != set()
+
+
+def test_every_reply_becomes_an_example(spark, tiny_dir):
+    replies = spark.read.parquet(f"{tiny_dir}/conversations.parquet").where("role = 'assistant'")
+    assert queries.chat_examples(spark, tiny_dir).count() == replies.count() > 0
