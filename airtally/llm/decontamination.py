@@ -13,8 +13,8 @@ from airtally.llm.arrays import flat_bytes, offsets_of, spans, text_slices
 from airtally.llm.columns import id_of, text_of
 from airtally.llm.edit_search import PieceIndex
 from airtally.llm.shuffling import hashed_part, parts_for
+from airtally.llm.shuffling import as_key_set
 from airtally.llm.words import LETTERS_AND_DIGITS, fold, hash_words
-from airtally.operators.joins import as_lookup
 from airtally.sources.folders import materialize
 
 LEAKS = (
@@ -125,5 +125,5 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, in which no leak was found."""
-    leaked = as_lookup(leaks.select(F.struct("doc_id", "text_hash").alias("row")).distinct())
+    leaked = as_key_set(leaks.select(F.struct("doc_id", "text_hash").alias("row")).distinct())
     return documents.join(leaked, _row_key(documents) == leaked["row"], "left_anti")

@@ -7,8 +7,14 @@ from airtally.llm.columns import digest_of, id_of, text_of
 from airtally.llm.jaccard.components import label_components
 from airtally.llm.jaccard.prefixes import Similarity, profile_texts
 from airtally.llm.jaccard.tiles import Seating, link_tiles
-from airtally.llm.shuffling import deal_with_notes, hashed_part, look_up, parts_for
-from airtally.operators.joins import as_lookup
+from airtally.llm.shuffling import (
+    as_key_set,
+    deal_with_notes,
+    hashed_part,
+    look_up,
+    never_broadcast,
+    parts_for,
+)
 from airtally.sources.folders import materialize
 
 BLOCK_BYTES = 12 * 2**20
@@ -31,7 +37,7 @@ def _groups(linkable: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(link_tiles(seats, seating.parts, linkable, similarity).hint("rebalance"))
 
     close = link(seating.by_family(linkable))
-    grouped = linkable.drop("shared").join(label_components(close), "node", "left")
+    grouped = linkable.drop("shared").join(never_broadcast(label_components(close)), "node", "left")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")))
     rest = link(seating.by_keys(grouped, similarity))
     return label_components(close.union(rest))
@@ -49,10 +55,10 @@ def _heads(documents: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     groups = _groups(profiles.where("family IS NOT NULL"), similarity)
 
     itself = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "digest")
-    members = profiles.select("node", itself.alias("head")).join(groups, "node")
+    members = profiles.select("node", itself.alias("head")).join(never_broadcast(groups), "node")
     firsts = members.groupBy("group").agg(F.min("head").alias("head"))
     heads = look_up(groups, firsts, "group", "node")
-    by_text = profiles.join(heads, "node", "left").select(
+    by_text = profiles.join(never_broadcast(heads), "node", "left").select(
         "digest", "n_shingles", F.coalesce("head", itself).alias("head")
     )
     by_row = look_up(rows.drop("size"), by_text, "digest", "doc_id")
@@ -98,9 +104,9 @@ def drop_near_duplicates(
     surplus = materialize(tally.where("rows > 1 OR NOT is_head"))
 
     keyed = documents.select(_row_key(digest_of(text_of())), F.struct("*").alias("row"))
-    kept = keyed.join(as_lookup(surplus.select("key")), "key", "left_anti")
+    kept = keyed.join(as_key_set(surplus.select("key")), "key", "left_anti")
     repeated_heads = surplus.where("is_head").select("key")
-    if repeated := repeated_heads.count():
-        repeats = keyed.join(as_lookup(repeated_heads, repeated), "key", "left_semi")
+    if not repeated_heads.isEmpty():
+        repeats = keyed.join(as_key_set(repeated_heads), "key", "left_semi")
         kept = kept.union(repeats.dropDuplicates(["key"]))
     return kept.select("row.*")

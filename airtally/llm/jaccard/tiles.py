@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import flat_bytes, offsets_of, spans
 from airtally.llm.jaccard.prefixes import Similarity
-from airtally.llm.shuffling import deal, hashed_part, look_up, parts_for
+from airtally.llm.shuffling import deal, hashed_part, look_up, never_broadcast, parts_for
 from airtally.sources.folders import materialize
 
 # A text weighs its shingles plus a constant, so that weight also bounds the texts in a slice.
@@ -197,5 +197,5 @@ def link_tiles(seats: DataFrame, parts: int, texts: DataFrame, similarity: Simil
         return _link_tile(tile, similarity)
 
     sets = texts.select("node", "n_shingles", "shared", "suffix", "typicality")
-    tiles = deal(seats.join(sets, "node"), parts).groupBy("part", "tile")
+    tiles = deal(seats.join(never_broadcast(sets), "node"), parts).groupBy("part", "tile")
     return tiles.applyInArrow(link, "a bigint, b bigint")

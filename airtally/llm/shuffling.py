@@ -13,6 +13,8 @@ MAX_TASKS = 2**17
 ENOUGH_RANGES, RANGE_GROWTH = 2**10, 64
 MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 32
+# An id with a digest takes some 200 bytes in a hash table, so this many are about 20 MB.
+BROADCAST_KEYS = 100_000
 
 
 def parts_for(total: int | None, each: int) -> int:
@@ -47,6 +49,25 @@ def deal_with_notes(
     return ordered.where("is_row").drop("is_row")
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Make the next join with this table shuffle both of its sides.
+
+    The planner judges a side by the size of its files. Ids compress so well, and exploded arrays
+    add so many rows, that a table which looks small can take fifty times as much as a broadcast.
+    """
+    return table.hint("merge")
+
+
+def as_key_set(keys: DataFrame) -> DataFrame:
+    """Prepare distinct keys for a semi or anti join that picks from wide rows.
+
+    Up to ``BROADCAST_KEYS`` are broadcast. For more, the rows are shuffled, but not sorted.
+    """
+    if keys.count() <= BROADCAST_KEYS:
+        return F.broadcast(keys)
+    return keys.hint("rebalance").hint("shuffle_hash")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -57,8 +78,8 @@ def look_up(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", hashed_part(parts_for(partitions, 2), spread_by))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    copies = salted.select(key, "salt").distinct().join(never_broadcast(table), key)
+    return salted.join(never_broadcast(copies), [key, "salt"], how).drop("salt")
 
 
 @dataclass(frozen=True)

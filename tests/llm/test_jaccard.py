@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from airtally.llm import shuffling
-from airtally.llm.jaccard import components, tiles
+from airtally.llm.jaccard import components, join, tiles
 from airtally.llm.jaccard.components import label_components
 from airtally.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
 from airtally.llm.jaccard.prefixes import Similarity, choose_matches
+from airtally.sources.folders import materialize
 from tests.llm.brute_force import jaccard_groups
 from tests.llm.building import ODD_TEXTS, documents, edited, in_order, prose, tuples, words
 
@@ -54,6 +55,22 @@ def test_the_smallest_id_of_each_group_stays_and_the_threshold_is_inclusive(spar
     assert tuples(kept) == tuples(documents(spark, staying))
 
 
+def test_nothing_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch, capsys):
+    def explain_and_store(table):
+        table.explain()
+        return materialize(table)
+
+    for module in (components, join, tiles):
+        monkeypatch.setattr(module, "materialize", explain_and_store)
+    monkeypatch.setattr(shuffling, "BROADCAST_KEYS", 0)
+    staying = [(n, prose(n, 100)) for n in range(3)]
+    going = [staying[0], *((n + 10, f"{text} more") for n, text in staying)]
+    kept = explain_and_store(drop_near_duplicates(documents(spark, going + staying)))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert tuples(kept) == tuples(documents(spark, staying))
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
