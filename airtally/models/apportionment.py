@@ -6,18 +6,18 @@ how the error depends on the profiles. Only those sums come back, for a damped G
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import permutations
+from itertools import chain, permutations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_number
 from airtally.items import ITEMS, columns
 from airtally.models.convergence import report_limit
-from airtally.models.mixing import error_terms, strengths
+from airtally.models.mixing import as_readings, error_terms, in_chunks, in_like_blocks, strengths
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import aggregate_by_item
 from airtally.operators.timeline import hourly_values
@@ -35,6 +35,13 @@ MARKERS = {
 _VOLUME_WEIGHT = 0.0003
 _TINY = 1e-9
 
+# Packed values hardly compress, and a reader holds a whole row group of them.
+_PACKED_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 2**23,
+}
+
 
 class SourceModel(NamedTuple):
     """Named source ``profiles`` over the items, in multiples of each item's network mean."""
@@ -44,23 +51,44 @@ class SourceModel(NamedTuple):
     item_means: np.ndarray
 
 
-def _score(relative: DataFrame, profiles: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _pack(relative: DataFrame) -> DataFrame:
+    """Store all hours, weighted, in blocks that reach a pass without any work per row.
+
+    An hour's squared error is divided by its total, so that spikes do not rule the fit.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            readings = as_readings(chunk)
+            totals = np.nansum(readings, axis=1, keepdims=True) + _TINY
+            blocks = [
+                {"total": totals[rows].sum(), "pattern": pattern, "block": block.tobytes()}
+                for rows, pattern, block in in_like_blocks(readings / np.sqrt(totals))
+            ]
+            yield pa.RecordBatch.from_pylist(blocks)
+
+    packed = relative.mapInArrow(pack, "total double, pattern bigint, block binary")
+    return materialize(packed, **_PACKED_FILES)
+
+
+def _score(packed: DataFrame, profiles: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The cost of some profiles over all hours, with its gradient and curvature.
 
-    An hour's squared error is divided by its total, so that spikes do not rule the fit. Any
-    profiles wide enough to enclose the data explain it equally well; a small penalty on the volume
-    that they span picks the tightest (Leplat, Gillis and Ang, 2020).
+    Any profiles wide enough to enclose the data explain it equally well; a small penalty on the
+    volume that they span picks the tightest (Leplat, Gillis and Ang, 2020).
     """
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            readings = batch.to_numpy(float)
-            totals = np.nansum(readings, axis=1, keepdims=True) + _TINY
-            terms = [totals.sum(), *error_terms(readings / np.sqrt(totals), profiles)]
-            yield pd.DataFrame({"place": range(len(terms)), "term": terms})
+            values = (
+                np.frombuffer(block.as_buffer()).reshape(len(ITEMS), -1) for block in batch["block"]
+            )
+            terms = error_terms(zip(batch["pattern"].to_pylist(), values), profiles)
+            terms = np.append(batch["total"].to_numpy().sum(), terms)
+            yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
 
     size = profiles.size
-    sums = relative.mapInPandas(add_up, "place int, term double").groupBy("place").sum("term")
+    sums = packed.mapInArrow(add_up, "place bigint, term double").groupBy("place").sum("term")
     terms = np.bincount(*sums.toArrow().columns, minlength=2 + size + size**2)
     (error,), gradient, curvature = np.split(terms[1:] / (terms[0] or 1), [1, 1 + size])
     volume = np.linalg.slogdet(gram := profiles @ profiles.T + 0.01 * np.eye(len(profiles)))[1] / 2
@@ -78,7 +106,8 @@ def _factorise(
     relative: DataFrame, profiles: np.ndarray, tolerance: float, max_passes: int
 ) -> np.ndarray:
     """Improve starting profiles until a step would move no entry by more than ``tolerance``."""
-    (cost, gradient, curvature), damping = _score(relative, profiles), 0.01
+    packed = _pack(relative)
+    (cost, gradient, curvature), damping = _score(packed, profiles), 0.01
     for _ in range(max_passes):
         entries = profiles.flatten()
         free = (entries > 0) | (gradient < 0)
@@ -88,7 +117,7 @@ def _factorise(
         trial /= trial.sum(axis=1, keepdims=True)
         if np.abs(trial - profiles).max() <= tolerance:
             break
-        if (scored := _score(relative, trial))[0] < cost:
+        if (scored := _score(packed, trial))[0] < cost:
             profiles, (cost, gradient, curvature), damping = trial, scored, damping / 2
         else:
             damping *= 5
@@ -131,22 +160,36 @@ def split_among_sources(hourly: DataFrame, model: SourceModel, keys: Sequence[st
     sources, profiles, item_means = model
     # With a trace of every source in every hour and item, each value has somewhere to go.
     traces = profiles + _TINY**2
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            known = batch[names].notna().to_numpy()
-            mix = strengths(batch[names].to_numpy(float) / item_means, profiles) + _TINY
-            per_unit = batch[names].fillna(0).to_numpy() / (mix @ traces)
-
-            rows = batch[list(keys)].assign(**dict(zip(counts, known.T)))
-            for source, strength, profile in zip(sources, mix.T, traces):
-                rows[names] = per_unit * np.outer(strength, profile)
-                sums = rows.groupby(list(keys), dropna=False, as_index=False).sum()
-                yield sums.assign(source=source)
-
-    schema = hourly.selectExpr(*keys, *names, *(f"0L AS {name}" for name in counts), "'' AS source")
+    parts = [columns(f"from_{number}") for number in range(len(sources))]
+    summed = [*counts, *chain(*parts)]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            readings = as_readings(chunk.select(names))
+            known = ~np.isnan(readings.T)
+            mix = np.ascontiguousarray(strengths(readings / item_means, profiles).T) + _TINY
+            per_unit = np.where(known, readings.T, 0) / (traces.T @ mix)
+
+            shares = (per_unit * np.outer(profile, own) for profile, own in zip(traces, mix))
+            values = [*chunk.select(keys).columns, *known.astype(np.int8), *chain(*shares)]
+            groups = pa.table(values, [*keys, *summed]).group_by(keys, use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in summed])
+            sums = sums.select([*keys, *(f"{name}_sum" for name in summed)])
+            yield from sums.rename_columns([*keys, *summed]).to_batches()
+
+    layout = hourly.selectExpr(
+        *keys, *(f"{'0L' if name in counts else '0D'} AS {name}" for name in summed)
+    )
+    by_source = (
+        F.struct(F.lit(source).alias("source"), *(F.col(a).alias(b) for a, b in zip(own, names)))
+        for source, own in zip(sources, parts)
+    )
     return aggregate_by_item(
-        hourly.select(*keys, *names).mapInPandas(split, schema.schema),
+        hourly.select(*keys, *names)
+        .mapInArrow(split, layout.schema)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in summed))
+        .select(*keys, *counts, F.inline(F.array(*by_source))),
         [*keys, "source"],
         hours="sum({item}_known)",
         total="sum({item})",

@@ -4,60 +4,122 @@ Missing readings are NaN and play no part. This code travels with the tasks that
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A source joins a mix if it lowers the squared error by more than this part of the row's square.
 _ROUNDING = 1e-10
+_SINGULAR = 1e-9
 
+# Rows that are sorted into blocks together, and the most in a block, which fits a CPU's cache.
+CHUNK_ROWS = 2**18
+BLOCK_ROWS = 2**12
 
-def _best_mixes(readings: np.ndarray, profiles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sort rows by their known items and by the sources in their best mix.
 
-    Gives each class's row numbers, and the matrices that turn its rows into strengths and into
-    residuals. With so few sources, trying every subset is exact and quicker than iterating.
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches into tables of about ``CHUNK_ROWS`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (rows := rows + len(batch)) >= CHUNK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def as_readings(table: pa.Table) -> np.ndarray:
+    """A table of numbers as a matrix that is stored by column, with NaN for null."""
+    return np.array([column.to_numpy() for column in table.columns], float).T
+
+
+def _classes(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small numbers, with the places that hold it."""
+    order, start = np.argsort(numbers, kind="stable"), 0
+    for number, count in enumerate(np.bincount(numbers).tolist()):
+        if count:
+            yield number, order[start : (start := start + count)]
+
+
+def in_like_blocks(readings: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Sort rows into blocks with the same known items.
+
+    Gives each block's row numbers, its pattern with a bit for each known item, and its values: a
+    column for each row, with 0 for what is missing.
     """
-    known, filled = ~np.isnan(readings), np.nan_to_num(readings)
-    subsets = np.array(sorted(product((0, 1), repeat=len(profiles)), key=sum))
-    patterns = known @ (1 << np.arange(known.shape[1]))
-    for pattern in np.flatnonzero(np.bincount(patterns)):
-        rows = np.flatnonzero(patterns == pattern)
-        own, mask = filled[rows].T, known[rows[0]]
-        usable = subsets[:, :, None] * profiles * mask
-        solvers = np.linalg.pinv(usable, rcond=1e-9) * subsets[:, None, :]
-        leftovers = np.diag(mask) - solvers @ usable
-        size = (own**2).sum(axis=0)
-        least, best = size.copy(), np.zeros(len(rows), int)
-        for subset in range(1, len(subsets)):
-            error = ((leftovers[subset] @ own) ** 2).sum(axis=0)
-            better = (error < least - _ROUNDING * size) & (solvers[subset].T @ own >= 0).all(axis=0)
-            least[better], best[better] = error[better], subset
-        for subset in np.flatnonzero(np.bincount(best)):
-            yield rows[best == subset], solvers[subset], leftovers[subset]
+    known = ~np.isnan(readings.T)
+    filled = np.ascontiguousarray(np.where(known, readings.T, 0))
+    bits = (1 << np.arange(len(known))).astype(np.min_scalar_type(1 << len(known)))
+    for pattern, alike in _classes(np.bitwise_or.reduce(known * bits[:, None])):
+        for rows in np.split(alike, range(BLOCK_ROWS, len(alike), BLOCK_ROWS)):
+            yield rows, pattern, filled.take(rows, axis=1)
+
+
+class _Mixer:
+    """For each pattern and subset of the sources, the matrices that give strengths and residuals.
+
+    With so few sources, testing every subset for optimality takes one matrix product, which is
+    exact and quicker than iterating. A step adds one source to a subset, and a direction to its
+    span. A row's length along that has the sign of the new strength, and its square is the gain.
+    """
+
+    def __init__(self, profiles: np.ndarray):
+        sources, items = profiles.shape
+        subsets = np.array(sorted(product((0, 1), repeat=sources), key=sum))
+        masks = (np.arange(2**items)[:, None, None, None] >> np.arange(items)) & 1
+        usable = subsets[:, :, None] * profiles * masks
+        self.solvers = np.linalg.pinv(usable, rcond=_SINGULAR) * subsets[:, None, :]
+        self.leftovers = np.eye(items) * masks - self.solvers @ usable
+
+        change = subsets - subsets[:, None]
+        smaller, larger = np.nonzero((change >= 0).all(axis=2) & (change.sum(axis=2) == 1))
+        spans = np.linalg.matrix_rank(usable, rtol=_SINGULAR)
+        widens = spans[:, larger, None] > spans[:, smaller, None]
+        added = self.solvers.mT[:, larger, change[smaller, larger].argmax(axis=1)]
+        sizes = np.where(widens, np.linalg.norm(added, axis=2, keepdims=True), np.inf)
+        self._directions = np.ascontiguousarray(added / sizes)
+        self._trials = np.argsort(np.concatenate([smaller, larger])).reshape(subsets.shape).T
+        preference = np.arange(len(subsets), 0, -1) * (spans == subsets.sum(axis=1))
+        self._preference = preference.astype(np.min_scalar_type(len(subsets)))[:, :, None]
+
+    def best(self, pattern: int, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Sort a block by the first subset that has no negative strength and gains by no step."""
+        lengths = self._directions[pattern] @ block
+        margins = np.sqrt(_ROUNDING * np.einsum("ij,ij->j", block, block))
+        passed = np.concatenate([lengths <= margins, lengths >= 0])
+        settled = passed[self._trials].all(axis=0).view(np.uint8)
+        for preference, places in _classes((settled * self._preference[pattern]).max(axis=0)):
+            yield -preference % len(settled), places
 
 
 def strengths(readings: np.ndarray, profiles: np.ndarray) -> np.ndarray:
     """How much of each profile is in each row."""
-    found = np.zeros((len(readings), len(profiles)))
-    for rows, solver, _ in _best_mixes(readings, profiles):
-        found[rows] = np.nan_to_num(readings[rows]) @ solver
+    found, mixer = np.zeros((len(readings), len(profiles))), _Mixer(profiles)
+    for rows, pattern, block in in_like_blocks(readings):
+        for subset, places in mixer.best(pattern, block):
+            found[rows[places]] = block.take(places, axis=1).T @ mixer.solvers[pattern, subset]
     return found.clip(min=0)
 
 
-def error_terms(readings: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+def error_terms(blocks: Iterable[tuple[int, np.ndarray]], profiles: np.ndarray) -> np.ndarray:
     """Half the squared error, and its gradient and Gauss-Newton matrix in the profiles' entries.
 
-    They come as one flat array, which adds up over any split of the rows.
+    ``blocks`` are patterns and values from ``in_like_blocks``. The terms come as one flat array,
+    which adds up over any split of the rows.
     """
-    error, gradient, curvature = 0.0, np.zeros_like(profiles), np.zeros((profiles.size,) * 2)
-    for rows, solver, leftover in _best_mixes(readings, profiles):
-        own = np.nan_to_num(readings[rows])
-        moments = own.T @ own
-        error += np.trace(moments @ leftover) / 2
-        gradient -= solver.T @ moments @ leftover
-        curvature += np.kron(solver.T @ moments @ solver, leftover)
+    mixer = _Mixer(profiles)
+    solvers, leftovers, moments = mixer.solvers, mixer.leftovers, np.zeros_like(mixer.leftovers)
+    for pattern, block in blocks:
+        for subset, places in mixer.best(pattern, block):
+            own = block.take(places, axis=1)
+            moments[pattern, subset] += own @ own.T
+    error = np.einsum("pcij,pcji->", moments, leftovers) / 2
+    gradient = -(solvers.mT @ moments @ leftovers).sum(axis=(0, 1))
+    curvature = np.einsum("pcst,pcij->sitj", solvers.mT @ moments @ solvers, leftovers)
     return np.concatenate([[error], gradient.ravel(), curvature.ravel()])

@@ -39,14 +39,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/airtally/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Write a table to the shared root and read it back.
+def materialize(table: DataFrame, **options) -> DataFrame:
+    """Write a table to the shared root, with any Parquet ``options``, and read it back.
 
     This cuts its lineage in a way that outlives any executor, and gives the planner its true size.
     """
     spark = table.sparkSession
     folder = new_run_folder(spark, "step")
-    table.write.parquet(folder)
+    table.write.options(**options).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 
