@@ -14,6 +14,7 @@ from airtally.functions.clock import calendar
 from airtally.items import ITEMS, columns
 from airtally.operators.cleaning import filter_year, with_calendar
 from airtally.operators.reshape import per_item
+from airtally.operators.spreading import spread
 
 # The sample deviation is forced to 0 for equal values, where merging partial results could leave
 # rounding noise.
@@ -74,8 +75,10 @@ def station_period_summary(
     """Summarise each station per year and week, or per exact time."""
     if grain not in ("week", "timestamp"):
         raise ValueError(f"grain must be 'week' or 'timestamp', not {grain!r}")
-    period = calendar("year", "week") if grain == "week" else ["measured_at"]
-    return summarise(graded, [*period, "station"], **options)
+    if grain == "week":
+        return summarise(graded, [*calendar("year", "week"), "station"], **options)
+    keys = ["measured_at", "station"]
+    return summarise(spread(graded, *keys), keys, **options)
 
 
 def station_mean(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:
