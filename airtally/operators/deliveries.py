@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import month_start, seconds_between
 from airtally.items import MISSING_CODE, columns
 from airtally.operators.cleaning import identified
+from airtally.operators.spreading import spread
 
 RECORD_KEY = ("station", "measured_at")
 
@@ -19,7 +20,7 @@ def latest_deliveries(measurements: DataFrame) -> DataFrame:
     """
     ranked = F.struct("received_at", *columns(), "latitude", "longitude", "address")
     return (
-        identified(measurements)
+        spread(identified(measurements), *RECORD_KEY)
         .groupBy(*RECORD_KEY)
         .agg(F.max(ranked).alias("latest"), F.count("*").alias("deliveries"))
         .select(*RECORD_KEY, "latest.*", "deliveries")

@@ -83,3 +83,7 @@ def test_tasks_stay_small_with_more_rows_and_with_a_hot_key(spark, count, key):
 
 def test_exact_times_are_summarised_in_small_tasks(run):
     assert_small_tasks(run("station_timestamp_report"), "measured_at")
+
+
+def test_latest_deliveries_are_picked_in_small_tasks(run):
+    assert_small_tasks(run("keep_latest_delivery"), "measured_at")
