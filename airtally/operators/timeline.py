@@ -14,6 +14,7 @@ from airtally.functions.clock import hour_number
 from airtally.items import ITEMS, columns
 from airtally.operators.cleaning import identified
 from airtally.operators.reshape import per_item, window_per_item
+from airtally.operators.spreading import spread
 
 # Block lengths in hours: a day for series of exact times, 30 days for series of clock hours.
 POINT_BLOCK = 24
@@ -65,14 +66,17 @@ def points_with_neighbours(graded: DataFrame) -> DataFrame:
     neighbours are ``<item>_previous`` and ``<item>_next``, measured at ``<item>_previous_at`` and
     ``<item>_next_at``. A neighbour's time is null unless it is at most an hour away.
     """
+    hour = hour_number("measured_at")
+    records = in_blocks(identified(graded), hour, POINT_BLOCK, before=1, after=1)
+    # One shuffle serves both the grouping and the window.
     points = (
-        identified(graded)
-        .groupBy("station", "measured_at")
+        spread(records, "station", "block")
+        .groupBy("station", "measured_at", "block", "own")
         .agg(*per_item(value="max({item})", level=HIGHEST_LEVEL))
     )
     point_time = "nvl2({item}_value, measured_at, NULL)"
     linked = window_per_item(
-        in_blocks(points, hour_number("measured_at"), POINT_BLOCK, before=1, after=1),
+        points,
         block_window("measured_at"),
         previous="lag({item}_value) IGNORE NULLS",
         next="lead({item}_value) IGNORE NULLS",

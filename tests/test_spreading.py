@@ -87,3 +87,9 @@ def test_exact_times_are_summarised_in_small_tasks(run):
 
 def test_latest_deliveries_are_picked_in_small_tasks(run):
     assert_small_tasks(run("keep_latest_delivery"), "measured_at")
+
+
+def test_points_meet_their_neighbours_in_one_shuffle_into_small_tasks(run):
+    plans = run("time_weighted_level_shares")
+    assert_small_tasks(plans, "block")
+    assert_small_tasks(plans, "measured_at", shuffles=0)
