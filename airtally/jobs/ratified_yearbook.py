@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_number
 from airtally.operators.grading import attach_thresholds
-from airtally.operators.settlement import ratify
+from airtally.operators.reshape import aggregate_by_item, per_item
+from airtally.operators.settlement import ratify, settled_readings
+from airtally.operators.spreading import spread
 from airtally.scale import Scale
-from airtally.sources.folders import (
-    make_folder,
-    materialize,
-    new_staging_folder,
-    publish,
-    publishing,
-    visible_names,
-)
+from airtally.sources.folders import materialize, new_run_folder, publishing, visible_names
 from airtally.sources.reports import write_report
 from airtally.sources.stores import read_folders
 
@@ -28,23 +23,33 @@ _FIGURES = (
 )
 
 
-def station_figures(readings: DataFrame, scale: Scale) -> DataFrame:
-    """Count the readings of each item, station and ``year``, and average the accepted by hour."""
-    hourly = readings.groupBy("item", "station", "year", hour_number("measured_at")).agg(
-        F.expr("count_if(NOT rejected) AS accepted"),
-        F.expr("avg(value) FILTER (WHERE NOT rejected) AS mean"),
-        F.expr("count_if(rejected) AS rejected"),
-    )
-    return (
-        attach_thresholds(hourly, scale)
-        .groupBy("item", "station", "year", F.col("label").alias("heading"))
+def station_figures(records: DataFrame, scale: Scale) -> DataFrame:
+    """Count the readings of each item, station and ``year``, and average the accepted by hour.
+
+    ``records`` are those of ``ratify``, with their year.
+    """
+    hourly = (
+        spread(records.withColumn("hour", hour_number("measured_at")), "station", "hour")
+        .groupBy("station", "year", "hour")
         .agg(
-            F.expr("sum(accepted) AS accepted"),
-            F.expr("sum(rejected) AS rejected"),
-            F.expr("count(mean) AS hours"),
-            F.expr("avg(mean) AS mean"),
+            *per_item(
+                kept="count(IF({item}_rejected, NULL, {item}_value))",
+                refused="count(IF({item}_rejected, {item}_value, NULL))",
+                mean="avg(IF({item}_rejected, NULL, {item}_value))",
+            )
         )
     )
+    figures = aggregate_by_item(
+        hourly,
+        ["station", "year"],
+        accepted="sum({item}_kept)",
+        rejected="sum({item}_refused)",
+        hours="count({item}_mean)",
+        mean="avg({item}_mean)",
+    )
+    return attach_thresholds(figures.where("accepted + rejected > 0"), scale).selectExpr(
+        "item", "station", "year", "label AS heading", "accepted", "rejected", "hours", "mean"
+    )
 
 
 def _station_report(figures: DataFrame, scale: Scale) -> DataFrame:
@@ -86,19 +91,19 @@ class Yearbook:
                 for number in (min(years, default=0), max(years, default=0) + 1)
             )
             is_due &= year.isin(*years) & (time >= start) & (time < end)
-        readings = ratify(versions.where(is_due), fault_labels.where(is_due))
-        readings = readings.withColumn("year", year)
+        records = ratify(versions.where(is_due), fault_labels.where(is_due))
+        records = records.withColumn("year", year)
 
-        staged = new_staging_folder(self.folder)
-        readings.write.partitionBy("year", "rejected").parquet(staged)
-        written = self.spark.read.schema(readings.schema).parquet(staged)
+        settled = new_run_folder(self.spark, "settled")
+        records.write.partitionBy("year").parquet(settled)
+        written = self.spark.read.schema(records.schema).parquet(settled)
         figures = materialize(station_figures(written, scale))
-        for name in visible_names(self.spark, staged):
+        for name in visible_names(self.spark, settled):
             number = int(name.removeprefix("year="))
+            of_year = written.where(F.col("year") == number)
             with publishing(self.spark, f"{self.folder}/{number}") as volume:
-                for rejected, part in (("false", "ratified"), ("true", "rejected")):
-                    make_folder(self.spark, source := f"{staged}/{name}/rejected={rejected}")
-                    publish(self.spark, source, f"{volume}/{part}")
+                for rejected, part in ((False, "ratified"), (True, "rejected")):
+                    settled_readings(of_year, rejected=rejected).write.parquet(f"{volume}/{part}")
                 own = figures.where(F.col("year") == number)
                 own.write.parquet(f"{volume}/figures")
                 write_report(_station_report(own, scale), f"{volume}/report.csv", header=True)

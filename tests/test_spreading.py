@@ -85,6 +85,16 @@ def test_exact_times_are_summarised_in_small_tasks(run):
     assert_small_tasks(run("station_timestamp_report"), "measured_at")
 
 
+def test_the_yearbook_is_settled_and_averaged_in_small_tasks(run):
+    plans = run("publish_ratified_yearbook")
+    assert_small_tasks(plans, "measured_at")
+    assert_small_tasks(plans, "hour")
+
+
+def test_editions_are_settled_in_small_tasks(run):
+    assert_small_tasks(run("restatement_audit"), "measured_at")
+
+
 def test_latest_deliveries_are_picked_in_small_tasks(run):
     assert_small_tasks(run("keep_latest_delivery"), "measured_at")
 
