@@ -132,13 +132,22 @@ class DailyHistory:
                 paths += [f"{own}/{name}" for name in batches if int(name) < batch_id]
         return read_folders(self.spark, paths, self.schema)
 
-    def add(self, batch_id: int, days: Sequence[int], records: DataFrame) -> DataFrame:
-        """File a batch's records, which all lie on ``days``, and return them as stored."""
+    def add(
+        self, batch_id: int, days: Sequence[int], records: DataFrame, *, rebalance: bool = True
+    ) -> DataFrame:
+        """File a batch's records, which all lie on ``days``, and return them as stored.
+
+        Records that come straight from a shuffle into tasks of even size need no ``rebalance``.
+        """
         width, staged, paths = 1, new_staging_folder(self.folder), []
         while len({day // width for day in days}) > FOLDERS_PER_BATCH:
             width *= 2
         first_day = F.floor(day_number("measured_at") / width) * width
-        write_by(records.withColumn("day", first_day), "day", staged)
+        dated = records.withColumn("day", first_day)
+        if rebalance:
+            write_by(dated, "day", staged)
+        else:
+            dated.write.partitionBy("day").parquet(staged)
         for name in visible_names(self.spark, staged):
             first = int(name.removeprefix("day="))
             paths.append(f"{self.folder}/{first}_to_{first + width - 1}/{version_name(batch_id)}")

@@ -10,10 +10,12 @@ from airtally.functions.clock import hour_start, hours
 from airtally.items import columns
 from airtally.operators.cleaning import identified
 from airtally.operators.grading import grade_and_mask
+from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import per_item
+from airtally.operators.spreading import spread
 from airtally.operators.timeline import by_station_hour
 from airtally.scale import Scale
-from airtally.sources.folders import exists, publishing
+from airtally.sources.folders import exists, materialize, publishing
 from airtally.sources.stores import DailyHistory, days_of, read_steps, version_name
 from airtally.sources.tables import READINGS, SCHEMAS
 from airtally.streaming.job import StreamJob
@@ -29,11 +31,17 @@ _TOTALS = "station bigint, hour int, records bigint, " + ", ".join(
 def _first_sightings(records: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct records that were not seen before. Copies are folded before the shuffle."""
     arrived = records.select(*seen.columns, F.lit(True).alias("is_new"))
-    both = arrived.union(seen.withColumn("is_new", F.lit(False)))
+    both = spread(arrived.union(seen.withColumn("is_new", F.lit(False))), "station", "measured_at")
     folded = both.groupBy(seen.columns).agg(F.every("is_new").alias("is_new"))
     return folded.where("is_new").drop("is_new")
 
 
+def _shared_hours(totals: DataFrame) -> DataFrame:
+    """The hours to which several batches have added, or one whose number was not stored."""
+    is_shared = F.expr("min(batch) < max(batch) OR count(batch) < count(*) AS is_shared")
+    return totals.groupBy("hour").agg(is_shared).where("is_shared").select("hour")
+
+
 class HourlyMeans(StreamJob):
     """Counts each distinct record once, and sets aside those received more than three days late.
 
@@ -59,25 +67,32 @@ class HourlyMeans(StreamJob):
         in_time = (F.col("received_at") <= deadline).eqNullSafe(True)
         punctual = batch.where(in_time)
         days, seen = days_of(punctual), DailyHistory(self.spark, f"{self.folder}/seen", _IDENTITY)
-        new = seen.add(batch_id, days, _first_sightings(punctual, seen.before(batch_id, days)))
+        unseen = _first_sightings(punctual, seen.before(batch_id, days))
+        new = seen.add(batch_id, days, unseen, rebalance=False)
         additions = by_station_hour(
             grade_and_mask(new, scale),
             F.count("*").alias("records"),
             *per_item(total="sum({item})", count="count({item})"),
-        )
+        ).withColumn("batch", F.lit(batch_id).cast("bigint"))
         with publishing(self.spark, target) as staged:
             additions.write.parquet(f"{staged}/totals")
             batch.where(~in_time).write.parquet(f"{staged}/too_late")
 
     def read(self) -> DataFrame:
-        """The number of distinct records and the means of every station and hour so far."""
-        return (
-            read_steps(self.spark, self._batches, _TOTALS, "totals")
-            .groupBy("station", hour_start("hour").alias("hour_start"))
-            .agg(
-                F.sum("records").alias("records"),
-                *per_item(mean="try_divide(sum({item}_total), sum({item}_count))"),
-            )
+        """The number of distinct records and the means of every station and hour so far.
+
+        Most hours lie within one batch. Their sums are final, and only the others are shuffled.
+        """
+        totals = read_steps(self.spark, self._batches, f"{_TOTALS}, batch bigint", "totals")
+        shared = as_lookup(materialize(_shared_hours(totals)))
+        totals = totals.drop("batch")
+        sums = (F.sum(name).alias(name) for name in totals.drop("station", "hour").columns)
+        merged = totals.join(shared, "hour", "left_semi").groupBy("station", "hour").agg(*sums)
+        return merged.unionByName(totals.join(shared, "hour", "left_anti")).select(
+            "station",
+            hour_start("hour").alias("hour_start"),
+            "records",
+            *per_item(mean="try_divide({item}_total, {item}_count)"),
         )
 
     def too_late(self) -> DataFrame:

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import day_number
 from airtally.operators.joins import as_lookup
+from airtally.session import configured
 from airtally.sources.folders import exists, make_folder, publish, publishing, visible_names
-from airtally.sources.stores import version_name, write_by
+from airtally.sources.stores import version_name
 
 ROWS_PER_INSTALMENT = 1_000_000_000
+ROWS_PER_FILE = 250_000
+
+# A task meets few instalments. With a file open for each, it need not sort its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def hand_over(spark: SparkSession, waiting: str, landing: str, at_a_time: int) -> Iterator[None]:
@@ -52,7 +57,9 @@ class Replay:
         if not exists(self._spark, self._waiting):
             with publishing(self._spark, self._waiting) as staged:
                 spans = _with_instalment(table, time_column, min_instalments)
-                write_by(spans, "instalment", staged)
+                writer = spans.write.partitionBy("instalment")
+                with configured(self._spark, _OPEN_FILES):
+                    writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
 
     def stream(self) -> DataFrame:
         """The rows as they land. Each instalment reaches a job within a single batch."""

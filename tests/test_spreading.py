@@ -95,6 +95,13 @@ def test_editions_are_settled_in_small_tasks(run):
     assert_small_tasks(run("restatement_audit"), "measured_at")
 
 
+def test_a_stream_shuffles_records_only_to_fold_and_to_sum_them(run):
+    plans = run("stream_deduplicated_hourly_means")
+    assert "REBALANCE" not in plans
+    below_the_merge = plans.rpartition("Exchange hashpartitioning(station")[2]
+    assert "LeftSemi" in below_the_merge
+
+
 def test_latest_deliveries_are_picked_in_small_tasks(run):
     assert_small_tasks(run("keep_latest_delivery"), "measured_at")
 
