@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import hour_number
 from airtally.items import ITEMS, columns
 from airtally.operators.cleaning import identified
-from airtally.operators.joins import as_lookup
-from airtally.operators.timeline import hourly_values
+from airtally.operators.joins import as_lookup, join_sparse
+from airtally.operators.timeline import hourly_values, in_blocks
 from airtally.scale import OFF_SCALE
 from airtally.sources.folders import materialize
 
 CONTEXT_HOURS = 4
+# A reading looks for its context among the hours of a block this long.
+_CONTEXT_BLOCK = 96
 
 _READING = ["station", "measured_at", "place"]
 
@@ -45,10 +47,10 @@ def _each_item(template: str) -> Column:
 
 def _labelled_readings(graded: DataFrame, labels: DataFrame) -> DataFrame:
     """The value and level of each reading that has a label; ``place`` is its item's number."""
-    labelled = as_lookup(labels.select(_READING).distinct(), labels.count())
+    labelled = labels.select(_READING).distinct()
     value, level = (F.get(_each_item(text), "place") for text in ("{item}", "{item}_quality"))
     return (
-        graded.join(labelled, ["station", "measured_at"])
+        join_sparse(graded, labelled, ["station", "measured_at"], labels.count())
         .groupBy(*_READING)
         .agg(F.max(value).alias("value"), F.min(value).alias("lowest"), F.max(level).alias("level"))
         .withColumn("hour", hour_number("measured_at"))
@@ -56,21 +58,34 @@ def _labelled_readings(graded: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_context(readings: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Compare each reading with its instrument's values in the hours around it."""
-    nearby = hourly.select(
-        "station", F.col("hour").alias("nearby_hour"), _each_item("{item}").alias("values")
+    """Compare each reading with its instrument's values in the hours around it.
+
+    All those hours meet it in one task, so a reading is shuffled once and not once for each.
+    """
+    blocks = in_blocks(
+        hourly, F.col("hour"), _CONTEXT_BLOCK, before=CONTEXT_HOURS, after=CONTEXT_HOURS
+    )
+    nearby = blocks.select("station", "block", F.col("hour").alias("nearby_hour"), *columns())
+    # Adding the hours in their order keeps rounding independent of the order in which they arrive.
+    around = " + ".join(
+        f"zeroifnull(max(ln(other)) FILTER (WHERE offset = {offset}))"
+        for offset in range(-CONTEXT_HOURS, CONTEXT_HOURS + 1)
+        if offset
     )
+    known = "count(ln(other)) FILTER (WHERE offset != 0)"
     return (
-        readings.selectExpr("*", f"explode(sequence(-{CONTEXT_HOURS}, {CONTEXT_HOURS})) AS offset")
-        .withColumn("nearby_hour", F.expr("hour + offset"))
-        .join(nearby, ["station", "nearby_hour"])
+        readings.withColumn("block", F.floor(F.col("hour") / _CONTEXT_BLOCK))
+        .join(nearby, ["station", "block"])
+        .withColumn("offset", F.expr("nearby_hour - hour"))
+        .where(F.abs("offset") <= CONTEXT_HOURS)
+        .select(*readings.columns, "offset", _each_item("{item}").alias("values"))
         .selectExpr("*", "values[place] AS other", "abs(other - value) < 1e-9 AS same")
         .groupBy(*readings.columns)
         .agg(
             F.expr("count_if(same AND offset < 0) AS same_before"),
             F.expr("count_if(same AND offset > 0) AS same_after"),
             F.expr("avg(ln(other)) FILTER (WHERE abs(offset) = 1) AS adjacent"),
-            F.expr("avg(ln(other)) FILTER (WHERE offset != 0) AS surrounding"),
+            F.expr(f"try_divide({around}, {known}) AS surrounding"),
             *(
                 F.expr(f"max(values[{place}]) FILTER (WHERE offset = 0) AS {name}")
                 for place, name in enumerate(columns())

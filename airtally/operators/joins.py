@@ -1,11 +1,16 @@
 """Joining a large table whose keys may be hot to a smaller one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups hold a few numbers per row, so this many rows are in the order of 100 MB.
 BROADCAST_ROWS = 1_000_000
 
+# With 64 bits each, these let about a quarter of the other rows pass at twenty million keys.
+SIEVE_WORDS = 1_000_000
+
 
 def as_lookup(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join, so that no key of the other side fills a task.
@@ -16,3 +21,23 @@ def as_lookup(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """
     rows = table.count() if max_rows is None else max_rows
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table.hint("rebalance")
+
+
+def join_sparse(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """An inner join with a table of at most ``max_rows`` rows, in which few of ``rows`` match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead. It has
+    a fixed size, lets every match pass, and spares most other rows the shuffle.
+    """
+    if max_rows > BROADCAST_ROWS:
+        hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        word = F.pmod(F.shiftright(hashed, 12), F.lit(SIEVE_WORDS))
+        first, second = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+            for place in (hashed, F.shiftright(hashed, 6))
+        )
+        bits = first.bitwiseOR(second)
+        sieve = table.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+        passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+        rows = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(as_lookup(table, max_rows), list(keys))
