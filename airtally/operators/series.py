@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import day_number, hour_start
 from airtally.operators.cleaning import identified
 from airtally.operators.reshape import per_item, unpivot_items, window_per_item
+from airtally.operators.spreading import spread_evenly
 from airtally.operators.timeline import HOURLY_BLOCK, block_window, hourly_values, in_blocks
 
 
 def fill_short_gaps(graded: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     """Hourly means per item and station, with short gaps bridged by a straight line."""
     reach = max_gap_hours + 1
+    blocks = in_blocks(hourly_values(graded), F.col("hour"), HOURLY_BLOCK, after=reach)
     linked = window_per_item(
-        in_blocks(hourly_values(graded), F.col("hour"), HOURLY_BLOCK, after=reach),
+        spread_evenly(blocks, graded.count(), "station", "block"),
         block_window("hour"),
         next="lead({item}) IGNORE NULLS",
         next_hour="lead(nvl2({item}, hour, NULL)) IGNORE NULLS",

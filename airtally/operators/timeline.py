@@ -26,8 +26,8 @@ HIGHEST_LEVEL = "max(nvl2({item}, {item}_quality, NULL))"
 
 def by_station_hour(graded: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per ``station`` and numbered clock ``hour``."""
-    hour = hour_number("measured_at").alias("hour")
-    return identified(graded).groupBy("station", hour).agg(*aggregates)
+    records = identified(graded).withColumn("hour", hour_number("measured_at"))
+    return spread(records, "station", "hour").groupBy("station", "hour").agg(*aggregates)
 
 
 def hourly_values(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:

@@ -106,6 +106,12 @@ def test_latest_deliveries_are_picked_in_small_tasks(run):
     assert_small_tasks(run("keep_latest_delivery"), "measured_at")
 
 
+def test_gaps_are_filled_in_small_tasks(run):
+    plans = run("fill_short_gaps")
+    assert_small_tasks(plans, "hour")
+    assert_small_tasks(plans, "block")
+
+
 def test_points_meet_their_neighbours_in_one_shuffle_into_small_tasks(run):
     plans = run("time_weighted_level_shares")
     assert_small_tasks(plans, "block")
