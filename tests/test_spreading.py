@@ -112,6 +112,13 @@ def test_gaps_are_filled_in_small_tasks(run):
     assert_small_tasks(plans, "block")
 
 
+def test_imputation_takes_small_tasks_and_gives_the_same(spark, network, run, monkeypatch):
+    assert_small_tasks(run("impute_pm2_5"), "station")
+    in_small_tasks = QUERIES["impute_pm2_5"](spark, network).toArrow()
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10**9)
+    assert_same_rows(in_small_tasks, QUERIES["impute_pm2_5"](spark, network).toArrow())
+
+
 def test_points_meet_their_neighbours_in_one_shuffle_into_small_tasks(run):
     plans = run("time_weighted_level_shares")
     assert_small_tasks(plans, "block")
