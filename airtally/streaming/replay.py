@@ -1,6 +1,7 @@
 """Playing stored data back as a stream, to backfill a streaming job or to rehearse one."""
 
 from collections.abc import Iterator
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ ROWS_PER_FILE = 250_000
 
 # A task meets few instalments. With a file open for each, it need not sort its rows.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# An unsorted write fails if that setting is taken back under it, so replays take turns.
+_WRITING = Lock()
 
 
 def hand_over(spark: SparkSession, waiting: str, landing: str, at_a_time: int) -> Iterator[None]:
@@ -58,7 +61,7 @@ class Replay:
             with publishing(self._spark, self._waiting) as staged:
                 spans = _with_instalment(table, time_column, min_instalments)
                 writer = spans.write.partitionBy("instalment")
-                with configured(self._spark, _OPEN_FILES):
+                with _WRITING, configured(self._spark, _OPEN_FILES):
                     writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
 
     def stream(self) -> DataFrame:

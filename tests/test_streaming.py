@@ -1,6 +1,8 @@
 """Late data, restarts and replayed batches in the streaming jobs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from airtally.streaming.alerts import BadAirAlerts
 from airtally.streaming.boards import LevelShareBoard, NetworkMeanBoard, StationStatusBoard
 from airtally.streaming.hourly import HourlyMeans
 from airtally.streaming.ingest import GradedFiles
+from airtally.streaming.replay import Replay
 from airtally.streaming.wind_pairs import WindPairs
 from tests.building import SCALE, at, breeze, fingerprint, frame, record, rows, write_lines
 from tests.comparing import assert_same_rows, run_sql
@@ -203,6 +206,23 @@ def test_a_stopped_backfill_goes_on_in_the_same_output(spark, tiny_dir, job_fold
     assert_same_rows(alerts, run_sql(STREAM_BAD_AIR_ALERTS, tiny_dir))
 
 
+def test_replays_at_once_keep_their_writer_setting(spark, tmp_path, monkeypatch):
+    records = frame(spark, "measurements", [record(1, hour) for hour in (0, 24, 1, 25)])
+    write, seen = type(records.write).parquet, []
+
+    def slow_write(writer, path):
+        sleep(1 if "/quick/" in path else 4)
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path)
+
+    monkeypatch.setattr(type(records.write), "parquet", slow_write)
+    targets = [f"{tmp_path}/quick", f"{tmp_path}/slow"]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda folder: Replay(records, "measured_at", folder), targets))
+    assert seen == ["8", "8"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_files_are_graded_once_and_bad_lines_do_not_stop_the_job(spark, tmp_path, job_folder):
     job, files = GradedFiles(spark, job_folder), tmp_path / "files"
     # The broken lines are made up for the test.
