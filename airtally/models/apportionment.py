@@ -204,7 +204,7 @@ def apportion_sources(graded: DataFrame, wind: DataFrame) -> DataFrame:
     Negative hourly values count as 0.
     """
     floored = (f"IF({name} < 0, 0, {name}) AS {name}" for name in columns())
-    hourly = materialize(hourly_values(graded).selectExpr("station", "hour", *floored))
+    hourly = hourly_values(graded, stored=True).selectExpr("station", "hour", *floored)
     sectors = (
         wind_sectors(wind)
         .where("sector != 'calm'")

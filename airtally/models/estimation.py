@@ -56,9 +56,8 @@ def _learn(examples: DataFrame, target: str, features: Sequence[str]) -> tuple[C
 def _floored_hours(graded: DataFrame, items: Sequence[str]) -> DataFrame:
     """Hourly values raised to 0 for use as features, with PM2.5 also kept as ``actual``."""
     floored = (f"IF({name} < 0, 0, {name}) AS {name}" for name in columns(items=items))
-    return materialize(
-        hourly_values(graded, items).selectExpr("station", "hour", "pm2_5 AS actual", *floored)
-    )
+    hourly = hourly_values(graded, items, stored=True)
+    return hourly.selectExpr("station", "hour", "pm2_5 AS actual", *floored)
 
 
 def forecast_pm2_5(

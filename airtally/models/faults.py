@@ -128,7 +128,7 @@ def score_faults(graded: DataFrame, labels: DataFrame, test_year: int) -> DataFr
         .withColumn("place", F.array_position(F.lit(list(ITEMS)), F.col("item")).cast("int") - 1)
         .where("faulty IS NOT NULL AND place >= 0")
     )
-    hourly = materialize(hourly_values(graded))
+    hourly = hourly_values(graded, stored=True)
     evidence = _with_surprise(_with_context(_labelled_readings(graded, labels), hourly), hourly)
     features = evidence.selectExpr(
         *_READING, *(f"coalesce({text}, -1D) AS {name}" for name, text in _FEATURES.items())

@@ -21,7 +21,7 @@ def regional_and_local(graded: DataFrame, scale: Scale, percent: int = 25) -> Da
     rounded to nine decimals, so that the order of summation cannot move one across a bound.
     """
     year = F.min(F.year("measured_at")).alias("year")
-    hourly = materialize(by_station_hour(graded, year, *per_item(value="round(avg({item}), 9)")))
+    hourly = by_station_hour(graded, year, *per_item(value="round(avg({item}), 9)"), stored=True)
     values = unpivot_items(hourly, ["hour"], value="{item}_value").where("value IS NOT NULL")
     side_by_side = (
         F.max(F.when(F.col("item") == item, F.col(f"p{percent}"))).alias(column(item, "background"))

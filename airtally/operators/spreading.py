@@ -6,13 +6,26 @@ rows. Shuffling first, into as many tasks as the rows call for, keeps a task's m
 """
 
 import math
+from collections.abc import Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.session import configured
+from airtally.sources.folders import materialize
+
 ROWS_PER_TASK = 400_000
 _PROBES_PER_TASK = 200
 
+# In a shuffle into more tasks than this, Spark holds all rows of an input split in memory.
+UNBUFFERED_TASKS = 200
+# A buffered row takes about a third of the memory of a grouped one.
+_TASKS_PER_SPLIT = 3
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# Threads share a session's settings, so they take turns at changing that one.
+_SPLITTING = Lock()
+
 
 def spread_evenly(rows: DataFrame, count: float, *keys: str) -> DataFrame:
     """Partition about ``count`` rows by keys of which none is hot. Few rows stay as they are."""
@@ -22,19 +35,49 @@ def spread_evenly(rows: DataFrame, count: float, *keys: str) -> DataFrame:
     return rows.repartition(max(math.ceil(count / ROWS_PER_TASK), cores), *keys)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition all rows for a grouping or window whose keys include ``keys``.
-
-    An extra pass over the keys estimates how many rows there are. If one key alone would overfill
-    a task, its rows are kept apart by input split, so that they are folded before they meet.
-    """
+def _estimate(rows: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
+    """About how many rows there are, in all and of the hottest key. A stream counts as empty."""
     if rows.isStreaming:
-        return rows
+        return 0, 0
     fraction = min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK)
     probes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     found = probes.agg(F.sum("count"), F.max("count")).first()
     count, hottest = ((number or 0) / fraction for number in found)
+    return count, hottest
+
+
+def _partition(rows: DataFrame, keys: Sequence[str], count: float, hottest: float) -> DataFrame:
     if hottest <= ROWS_PER_TASK:
         return spread_evenly(rows, count, *keys)
     by_split = rows.withColumn("input_split", F.spark_partition_id())
     return spread_evenly(by_split, count, *keys, "input_split").drop("input_split")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition all rows for a grouping or window whose keys include ``keys``.
+
+    An extra pass over the keys estimates how many rows there are. If one key alone would overfill
+    a task, its rows are kept apart by input split, so that they are folded before they meet.
+    """
+    return _partition(rows, keys, *_estimate(rows, keys))
+
+
+def spread_and_aggregate(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, stored: bool = False
+) -> DataFrame:
+    """Aggregate by ``keys`` in small tasks on both sides of the shuffle.
+
+    Where the scanning tasks would buffer their rows, the input is cut into splits counted from the
+    rows too. Spark cuts splits only when a plan runs, so that result is materialized at once.
+    With ``stored`` it is materialized at any size, which spares the caller a second copy.
+    """
+    count, hottest = _estimate(rows, keys)
+    groups = _partition(rows, keys, count, hottest).groupBy(*keys).agg(*aggregates)
+    if count <= UNBUFFERED_TASKS * ROWS_PER_TASK:
+        return materialize(groups) if stored else groups
+    spark = rows.sparkSession
+    splits = math.ceil(count / (_TASKS_PER_SPLIT * ROWS_PER_TASK))
+    with _SPLITTING:
+        usual = int(spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism)
+        with configured(spark, {_MIN_SPLITS: str(max(splits, usual))}):
+            return materialize(groups)

@@ -14,7 +14,7 @@ from airtally.functions.clock import hour_number
 from airtally.items import ITEMS, columns
 from airtally.operators.cleaning import identified
 from airtally.operators.reshape import per_item, window_per_item
-from airtally.operators.spreading import spread
+from airtally.operators.spreading import spread, spread_and_aggregate
 
 # Block lengths in hours: a day for series of exact times, 30 days for series of clock hours.
 POINT_BLOCK = 24
@@ -24,16 +24,18 @@ HOURLY_BLOCK = 720
 HIGHEST_LEVEL = "max(nvl2({item}, {item}_quality, NULL))"
 
 
-def by_station_hour(graded: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate per ``station`` and numbered clock ``hour``."""
+def by_station_hour(graded: DataFrame, *aggregates: Column, stored: bool = False) -> DataFrame:
+    """Aggregate per ``station`` and numbered clock ``hour``; ``stored`` materializes the result."""
     records = identified(graded).withColumn("hour", hour_number("measured_at"))
-    return spread(records, "station", "hour").groupBy("station", "hour").agg(*aggregates)
+    return spread_and_aggregate(records, ["station", "hour"], *aggregates, stored=stored)
 
 
-def hourly_values(graded: DataFrame, items: Sequence[str] = ITEMS) -> DataFrame:
+def hourly_values(
+    graded: DataFrame, items: Sequence[str] = ITEMS, *, stored: bool = False
+) -> DataFrame:
     """The mean valid reading per ``station`` and numbered clock ``hour``, under its own name."""
     means = (F.expr(f"avg({name}) AS {name}") for name in columns(items=items))
-    return by_station_hour(graded, *means)
+    return by_station_hour(graded, *means, stored=stored)
 
 
 def station_day() -> list[Column | str]:

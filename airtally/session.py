@@ -39,4 +39,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

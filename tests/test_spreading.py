@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.operators import spreading
+from airtally.operators.timeline import by_station_hour
 from airtally.plans.catalog import QUERIES
+from airtally.sources.folders import materialize
 from airtally.sources.tables import SCHEMAS
 from tests.building import at, record, revision, write_data_folder
 from tests.comparing import assert_same_rows, run_sql
@@ -119,6 +121,37 @@ def test_imputation_takes_small_tasks_and_gives_the_same(spark, network, run, mo
     assert_same_rows(in_small_tasks, QUERIES["impute_pm2_5"](spark, network).toArrow())
 
 
+def test_many_records_are_scanned_in_small_splits_for_their_hours(spark):
+    count = 208 * ROWS_PER_TASK
+    records = spark.range(count, numPartitions=8).select(
+        F.col("id").alias("station"), F.expr("TIMESTAMP_NTZ '2018-01-01' AS measured_at")
+    )
+    scanned = materialize(records, maxRecordsPerFile=ROWS_PER_TASK)
+    settings = spark.conf.getAll
+    hours = by_station_hour(
+        scanned.withColumn("split", F.spark_partition_id()), F.max("split").alias("split")
+    )
+    sizes = hours.groupBy("split").count().toPandas()
+    assert sizes["count"].sum() == count
+    assert sizes["count"].max() < 4 * ROWS_PER_TASK
+    assert spark.conf.getAll == settings
+
+
+def test_imputation_from_small_splits_stores_and_gives_the_same(spark, network, run, monkeypatch):
+    steps = run("impute_pm2_5").count("Physical Plan")
+    monkeypatch.setattr(spreading, "UNBUFFERED_TASKS", 2)
+    assert run("impute_pm2_5").count("Physical Plan") == steps
+    from_small_splits = QUERIES["impute_pm2_5"](spark, network).toArrow()
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10**9)
+    assert_same_rows(from_small_splits, QUERIES["impute_pm2_5"](spark, network).toArrow())
+
+
+@pytest.mark.parametrize("name", ["fill_short_gaps", "reporting_gaps", "level_transitions"])
+def test_hourly_series_from_small_splits_are_right(run, monkeypatch, name):
+    monkeypatch.setattr(spreading, "UNBUFFERED_TASKS", 2)
+    assert_small_tasks(run(name), "hour")
+
+
 def test_points_meet_their_neighbours_in_one_shuffle_into_small_tasks(run):
     plans = run("time_weighted_level_shares")
     assert_small_tasks(plans, "block")
