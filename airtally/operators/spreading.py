@@ -7,6 +7,7 @@ rows. Shuffling first, into as many tasks as the rows call for, keeps a task's m
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,17 @@ _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLITTING = Lock()
 
 
+@dataclass(frozen=True)
+class Size:
+    """About how many rows there are, in all and of the hottest key. A sum bounds a union's size."""
+
+    count: float
+    hottest: float
+
+    def __add__(self, other: "Size") -> "Size":
+        return Size(self.count + other.count, self.hottest + other.hottest)
+
+
 def spread_evenly(rows: DataFrame, count: float, *keys: str) -> DataFrame:
     """Partition about ``count`` rows by keys of which none is hot. Few rows stay as they are."""
     if count <= ROWS_PER_TASK:
@@ -35,35 +47,65 @@ def spread_evenly(rows: DataFrame, count: float, *keys: str) -> DataFrame:
     return rows.repartition(max(math.ceil(count / ROWS_PER_TASK), cores), *keys)
 
 
-def _estimate(rows: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
-    """About how many rows there are, in all and of the hottest key. A stream counts as empty."""
+def _probed_fraction() -> float:
+    return min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK)
+
+
+def size_of(rows: DataFrame, *keys: str) -> Size:
+    """Estimate a size in one pass over the keys. A stream counts as empty."""
     if rows.isStreaming:
-        return 0, 0
-    fraction = min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK)
+        return Size(0, 0)
+    fraction = _probed_fraction()
     probes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     found = probes.agg(F.sum("count"), F.max("count")).first()
-    count, hottest = ((number or 0) / fraction for number in found)
-    return count, hottest
+    return Size(*((number or 0) / fraction for number in found))
+
+
+def sizes_by(rows: DataFrame, part: str, *keys: str) -> DataFrame:
+    """Every value of ``part``, with its ``count`` of rows and about that of its ``hottest`` key."""
+    fraction = _probed_fraction()
+    probe = F.when(F.rand(seed=0) < fraction, F.xxhash64(*keys))
+    groups = rows.withColumn("probe", probe).groupBy(part, "probe").count()
+    hottest = F.expr("max(nvl2(probe, count, 0))") / fraction
+    return groups.groupBy(part).agg(F.sum("count").alias("count"), hottest.alias("hottest"))
+
+
+def total_size(sizes: DataFrame) -> Size:
+    """The size of all parts of ``sizes_by`` together."""
+    found = sizes.agg(F.sum("count"), F.max("hottest")).first()
+    return Size(*(number or 0 for number in found))
+
+
+def _estimate(rows: DataFrame, keys: Sequence[str], at_most: Size | None) -> Size:
+    """A bound will do if it rules out a hot key. Wrongly assuming one would cost a shuffle."""
+    if at_most is not None and at_most.hottest <= ROWS_PER_TASK:
+        return at_most
+    return size_of(rows, *keys)
 
 
-def _partition(rows: DataFrame, keys: Sequence[str], count: float, hottest: float) -> DataFrame:
-    if hottest <= ROWS_PER_TASK:
-        return spread_evenly(rows, count, *keys)
+def _partition(rows: DataFrame, keys: Sequence[str], size: Size) -> DataFrame:
+    if size.hottest <= ROWS_PER_TASK:
+        return spread_evenly(rows, size.count, *keys)
     by_split = rows.withColumn("input_split", F.spark_partition_id())
-    return spread_evenly(by_split, count, *keys, "input_split").drop("input_split")
+    return spread_evenly(by_split, size.count, *keys, "input_split").drop("input_split")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_most: Size | None = None) -> DataFrame:
     """Partition all rows for a grouping or window whose keys include ``keys``.
 
     An extra pass over the keys estimates how many rows there are. If one key alone would overfill
     a task, its rows are kept apart by input split, so that they are folded before they meet.
+    A known bound, ``at_most``, spares that pass unless it leaves room for such a key.
     """
-    return _partition(rows, keys, *_estimate(rows, keys))
+    return _partition(rows, keys, _estimate(rows, keys, at_most))
 
 
 def spread_and_aggregate(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, stored: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    stored: bool = False,
+    at_most: Size | None = None,
 ) -> DataFrame:
     """Aggregate by ``keys`` in small tasks on both sides of the shuffle.
 
@@ -71,12 +113,12 @@ def spread_and_aggregate(
     rows too. Spark cuts splits only when a plan runs, so that result is materialized at once.
     With ``stored`` it is materialized at any size, which spares the caller a second copy.
     """
-    count, hottest = _estimate(rows, keys)
-    groups = _partition(rows, keys, count, hottest).groupBy(*keys).agg(*aggregates)
-    if count <= UNBUFFERED_TASKS * ROWS_PER_TASK:
+    size = _estimate(rows, keys, at_most)
+    groups = _partition(rows, keys, size).groupBy(*keys).agg(*aggregates)
+    if size.count <= UNBUFFERED_TASKS * ROWS_PER_TASK:
         return materialize(groups) if stored else groups
     spark = rows.sparkSession
-    splits = math.ceil(count / (_TASKS_PER_SPLIT * ROWS_PER_TASK))
+    splits = math.ceil(size.count / (_TASKS_PER_SPLIT * ROWS_PER_TASK))
     with _SPLITTING:
         usual = int(spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism)
         with configured(spark, {_MIN_SPLITS: str(max(splits, usual))}):

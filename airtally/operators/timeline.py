@@ -14,7 +14,7 @@ from airtally.functions.clock import hour_number
 from airtally.items import ITEMS, columns
 from airtally.operators.cleaning import identified
 from airtally.operators.reshape import per_item, window_per_item
-from airtally.operators.spreading import spread, spread_and_aggregate
+from airtally.operators.spreading import Size, spread, spread_and_aggregate
 
 # Block lengths in hours: a day for series of exact times, 30 days for series of clock hours.
 POINT_BLOCK = 24
@@ -24,10 +24,16 @@ HOURLY_BLOCK = 720
 HIGHEST_LEVEL = "max(nvl2({item}, {item}_quality, NULL))"
 
 
-def by_station_hour(graded: DataFrame, *aggregates: Column, stored: bool = False) -> DataFrame:
-    """Aggregate per ``station`` and numbered clock ``hour``; ``stored`` materializes the result."""
+def by_station_hour(
+    graded: DataFrame, *aggregates: Column, stored: bool = False, at_most: Size | None = None
+) -> DataFrame:
+    """Aggregate per ``station`` and numbered clock ``hour``; ``stored`` materializes the result.
+
+    ``at_most`` is a known bound on the records, which can spare a pass over them; see ``spread``.
+    """
     records = identified(graded).withColumn("hour", hour_number("measured_at"))
-    return spread_and_aggregate(records, ["station", "hour"], *aggregates, stored=stored)
+    keys = ["station", "hour"]
+    return spread_and_aggregate(records, keys, *aggregates, stored=stored, at_most=at_most)
 
 
 def hourly_values(

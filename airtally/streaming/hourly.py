@@ -2,44 +2,56 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.clock import hour_start, hours
+from airtally.functions.clock import hour_number, hour_start, hours
 from airtally.items import columns
 from airtally.operators.cleaning import identified
 from airtally.operators.grading import grade_and_mask
 from airtally.operators.joins import as_lookup
 from airtally.operators.reshape import per_item
-from airtally.operators.spreading import spread
+from airtally.operators.spreading import Size, size_of, sizes_by, spread, total_size
 from airtally.operators.timeline import by_station_hour
 from airtally.scale import Scale
-from airtally.sources.folders import exists, materialize, publishing
-from airtally.sources.stores import DailyHistory, days_of, read_steps, version_name
+from airtally.sources.folders import exists, materialize, publishing, visible_names
+from airtally.sources.stores import DailyHistory, days_of, read_folders, read_steps, version_name
 from airtally.sources.tables import READINGS, SCHEMAS
 from airtally.streaming.job import StreamJob
 
 CLOSE_AFTER_HOURS = 72
 
 _IDENTITY = f"station bigint, measured_at timestamp_ntz, {READINGS}"
+_HOURS = "hour int, count bigint, hottest double"
 _TOTALS = "station bigint, hour int, records bigint, " + ", ".join(
     f"{name}_total double, {name}_count bigint" for name in columns()
 )
 
 
-def _first_sightings(records: DataFrame, seen: DataFrame) -> DataFrame:
+def _list_hours(records: DataFrame, batch_number: Column, folder: str) -> tuple[list[int], Size]:
+    """Store which hours a batch has records for; that list also gives their days and their size."""
+    sizes = sizes_by(records.withColumn("hour", hour_number("measured_at")), "hour", "station")
+    sizes.withColumn("batch", batch_number).write.parquet(folder)
+    # The calendar bounds the list, so one task sums it up without a shuffle.
+    listed = read_folders(records.sparkSession, [folder], _HOURS).coalesce(1)
+    return days_of(listed.withColumn("measured_at", hour_start("hour"))), total_size(listed)
+
+
+def _first_sightings(records: DataFrame, size: Size, seen: DataFrame) -> DataFrame:
     """The distinct records that were not seen before. Copies are folded before the shuffle."""
+    keys = ["station", "measured_at"]
     arrived = records.select(*seen.columns, F.lit(True).alias("is_new"))
-    both = spread(arrived.union(seen.withColumn("is_new", F.lit(False))), "station", "measured_at")
+    known = seen.withColumn("is_new", F.lit(False))
+    both = spread(arrived.union(known), *keys, at_most=size + size_of(seen, *keys))
     folded = both.groupBy(seen.columns).agg(F.every("is_new").alias("is_new"))
     return folded.where("is_new").drop("is_new")
 
 
-def _shared_hours(totals: DataFrame) -> DataFrame:
-    """The hours to which several batches have added, or one whose number was not stored."""
+def _shared_hours(batch_hours: DataFrame) -> DataFrame:
+    """The hours for which several batches had records, or one whose number was not stored."""
     is_shared = F.expr("min(batch) < max(batch) OR count(batch) < count(*) AS is_shared")
-    return totals.groupBy("hour").agg(is_shared).where("is_shared").select("hour")
+    return batch_hours.groupBy("hour").agg(is_shared).where("is_shared").select("hour")
 
 
 class HourlyMeans(StreamJob):
@@ -65,26 +77,36 @@ class HourlyMeans(StreamJob):
             return
         deadline = F.col("measured_at") + hours(CLOSE_AFTER_HOURS)
         in_time = (F.col("received_at") <= deadline).eqNullSafe(True)
-        punctual = batch.where(in_time)
-        days, seen = days_of(punctual), DailyHistory(self.spark, f"{self.folder}/seen", _IDENTITY)
-        unseen = _first_sightings(punctual, seen.before(batch_id, days))
-        new = seen.add(batch_id, days, unseen, rebalance=False)
-        additions = by_station_hour(
-            grade_and_mask(new, scale),
-            F.count("*").alias("records"),
-            *per_item(total="sum({item})", count="count({item})"),
-        ).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        punctual, number = batch.where(in_time), F.lit(batch_id).cast("bigint")
+        seen = DailyHistory(self.spark, f"{self.folder}/seen", _IDENTITY)
         with publishing(self.spark, target) as staged:
-            additions.write.parquet(f"{staged}/totals")
+            days, size = _list_hours(punctual, number, f"{staged}/hours")
+            unseen = _first_sightings(punctual, size, seen.before(batch_id, days))
+            new = seen.add(batch_id, days, unseen, rebalance=False)
+            additions = by_station_hour(
+                grade_and_mask(new, scale),
+                F.count("*").alias("records"),
+                *per_item(total="sum({item})", count="count({item})"),
+                at_most=size,
+            )
+            additions.withColumn("batch", number).write.parquet(f"{staged}/totals")
             batch.where(~in_time).write.parquet(f"{staged}/too_late")
 
+    def _batch_hours(self) -> DataFrame:
+        """The hours of each batch. One that was stored without their list has them in its sums."""
+        parts = []
+        for name in visible_names(self.spark, self._batches):
+            listed = f"{self._batches}/{name}/hours"
+            parts.append(listed if exists(self.spark, listed) else f"{self._batches}/{name}/totals")
+        return read_folders(self.spark, parts, "hour int, batch bigint")
+
     def read(self) -> DataFrame:
         """The number of distinct records and the means of every station and hour so far.
 
         Most hours lie within one batch. Their sums are final, and only the others are shuffled.
         """
         totals = read_steps(self.spark, self._batches, f"{_TOTALS}, batch bigint", "totals")
-        shared = as_lookup(materialize(_shared_hours(totals)))
+        shared = as_lookup(materialize(_shared_hours(self._batch_hours())))
         totals = totals.drop("batch")
         sums = (F.sum(name).alias(name) for name in totals.drop("station", "hour").columns)
         merged = totals.join(shared, "hour", "left_semi").groupBy("station", "hour").agg(*sums)

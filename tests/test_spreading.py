@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.operators import spreading
 from airtally.operators.timeline import by_station_hour
 from airtally.plans.catalog import QUERIES
+from airtally.session import configured
 from airtally.sources.folders import materialize
 from airtally.sources.tables import SCHEMAS
 from tests.building import at, record, revision, write_data_folder
@@ -83,6 +84,19 @@ def test_tasks_stay_small_with_more_rows_and_with_a_hot_key(spark, count, key):
     assert sizes["count"].max() < 4 * ROWS_PER_TASK
 
 
+def test_sizes_by_part_add_up_to_the_size_of_the_whole(spark):
+    rows = spark.range(900).selectExpr("id % 3 AS part", "IF(id < 600, id, NULL) AS key")
+    size = spreading.total_size(spreading.sizes_by(rows, "part", "key"))
+    assert size == spreading.size_of(rows, "part", "key") == spreading.Size(900, 100)
+
+
+@pytest.mark.parametrize(("key", "is_hot"), [("id", False), ("id % 2 * id", True)])
+def test_under_a_loose_bound_only_a_key_that_is_hot_is_split(spark, capsys, key, is_hot):
+    rows = spark.range(1_000).selectExpr(f"{key} AS key")
+    spreading.spread(rows, "key", at_most=spreading.Size(1_000, 1_000)).explain()
+    assert ("input_split" in capsys.readouterr().out) == is_hot
+
+
 def test_exact_times_are_summarised_in_small_tasks(run):
     assert_small_tasks(run("station_timestamp_report"), "measured_at")
 
@@ -104,6 +118,13 @@ def test_a_stream_shuffles_records_only_to_fold_and_to_sum_them(run):
     assert "LeftSemi" in below_the_merge
 
 
+def test_a_stream_finds_its_shared_hours_without_a_pass_over_the_sums(spark, run):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        plans = run("stream_deduplicated_hourly_means")
+    (scan,) = re.findall(r"FileScan parquet \[hour#\d+,batch#.*", plans)
+    assert "/totals" not in scan
+
+
 def test_latest_deliveries_are_picked_in_small_tasks(run):
     assert_small_tasks(run("keep_latest_delivery"), "measured_at")
 

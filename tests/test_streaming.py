@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from time import sleep
 
 import pytest
@@ -148,6 +149,37 @@ def test_hourly_means_count_a_record_once_in_any_order_of_files(spark, landing,
     assert rows(job.too_late(), "address") == [("too late",)]
 
 
+def test_hourly_means_read_a_batch_only_to_list_fold_and_set_aside(spark, landing, job_folder):
+    records = [record(station, hour, co=1.0) for station in range(10) for hour in range(10)]
+    landing.deliver(*records)
+    query = run(HourlyMeans(spark, job_folder), landing.stream, SCALE)
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3 * len(records)
+
+
+def test_hourly_means_take_odd_records_and_batches_that_add_nothing(spark, landing, job_folder):
+    job = HourlyMeans(spark, job_folder)
+    odd = [record(1, "1969-12-31 23:30", co=value) for value in (None, float("nan"), -1.0, 2.0)]
+    unplaced = [record(None, 0), record(-1, 0), record(1, None)]
+    late = [record(2, 0, received_at=arrival) for arrival in (None, at(73), at(73))]
+    for records in (unplaced, late, odd * 2, odd):
+        landing.deliver(*records)
+        run(job, landing.stream, SCALE)
+    means = rows(job.read(), "station", "hour_start", "records", "co_mean")
+    assert means == [(1, at("1969-12-31 23:00"), 4, 2)]
+    assert rows(job.too_late(), "received_at") == [(None,), (at(73),), (at(73),)]
+
+
+def test_hourly_means_merge_with_a_batch_that_has_no_list_of_hours(spark, landing, tmp_path):
+    job, older = (HourlyMeans(spark, f"{tmp_path}/{name}") for name in ("job", "older"))
+    landing.deliver(record(1, 0, co=1.0), record(1, 1, co=5.0))
+    run(job, landing.stream, SCALE)
+    copytree(job.folder, older.folder, ignore=ignore_patterns("hours"))
+
+    landing.deliver(record(1, 0, co=3.0))
+    run(older, landing.stream, SCALE)
+    assert rows(older.read(), "hour_start", "records", "co_mean") == [(at(0), 2, 2), (at(1), 1, 5)]
+
+
 def spoil_days_before(day, folder):
     """Corrupt the stored history of earlier days on purpose, so that opening it would fail."""
     last = (at(24 * day) - at("1970-01-01")).days
