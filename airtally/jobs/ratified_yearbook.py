@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_number
+from airtally.items import columns
+from airtally.operators.cleaning import identified
 from airtally.operators.grading import attach_thresholds
 from airtally.operators.reshape import aggregate_by_item, per_item
 from airtally.operators.settlement import ratify, settled_readings
-from airtally.operators.spreading import spread
+from airtally.operators.spreading import Size, size_of, spread
 from airtally.scale import Scale
 from airtally.sources.folders import materialize, new_run_folder, publishing, visible_names
 from airtally.sources.reports import write_report
@@ -23,13 +25,34 @@ _FIGURES = (
 )
 
 
-def station_figures(records: DataFrame, scale: Scale) -> DataFrame:
+def _size_by_hour(versions: DataFrame, fault_labels: DataFrame) -> Size:
+    """A bound for both settling and averaging, as an hour holds all rows of its exact times."""
+    keys = ["station", hour_number("measured_at").alias("hour")]
+    both = versions.select(keys).union(identified(fault_labels).select(keys))
+    return size_of(both, *both.columns)
+
+
+def _store_by_year(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write settled records, and return all of them and those with a rejected reading.
+
+    The same write files a copy of the latter apart, so that reading them opens no others.
+    """
+    any_rejected = F.greatest(*columns("rejected"))
+    listings = F.when(any_rejected, F.lit([False, True])).otherwise(F.lit([False]))
+    listed = records.withColumn("is_copy", F.explode(listings))
+    listed.write.partitionBy("year", "is_copy").parquet(folder)
+    stored = records.sparkSession.read.schema(listed.schema).parquet(folder)
+    return stored.where("NOT is_copy"), stored.where("is_copy")
+
+
+def station_figures(records: DataFrame, scale: Scale, at_most: Size | None = None) -> DataFrame:
     """Count the readings of each item, station and ``year``, and average the accepted by hour.
 
-    ``records`` are those of ``ratify``, with their year.
+    ``records`` are those of ``ratify``, with their year. ``at_most`` is a known bound on them.
     """
+    by_hour = records.withColumn("hour", hour_number("measured_at"))
     hourly = (
-        spread(records.withColumn("hour", hour_number("measured_at")), "station", "hour")
+        spread(by_hour, "station", "hour", at_most=at_most)
         .groupBy("station", "year", "hour")
         .agg(
             *per_item(
@@ -53,8 +76,9 @@ def station_figures(records: DataFrame, scale: Scale) -> DataFrame:
 
 
 def _station_report(figures: DataFrame, scale: Scale) -> DataFrame:
-    means = figures.groupBy("station").pivot("item", list(scale)).agg(F.first("mean"))
-    return means.toDF("station", *(bounds.label for bounds in scale.values()))
+    means = (F.max(F.when(F.col("item") == item, F.col("mean"))) for item in scale)
+    report = figures.groupBy("station").agg(*means)
+    return report.toDF("station", *(bounds.label for bounds in scale.values()))
 
 
 @dataclass(frozen=True)
@@ -91,20 +115,22 @@ class Yearbook:
                 for number in (min(years, default=0), max(years, default=0) + 1)
             )
             is_due &= year.isin(*years) & (time >= start) & (time < end)
-        records = ratify(versions.where(is_due), fault_labels.where(is_due))
-        records = records.withColumn("year", year)
+        versions, fault_labels = versions.where(is_due), fault_labels.where(is_due)
+        size = _size_by_hour(versions, fault_labels)
+        records = ratify(versions, fault_labels, size).withColumn("year", year)
 
         settled = new_run_folder(self.spark, "settled")
-        records.write.partitionBy("year").parquet(settled)
-        written = self.spark.read.schema(records.schema).parquet(settled)
-        figures = materialize(station_figures(written, scale))
+        written, with_rejections = _store_by_year(records, settled)
+        figures = materialize(station_figures(written, scale, size))
         for name in visible_names(self.spark, settled):
             number = int(name.removeprefix("year="))
-            of_year = written.where(F.col("year") == number)
+            of_year = F.col("year") == number
             with publishing(self.spark, f"{self.folder}/{number}") as volume:
-                for rejected, part in ((False, "ratified"), (True, "rejected")):
-                    settled_readings(of_year, rejected=rejected).write.parquet(f"{volume}/{part}")
-                own = figures.where(F.col("year") == number)
+                ratified = settled_readings(written.where(of_year), rejected=False)
+                ratified.write.parquet(f"{volume}/ratified")
+                rejected = settled_readings(with_rejections.where(of_year), rejected=True)
+                rejected.write.parquet(f"{volume}/rejected")
+                own = figures.where(of_year)
                 own.write.parquet(f"{volume}/figures")
                 write_report(_station_report(own, scale), f"{volume}/report.csv", header=True)
 

@@ -49,6 +49,25 @@ def test_a_year_is_settled_judged_and_published_once(spark, tmp_path, stop_befor
     ]
 
 
+def test_odd_and_partly_rejected_records_end_in_the_right_tables(spark, tmp_path):
+    unplaced = [record(None, 0, co=1.0), record(-1, 0, co=1.0), record(1, None, co=1.0)]
+    placed = [record(1, 0, co=1.0, pm10=5.0), record(1, 1, co=3.0), record(1, 9_000, co=4.0)]
+    verdicts = [(1, 0, "CO"), (1, 1, "O3"), (1, 1, None), (None, 1, "CO"), (1, None, "CO")]
+    data_dir = write_data_folder(
+        tmp_path,
+        measurements=(unplaced + placed) * 2,
+        measurement_revisions=[],
+        fault_labels=[(0, station, at(time), item, True) for station, time, item in verdicts],
+    )
+    book = Yearbook(spark, f"{tmp_path}/book")
+    assert rows(publish_ratified_yearbook(spark, data_dir, book.folder, years=[2000])) == []
+
+    publish_ratified_yearbook(spark, data_dir, book.folder)
+    assert rows(book.ratified(), "item", "value") == [("CO", 3), ("CO", 4), ("PM10", 5)]
+    assert rows(book.rejected()) == [("CO", 1, at(0), 1)]
+    assert spark.read.parquet(f"{book.folder}/2019/rejected").columns == book.rejected().columns
+
+
 def test_the_first_edition_ends_with_its_month(spark, tmp_path):
     february = at(744)
     data_dir = write_data_folder(

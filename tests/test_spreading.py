@@ -107,6 +107,25 @@ def test_the_yearbook_is_settled_and_averaged_in_small_tasks(run):
     assert_small_tasks(plans, "hour")
 
 
+def test_the_yearbook_is_sized_in_one_pass(spark, run, monkeypatch):
+    frame_class, probed = type(spark.range(0)), []
+    sample = frame_class.sample
+
+    def note_and_sample(table, *args, **options):
+        probed.append(table.columns)
+        return sample(table, *args, **options)
+
+    monkeypatch.setattr(frame_class, "sample", note_and_sample)
+    run("publish_ratified_yearbook")
+    assert probed == [["station", "hour"]]
+
+
+def test_a_year_lists_its_rejected_readings_from_their_own_files(run):
+    plans = run("publish_ratified_yearbook")
+    filters = re.findall(r"PartitionFilters: \[([^]]*= 2018[^]]*)]", plans)
+    assert [re.findall(r", (NOT )?is_copy", each) for each in filters] == [["NOT "], [""]]
+
+
 def test_editions_are_settled_in_small_tasks(run):
     assert_small_tasks(run("restatement_audit"), "measured_at")
 
