stuck_sensor_runs: drop short runs before they are shuffled

Symptom: The query shuffled 287 MB for 0.08 GB of measurements.
Evidence: The shuffle that joins runs across midnight carried 4,303,744 pieces (111 MB) for 42,586 results, because the eight-hour limit was applied only after it.
Fix: A piece that touches neither end of its day cannot grow, so it is dropped there if it is too short. chain_spans takes that limit as min_length.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 694 s, shuffle 3.09 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 906 -> 428 MB; at 6 GB of input CPU 3815 -> 3092 s, shuffle 19.03 -> 12.02 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 805 MB; with hot keys, at 1 GB of input CPU 687 -> 602 s, shuffle 2.82 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 839 -> 386 MB.

@@ -88,8 +88,9 @@ def stuck_runs(graded: DataFrame, min_hours: int = 8) -> DataFrame:
         repeats.withColumns({"at_edge": crosses_midnight, "repeats": F.lit(1)}),
         ["item", "station"],
         {"repeats": "sum", "value": "max"},
+        min_length=hours(min_hours),
     )
-    return runs.where(F.col("end") - F.col("start") >= hours(min_hours)).selectExpr(
+    return runs.selectExpr(
         "item", "station", "start AS run_start", "end AS run_end", "repeats + 1 AS points", "value"
     )
 

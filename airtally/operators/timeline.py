@@ -98,13 +98,22 @@ def points_with_neighbours(graded: DataFrame) -> DataFrame:
     return linked.where("own").select("*", *near).drop("own", *columns("before"), *columns("after"))
 
 
-def chain_spans(spans: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+def chain_spans(
+    spans: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, str],
+    min_length: Column | None = None,
+) -> DataFrame:
     """Merge the spans of a key into runs, wherever one starts as the one before ends.
 
     ``spans`` has the columns ``start``, ``end``, ``block`` and ``at_edge``, which must be true if
     a span could continue in another block. ``totals`` maps further columns to ``sum``, ``min`` or
     ``max``. Only runs at an edge, at most two per block, meet those of other blocks.
+
+    Runs shorter than ``min_length`` are left out. Those that touch no edge cannot grow, so they
+    are dropped in their block and never shuffled.
     """
+    is_long = F.lit(True) if min_length is None else F.col("end") - F.col("start") >= min_length
     merged = {"start": "min", "end": "max", "at_edge": "max", **totals}
     aggregates = [F.expr(f"{how}(`{name}`) AS `{name}`") for name, how in merged.items()]
 
@@ -114,5 +123,6 @@ def chain_spans(spans: DataFrame, keys: Sequence[str], totals: Mapping[str, str]
         numbered = pieces.withColumn("run", F.count_if(opens_run).over(order))
         return numbered.groupBy(*keys, scope, "run").agg(*aggregates)
 
-    pieces = merge(spans, "block").withColumn("alone", F.expr("IF(at_edge, NULL, start)"))
-    return merge(pieces, "alone").select(*keys, "start", "end", *totals)
+    pieces = merge(spans, "block").where(F.col("at_edge") | is_long)
+    runs = merge(pieces.withColumn("alone", F.expr("IF(at_edge, NULL, start)")), "alone")
+    return runs.where(is_long).select(*keys, "start", "end", *totals)

@@ -59,6 +59,12 @@ def test_lags_never_shuffle_single_measurements(spark, tiny_dir, capsys, monkeyp
     assert "partial_count" in above_the_scan.rpartition("Exchange")[2]
 
 
+def test_short_runs_inside_a_day_are_dropped_before_days_meet(spark, tiny_dir, capsys):
+    plan = final_plan(QUERIES["stuck_sensor_runs"](spark, tiny_dir), capsys)
+    _, below_the_shuffle = re.split(r"Exchange hashpartitioning\(.*\balone#", plan)
+    assert re.search(r"Filter \(at_edge#\d+ OR .* >= INTERVAL '0 08:00:00'", below_the_shuffle)
+
+
 def test_quantile_sketches_merge_in_two_levels(spark, tiny_dir, capsys):
     plan = final_plan(QUERIES["approx_reading_quantiles"](spark, tiny_dir), capsys)
     last, first = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)

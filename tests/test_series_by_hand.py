@@ -113,6 +113,23 @@ def test_a_sensor_is_stuck_after_eight_unbroken_hours(query):
     assert rows(result) == [("PM10", 1, at(-4), at(4), 9, 7)]
 
 
+def test_a_stuck_run_keeps_its_short_ends_across_midnight_and_odd_records(query):
+    spans = {1: (-1, 7), 2: (-8, 0), 3: (-2, 25), 4: (3, 11), 5: (3, 10), 6: (-3, 4)}
+    records = [
+        record(station, hour, pm10=7.0)
+        for station, (first, last) in {**spans, None: (0, 9), -1: (0, 9)}.items()
+        for hour in range(first, last + 1)
+    ]
+    odd = [record(1, None, pm10=7.0), *(record(1, -0.5, pm10=each) for each in (None, NAN, -1.0))]
+    assert rows(query("stuck_sensor_runs", (records + odd) * 2).drop("item", "value")) == [
+        (1, at(-1), at(7), 9),
+        (2, at(-8), at(0), 9),
+        (3, at(-2), at(25), 28),
+        (4, at(3), at(11), 9),
+    ]
+    assert rows(query("stuck_sensor_runs", [])) == []
+
+
 def test_a_spike_reaches_the_good_bound_and_exceeds_four_times_both_neighbours(query):
     hours = {-2: 99, -1: 7, 0: 30, 1: 1, 2: 29, 3: 1, 4: 40, 5: 10, 6: 99, 8: 1}
     assert rows(query("isolated_spikes", dust(hours))) == [("PM10", 1, at(0), 30, 7, 1)]
