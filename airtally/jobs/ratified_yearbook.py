publish_ratified_yearbook: do not size a repeated record again

Symptom: With a fifth of the measurements at one station and time, the job read 34.1 million rows, more than the 32.2 million it read before its groupings shared one estimate.
Evidence: That estimate counted every repeat, so the averaging step scanned the settled records for a hot key that settling had already folded into one row.
Fix: The same pass now also counts distinct times, which bounds the settled records. The notes gain the figures for large and skewed input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 1195 s, shuffle 4.87 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.48 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 269 -> 227 MB; at 6 GB of input CPU 5689 -> 5238 s, shuffle 32.48 -> 32.74 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 15.82 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1290 -> 1062 s, shuffle 4.48 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 269 -> 227 MB.

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import hour_number
 from airtally.items import columns
 from airtally.operators.cleaning import identified
+from airtally.operators.deliveries import RECORD_KEY
 from airtally.operators.grading import attach_thresholds
 from airtally.operators.reshape import aggregate_by_item, per_item
 from airtally.operators.settlement import ratify, settled_readings
-from airtally.operators.spreading import Size, size_of, spread
+from airtally.operators.spreading import Size, size_and_folded_size, spread
 from airtally.scale import Scale
 from airtally.sources.folders import materialize, new_run_folder, publishing, visible_names
 from airtally.sources.reports import write_report
@@ -25,11 +26,11 @@ _FIGURES = (
 )
 
 
-def _size_by_hour(versions: DataFrame, fault_labels: DataFrame) -> Size:
-    """A bound for both settling and averaging, as an hour holds all rows of its exact times."""
-    keys = ["station", hour_number("measured_at").alias("hour")]
-    both = versions.select(keys).union(identified(fault_labels).select(keys))
-    return size_of(both, *both.columns)
+def _sizes_by_hour(versions: DataFrame, fault_labels: DataFrame) -> tuple[Size, Size]:
+    """Bounds for settling and for averaging, as an hour holds all rows of its exact times."""
+    both = versions.select(*RECORD_KEY).union(identified(fault_labels).select(*RECORD_KEY))
+    by_hour = both.withColumn("hour", hour_number("measured_at"))
+    return size_and_folded_size(by_hour, ["station", "hour"], "measured_at")
 
 
 def _store_by_year(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -116,12 +117,12 @@ class Yearbook:
             )
             is_due &= year.isin(*years) & (time >= start) & (time < end)
         versions, fault_labels = versions.where(is_due), fault_labels.where(is_due)
-        size = _size_by_hour(versions, fault_labels)
+        size, settled_size = _sizes_by_hour(versions, fault_labels)
         records = ratify(versions, fault_labels, size).withColumn("year", year)
 
         settled = new_run_folder(self.spark, "settled")
         written, with_rejections = _store_by_year(records, settled)
-        figures = materialize(station_figures(written, scale, size))
+        figures = materialize(station_figures(written, scale, settled_size))
         for name in visible_names(self.spark, settled):
             number = int(name.removeprefix("year="))
             of_year = F.col("year") == number

@@ -61,6 +61,16 @@ def size_of(rows: DataFrame, *keys: str) -> Size:
     return Size(*((number or 0) / fraction for number in found))
 
 
+def size_and_folded_size(rows: DataFrame, keys: Sequence[str], detail: str) -> tuple[Size, Size]:
+    """In one pass, a size and a bound on it once rows equal in keys and ``detail`` are folded."""
+    fraction = _probed_fraction()
+    probes = rows.select(*keys, detail).sample(fraction, seed=0).groupBy(*keys)
+    counts = probes.agg(F.count("*").alias("count"), F.count_distinct(detail).alias("folded"))
+    found = counts.agg(F.sum("count"), F.max("count"), F.max("folded")).first()
+    count, hottest, hottest_folded = ((number or 0) / fraction for number in found)
+    return Size(count, hottest), Size(count, hottest_folded)
+
+
 def sizes_by(rows: DataFrame, part: str, *keys: str) -> DataFrame:
     """Every value of ``part``, with its ``count`` of rows and about that of its ``hottest`` key."""
     fraction = _probed_fraction()

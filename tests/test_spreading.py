@@ -107,6 +107,12 @@ def test_the_yearbook_is_settled_and_averaged_in_small_tasks(run):
     assert_small_tasks(plans, "hour")
 
 
+def test_a_repeated_record_is_not_hot_once_it_is_folded(spark):
+    rows = spark.range(900).selectExpr("IF(id < 50, 1, 2) AS key", "least(id, 50) AS time")
+    sizes = spreading.size_and_folded_size(rows, ["key"], "time")
+    assert sizes == (spreading.Size(900, 850), spreading.Size(900, 50))
+
+
 def test_the_yearbook_is_sized_in_one_pass(spark, run, monkeypatch):
     frame_class, probed = type(spark.range(0)), []
     sample = frame_class.sample
@@ -117,7 +123,7 @@ def test_the_yearbook_is_sized_in_one_pass(spark, run, monkeypatch):
 
     monkeypatch.setattr(frame_class, "sample", note_and_sample)
     run("publish_ratified_yearbook")
-    assert probed == [["station", "hour"]]
+    assert probed == [["station", "hour", "measured_at"]]
 
 
 def test_a_year_lists_its_rejected_readings_from_their_own_files(run):
